@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import re
 import uuid
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,9 +135,18 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
 
     def rename_table(self, name: TableName | str, new_name: TableName | str) -> Table:
-        old, new = self._identifier(name), self._identifier(new_name)
-        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
-        return self._open(new_name)
+        """Rename a table within its database. A table that owns its files takes them along."""
+        table = self.table(name)
+        partitions = table.partitions()
+        self.spark.sql(f"ALTER TABLE {table.identifier} RENAME TO {self._identifier(new_name)}")
+        renamed = self._open(new_name)
+        # Spark's in-memory catalog loses track of moved folders whose URIs hold escapes.
+        values = (str(value) for partition in partitions for value in partition.values)
+        folder_names = (*re.split("[:/]", table.location.uri), *values)
+        if table.owns_files and any(quote(text, safe="") != text for text in folder_names):
+            self.spark.sql(f"MSCK REPAIR TABLE {renamed.identifier} SYNC PARTITIONS")
+            renamed.add_partitions(partitions)
+        return renamed
 
     def sql(self, statement: str, database: str = DEFAULT_DATABASE, **parameters) -> DataFrame:
         """Run a user's own SQL, in which bare table names mean the tables of ``database``.

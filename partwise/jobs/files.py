@@ -23,6 +23,7 @@ from partwise.sources.delivery import PERIOD_COLUMNS
 from partwise.sources.export import export_partitions
 from partwise.sources.files import FILE_ID, read_lines
 from partwise.sources.layouts import LINE, Layout
+from partwise.sources.text_folders import LINE_BREAK
 
 
 def read_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +107,4 @@ def event_partition_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_feed_folder(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     folder = new_folder(spark, "landing")
     read_delivery(spark, data_dir).of_feeds(feed).lay_out(folder, [*PERIOD_COLUMNS, FILE_ID])
-    return Layout.of(shop.FEED_DEFINITIONS[feed]).parse(read_lines(spark, folder.uri))
+    return Layout.of(shop.FEED_DEFINITIONS[feed]).parse(read_lines(spark, folder.uri, LINE_BREAK))

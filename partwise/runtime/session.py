@@ -27,6 +27,18 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """Settings for a session on one machine, where Spark's cluster defaults only add overhead."""
+    return {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists folders faster than Spark can start a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

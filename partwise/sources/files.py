@@ -54,13 +54,16 @@ class StorageSource:
         )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a folder with its subfolders, or a glob, as one column ``line``."""
+def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
+    """The lines of a file, a folder with its subfolders, or a glob, as one column ``line``.
+
+    Without ``line_break``, a line ends at a line feed, a carriage return or both.
+    """
     source = StoragePath(spark, path)
     if not _names_files(source):
         raise SourceNotFoundError(f"no file at {path}")
     pattern = source.as_literal_pattern() if source.exists() else path
-    return spark.read.text(pattern, recursiveFileLookup=True).toDF(LINE)
+    return spark.read.text(pattern, lineSep=line_break, recursiveFileLookup=True).toDF(LINE)
 
 
 def read_delimited(
@@ -69,6 +72,7 @@ def read_delimited(
     columns: str | StructType,
     *,
     separator: str = ",",
+    line_break: str | None = None,
     free_text_column: str | None = None,
     on_malformed: Literal["fail", "null"] = "fail",
 ) -> DataFrame:
@@ -79,7 +83,7 @@ def read_delimited(
     if on_malformed not in ("fail", "null"):
         raise ValueError(f"on_malformed must be 'fail' or 'null', not {on_malformed!r}")
     layout = Layout(parse_fields(columns), free_text_column, separator)
-    return layout.parse(read_lines(spark, path), strict=on_malformed == "fail")
+    return layout.parse(read_lines(spark, path, line_break), strict=on_malformed == "fail")
 
 
 def count_records(lines: DataFrame, layout: Layout) -> DataFrame:
