@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,10 +96,17 @@ class Table:
         """The partition that a collected row with the partition columns belongs to."""
         return Partition.from_row(self.definition.partition_columns, row)
 
+    def count_by_partition(self, rows: DataFrame) -> Counter[Partition]:
+        """How many of ``rows`` belong to each partition."""
+        counted = rows.groupBy(self.definition.partition_names).agg(F.count("*").alias("_rows"))
+        counts: Counter[Partition] = Counter()
+        for row in collect_control(counted, "partitions"):
+            counts[self.partition_of(row)] += row["_rows"]
+        return counts
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
-        keys = collect_control(rows.select(self.definition.partition_names).distinct(), "partitions")
-        return sorted(set(map(self.partition_of, keys)), key=Partition.sort_key)
+        return sorted(self.count_by_partition(rows), key=Partition.sort_key)
 
     def partition_frame(self, entries: Iterable[tuple], schema: str) -> DataFrame:
         """A control frame over ``(partition, *values)``: partition columns, then ``schema``."""
@@ -156,8 +164,7 @@ class Table:
         """The stored rows of each given partition, counted in one job."""
         counts = dict.fromkeys(partitions, 0)
         if counts:
-            counted = self.scan_partitions(counts).groupBy(self.definition.partition_names).count()
-            counts |= {self.partition_of(row): row[-1] for row in counted.collect()}
+            counts.update(self.count_by_partition(self.scan_partitions(counts)))
         return counts
 
     def refresh(self) -> None:

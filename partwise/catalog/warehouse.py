@@ -6,6 +6,7 @@ import datetime
 import re
 import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,8 @@ class Warehouse:
         for field in definition.fields:
             check_type(field)
         folder = StoragePath(self.spark, location).qualified() if location else None
+        if adopt and replace:
+            raise DefinitionError("replacing could remove the files to adopt; drop the table first")
         if adopt and not (folder and folder.exists()):
             raise DefinitionError("adopting needs a location that exists")
         if folder and not adopt and folder.holds_files():
@@ -152,16 +155,20 @@ class Warehouse:
         """Run a user's own SQL, in which bare table names mean the tables of ``database``.
 
         ``parameters`` fill ``:name`` markers. Under its bare name a text table shows its declared
-        columns; under its qualified name, its stored lines. The statement runs in a session of
-        its own, so it can't disturb the caller's current database or views.
+        columns; under its qualified name, its stored lines. The session's current database and
+        views are as before when this returns.
         """
-        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
-        session.sql(f"USE {self._database(database)}")
-        for table in self.tables(database):
-            if table.definition.storage_format == "textfile":
-                rows = Table(session, table.name, table.identifier).scan()
-                rows.createOrReplaceTempView(sql_name(table.name.table))
-        return session.sql(statement, args=parameters)
+        catalog = self.spark.catalog
+        with ExitStack() as restore:
+            restore.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
+            self.spark.sql(f"USE {self._database(database)}")
+            own_views = {row.viewName for row in self.spark.sql("SHOW VIEWS").collect()}
+            for table in self.tables(database):
+                name = table.name.table
+                if table.definition.storage_format == "textfile" and name not in own_views:
+                    table.scan().createTempView(sql_name(name))
+                    restore.callback(catalog.dropTempView, name)
+            return self.spark.sql(statement, args=parameters)
 
     def _open(self, name: TableName | str) -> Table:
         return Table(self.spark, TableName.parse(name), self._identifier(name))

@@ -33,6 +33,10 @@ class SourceNotFoundError(PartwiseError):
     """An input path names no file."""
 
 
+class QueueError(PartwiseError):
+    """The requests of a queue can't be put in order."""
+
+
 class VerificationError(PartwiseError):
     """Stored rows aren't what they should be, so the next, destructive step was not taken."""
 

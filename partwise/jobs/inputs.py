@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partwise import shop
 from partwise.catalog import Table, TableDefinition, Warehouse
-from partwise.plans.loads import LoadRequest
-from partwise.runtime.frames import collect_control
+from partwise.plans.loads import LoadRequest, requests_from
 from partwise.sources.datasets import read_dataset
 from partwise.sources.delivery import Delivery
 
@@ -47,5 +46,4 @@ def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
 
 
 def read_load_requests(spark: SparkSession, data_dir: str) -> list[LoadRequest]:
-    rows = collect_control(read_dataset(spark, data_dir, "load_requests"), "load requests")
-    return [LoadRequest(**row.asDict()) for row in rows]
+    return requests_from(read_dataset(spark, data_dir, "load_requests"))

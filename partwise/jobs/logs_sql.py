@@ -4,7 +4,7 @@ from partwise.jobs.shared_sql import BARE_LEVEL
 
 LOG_SEARCH = f"""
     SELECT * FROM app_logs
-    WHERE [year, month, day] >= [2024, 1, 15] AND [year, month, day] <= [2024, 2, 14]
+    WHERE year = 2024 AND (month = 1 AND day >= 15 OR month = 2 AND day <= 14)
       AND {BARE_LEVEL} IN ('WARN', 'ERROR')
       AND contains(translate(message, 'ORDE', 'orde'), 'order')
 """

@@ -36,8 +36,9 @@ Sink = Callable[[DataFrame], DataStreamWriter]
 
 def stream_sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving sales file to its month exactly once, and report the monthly totals."""
-    table = Warehouse.scratch(spark).create_table("sales_data", shop.SALES)
-    _stream_feed(spark, data_dir, "sales", lambda sales: append_exactly_once(sales, table))
+    warehouse = Warehouse.scratch(spark)
+    table, notes = warehouse.create_table("sales_data", shop.SALES), (warehouse.root / "notes").uri
+    _stream_feed(spark, data_dir, "sales", lambda sales: append_exactly_once(sales, table, notes))
     return monthly_sales(table.scan())
 
 

@@ -24,6 +24,10 @@ TREND_HALF_LIFE = 180
 # With fewer days of history a slope is mostly noise.
 MIN_TREND_DAYS = 56
 
+# After a longer pause in all sales the shop counts as newly opened, so stray old dates don't
+# stretch its history.
+MAX_PAUSE_DAYS = 60
+
 
 @dataclass(frozen=True)
 class DemandCurve:
@@ -40,13 +44,11 @@ class DemandCurve:
         # One imagined average day per weekday keeps rare weekdays near 1.
         by_weekday = np.bincount(days % 7, sales / sales.mean(), minlength=7)
         factors = (by_weekday + 1) / (np.bincount(days % 7, minlength=7) + 1)
-        adjusted = sales / factors[days % 7]
-        weights = 0.5 ** ((days.max() - days) / TREND_HALF_LIFE)
-        mean = float(np.average(adjusted, weights=weights))
+        adjusted, weights = sales / factors[days % 7], 2 ** (days / TREND_HALF_LIFE)
         if len(days) < MIN_TREND_DAYS:
-            return cls(factors, mean, 0.0)
+            return cls(factors, np.average(adjusted, weights=weights), 0.0)
         slope, level = np.polyfit(days, adjusted, 1, w=np.sqrt(weights))
-        return cls(factors, level, slope) if level > 0 else cls(factors, mean, 0.0)
+        return cls(factors, level, slope)
 
     def at(self, days: np.ndarray) -> np.ndarray:
         return np.maximum(self.level + self.slope * days, 0) * self.weekday_factors[days % 7]
@@ -72,20 +74,14 @@ def forecast_daily_sales(
         .select("product", F.datediff(real_date(F.col("sale_date")), F.lit(start)).alias("day"), sold)
     )
     history = daily.where(day < 0)
-    shop = collect_control(history.groupBy(day).agg(F.sum(sold)), "days")
-    days, totals = np.array(shop, dtype=np.int64).reshape(-1, 2).T
+    days, totals = _shop_series(history)
     curve = DemandCurve.fit(days, totals)
-    latest = int(days.max(initial=-(10**6)))
-
-    def recency(days: Column | np.ndarray) -> Column | np.ndarray:
-        return 0.5 ** ((latest - days) / SHARE_HALF_LIFE)
-
-    expected = float(recency(days) @ curve.at(days)) or 1.0
+    expected = float(_recency(days) @ curve.at(days)) or 1.0
     products = (
         history.groupBy("product")
         .agg(
             F.sum(sold).alias("history"),
-            (F.sum(sold * recency(day)) / expected).alias("share"),
+            (F.sum(sold * _recency(day)) / expected).alias("share"),
             (F.sum(F.when(day >= -baseline_days, sold).otherwise(0)) / baseline_days).alias("mean"),
         )
         .where(F.col("history") >= min_history)
@@ -101,3 +97,19 @@ def forecast_daily_sales(
             F.col("mean").alias("baseline_count"),
         )
     )
+
+
+def _recency(days: Column | np.ndarray) -> Column | np.ndarray:
+    return 2 ** (days / SHARE_HALF_LIFE)
+
+
+def _shop_series(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every day since the shop opened with its sales, 0 if none. The calendar bounds its length."""
+    sales = dict(collect_control(history.groupBy("day").sum("count"), "days"))
+    opened = 0
+    for day in sorted(sales, reverse=True):
+        if opened - day > MAX_PAUSE_DAYS:
+            break
+        opened = day
+    days = np.arange(opened, 0)
+    return days, np.array([sales.get(day, 0) for day in days])

@@ -1,136 +1,65 @@
-"""A lasting record of a load queue's progress, and recovery from a stop.
-
-An overwrite can simply be done again. An append can't, so it is announced first, with what its
-partition holds at that moment. After a stop, the partition's row count then tells whether the
-append happened, didn't happen, or was cut off while its files were being published.
-"""
+"""A lasting record of a load queue's progress."""
 
 from __future__ import annotations
 
-import json
-import logging
-import threading
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from partwise.catalog import Partition, Table, Warehouse
-from partwise.catalog.partitions import in_partitions
-from partwise.errors import VerificationError
-from partwise.operators.statistics import file_inventory
+from partwise.catalog import Table, Warehouse
+from partwise.operators.intents import Intent, intents_for, settle
 from partwise.plans.loads import Load, Outcome, Status
-from partwise.runtime.frames import collect_control
+from partwise.runtime.notes import Notes
 from partwise.runtime.paths import StoragePath
 
-logger = logging.getLogger(__name__)
-
-
-class Intent(NamedTuple):
-    """An append that is about to start."""
-
-    request_id: int
-    table_name: str
-    partition_values: Sequence
-    rows_to_add: int
-    rows_before: int
-    files_before: Sequence[str]
-
 
 class LoadJournal:
-    """Numbered JSON entries in a folder on shared storage. Entries are only ever added."""
+    """Every request's outcome, and the appends that were announced but have none yet."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outcomes: dict[int, Outcome] = {}
-        self.open_intents: dict[int, Intent] = {}
-        self._folder = StoragePath(spark, folder)
-        self._entry_count = 0
-        self._lock = threading.Lock()
-        for file in self._folder.children():
-            if file.name.endswith(".json"):
-                self._apply(json.loads(file.read_text()))
+        self._announced: dict[str, dict[int, Intent]] = {}
+        self._notes = Notes(StoragePath(spark, folder))
+        for note in self._notes.read():
+            self._apply(note)
 
     def announce(self, table: Table, appends: Sequence[Load]) -> None:
         """Note appends to different partitions of a table before they are written."""
-        filled = {load.partition for load in appends}.intersection(table.partitions())
-        files = defaultdict(list)
-        if filled:
-            for file in collect_control(file_inventory(table, in_partitions(filled)), "data files"):
-                files[table.partition_of(file)].append(file)
-        intents = [
-            Intent(
-                load.request.request_id,
-                str(table.name),
-                load.partition.values,
-                load.records,
-                sum(file.row_count for file in files[load.partition]),
-                [file.file_name for file in files[load.partition]],
-            )
-            for load in appends
-            if load.records
-        ]
-        self._add("intents", [intent._asdict() for intent in intents])
+        filled = [load for load in appends if load.records]
+        intents = intents_for(table, {load.partition: load.records for load in filled})
+        request_ids = (load.request.request_id for load in filled)
+        self._add(table=str(table.name), intents=list(zip(request_ids, intents, strict=True)))
 
-    def record(self, outcomes: Iterable[Outcome]) -> None:
-        self._add("outcomes", [outcome._asdict() for outcome in outcomes])
+    def record(self, outcomes: Iterable[Outcome], table: Table | None = None) -> None:
+        """Note outcomes. Those of a write close all that was announced for its ``table``."""
+        self._add(table=table and str(table.name), outcomes=[entry._asdict() for entry in outcomes])
 
     def recover(self, warehouse: Warehouse) -> None:
         """Settle the appends of a stopped run: each ends up recorded, or not applied at all."""
-        by_table = defaultdict(list)
-        for intent in self.open_intents.values():
-            by_table[intent.table_name].append(intent)
-        for table_name, intents in by_table.items():
-            self._settle(warehouse.table(table_name), intents)
-
-    def _settle(self, table: Table, intents: Sequence[Intent]) -> None:
-        fields = table.definition.partition_columns
-        pending = {Partition(fields, tuple(intent.partition_values)): intent for intent in intents}
-        # A run can stop after publishing a new partition's files and before registering it.
-        table.add_partitions(pending)
-        table.refresh()
-        finished, abandoned = [], []
-        for partition, stored in table.row_counts(pending).items():
-            intent = pending[partition]
-            if stored == intent.rows_before + intent.rows_to_add:
-                where = (intent.table_name, partition.name, intent.rows_to_add, stored)
-                finished.append(Outcome(intent.request_id, Status.LOADED, None, *where))
-                continue
-            if stored != intent.rows_before:
-                _roll_back(table, partition, intent)
-            abandoned.append(intent.request_id)
-        self.record(finished)
-        self._add("abandoned", abandoned)
-
-    def _add(self, kind: str, items: list) -> None:
-        if items:
-            with self._lock:
-                name = f"{self._entry_count:012d}.json"
-                self._folder.publish_text(name, json.dumps({kind: items}))
-                self._apply({kind: items})
-
-    def _apply(self, entry: dict) -> None:
-        self._entry_count += 1
-        for intent in entry.get("intents", ()):
-            self.open_intents[intent["request_id"]] = Intent(**intent)
-        for outcome in entry.get("outcomes", ()):
+        for table_name, announced in list(self._announced.items()):
+            table = warehouse.table(table_name)
+            carried_out = settle(table, announced.values())
+            outcomes = [
+                Outcome(
+                    request_id,
+                    Status.LOADED,
+                    table_name=table_name,
+                    partition_name=intent.partition(table).name,
+                    rows_loaded=intent.rows_to_add,
+                    rows_in_partition=intent.rows_after,
+                )
+                for request_id, intent in announced.items()
+                if intent in carried_out
+            ]
+            self.record(outcomes, table)
+
+    def _add(self, **note) -> None:
+        self._notes.add(note)
+        self._apply(note)
+
+    def _apply(self, note: dict) -> None:
+        for outcome in note.get("outcomes", ()):
             self.outcomes[outcome["request_id"]] = Outcome(**outcome)
-            self.open_intents.pop(outcome["request_id"], None)
-        for request_id in entry.get("abandoned", ()):
-            del self.open_intents[request_id]
-
-
-def _roll_back(table: Table, partition: Partition, intent: Intent) -> None:
-    """Rewrite a partition from the files that it had before a half-published append."""
-    logger.warning("undoing part of request %d in %s", intent.request_id, partition.name)
-    if not intent.rows_before:
-        table.clear([partition])
-        return
-    earlier = table.scan(partition).where(F.col("_metadata.file_name").isin(intent.files_before))
-    if earlier.count() != intent.rows_before:
-        raise VerificationError(
-            f"{table.name} {partition.name} was changed by another writer "
-            f"while request {intent.request_id} was unfinished"
-        )
-    table.overwrite(earlier, clustered=True)
+        self._announced.pop(note["table"], None)
+        if note.get("intents"):
+            self._announced[note["table"]] = {key: Intent(*rest) for key, rest in note["intents"]}

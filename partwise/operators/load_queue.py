@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from functools import cache
 
 from partwise.catalog import PartitionSpec, Table, TableDefinition, TableName, Warehouse
+from partwise.errors import QueueError
 from partwise.operators.journal import LoadJournal
 from partwise.operators.loading import OnMalformed, read_for_partitions
 from partwise.plans.loads import LoadRequest, Outcome, Status, Step, plan_loads
@@ -76,6 +77,8 @@ class Loader:
         exception from it stops the run.
         """
         requests, outcomes = list(requests), []
+        if len({entry.request_id for entry in requests} - {None}) < len(requests):
+            raise QueueError("every request needs a request_id of its own")
         if self.journal:
             self.journal.recover(self.warehouse)
             known = self.journal.outcomes
@@ -95,7 +98,7 @@ class Loader:
                 self._write(table, step)
                 if on_written:
                     on_written(next(done), total)
-                loaded += self._recorded(_count(table, step))
+                loaded += self._recorded(_count(table, step), table)
             logger.info("%s has partitions %s", name, [entry.name for entry in table.partitions()])
             return loaded
 
@@ -122,9 +125,9 @@ class Loader:
             table.clear(load.partition for load in step.loads if not load.records)
         table.add_partitions(load.partition for load in step.loads if load.request.create_flag)
 
-    def _recorded(self, outcomes: list[Outcome]) -> list[Outcome]:
-        if self.journal:
-            self.journal.record(outcomes)
+    def _recorded(self, outcomes: list[Outcome], table: Table | None = None) -> list[Outcome]:
+        if self.journal and outcomes:
+            self.journal.record(outcomes, table)
         return outcomes
 
 

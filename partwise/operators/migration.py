@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, Table, TableName, Warehouse
+from partwise.catalog.fields import NESTED_TYPES
 from partwise.errors import VerificationError
 from partwise.functions.hashing import multiset_checksum
 
@@ -50,10 +51,13 @@ def differing_partitions(table: Table, other: Table) -> list[Partition]:
     Both are read once, and only one row per partition and task is shuffled.
     """
     columns = table.definition.column_names
+    # Spark doesn't hash maps.
+    nested = [field.name for field in table.definition.columns if field.base_type in NESTED_TYPES]
 
     def fingerprints(side: Table) -> DataFrame:
         return (
             side.scan()
+            .withColumns({name: F.to_json(name) for name in nested})
             .groupBy(table.definition.partition_names)
             .agg(
                 F.count("*").alias("_rows"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, PartitionSpec, TableDefinition, TableName
 from partwise.errors import DefinitionError, PartitionSpecError
-from partwise.runtime.frames import stack
+from partwise.runtime.frames import collect_control, stack
 from partwise.sources.files import LOCAL, SOURCE_TYPES, LineSource, count_records
 from partwise.sources.layouts import Layout
 
@@ -101,6 +101,13 @@ class LoadPlan(NamedTuple):
     steps: dict[TableName, list[Step]]
 
 
+def requests_from(rows: DataFrame) -> list[LoadRequest]:
+    """The requests of a frame that has a column for each of their fields. A null flag is unset."""
+    flags = ["overwrite_flag", "append_flag", "create_flag"]
+    collected = collect_control(rows.fillna(False, flags), "load requests")
+    return [LoadRequest(**row.asDict()) for row in collected]
+
+
 def plan_loads(
     requests: Iterable[LoadRequest], find_definition: FindDefinition, source: LineSource
 ) -> LoadPlan:

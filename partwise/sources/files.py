@@ -41,8 +41,11 @@ class StorageSource:
         self._ids: dict[str, int] = {}
 
     def match(self, source_path: str, source_type: str) -> Sequence[int]:
-        path = StoragePath(self.spark, source_path)
-        if not (path.is_file() if source_type == LOCAL else _names_files(path)):
+        if source_type == LOCAL and not StoragePath(self.spark, source_path).is_file():
+            return ()
+        try:
+            read_lines(self.spark, source_path)
+        except SourceNotFoundError:
             return ()
         return (self._ids.setdefault(source_path, len(self._ids)),)
 
@@ -57,13 +60,17 @@ class StorageSource:
 def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """The lines of a file, a folder with its subfolders, or a glob, as one column ``line``.
 
-    Without ``line_break``, a line ends at a line feed, a carriage return or both.
+    Without ``line_break``, a line ends at a line feed, a carriage return or both. Spark skips
+    names that start with a dot or an underscore, so such files don't count as a source.
     """
     source = StoragePath(spark, path)
-    if not _names_files(source):
-        raise SourceNotFoundError(f"no file at {path}")
-    pattern = source.as_literal_pattern() if source.exists() else path
-    return spark.read.text(pattern, lineSep=line_break, recursiveFileLookup=True).toDF(LINE)
+    exists = source.exists()
+    if exists or source.matches_any():
+        pattern = source.as_literal_pattern() if exists else path
+        lines = spark.read.text(pattern, lineSep=line_break, recursiveFileLookup=True).toDF(LINE)
+        if lines.inputFiles():
+            return lines
+    raise SourceNotFoundError(f"no file at {path}")
 
 
 def read_delimited(
@@ -92,7 +99,3 @@ def count_records(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.groupBy(FILE_ID).agg(
         F.count_if(~is_blank(line)).alias("records"), F.count(layout.fault(line)).alias("faults")
     )
-
-
-def _names_files(path: StoragePath) -> bool:
-    return path.holds_files() or any(match.holds_files() for match in path.expand())

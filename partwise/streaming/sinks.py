@@ -8,21 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from partwise.catalog import Table
+from partwise.catalog.partitions import in_partitions
+from partwise.operators.intents import Intent, intents_for, settle
 from partwise.operators.rewriting import append_unseen, upsert
+from partwise.runtime.notes import Notes
+from partwise.runtime.paths import StoragePath
 
 
-def append_exactly_once(rows: DataFrame, table: Table) -> DataStreamWriter:
-    """Append through Spark's file sink, whose commit log hides the files of a replayed batch.
+def append_exactly_once(rows: DataFrame, table: Table, notes_folder: str) -> DataStreamWriter:
+    """Append every batch once, repeated rows included.
 
-    Readers then go by that log, so the stream must be the table's only writer.
+    Spark's own file sink would do that too, but it ties the table to a commit log under which no
+    other load or compaction shows. This keeps the table an ordinary one. ``notes_folder`` holds
+    each batch's intents and belongs with the stream's checkpoint: start both afresh or neither.
     """
-    definition = table.definition
-    return (
-        rows.select(*definition.column_names, *definition.partition_names)
-        .writeStream.format(definition.storage_format)
-        .partitionBy(*definition.partition_names)
-        .option("path", table.location.uri)
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        notes = Notes(StoragePath(table.spark, notes_folder) / str(batch_id))
+        attempts = notes.read()
+        done = settle(table, (Intent(*fields) for fields in attempts[-1])) if attempts else []
+        rest = batch.where(~in_partitions(intent.partition(table) for intent in done).eqNullSafe(True))
+        notes.add(done + intents_for(table, table.count_by_partition(rest)))
+        table.append(rest, clustered=True)
+
+    return rows.writeStream.foreachBatch(append)
 
 
 def append_distinct(rows: DataFrame, table: Table) -> DataStreamWriter:

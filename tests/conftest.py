@@ -5,7 +5,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from partwise import Warehouse
-from partwise.runtime.session import start_session
+from partwise.runtime.session import local_settings, start_session
 from tests.awkward_data import awkward_datasets
 from tests.helpers import write_datasets
 
@@ -25,10 +25,8 @@ def spark(tmp_path_factory):
     session = start_session(
         "local[*]",
         {
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
+            **local_settings(cores=8),
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from partwise.catalog.fields import parse_fields, schema_ddl
 from partwise.runtime.frames import control_frame
 from partwise.sources.datasets import SCHEMAS
+from partwise.sources.delivery import Delivery, SourceFile
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -54,6 +55,13 @@ def filled(warehouse, definition, rows, name="t"):
     return table
 
 
+def delivery_of(spark, feed, *contents):
+    """One file per list of lines, numbered from 1 and each for the month of its number."""
+    files = [SourceFile(n, f"file{n}", feed, 2024, n, 1) for n in range(1, len(contents) + 1)]
+    lines = [(n, line) for n, content in enumerate(contents, start=1) for line in content]
+    return Delivery(tuple(files), control_frame(spark, lines, "file_id long, line string"))
+
+
 def failing_midway(rows, condition):
     """The same rows, except that computing one that meets the condition fails its task."""
     return rows.repartition(3).where(

@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from partwise.jobs import all_jobs
+from partwise.plans.explain import plan_text
 from tests.helpers import assert_matches_sql
 
 JOBS = all_jobs()
@@ -20,4 +22,6 @@ def statement_for(name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_for(name)])
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_for(name))
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result, "simple"))
+    assert_matches_sql(result, data_dir, statement_for(name))
