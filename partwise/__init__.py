@@ -4,7 +4,7 @@ from partwise.catalog import Partition, Table, TableDefinition, TableName, Wareh
 from partwise.errors import PartwiseError
 from partwise.operators.journal import LoadJournal
 from partwise.operators.load_queue import Loader, load_files
-from partwise.operators.loading import load_partition
+from partwise.operators.loading import load_partition, load_routed
 from partwise.plans.loads import LoadRequest, Outcome, Status
 from partwise.sources.files import read_delimited
 
@@ -23,5 +23,6 @@ __all__ = [
     "define_table",
     "load_files",
     "load_partition",
+    "load_routed",
     "read_delimited",
 ]

@@ -12,7 +12,14 @@ from pyspark.sql import types as T
 from partwise.catalog.names import checked_name, sql_name
 from partwise.errors import DefinitionError
 
-INTEGER_TYPES = {"tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long"}
+# Each integer type, and the most digits with which every number fits it.
+INTEGER_DIGITS = {
+    **dict.fromkeys(("tinyint", "byte"), 2),
+    **dict.fromkeys(("smallint", "short"), 4),
+    **dict.fromkeys(("int", "integer"), 9),
+    **dict.fromkeys(("bigint", "long"), 18),
+}
+INTEGER_TYPES = set(INTEGER_DIGITS)
 FRACTION_TYPES = {"float", "real", "double", "decimal", "dec", "numeric"}
 TEXT_TYPES = {"string", "varchar", "char", "character"}
 NESTED_TYPES = {"array", "map", "struct"}

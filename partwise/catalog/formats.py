@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog.fields import NESTED_TYPES, Field
+from partwise.functions.evaluation import evaluated_once
 from partwise.functions.text import BYTE_ORDER_MARK
 
 # The usual layout of warehouse text files: a line per row, U+0001 between fields, \N for null.
@@ -62,7 +63,8 @@ class TextFormat:
             for position, field in enumerate(columns)
         ]
         others = [name for name in stored.columns if name != line]
-        return stored.withColumn(line, F.split(line, FIELD_SEPARATOR)).select(*values, *others)
+        fields = evaluated_once(F.split(line, FIELD_SEPARATOR))
+        return stored.withColumn(line, fields).select(*values, *others)
 
 
 FORMATS = {

@@ -12,17 +12,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partwise.catalog.fields import INTEGER_TYPES, Field
+from partwise.catalog.fields import INTEGER_DIGITS, INTEGER_TYPES, Field
 from partwise.catalog.names import sql_literal, sql_name
 from partwise.errors import PartitionSpecError
 
 # Spark's folder name for a null or empty partition value.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# The most digits with which every number fits its type.
-_MAX_DIGITS = {"tinyint": 2, "byte": 2, "smallint": 4, "short": 4, "bigint": 18, "long": 18}
-_MAX_INT_DIGITS = 9
-
 Value = int | str | None
 
 
@@ -143,7 +139,7 @@ def _checked_value(field: Field, value: object) -> Value:
 
 def _fits(field: Field, value: object) -> bool:
     if field.base_type in INTEGER_TYPES:
-        digits = _MAX_DIGITS.get(field.base_type, _MAX_INT_DIGITS)
+        digits = INTEGER_DIGITS[field.base_type]
         return type(value) is int or bool(re.fullmatch(f"[0-9]{{1,{digits}}}", str(value)))
     if field.base_type == "date":
         try:

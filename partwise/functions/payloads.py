@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partwise.functions.evaluation import evaluated_once
+
 PAYLOAD_OK = "payload_ok"
 NUMBER_KEYS = {"amount"}
 
@@ -37,8 +39,7 @@ def with_payload_fields(
     A field is null if the payload isn't a whole JSON object, or the key is absent or JSON null.
     """
     payload = F.col(payload_column)
-    # A one-row generator keeps later filters from being pushed down as copies of the parse.
-    parsed = events.select("*", F.explode(F.array(_parse_unless_plain(payload, keys))).alias("_json"))
+    parsed = events.withColumn("_json", evaluated_once(_parse_unless_plain(payload, keys)))
     envelope = F.col("_json")
     is_plain = payload.isNotNull() & envelope.isNull()
     is_whole = _is_intact(envelope, payload)

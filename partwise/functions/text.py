@@ -18,10 +18,14 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def literal_pattern(text: str) -> str:
+    """The regular expression that matches just this text."""
+    return "".join(f"\\x{{{ord(character):x}}}" for character in text)
+
+
 def contains_ignoring_case(text: Column, phrase: str) -> Column:
     """Whether the plain ``phrase`` occurs anywhere in the text."""
-    literal = "".join(f"\\x{{{ord(character):x}}}" for character in phrase)
-    return text.rlike(f"(?i){literal}")
+    return text.rlike(f"(?i){literal_pattern(phrase)}")
 
 
 def log_level(level: Column) -> Column:

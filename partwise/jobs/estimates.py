@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from partwise.catalog import Warehouse, define_table
 from partwise.functions.times import real_date
-from partwise.jobs.inputs import fill_table
 from partwise.operators import sketches
 from partwise.operators.statistics import estimated_column_statistics
 from partwise.runtime.frames import stack
@@ -36,7 +35,8 @@ def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("day", real_date(F.col("date")))
         .withColumn("year", F.year("day"))
     )
-    table = fill_table(Warehouse.scratch(spark), "daily_users", DAILY_SKETCHES, daily)
+    table = Warehouse.scratch(spark).create_table("daily_users", DAILY_SKETCHES)
+    table.append(daily)
     return sketches.trailing_distinct(table.scan(), ACTIVE_USER_SPANS).select(
         F.col("day").cast("string").alias("date"), *ACTIVE_USER_SPANS
     )

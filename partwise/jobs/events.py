@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partwise.catalog import Warehouse, define_table
+from partwise.plans.writes import clustered_by
 from partwise.reports import events as reports
 from partwise.reports import networks
 from partwise.sources.datasets import read_dataset
@@ -18,7 +19,7 @@ def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the JSON payloads of all events into typed columns of a daily Parquet table."""
     # Rows are brought together before they are parsed, while they are still narrow.
-    flat = reports.flatten_payloads(_events(spark, data_dir).hint("rebalance", "date"))
+    flat = reports.flatten_payloads(clustered_by(_events(spark, data_dir), ["date"]))
     definition = define_table(flat.drop("date").schema, "date string")
     table = Warehouse.scratch(spark).create_table("flat_events", definition)
     table.append(flat, clustered=True)

@@ -10,7 +10,6 @@ from partwise.catalog import Warehouse
 from partwise.jobs.inputs import feed_tables, read_delivery
 from partwise.operators.loading import (
     QUARANTINE,
-    OnMalformed,
     load_by_period,
     load_or_quarantine,
     load_sound_files,
@@ -22,7 +21,7 @@ from partwise.sources.datasets import read_dataset
 from partwise.sources.delivery import PERIOD_COLUMNS
 from partwise.sources.export import export_partitions
 from partwise.sources.files import FILE_ID, read_lines
-from partwise.sources.layouts import LINE, Layout
+from partwise.sources.layouts import LINE, Layout, OnMalformed
 from partwise.sources.text_folders import LINE_BREAK
 
 
@@ -31,7 +30,8 @@ def read_file(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = read_delivery(spark, data_dir).of_feeds("sales_short")
     lines = delivery.stored_in(new_folder(spark, "landing")).lines()
     layout = Layout.of(shop.SHORT_SALES)
-    return layout.parse(lines.select(LINE, "path", layout.fault(F.col(LINE)).alias("fault")))
+    judged = lines.select(LINE, "path", layout.fault(F.col(LINE)).alias("fault"))
+    return layout.parse(judged, OnMalformed.KEEP_WITH_NULLS)
 
 
 def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +107,5 @@ def event_partition_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_feed_folder(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     folder = new_folder(spark, "landing")
     read_delivery(spark, data_dir).of_feeds(feed).lay_out(folder, [*PERIOD_COLUMNS, FILE_ID])
-    return Layout.of(shop.FEED_DEFINITIONS[feed]).parse(read_lines(spark, folder.uri, LINE_BREAK))
+    lines = read_lines(spark, folder.uri, LINE_BREAK)
+    return Layout.of(shop.FEED_DEFINITIONS[feed]).parse(lines, OnMalformed.KEEP_WITH_NULLS)

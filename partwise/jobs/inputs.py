@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partwise import shop
 from partwise.catalog import Table, TableDefinition, Warehouse
+from partwise.operators.loading import load_routed
 from partwise.plans.loads import LoadRequest, requests_from
 from partwise.sources.datasets import read_dataset
 from partwise.sources.delivery import Delivery
@@ -19,8 +20,9 @@ DATASET_DEFINITIONS = {"sales_data": shop.SALES, "user_events": shop.EVENTS, "ap
 def fill_table(
     warehouse: Warehouse, name: str, definition: TableDefinition, rows: DataFrame
 ) -> Table:
+    """A new table that holds the given rows of a dataset."""
     table = warehouse.create_table(name, definition)
-    table.append(rows)
+    load_routed(table, rows)
     return table
 
 

@@ -10,7 +10,7 @@ from partwise.catalog import PartitionSpec, Warehouse, define_table
 from partwise.catalog.partitions import in_partitions
 from partwise.functions.times import real_date
 from partwise.jobs.inputs import REPORT_MONTH, dataset_table, fill_table
-from partwise.operators.loading import load_partition
+from partwise.operators.loading import load_partition, load_routed
 from partwise.operators.rewriting import latest_by_key, upsert
 from partwise.reports.audits import overwrite_preview
 from partwise.reports.sales import monthly_product_summary
@@ -48,7 +48,7 @@ def load_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all re-exported months in one write, replacing exactly those months."""
     table = dataset_table(spark, data_dir, "sales_data")
-    table.overwrite(read_dataset(spark, data_dir, "sales_revisions"))
+    load_routed(table, read_dataset(spark, data_dir, "sales_revisions"), overwrite=True)
     return table.scan()
 
 

@@ -12,10 +12,12 @@ from partwise.catalog import Warehouse
 from partwise.functions.times import calendar_date, real_date, utc_date
 from partwise.jobs.inputs import dataset_table
 from partwise.operators.compaction import compact
+from partwise.operators.loading import load_routed
 from partwise.operators.migration import convert_format
 from partwise.operators.retention import archive_definition, archive_expired
 from partwise.operators.rewriting import refile, remove_repeats
 from partwise.operators.statistics import analyze, column_statistics, partition_sizes
+from partwise.plans.writes import clustered_by
 from partwise.reports import audits
 from partwise.runtime.frames import collect_control, equal_on, stack
 from partwise.sources.datasets import read_dataset
@@ -34,9 +36,9 @@ def partition_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining = read_dataset(spark, data_dir, "user_events")
     for event_types in EVENT_BATCHES:
         in_batch = F.col("event_type").isin(*event_types)
-        table.append(remaining.where(in_batch))
+        load_routed(table, remaining.where(in_batch))
         remaining = remaining.where(~in_batch | F.col("event_type").isNull())
-    table.append(remaining)
+    load_routed(table, remaining)
 
     chosen = F.col("date").between(*COMPACTED_DATES)
     sizes = collect_control(partition_sizes(table), "partitions")
@@ -86,7 +88,7 @@ def partition_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, definition = Warehouse.scratch(spark), shop.LOGS.stored_as("parquet")
     levels, folder = definition.partition_names, (warehouse.root / "app_logs").uri
     logs = read_dataset(spark, data_dir, "app_logs")
-    logs.hint("rebalance", *levels).write.partitionBy(*levels).parquet(folder)
+    clustered_by(logs, levels).write.partitionBy(*levels).parquet(folder)
 
     table = warehouse.create_table("app_logs", definition, location=folder, adopt=True)
     return (

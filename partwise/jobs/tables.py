@@ -16,6 +16,7 @@ from partwise.catalog.table import DESCRIPTION_SCHEMA
 from partwise.jobs.inputs import DATASET_DEFINITIONS, REPORT_MONTH, dataset_table, fill_table
 from partwise.operators.bucketing import aggregate_by_bucket_key, bucket_count
 from partwise.operators.creation import TableRequest, run_table_requests
+from partwise.operators.loading import load_routed
 from partwise.operators.statistics import count_rows, scan_cost
 from partwise.reports.events import user_figures
 from partwise.runtime.frames import collect_control, control_frame
@@ -68,7 +69,7 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     old = dataset_table(spark, data_dir, "sales_data", warehouse)
     table = warehouse.create_table(old.name, old.definition, replace=True)
-    table.append(read_dataset(spark, data_dir, "sales_revisions"))
+    load_routed(table, read_dataset(spark, data_dir, "sales_revisions"))
     return table.scan()
 
 

@@ -10,10 +10,11 @@ from functools import cache
 from partwise.catalog import PartitionSpec, Table, TableDefinition, TableName, Warehouse
 from partwise.errors import QueueError
 from partwise.operators.journal import LoadJournal
-from partwise.operators.loading import OnMalformed, read_for_partitions
+from partwise.operators.loading import read_for_partitions
 from partwise.plans.loads import LoadRequest, Outcome, Status, Step, plan_loads
 from partwise.runtime.session import map_concurrently, session_settings
 from partwise.sources.files import LineSource, StorageSource
+from partwise.sources.layouts import OnMalformed
 
 logger = logging.getLogger(__name__)
 

@@ -1,38 +1,29 @@
-"""Loading batches and files into partitions that the caller names.
+"""Loading batches and files into partitions.
 
 A partition value is the sender's word: nothing compares it with the dates inside the rows, and no
-load removes duplicates. To route rows by their own values, use ``Table.append`` or
-``Table.overwrite``.
+load removes duplicates.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, PartitionSpec, Table, define_table
+from partwise.plans.writes import clustered_by
 from partwise.runtime.session import run_concurrently
 from partwise.sources.delivery import Delivery, SourceFile
 from partwise.sources.files import FILE_ID, LineSource, count_records
-from partwise.sources.layouts import LINE, Layout, fault_by_feed
+from partwise.sources.layouts import Layout, OnMalformed, fault_by_feed
 
 logger = logging.getLogger(__name__)
 
 QUARANTINE = define_table("file_id bigint, path string, line string, reason string", "feed string")
 
 
-class OnMalformed(Enum):
-    """What a file load does with a record that doesn't fit the table."""
-
-    FAIL = auto()
-    KEEP_WITH_NULLS = auto()
-    SKIP = auto()
-
-
 def load_partition(
     table: Table,
     batch: DataFrame,
@@ -60,6 +51,18 @@ def load_partition(
     return partition
 
 
+def load_routed(table: Table, rows: DataFrame, *, overwrite: bool = False) -> None:
+    """Load stored rows in one job, each into the partition that its own columns name.
+
+    With ``overwrite``, exactly the partitions that the rows hold are replaced.
+    """
+    write = table.overwrite if overwrite else table.append
+    if table.definition.bucketing:
+        write(rows)
+    else:
+        write(clustered_by(rows, table.definition.partition_names), clustered=True)
+
+
 def read_for_partitions(
     table: Table,
     source: LineSource,
@@ -67,15 +70,12 @@ def read_for_partitions(
     on_malformed: OnMalformed,
 ) -> DataFrame:
     """Table rows from files, in one scan. ``targets`` pairs each partition with a file for it."""
-    layout = Layout.of(table.definition)
     lines = source.read({file_id for _, file_id in targets})
-    if on_malformed is OnMalformed.SKIP:
-        lines = lines.where(layout.fault(F.col(LINE)).isNull())
     stamps = table.partition_frame(targets, "_file bigint").select(
         F.struct(*table.definition.partition_names).alias("_stamp"), F.col("_file").alias(FILE_ID)
     )
     stamped = lines.join(F.broadcast(stamps), FILE_ID).drop(FILE_ID)
-    rows = layout.parse(stamped, strict=on_malformed is OnMalformed.FAIL)
+    rows = Layout.of(table.definition).parse(stamped, on_malformed)
     return rows.select(*table.definition.column_names, "_stamp.*")
 
 

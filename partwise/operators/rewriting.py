@@ -77,10 +77,9 @@ def refile(table: Table, belongs_in: Mapping[str, Column]) -> list[Partition]:
     """
     levels = table.definition.partition_names
     right = {level: F.coalesce(belongs_in.get(level, F.lit(None)), level) for level in levels}
-    routes = table.scan().select(
-        F.struct(*levels).alias("old"),
-        F.struct(*(value.alias(level) for level, value in right.items())).alias("new"),
-    )
+    old = F.struct(*levels)
+    new = F.struct(*(value.alias(level) for level, value in right.items()))
+    routes = table.scan().select(old.alias("old"), new.alias("new"))
     moved = (F.col("old") != F.col("new")).alias("moved")
     ends = F.array(
         F.struct("old.*", moved, F.lit(False).alias("holds")),
@@ -88,8 +87,11 @@ def refile(table: Table, belongs_in: Mapping[str, Column]) -> list[Partition]:
     )
     affected = _affected(table, routes.distinct().select(F.inline(ends)))
     if affected.rewritten:
-        rows = table.scan_partitions(affected.rewritten).withColumns(right)
-        table.overwrite(rows, emptied=affected.emptied)
+        # Most rows stay, and they lie together already; only those that move are shuffled.
+        rows = table.scan_partitions(affected.rewritten)
+        moving = rows.where(old != new).withColumns(right).hint("rebalance", *levels)
+        refiled = rows.where(old == new).union(moving)
+        table.overwrite(refiled, emptied=affected.emptied, clustered=True)
     return affected.rewritten
 
 
@@ -123,8 +125,12 @@ def append_unseen(table: Table, rows: DataFrame) -> None:
     rows = rows.select(*definition.column_names, *stored_keys)
     existing = set(table.partitions())
     shared = existing.intersection(table.partitions_of(rows)) if existing else ()
-    fresh, stored = rows.distinct(), table.scan_partitions(shared)
-    table.append(fresh.join(stored, equal_on(fresh, stored, rows.columns), "left_anti"))
+    # One aggregate over both sides both removes copies and finds the stored ones.
+    both = rows.withColumn("_stored", F.lit(False)).union(
+        table.scan_partitions(shared).withColumn("_stored", F.lit(True))
+    )
+    seen = both.groupBy(rows.columns).agg(F.bool_or("_stored").alias("_stored"))
+    table.append(seen.where(~F.col("_stored")))
 
 
 def _affected(table: Table, effects: DataFrame) -> _Affected:

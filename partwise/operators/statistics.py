@@ -59,26 +59,22 @@ def scan_cost(table: Table, spec: PartitionSpec) -> DataFrame:
 def column_statistics(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``row_count``, and each column's ``_nulls``, ``_distinct``, ``_min`` and ``_max``.
 
-    One scan counts every value of every column. That spreads a large group over its values, and
-    all figures then follow from the value counts.
+    Each column is read on its own and reduced to its value counts. That spreads a large group
+    over its values, and all figures then follow from the counts.
     """
-    value_counts = rows.groupingSets([[*by, name] for name in columns], *by, *columns).agg(
-        F.count("*").alias("_rows"),
-        *((F.grouping(name) == 0).alias(f"_counts_{name}") for name in columns),
-    )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("_rows")).otherwise(0))
 
-    figures = [rows_where(F.col(f"_counts_{columns[0]}")).alias("row_count")]
-    for name in columns:
-        figures += [
-            rows_where(F.col(f"_counts_{name}") & F.col(name).isNull()).alias(f"{name}_nulls"),
+    def figures(name: str) -> DataFrame:
+        value_counts = rows.groupBy(*by, name).agg(F.count("*").alias("_rows"))
+        return value_counts.groupBy(*by).agg(
+            F.sum("_rows").alias("row_count"),
+            F.sum(F.when(F.col(name).isNull(), F.col("_rows")).otherwise(0)).alias(f"{name}_nulls"),
             F.count(name).alias(f"{name}_distinct"),
             F.min(name).alias(f"{name}_min"),
             F.max(name).alias(f"{name}_max"),
-        ]
-    return value_counts.groupBy(*by).agg(*figures)
+        )
+
+    stacked = stack(map(figures, columns))
+    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in stacked.drop(*by).columns))
 
 
 def estimated_column_statistics(

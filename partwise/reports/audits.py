@@ -43,12 +43,15 @@ def key_conflicts(rows: DataFrame, definition: TableDefinition, key: str) -> Dat
     """Non-null keys stored more than once.
 
     The ``kind`` is ``conflict`` if their other data columns differ, else ``scattered`` if they
-    lie in several partitions, else a harmless ``repeat``.
+    lie in several partitions, else a harmless ``repeat``. Few keys repeat, so they are found from
+    the key column alone before any rows are compared.
     """
     values = [name for name in definition.column_names if name != key]
     levels = definition.partition_names
+    rows = rows.where(F.col(key).isNotNull())
+    repeated = rows.groupBy(key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
     variants = (
-        rows.where(F.col(key).isNotNull())
+        rows.join(materialize(repeated.select(key)), key, "left_semi")
         .groupingSets([[key, *values], [key, *levels]], key, *values, *levels)
         .agg(F.count("*").alias("rows"), (F.grouping(levels[0]) == 0).alias("is_partition"))
     )

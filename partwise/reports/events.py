@@ -21,6 +21,9 @@ from partwise.shop import SESSION_GAP
 EVENT_TYPES = ("login", "view", "click", "purchase", "logout")
 FUNNEL_STAGES = ("login", "view", "click", "purchase")
 
+# What 64 bits have room for beside a time.
+MAX_FUNNEL_STAGES = 24
+
 # Payload keys, and the columns that they become.
 PAYLOAD_COLUMNS = {
     "ip": "ip",
@@ -110,25 +113,28 @@ def user_sessions(events: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
 def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
     """Per UTC day, the users who get to each stage in order, at strictly increasing times.
 
-    Taking every stage as early as possible never hurts a later one, so each stage is one minimum
-    over a user's day and no pairs of events are formed.
+    Taking every stage as early as possible never hurts a later one, so one walk through a user's
+    day decides it. The walk is over distinct seconds, of which even the busiest user has 86,400.
     """
-    time = F.col("timestamp")
-    steps = (
+    if not 0 < len(stages) <= MAX_FUNNEL_STAGES:
+        raise ValueError(f"a funnel has 1 to {MAX_FUNNEL_STAGES} stages")
+    # A second is one number: its time, followed by a bit for each stage that it holds.
+    stage_bits = sum(F.when(is_type(name), 1 << bit).otherwise(0) for bit, name in enumerate(stages))
+    seconds = (
         attributable(events)
         .where(F.col("event_type").isin(*stages))
-        .select("user_id", "timestamp", "event_type")
-        .distinct()
-        .withColumn("day", utc_date(time))
+        .groupBy("user_id", "timestamp")
+        .agg((F.shiftleft("timestamp", len(stages) + 1) + F.bit_or(stage_bits)).alias("second"))
     )
-    user_day, in_turn = Window.partitionBy("user_id", "day"), F.lit(True)
-    for stage in stages:
-        steps = steps.withColumn(stage, F.min(F.when(is_type(stage) & in_turn, time)).over(user_day))
-        in_turn = time > F.col(stage)
+    in_order = F.sort_array(F.collect_list("second"))
+    reached = F.aggregate(in_order, F.lit(0), lambda done, second: done + F.getbit(second, done))
+    users = (F.count_if(F.col("reached") > n).alias(f"{name}_users") for n, name in enumerate(stages))
     return (
-        steps.where(is_type(stages[0]) & (time == F.col(stages[0])))
+        seconds.groupBy("user_id", utc_date(F.col("timestamp")).alias("day"))
+        .agg(reached.alias("reached"))
+        .where(F.col("reached") > 0)
         .groupBy(F.col("day").cast("string").alias("event_day"))
-        .agg(*(F.count(stage).alias(f"{stage}_users") for stage in stages))
+        .agg(*users)
     )
 
 

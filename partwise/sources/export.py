@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partwise.catalog import TableDefinition
 from partwise.catalog.fields import schema_ddl
 from partwise.functions.text import empty_to_null
+from partwise.plans.writes import clustered_by
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.session import run_concurrently
 from partwise.sources.layouts import LINE, Layout
@@ -30,7 +31,7 @@ def export_partitions(
     exportable = layout.can_format()
     for key in keys:
         exportable &= empty_to_null(F.col(key).cast("string")).isNotNull()
-    lines = rows.where(exportable).hint("rebalance", *keys).withColumn(LINE, layout.format())
+    lines = clustered_by(rows, keys).where(exportable).withColumn(LINE, layout.format())
     refused = rows.where(~exportable).hint("rebalance")
     run_concurrently(
         spark,

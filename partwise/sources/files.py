@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from typing import Literal, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from partwise.errors import SourceNotFoundError
 from partwise.functions.text import is_blank
 from partwise.runtime.frames import stack
 from partwise.runtime.paths import StoragePath
-from partwise.sources.layouts import LINE, Layout
+from partwise.sources.layouts import LINE, Layout, OnMalformed
 
 FILE_ID = "file_id"
 
@@ -81,16 +81,14 @@ def read_delimited(
     separator: str = ",",
     line_break: str | None = None,
     free_text_column: str | None = None,
-    on_malformed: Literal["fail", "null"] = "fail",
+    on_malformed: OnMalformed | str = OnMalformed.FAIL,
 ) -> DataFrame:
     """Typed rows from headerless delimited files; ``Layout`` has the rules.
 
-    Under ``on_malformed="null"`` a bad record is kept, with null for what can't be read.
+    ``on_malformed`` is ``"fail"``, ``"null"`` or ``"skip"``.
     """
-    if on_malformed not in ("fail", "null"):
-        raise ValueError(f"on_malformed must be 'fail' or 'null', not {on_malformed!r}")
     layout = Layout(parse_fields(columns), free_text_column, separator)
-    return layout.parse(read_lines(spark, path, line_break), strict=on_malformed == "fail")
+    return layout.parse(read_lines(spark, path, line_break), OnMalformed(on_malformed))
 
 
 def count_records(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -6,16 +6,18 @@ separator itself. A CSV reader would cut a JSON payload at its first comma.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog import Field, TableDefinition
-from partwise.catalog.fields import FRACTION_TYPES, INTEGER_TYPES, TEXT_TYPES
+from partwise.catalog.fields import FRACTION_TYPES, INTEGER_DIGITS, INTEGER_TYPES, TEXT_TYPES
 from partwise.errors import DefinitionError
-from partwise.functions.text import empty_to_null, is_blank
+from partwise.functions.text import empty_to_null, is_blank, literal_pattern
 
 LINE = "line"
 
@@ -24,8 +26,20 @@ TOO_MANY_FIELDS = "too_many_fields"
 BAD_NUMBER = "bad_number"
 
 # Stricter than a cast, which also takes padding, a plus sign, exponents and "NaN".
-_INTEGER = r"\A-?[0-9]{1,18}\z"
-_FRACTION = r"\A-?[0-9]{1,18}(?:\.[0-9]++)?\z"
+_INTEGER = "-?[0-9]{1,18}"
+_FRACTION = rf"{_INTEGER}(?:\.[0-9]++)?"
+
+
+class OnMalformed(Enum):
+    """What becomes of a record with too few fields, too many, or a bad number.
+
+    If it is kept, its fields fill the columns from the left, extra ones are dropped, and a bad
+    number is null.
+    """
+
+    FAIL = "fail"
+    KEEP_WITH_NULLS = "null"
+    SKIP = "skip"
 
 
 @dataclass(frozen=True)
@@ -41,8 +55,8 @@ class Layout:
     separator: str = ","
 
     def __post_init__(self) -> None:
-        if len(self.separator) != 1:
-            raise DefinitionError("the separator must be one character")
+        if len(self.separator) != 1 or self.separator in "-.0123456789":
+            raise DefinitionError("the separator must be one character that no number holds")
         if self.free_text_column not in (None, *(field.name for field in self.columns)):
             raise DefinitionError(f"there is no column {self.free_text_column}")
 
@@ -53,35 +67,37 @@ class Layout:
 
     def fault(self, line: Column) -> Column:
         """Why a record isn't well-formed. Null for a good record and for a blank line."""
-        found, wanted = self._field_count(line), len(self.columns)
-        fault = F.when(is_blank(line), None).when(found < wanted, TOO_FEW_FIELDS)
+        fields, wanted = self._split(line), len(self.columns)
+        fault = F.when(self._is_plainly_good(line) | is_blank(line), None)
+        fault = fault.when(F.size(fields) < wanted, TOO_FEW_FIELDS)
         if not self.free_text_column:
-            fault = fault.when(found > wanted, TOO_MANY_FIELDS)
-        for field, text in zip(self.columns, self._texts(line, found), strict=True):
+            fault = fault.when(F.size(fields) > wanted, TOO_MANY_FIELDS)
+        for field, text in zip(self.columns, self._texts(fields), strict=True):
             if field.base_type not in TEXT_TYPES:
-                fault = fault.when(_typed(text, field).isNull() & (text != ""), BAD_NUMBER)
+                unreadable = _typed(text, field, checked=F.lit(False)).isNull()
+                fault = fault.when(unreadable & (text != ""), BAD_NUMBER)
         return fault
 
-    def parse(self, lines: DataFrame, *, strict: bool = False) -> DataFrame:
-        """Replace the ``line`` column by typed columns, skipping blank lines.
-
-        A ``strict`` parse fails the job at a malformed record. Otherwise every record gives a
-        row: fields fill the columns from the left, extra ones are dropped, and a bad number is
-        null.
-        """
-        line, found = F.col(LINE), F.col("_fields")
-        records = lines.where(~is_blank(line))
-        if strict:
+    def parse(self, lines: DataFrame, on_malformed: OnMalformed) -> DataFrame:
+        """Replace the ``line`` column by typed columns, skipping blank lines."""
+        line = F.col(LINE)
+        records, checked = lines.where(~is_blank(line)), F.lit(True)
+        if on_malformed is OnMalformed.KEEP_WITH_NULLS:
+            checked = self._is_plainly_good(line)
+        elif on_malformed is OnMalformed.SKIP:
+            records = records.where(self.fault(line).isNull())
+        else:
             # As a filter the check can't be pruned away with the columns, as under count().
-            fault = self.fault(line)
-            message = F.concat(F.lit("malformed record ("), fault, F.lit("): "), line)
-            records = records.where(F.when(fault.isNull(), True).otherwise(F.raise_error(message)))
+            failure = F.raise_error(F.concat(F.lit("malformed record: "), line))
+            records = records.where(F.when(self.fault(line).isNull(), True).otherwise(failure))
+
         values = [
-            F.when(found > position, _typed(text, field)).alias(field.name)
-            for position, (field, text) in enumerate(zip(self.columns, self._texts(line, found)))
+            _typed(text, field, F.col("_checked")).alias(field.name)
+            for field, text in zip(self.columns, self._texts(F.col("_fields")), strict=True)
         ]
         others = [name for name in lines.columns if name != LINE]
-        return records.withColumn("_fields", self._field_count(line)).select(*values, *others)
+        split = records.withColumns({"_fields": self._split(line), "_checked": checked})
+        return split.select(*values, *others)
 
     def format(self) -> Column:
         """The line for a row that has the layout's columns."""
@@ -99,20 +115,32 @@ class Layout:
                     fits &= ~text.contains(character)
         return fits
 
-    def _field_count(self, line: Column) -> Column:
-        return F.length(line) - F.length(F.replace(line, F.lit(self.separator))) + 1
+    def _is_plainly_good(self, line: Column) -> Column:
+        """A shortcut that one match can take for nearly all records. False proves nothing."""
+        separator = literal_pattern(self.separator)
+
+        def pattern(field: Field) -> str:
+            if field.base_type in TEXT_TYPES:
+                return ".*" if field.name == self.free_text_column else f"[^{separator}]*+"
+            if field.base_type in INTEGER_TYPES:
+                return f"(?:-?[0-9]{{1,{INTEGER_DIGITS[field.base_type]}}})?"
+            return f"(?:{_FRACTION})?" if field.base_type == "double" else ""
+
+        return line.rlike(rf"(?s)\A{separator.join(map(pattern, self.columns))}\z")
+
+    def _split(self, line: Column) -> Column:
+        return F.split(line, re.escape(self.separator))
 
-    def _texts(self, line: Column, found: Column) -> list[Column]:
-        """Each column's text, meaningful only if the record has a field for it."""
-        separator = F.lit(self.separator)
-        surplus = F.greatest(found - len(self.columns), F.lit(0))
+    def _texts(self, fields: Column) -> list[Column]:
+        """Each column's text, or null if the record has too few fields to reach it."""
+        surplus = F.greatest(F.size(fields) - len(self.columns), F.lit(0))
         texts, shift = [], F.lit(0)
-        for number, field in enumerate(self.columns, start=1):
-            width = F.lit(1)
+        for position, field in enumerate(self.columns):
+            text = F.get(fields, shift + position)
             if field.name == self.free_text_column:
-                width, shift = surplus + 1, surplus
-            through_field = F.call_function("substring_index", line, separator, shift + number)
-            texts.append(F.call_function("substring_index", through_field, separator, -width))
+                rejoined = F.array_join(F.slice(fields, position + 1, surplus + 1), self.separator)
+                text, shift = F.when(surplus > 0, rejoined).otherwise(text), surplus
+            texts.append(text)
         return texts
 
 
@@ -124,11 +152,11 @@ def fault_by_feed(layouts: Mapping[str, Layout]) -> Column:
     return fault
 
 
-def _typed(text: Column, field: Field) -> Column:
+def _typed(text: Column, field: Field, checked: Column) -> Column:
+    """The value of a field. Where its record is ``checked``, a number needs no second look."""
     if field.base_type in TEXT_TYPES:
         return empty_to_null(text)
-    if field.base_type in INTEGER_TYPES:
-        return F.when(text.rlike(_INTEGER), text.try_cast(field.type))
-    if field.base_type in FRACTION_TYPES:
-        return F.when(text.rlike(_FRACTION), text.try_cast(field.type))
-    return text.try_cast(field.type)
+    if field.base_type not in INTEGER_TYPES | FRACTION_TYPES:
+        return text.try_cast(field.type)
+    number = _INTEGER if field.base_type in INTEGER_TYPES else _FRACTION
+    return F.when(checked & (text != "") | text.rlike(rf"\A{number}\z"), text.try_cast(field.type))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.scratch import temporary_folder
 from partwise.sources.delivery import PERIOD_COLUMNS, PERIOD_SCHEMA, Delivery
-from partwise.sources.layouts import LINE, Layout
+from partwise.sources.layouts import LINE, Layout, OnMalformed
 from partwise.sources.text_folders import LINE_BREAK
 
 
@@ -29,7 +29,7 @@ def watch_records(spark: SparkSession, folder: str, layout: Layout) -> DataFrame
     ``year``, ``month`` and ``day``.
     """
     reader = spark.readStream.schema(f"{LINE} string, {PERIOD_SCHEMA}")
-    return layout.parse(reader.text(folder, lineSep=LINE_BREAK))
+    return layout.parse(reader.text(folder, lineSep=LINE_BREAK), OnMalformed.KEEP_WITH_NULLS)
 
 
 def land_rows(rows: DataFrame, folder: StoragePath, waves: int) -> Iterator[None]:

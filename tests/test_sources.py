@@ -15,7 +15,7 @@ from partwise.runtime.frames import control_frame
 from partwise.runtime.scratch import shared_folder
 from partwise.shop import EVENTS, FEED_DEFINITIONS
 from partwise.sources.export import export_partitions
-from partwise.sources.layouts import Layout
+from partwise.sources.layouts import Layout, OnMalformed
 from tests.helpers import bag, frame, local, tuples
 
 FIELDS = ["", " ", "1", "-07", "2.50", "1.", " 1", "1e3", "x", '"a', "é", "9" * 18, "9" * 19]
@@ -46,8 +46,10 @@ def test_layouts_agree_with_a_parser_written_by_hand(spark, feed, lines):
     definition = FEED_DEFINITIONS[feed]
     layout = Layout.of(definition)
     rows = control_frame(spark, zip(lines), "line string")
-    parsed = layout.parse(rows.withColumn("fault", layout.fault(F.col("line"))))
-    assert tuples(parsed) == [parse_by_hand(line, definition) for line in lines if line.strip(" ")]
+    rows = rows.withColumn("fault", layout.fault(F.col("line")))
+    expected = [parse_by_hand(line, definition) for line in lines if line.strip(" ")]
+    assert tuples(layout.parse(rows, OnMalformed.KEEP_WITH_NULLS)) == expected
+    assert tuples(layout.parse(rows, OnMalformed.SKIP)) == [row for row in expected if not row[-1]]
 
 
 def test_files_folders_and_globs(spark, tmp_path):
