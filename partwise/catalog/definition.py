@@ -6,9 +6,7 @@ from collections import Counter
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql.types import StructType
-
-from partwise.catalog.fields import NESTED_TYPES, Field, parse_fields
+from partwise.catalog.fields import NESTED_TYPES, Columns, Field, parse_fields
 from partwise.catalog.formats import FORMATS
 from partwise.catalog.partitions import Partition, PartitionSpec, parse_spec
 from partwise.errors import DefinitionError
@@ -93,8 +91,8 @@ class TableDefinition:
 
 
 def define_table(
-    columns: str | StructType | None,
-    partition_by: str | StructType | None,
+    columns: Columns | None,
+    partition_by: Columns | None,
     storage_format: str | None = None,
     *,
     free_text_column: str | None = None,

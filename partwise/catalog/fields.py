@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -55,12 +55,17 @@ class Field(NamedTuple):
         return "string" if self.base_type in TEXT_TYPES else self.type
 
 
-def parse_fields(columns: str | T.StructType | None) -> tuple[Field, ...]:
+Columns = str | T.StructType | Sequence[Field]
+
+
+def parse_fields(columns: Columns | None) -> tuple[Field, ...]:
     """Read a column list. Types are only checked for their form here; see ``check_type``."""
     if not columns:
         raise DefinitionError("a column list is missing or empty")
     if isinstance(columns, T.StructType):
         return tuple(_field(column.name, column.dataType.simpleString()) for column in columns)
+    if not isinstance(columns, str):
+        return tuple(_field(*field) for field in columns)
     fields = []
     for entry in _split_outside_brackets(columns):
         words = entry.strip().split(maxsplit=1)

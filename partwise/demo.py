@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partwise import shop
 from partwise.catalog import Table, TableName, Warehouse
-from partwise.operators.loading import OnMalformed, load_by_period
+from partwise.operators.loading import load_by_period
 from partwise.plans.explain import partition_filters
 from partwise.reports.events import event_timeline
 from partwise.reports.sales import monthly_sales, product_summary, sales_detail
@@ -17,10 +17,12 @@ from partwise.runtime.frames import stack
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.session import map_concurrently
 from partwise.sources.delivery import Delivery
+from partwise.sources.layouts import OnMalformed
 
 logger = logging.getLogger(__name__)
 
-TABLES = {"sales": TableName("demo_db", "sales_data"), "events": TableName("demo_db", "user_events")}
+DATABASE = "demo_db"
+TABLES = {"sales": TableName(DATABASE, "sales_data"), "events": TableName(DATABASE, "user_events")}
 
 
 def run_demo(

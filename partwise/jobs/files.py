@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from partwise import shop
 from partwise.catalog import Warehouse
+from partwise.catalog.fields import schema_ddl
+from partwise.errors import SourceNotFoundError
 from partwise.jobs.inputs import feed_tables, read_delivery
 from partwise.operators.loading import (
     QUARANTINE,
@@ -16,11 +18,12 @@ from partwise.operators.loading import (
 )
 from partwise.reports.deliveries import duplicate_files, validate_files
 from partwise.reports.events import event_timeline
+from partwise.runtime.frames import control_frame
 from partwise.runtime.scratch import new_folder
 from partwise.sources.datasets import read_dataset
 from partwise.sources.delivery import PERIOD_COLUMNS
 from partwise.sources.export import export_partitions
-from partwise.sources.files import FILE_ID, read_lines
+from partwise.sources.files import FILE_ID, read_delimited
 from partwise.sources.layouts import LINE, Layout, OnMalformed
 from partwise.sources.text_folders import LINE_BREAK
 
@@ -30,8 +33,8 @@ def read_file(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = read_delivery(spark, data_dir).of_feeds("sales_short")
     lines = delivery.stored_in(new_folder(spark, "landing")).lines()
     layout = Layout.of(shop.SHORT_SALES)
-    judged = lines.select(LINE, "path", layout.fault(F.col(LINE)).alias("fault"))
-    return layout.parse(judged, OnMalformed.KEEP_WITH_NULLS)
+    checked = lines.select(LINE, "path", layout.fault(F.col(LINE)).alias("fault"))
+    return layout.parse(checked, OnMalformed.KEEP_WITH_NULLS)
 
 
 def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +103,21 @@ def duplicate_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_partition_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every day of events as files that the loader can take in, and return their lines."""
     folder, events = new_folder(spark, "export"), read_dataset(spark, data_dir, "user_events")
-    lines = export_partitions(events, shop.EVENTS, (folder / "events").uri, (folder / "refused").uri)
-    return lines.select("date", LINE)
+    exported, refused = (folder / "events").uri, (folder / "refused").uri
+    return export_partitions(events, shop.EVENTS, exported, refused).select("date", LINE)
 
 
 def _read_feed_folder(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    folder = new_folder(spark, "landing")
+    folder, definition = new_folder(spark, "landing"), shop.FEED_DEFINITIONS[feed]
     read_delivery(spark, data_dir).of_feeds(feed).lay_out(folder, [*PERIOD_COLUMNS, FILE_ID])
-    lines = read_lines(spark, folder.uri, LINE_BREAK)
-    return Layout.of(shop.FEED_DEFINITIONS[feed]).parse(lines, OnMalformed.KEEP_WITH_NULLS)
+    try:
+        return read_delimited(
+            spark,
+            folder.uri,
+            definition.columns,
+            line_break=LINE_BREAK,
+            free_text_column=definition.free_text_column,
+            on_malformed=OnMalformed.KEEP_WITH_NULLS,
+        )
+    except SourceNotFoundError:
+        return control_frame(spark, [], schema_ddl(definition.columns))

@@ -39,7 +39,7 @@ LOAD_WITH_QUARANTINE = f"""
 """
 
 SOURCE_FILE_VALIDATION = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT file_id, coalesce({fault("feed")}, 'good') AS kind FROM {RECORDS}
         UNION ALL
         SELECT file_id, 'blank' FROM source_lines WHERE trim(line, ' ') = ''
@@ -51,7 +51,7 @@ SOURCE_FILE_VALIDATION = f"""
            count(*) FILTER (kind = 'bad_number') AS bad_number_records,
            count(*) FILTER (kind = 'good') AS good_records,
            line_count = blank_lines + good_records AS loadable
-    FROM source_files LEFT JOIN judged USING (file_id)
+    FROM source_files LEFT JOIN checked USING (file_id)
     WHERE feed IN ('sales', 'sales_short', 'events', 'logs')
     GROUP BY file_id, path, feed
 """

@@ -1,4 +1,4 @@
-"""Jobs that learn a model. Those that predict hold out the newest month, to be judged by it."""
+"""Jobs that learn a model. Those that predict hold out the newest month, to be tested on it."""
 
 from __future__ import annotations
 

@@ -94,7 +94,8 @@ EVENT_RECORDS = f"""(
 
 LOG_RECORDS = f"""(
     SELECT nullif(fields[1], '') AS log_id,
-           nullif(if(field_count < 3, fields[2], array_to_string(fields[2:-2], ',')), '') AS message,
+           nullif(if(field_count < 3, fields[2], array_to_string(fields[2:-2], ',')), '')
+               AS message,
            CASE WHEN field_count >= 3 THEN nullif(fields[-1], '') END AS level, year, month, day
     FROM {RECORDS}
     WHERE feed = 'logs'

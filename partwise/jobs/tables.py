@@ -65,7 +65,7 @@ def create_partitioned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the filled sales table from the revisions, so that no old row or partition is left."""
+    """Rebuild the filled sales table from the revisions, leaving no old row or partition."""
     warehouse = Warehouse.scratch(spark)
     old = dataset_table(spark, data_dir, "sales_data", warehouse)
     table = warehouse.create_table(old.name, old.definition, replace=True)

@@ -8,7 +8,8 @@ CREATE_PARTITIONED_TABLES = r"""
                lower(table_name) AS table_name,
                lower(coalesce(nullif(storage_format, ''), 'parquet')) AS storage_format,
                regexp_extract_all(lower(column_list) || ',', '((?:[^,(]|\([^)]*\))*),', 1) AS data,
-               regexp_extract_all(lower(partition_list) || ',', '((?:[^,(]|\([^)]*\))*),', 1) AS keys
+               regexp_extract_all(lower(partition_list) || ',', '((?:[^,(]|\([^)]*\))*),', 1)
+                   AS keys
         FROM table_requests
         WHERE column_list <> '' AND partition_list <> ''
     ), entries AS (
@@ -43,7 +44,7 @@ ORC_TABLE = STORED_EVENTS
 TEXT_TABLE = r"""
     SELECT * FROM app_logs
     WHERE NOT regexp_matches(concat(log_id, message, level), '[\n\r\x01]')
-      AND NOT list_contains([coalesce(log_id, ''), coalesce(message, ''), coalesce(level, '')], '\N')
+      AND '\N' NOT IN (coalesce(log_id, ''), coalesce(message, ''), coalesce(level, ''))
 """
 
 BUCKETED_TABLE = """

@@ -99,7 +99,8 @@ def analytics_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
         by_product.withColumns({"report": F.lit("product"), **january.literals()}),
         monthly_sales(table.scan()).withColumn("report", F.lit("month")),
     ]
-    return stack(reports).select("report", "year", "month", "product", "record_count", "total_sales")
+    columns = "report", "year", "month", "product", "record_count", "total_sales"
+    return stack(reports).select(*columns)
 
 
 def _loaded(table: Table, outcomes: list[Outcome]) -> list[tuple[str, str, int, int]]:

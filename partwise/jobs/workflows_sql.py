@@ -2,7 +2,7 @@
 
 from partwise.jobs.shared_sql import EVENT_RECORDS, RECORDS, SALES_RECORDS, fault
 
-_JUDGED_REQUESTS = f"""
+_CHECKED_REQUESTS = f"""
     targets(database_name, table_name, layout, keys) AS (
         VALUES ('analytics', 'sales_data', 'sales', ['year', 'month']),
                ('analytics', 'user_events', 'events', ['date']),
@@ -24,9 +24,11 @@ _JUDGED_REQUESTS = f"""
         GROUP BY request_id
     ), pairs AS (
         SELECT request_id, keys, lower(trim(split_part(pair, '=', 1), ' ')) AS key,
-               regexp_replace(trim(regexp_extract(pair, '=(.*)', 1), ' '), '^''(.*)''$', '\\1') AS text,
+               trim(regexp_extract(pair, '=(.*)', 1), ' ') AS given,
+               regexp_replace(given, '^''(.*)''$', '\\1') AS text,
                CASE WHEN key = 'date' THEN nullif(text, '')
-                    WHEN regexp_full_match(text, '[0-9]{{1,9}}') THEN text::INT::VARCHAR END AS value
+                    WHEN regexp_full_match(text, '[0-9]{{1,9}}') THEN text::INT::VARCHAR
+               END AS value
         FROM (SELECT *, unnest(string_split(partition_spec, ',')) AS pair FROM requests)
     ), specs AS (
         SELECT request_id,
@@ -35,7 +37,7 @@ _JUDGED_REQUESTS = f"""
         FROM pairs
         GROUP BY request_id, keys
         HAVING list_sort(list(key)) = list_sort(keys) AND count(value) = count(*)
-    ), judged AS (
+    ), checked AS (
         SELECT request_id, target, overwrite_flag, partition_name, coalesce(records, 0) AS records,
                CASE
                    WHEN coalesce(table_name, '') = '' OR coalesce(source_path, '') = ''
@@ -51,7 +53,7 @@ _JUDGED_REQUESTS = f"""
     ), generations AS (
         SELECT *, count(*) FILTER (overwrite_flag)
                       OVER (PARTITION BY target, partition_name ORDER BY request_id) AS generation
-        FROM judged
+        FROM checked
         WHERE status = 'loaded'
     ), loads AS (
         SELECT *,
@@ -64,14 +66,14 @@ _JUDGED_REQUESTS = f"""
 """
 
 LOAD_CHECKED = f"""
-    WITH {_JUDGED_REQUESTS}
-    SELECT request_id, judged.status, loads.partition_name, loads.records AS rows_loaded,
+    WITH {_CHECKED_REQUESTS}
+    SELECT request_id, checked.status, loads.partition_name, loads.records AS rows_loaded,
            stored AS rows_in_partition
-    FROM judged LEFT JOIN loads USING (request_id)
+    FROM checked LEFT JOIN loads USING (request_id)
 """
 
 LOAD_RESUME_AFTER_STOP = f"""
-    WITH {_JUDGED_REQUESTS}
+    WITH {_CHECKED_REQUESTS}
     SELECT target AS table_name, partition_name, arg_max(stored, request_id) AS row_count,
            max(request_id) AS last_request_id
     FROM loads
@@ -79,7 +81,7 @@ LOAD_RESUME_AFTER_STOP = f"""
 """
 
 LOAD_RECONCILIATION = f"""
-    WITH {_JUDGED_REQUESTS}
+    WITH {_CHECKED_REQUESTS}
     SELECT file_id, path, count(request_id) AS times_requested, count(status) AS times_loaded,
            count(*) FILTER (survives) AS copies_present,
            CASE WHEN times_requested = 0 THEN 'unrequested' WHEN times_loaded = 0 THEN 'failed'
@@ -93,8 +95,8 @@ DEMO_END_TO_END = f"""
     SELECT table_name, partition_name, sum(records)::BIGINT AS record_count,
            sum(amount) AS total_sales
     FROM (
-        SELECT 'sales_data' AS table_name, printf('year=%d/month=%d', year, month) AS partition_name,
-               1 AS records, amount
+        SELECT 'sales_data' AS table_name,
+               printf('year=%d/month=%d', year, month) AS partition_name, 1 AS records, amount
         FROM {SALES_RECORDS} WHERE feed = 'sales'
         UNION ALL
         SELECT 'user_events', 'date=' || date, 1, NULL FROM {EVENT_RECORDS}

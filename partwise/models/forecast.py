@@ -60,7 +60,7 @@ def forecast_daily_sales(
     """Forecast every day of a month for the products with ``min_history`` earlier sales.
 
     Only sales dated before the month are learned from. ``actual_count`` and ``baseline_count``
-    (the daily mean of the month before) stand beside ``forecast_count`` to judge it by.
+    (the daily mean of the month before) stand beside ``forecast_count`` for comparison.
     """
     start = datetime.date(year, month, 1)
     horizon = np.arange(((start + datetime.timedelta(31)).replace(day=1) - start).days)
@@ -71,7 +71,8 @@ def forecast_daily_sales(
         sales.where(F.col("product").isNotNull())
         .groupBy("product", "sale_date")
         .count()
-        .select("product", F.datediff(real_date(F.col("sale_date")), F.lit(start)).alias("day"), sold)
+        .withColumn("day", F.datediff(real_date(F.col("sale_date")), F.lit(start)))
+        .drop("sale_date")
     )
     history = daily.where(day < 0)
     days, totals = _shop_series(history)

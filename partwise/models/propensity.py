@@ -31,7 +31,7 @@ MAX_AGE = 365
 def purchase_propensity(events: DataFrame, year: int, month: int) -> DataFrame:
     """A ``score`` from 0 to 1 for every user with events in partitions before the month.
 
-    ``purchased`` says what happened in that month, to judge the score by; it never affects it.
+    ``purchased`` says what happened in that month, for comparison; it never affects a score.
     """
     start = datetime.date(year, month, 1)
     last_day = (start + datetime.timedelta(31)).replace(day=1) - datetime.timedelta(1)

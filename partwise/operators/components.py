@@ -84,7 +84,8 @@ def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
 
 def _local_leaders(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, chunk_edges):
-        ends = pa.concat_arrays(chunk["node"].chunks + chunk["neighbour"].chunks).dictionary_encode()
+        both_ends = pa.concat_arrays(chunk["node"].chunks + chunk["neighbour"].chunks)
+        ends = both_ends.dictionary_encode()
         codes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), dtype=np.int64)
         ranks[codes] = np.concatenate([chunk["node_rank"], chunk["neighbour_rank"]])

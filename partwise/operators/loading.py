@@ -105,13 +105,13 @@ def load_sound_files(table: Table, delivery: Delivery) -> list[SourceFile]:
 def load_or_quarantine(tables: Mapping[str, Table], quarantine: Table, delivery: Delivery) -> None:
     """Load each feed's good records into its table, and its bad lines into a ``QUARANTINE``."""
     layouts = {feed: Layout.of(table.definition) for feed, table in tables.items()}
-    judged = delivery.of_feeds(*tables).lines().withColumn("reason", fault_by_feed(layouts))
+    checked = delivery.of_feeds(*tables).lines().withColumn("reason", fault_by_feed(layouts))
 
     def load(feed: str):
         return lambda: load_by_period(tables[feed], delivery.of_feeds(feed), OnMalformed.SKIP)
 
     run_concurrently(
         quarantine.spark,
-        lambda: quarantine.append(judged.where(F.col("reason").isNotNull())),
+        lambda: quarantine.append(checked.where(F.col("reason").isNotNull())),
         *map(load, tables),
     )

@@ -13,6 +13,7 @@ from partwise.catalog import PartitionSpec, Table
 from partwise.catalog.names import sql_name
 from partwise.catalog.partitions import in_partitions
 from partwise.operators.sketches import distinct_sketch
+from partwise.runtime.frames import stack
 
 
 class StoredStatistics(NamedTuple):
@@ -74,7 +75,8 @@ def column_statistics(rows: DataFrame, by: Sequence[str], columns: Sequence[str]
         )
 
     stacked = stack(map(figures, columns))
-    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in stacked.drop(*by).columns))
+    merged = (F.max(name).alias(name) for name in stacked.columns if name not in by)
+    return stacked.groupBy(*by).agg(*merged)
 
 
 def estimated_column_statistics(

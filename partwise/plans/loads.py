@@ -166,7 +166,7 @@ def _check_records(verdicts: list[Load | Outcome], source: LineSource) -> list[L
         return verdicts
     counts = {(row.table_name, row.file_id): row for row in record_counts(loads, source).collect()}
 
-    def judge(load: Load) -> Load | Outcome:
+    def decide(load: Load) -> Load | Outcome:
         keys = ((str(load.table), file_id) for file_id in load.file_ids)
         files = [counts[key] for key in keys if key in counts]
         faults = sum(file.faults for file in files)
@@ -175,7 +175,7 @@ def _check_records(verdicts: list[Load | Outcome], source: LineSource) -> list[L
             return Outcome(load.request.request_id, Status.MALFORMED, reason)
         return replace(load, records=sum(file.records for file in files))
 
-    return [judge(verdict) if isinstance(verdict, Load) else verdict for verdict in verdicts]
+    return [decide(verdict) if isinstance(verdict, Load) else verdict for verdict in verdicts]
 
 
 def _steps(loads: Iterable[Load]) -> dict[TableName, list[Step]]:

@@ -27,4 +27,5 @@ def clustered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(F.struct(*keys)))
         .first()
     )
-    return rows if files <= MAX_FILE_FACTOR * (tasks + partitions) else rows.hint("rebalance", *keys)
+    in_order = files <= MAX_FILE_FACTOR * (tasks + partitions)
+    return rows if in_order else rows.hint("rebalance", *keys)

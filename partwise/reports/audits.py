@@ -12,6 +12,7 @@ from partwise.catalog import Partition, TableDefinition
 from partwise.catalog.partitions import in_partitions
 from partwise.functions.times import real_date
 from partwise.runtime.frames import collect_control, control_frame, stack
+from partwise.runtime.scratch import materialize
 
 
 def misfiled_sales(sales: DataFrame) -> DataFrame:
@@ -68,12 +69,13 @@ def key_conflicts(rows: DataFrame, definition: TableDefinition, key: str) -> Dat
             F.count_if(~is_partition).alias("version_count"),
             F.count_if(is_partition).alias("partition_count"),
         )
-        .where(F.col("row_count") > 1)
         .withColumn("kind", kind)
     )
 
 
-def overwrite_preview(stored: DataFrame, batch: DataFrame, definition: TableDefinition) -> DataFrame:
+def overwrite_preview(
+    stored: DataFrame, batch: DataFrame, definition: TableDefinition
+) -> DataFrame:
     """The rows whose number of copies would change if the batch replaced its partitions.
 
     Only the partitions that the batch holds are read from ``stored``.

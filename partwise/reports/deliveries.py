@@ -73,7 +73,7 @@ def reconcile_loads(
 ) -> DataFrame:
     """How often each file was requested and loaded, and how many copies of it are still there.
 
-    The requests are judged by the loader's own checks, and nothing is written.
+    The requests go through the loader's own checks, and nothing is written.
     """
     spark = delivery.all_lines.sparkSession
     verdicts = [check_request(request, tables.get, delivery) for request in requests]
@@ -103,9 +103,9 @@ def reconcile_loads(
     last_overwrite = F.max(F.when(loaded & F.col("overwrites"), request_id)).over(
         Window.partitionBy("table_name", "partition")
     )
-    traced = matches.withColumn("loaded", F.col("partition").isNotNull() & (faults == 0)).withColumn(
-        "present", loaded & (request_id >= F.coalesce(last_overwrite, request_id))
-    )
+    traced = matches.withColumn("loaded", F.col("partition").isNotNull() & (faults == 0))
+    survives = request_id >= F.coalesce(last_overwrite, request_id)
+    traced = traced.withColumn("present", loaded & survives)
     state = (
         F.when(F.col("times_requested") == 0, "unrequested")
         .when(F.col("times_loaded") == 0, "failed")

@@ -119,7 +119,7 @@ def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFram
     if not 0 < len(stages) <= MAX_FUNNEL_STAGES:
         raise ValueError(f"a funnel has 1 to {MAX_FUNNEL_STAGES} stages")
     # A second is one number: its time, followed by a bit for each stage that it holds.
-    stage_bits = sum(F.when(is_type(name), 1 << bit).otherwise(0) for bit, name in enumerate(stages))
+    stage_bits = sum(F.when(is_type(name), 1 << n).otherwise(0) for n, name in enumerate(stages))
     seconds = (
         attributable(events)
         .where(F.col("event_type").isin(*stages))
@@ -128,7 +128,10 @@ def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFram
     )
     in_order = F.sort_array(F.collect_list("second"))
     reached = F.aggregate(in_order, F.lit(0), lambda done, second: done + F.getbit(second, done))
-    users = (F.count_if(F.col("reached") > n).alias(f"{name}_users") for n, name in enumerate(stages))
+    users = [
+        F.count_if(F.col("reached") >= number).alias(f"{name}_users")
+        for number, name in enumerate(stages, start=1)
+    ]
     return (
         seconds.groupBy("user_id", utc_date(F.col("timestamp")).alias("day"))
         .agg(reached.alias("reached"))

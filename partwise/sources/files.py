@@ -7,9 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from partwise.catalog.fields import parse_fields
+from partwise.catalog.fields import Columns, parse_fields
 from partwise.errors import SourceNotFoundError
 from partwise.functions.text import is_blank
 from partwise.runtime.frames import stack
@@ -76,7 +75,7 @@ def read_lines(spark: SparkSession, path: str, line_break: str | None = None) ->
 def read_delimited(
     spark: SparkSession,
     path: str,
-    columns: str | StructType,
+    columns: Columns,
     *,
     separator: str = ",",
     line_break: str | None = None,

@@ -60,7 +60,8 @@ class RevisionStore:
         self.pending.drop_partitions(partition for partition in known if partition != batch)
 
     def _merged(self, revisions: DataFrame) -> DataFrame:
-        stored = self.table.scan().join(revisions.select(self.key).distinct(), self.key, "left_semi")
+        keys = revisions.select(self.key).distinct()
+        stored = self.table.scan().join(keys, self.key, "left_semi")
         arrived = revisions.withColumn(REVISION_COUNT, F.lit(1)).select(stored.columns)
         total = F.sum(REVISION_COUNT).alias(REVISION_COUNT)
         return latest_by_key(stored.union(arrived), [self.key], self.precedence, total)

@@ -27,7 +27,8 @@ def append_exactly_once(rows: DataFrame, table: Table, notes_folder: str) -> Dat
         notes = Notes(StoragePath(table.spark, notes_folder) / str(batch_id))
         attempts = notes.read()
         done = settle(table, (Intent(*fields) for fields in attempts[-1])) if attempts else []
-        rest = batch.where(~in_partitions(intent.partition(table) for intent in done).eqNullSafe(True))
+        is_done = in_partitions(intent.partition(table) for intent in done)
+        rest = batch.where(~is_done.eqNullSafe(True))
         notes.add(done + intents_for(table, table.count_by_partition(rest)))
         table.append(rest, clustered=True)
 

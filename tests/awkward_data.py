@@ -56,13 +56,28 @@ MESSAGES += ["path\\", "é😀\u2028", "big " * 3000]
 LEVELS = ["DEBUG", "INFO", "WARN", "ERROR", "ERROR", " error ", "Warn", "\tERROR", "ınfo", "", " "]
 LEVELS += [None, "NOTICE"]
 LOG_DAYS = [(2023, 12, 31), (2024, 1, 1), (2024, 1, 7), (2024, 1, 8), (2024, 1, 14), (2024, 1, 15)]
-LOG_DAYS += [(2024, 1, 132), (2024, 2, 14), (2024, 2, 15), (2024, 2, 32), (2024, 3, 1), (300_000, 1, 1)]
+LOG_DAYS += [(2024, 1, 132), (2024, 2, 14), (2024, 2, 15), (2024, 2, 32), (2024, 3, 1)]
+LOG_DAYS += [(300_000, 1, 1)]
 
+NINES = "9" * 18
 GOOD_LINES = {
-    "sales": ["1,Lamp,1.50,2024-01-02", ",,,", '-7, "Q" ,-3,x', "007,é😀,0.125,", "9" * 18 + ",\\N,5,y"],
+    "sales": ["1,Lamp,1.50,2024-01-02", ",,,", '-7, "Q" ,-3,x', "07,é😀,0.25,", f"{NINES},\\N,5,y"],
     "sales_short": ["1,Lamp,1.5", ",,", "2,\t,-0.5"],
-    "events": ['1,view,{"a":"b","c":[1,2]},1705276800', ",,,", ",,,,,", "2, x ,\r,-1", "3,a,b," + "9" * 18],
-    "logs": ["a,one, two,INFO", ",,", " , , ", '"b",\\,\\\\, warn ', "\ufeffc,\\N,x\x01y", "#,\x00,ınfo"],
+    "events": [
+        '1,view,{"a":"b","c":[1,2]},1705276800',
+        ",,,",
+        ",,,,,",
+        "2, x ,\r,-1",
+        f"3,a,b,{NINES}",
+    ],
+    "logs": [
+        "a,one, two,INFO",
+        ",,",
+        " , , ",
+        '"b",\\,\\\\, warn ',
+        "\ufeffc,\\N,x\x01y",
+        "#,\x00,ınfo",
+    ],
 }
 BAD_LINES = ["id,product,amount,sale_date", "1", "\t", "1,a", "1,a,2,b,c", " 1,a,2,3", "+1,a,2,3"]
 BAD_LINES += ["1,a,1e3,4", "1,a,NaN,x", "1,a,.5,5.", "1,a,5.", "9" * 19 + ",a,1,1", "٣,a,1,1"]

@@ -107,7 +107,8 @@ def assert_matches_sql(rows, data_dir, statement):
     """The same column names, column types and rows as the statement gives."""
     result = duck(data_dir, statement)
     columns = [
-        (name, DUCKDB_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description
+        (name, DUCKDB_TYPES.get(str(kind), str(kind).lower()))
+        for name, kind, *_ in result.description
     ]
     assert rows.dtypes == columns
     assert_same_rows(rows.collect(), result.fetchall())

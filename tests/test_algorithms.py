@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from partwise.jobs import events as jobs
 from partwise.jobs.events_sql import PAGE_TRANSITIONS
@@ -38,10 +37,11 @@ def test_sessions_do_not_depend_on_the_slices(spark, seconds, slice_seconds):
 
     spans = control_frame(
         spark,
-        [(user, time, time, "o" in flags, "c" in flags, 1) for (user, time), flags in seconds.items()],
+        [(user, at, at, "o" in flags, "c" in flags, 1) for (user, at), flags in seconds.items()],
         "user int, start_timestamp long, end_timestamp long, opens boolean, closes boolean, n long",
     )
-    assert_same_rows(Sessionizer("user", 5, ["n"], slice_seconds).sessions(spans).collect(), expected)
+    sessions = Sessionizer("user", 5, ["n"], slice_seconds).sessions(spans)
+    assert_same_rows(sessions.collect(), expected)
 
 
 @given(st.sets(st.tuples(MOMENTS, st.sampled_from("abc")), min_size=80))
@@ -55,7 +55,10 @@ def test_previous_rows_are_found_across_slices(spark, views):
     assert bag(with_previous(views, "user", "time", "page", 2)) == bag(expected)
 
 
-@given(st.lists(MOMENTS, min_size=50), st.dictionaries(MOMENTS, st.none() | st.integers(0, 9), min_size=8))
+@given(
+    st.lists(MOMENTS, min_size=50),
+    st.dictionaries(MOMENTS, st.none() | st.integers(0, 9), min_size=8),
+)
 def test_as_of_join_reaches_back_over_any_number_of_slices(spark, asked, states):
     asked = [*asked, *list(states)[:3] * 2, (None, 5), (1, None), (9, 5)]
 
@@ -65,7 +68,7 @@ def test_as_of_join_reaches_back_over_any_number_of_slices(spark, asked, states)
 
     joined = as_of_join(
         control_frame(spark, asked, "user int, time long"),
-        control_frame(spark, [(*key, v) for key, v in states.items()], "user int, time long, v int"),
+        control_frame(spark, [(*at, v) for at, v in states.items()], "user int, time long, v int"),
         "user",
         "time",
         "state",
@@ -139,7 +142,8 @@ def page_rank_by_hand(nodes, links, iterations=20):
 )
 def test_page_rank(spark, links, iterations):
     rows = links + [(None, node, 1) for node in "abcde"]
-    scores = page_rank(control_frame(spark, rows, "source string, target string, weight long"), iterations)
+    graph = control_frame(spark, rows, "source string, target string, weight long")
+    scores = page_rank(graph, iterations)
     assert_same_rows(tuples(scores), page_rank_by_hand("abcde", links, iterations))
 
 

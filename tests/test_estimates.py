@@ -42,7 +42,7 @@ def test_active_users(spark, data_dir):
     estimated = sorted(tuples(estimates.active_users_approx(spark, data_dir)))
     for (date, *counts), last in zip(estimated, sorted(users), strict=True):
         exact = [
-            len(set().union(*(seen for day, seen in users.items() if 0 <= (last - day).days < span)))
+            len({user for day in users if 0 <= (last - day).days < span for user in users[day]})
             for span in (1, 7, 30)
         ]
         assert date == str(last) and counts == pytest.approx(exact, rel=0.04, abs=1)
@@ -72,7 +72,7 @@ def test_quantiles_rank_nan_above_infinity(spark):
 def test_hot_keys(spark, data_dir):
     reported = estimates.hot_keys_approx(spark, data_dir).collect()
     for dataset, column in estimates.BUCKETING_CANDIDATES:
-        exact = f"SELECT {column}::VARCHAR AS v, count(*) FROM {dataset} WHERE v IS NOT NULL GROUP BY v"
+        exact = f"SELECT {column}::VARCHAR AS v, count(*) FROM {dataset} WHERE v NOTNULL GROUP BY v"
         counts = dict(duck(data_dir, exact).fetchall())
         total = sum(counts.values())
         rows = [row for row in reported if row.key_column == f"{dataset}.{column}"]
@@ -85,7 +85,7 @@ def test_hot_keys(spark, data_dir):
 
 
 def test_frequent_values_among_far_more_values_than_are_tracked(spark):
-    value = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") >= 400_000, -2).otherwise(F.col("id"))
+    value = F.expr("CASE WHEN id % 100 = 0 THEN -1 WHEN id >= 400000 THEN -2 ELSE id END")
     rows = spark.range(600_000, numPartitions=12).select(value.alias("v"))
     found = {row.value: row.estimated_rows for row in frequent_values(rows, "v", 0.01).collect()}
     assert found == pytest.approx({-1: 6000, -2: 198_000}, abs=600)

@@ -75,13 +75,14 @@ def test_utc_text(spark):
 
 def test_real_dates(spark):
     real = ["2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31"]
-    unreal = ["2023-02-29", "0000-01-01", "2024-1-01", "2024-01-01\n", " 2024-01-01", "2024", "", None]
+    unreal = ["2023-02-29", "0000-01-01", "2024-1-01", "2024-01-01\n", " 2024-01-01", "2024"]
+    unreal += ["", None]
     expected = {day: day for day in real} | dict.fromkeys(unreal)
     check(spark, lambda value: times.real_date(value).cast("string"), "string", expected)
 
 
 def test_log_levels_fold_only_ascii_case_and_spaces(spark):
-    expected = {"INFO": "INFO", "  warn ": "WARN", "ınfo": None, "\tERROR": None, "": None, None: None}
+    expected = {"INFO": "INFO", "  warn ": "WARN"} | dict.fromkeys(["ınfo", "\tERROR", "", None])
     check(spark, text.log_level, "string", expected)
 
 
@@ -96,5 +97,6 @@ def test_message_patterns(spark):
 
 
 def test_row_hash_tells_where_the_nulls_are(spark):
-    rows = control_frame(spark, [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string")
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a")]
+    rows = control_frame(spark, pairs, "x string, y string")
     assert len(set(tuples(rows.select(row_hash(["x", "y"]))))) == 4

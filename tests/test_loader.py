@@ -10,7 +10,6 @@ from partwise.errors import QueueError, VerificationError
 from partwise.jobs.inputs import feed_tables, read_delivery
 from partwise.operators.loading import (
     QUARANTINE,
-    OnMalformed,
     load_by_period,
     load_or_quarantine,
     load_sound_files,
@@ -18,6 +17,7 @@ from partwise.operators.loading import (
 from partwise.plans.loads import plan_loads
 from partwise.shop import LOGS, SALES
 from partwise.sources.files import StorageSource
+from partwise.sources.layouts import OnMalformed
 from tests.helpers import bag, data_files, delivery_of, frame, local, names, tuples
 
 JANUARY = "year=2024,month=1"
@@ -116,7 +116,8 @@ def test_a_file_damaged_after_its_check_fails_the_write(spark, warehouse, sales,
 
 
 def test_columns_may_have_the_names_that_the_loader_uses(warehouse, files):
-    table = warehouse.create_table("t", define_table("file_id int, count string, x int, y string", "line int"))
+    definition = define_table("file_id int, count string, x int, y string", "line int")
+    table = warehouse.create_table("t", definition)
     assert load_files(warehouse, "t", str(files / "folder/a.csv"), "line=9").rows_in_partition == 1
     assert tuples(table.scan()) == [(5, "e", 5, "x", 9)]
 
@@ -186,7 +187,7 @@ def test_a_stopped_queue_resumes_exactly_once(warehouse, sales, queue, write):
 
 @pytest.mark.parametrize("write", [1, 2])
 @pytest.mark.parametrize("unpublished", [1, 2])
-def test_an_append_cut_off_while_publishing_is_repaired(warehouse, sales, queue, write, unpublished):
+def test_a_half_published_append_is_repaired(warehouse, sales, queue, write, unpublished):
     run_until(warehouse, queue, write)
     january = data_files(sales, "year=2024/month=1")
     for name in sorted(january, key=january.get)[-unpublished:]:

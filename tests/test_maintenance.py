@@ -94,7 +94,8 @@ def test_upsert_rewrites_only_partitions_that_gain_or_lose(spark, warehouse):
 
 
 def test_refile_moves_rows_and_empties_what_they_leave(warehouse):
-    table = filled(warehouse, EVENTS, [event(1, "a", "b"), event(2, None, "n"), event(3, "c", None)])
+    rows = [event(1, "a", "b"), event(2, None, "n"), event(3, "c", None)]
+    table = filled(warehouse, EVENTS, rows)
     untouched = data_files(table, "date=c")
     refile(table, {"date": F.col("event_data")})
     assert bag(table.scan()) == bag([event(1, "b", "b"), event(2, "n", "n"), event(3, "c", None)])
@@ -114,7 +115,7 @@ def test_only_partitions_with_repeats_are_rewritten(warehouse):
 
 def test_unseen_rows_are_appended_once(spark, warehouse):
     table = filled(warehouse, EVENTS, [event(None, None, None), event(1, "a")])
-    batch = frame(spark, EVENTS, [event(None, "", None), event(1, "a"), event(1, "b"), event(1, "b")])
+    batch = frame(spark, EVENTS, [event(None, "", None), event(1, "a")] + [event(1, "b")] * 2)
     for _ in range(2):
         append_unseen(table, batch)
         assert bag(table.scan()) == bag([event(None, None, None), event(1, "a"), event(1, "b")])
@@ -237,5 +238,7 @@ def test_scan_cost_and_stored_statistics_match_the_files(warehouse):
 
 def test_pruning_job(spark, data_dir):
     report = pruning_report(spark, data_dir).where("file_count > 0 AND size_bytes > 0")
-    expected = "SELECT year, month, count(*) AS row_count FROM sales_data WHERE month = 1 GROUP BY ALL"
+    expected = """
+        SELECT year, month, count(*) AS row_count FROM sales_data WHERE month = 1 GROUP BY ALL
+    """
     assert_matches_sql(report.drop("file_count", "size_bytes"), data_dir, expected)

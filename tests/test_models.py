@@ -70,8 +70,9 @@ def test_days_without_sales_count_as_days(spark):
 def test_propensity_rows(spark, data_dir):
     expected = """
         SELECT user_id, count(*) FILTER (date < '2024-03-01') AS history_events,
-               count(*) FILTER (event_type = 'purchase' AND date BETWEEN '2024-03-01' AND '2024-03-31')
-                   > 0 AS purchased
+               count(*) FILTER (
+                   event_type = 'purchase' AND date BETWEEN '2024-03-01' AND '2024-03-31'
+               ) > 0 AS purchased
         FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id HAVING history_events > 0
     """
     scored = predictions.purchase_propensity(spark, data_dir).where(F.col("score").between(0, 1))
@@ -154,6 +155,7 @@ def test_severity_is_accurate_on_the_held_out_month(spark, data_root):
     ],
 )
 def test_severity_with_few_levels_and_long_messages(spark, training, expected):
-    model = SeverityModel.fit(control_frame(spark, training, "message string, level string"), "level")
+    examples = control_frame(spark, training, "message string, level string")
+    model = SeverityModel.fit(examples, "level")
     logs = control_frame(spark, [("0 " * 50_000 + "\nDisk failed",), ("warm",)], "message string")
     assert [row.predicted_level for row in model.predict(logs).collect()] == expected

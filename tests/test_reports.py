@@ -43,7 +43,8 @@ def test_a_months_sales_come_in_id_order(spark):
 
 
 def test_the_timeline_is_ordered_by_the_raw_time(spark):
-    rows = [(n, None, None, time, "d") for n, time in enumerate([1705305600000, 1705305660, None, -1])]
+    times = [1705305600000, 1705305660, None, -1]
+    rows = [(user, None, None, time, "d") for user, time in enumerate(times)]
     timeline = events.event_timeline(frame(spark, EVENTS, rows)).collect()
     assert [(row.user_id, row.event_time) for row in timeline] == [
         (2, None),
@@ -61,7 +62,7 @@ def test_totals_that_differ_below_a_cent_tie(spark):
 
 
 def test_funnel_stages_need_strictly_later_times_on_the_same_day(spark):
-    journeys = {1: [1, 2, 3, 4], 2: [1, 2, 2, 4], 3: [5, 2, 6, 7], 4: [86_397, 86_398, 86_399, 86_400]}
+    journeys = {1: [1, 2, 3, 4], 2: [1, 2, 2, 4], 3: [5, 2, 6, 7], 4: range(86_397, 86_401)}
     rows = [
         (user, stage, None, time, "d")
         for user, times in journeys.items()
@@ -78,7 +79,8 @@ def test_exactly_twice_the_baseline_is_no_spike(spark):
             for day, (errors, records) in days.items()
             for number in range(records)
         ]
-        return [row.day for row in logs.error_spikes(frame(spark, LOGS, rows)).collect() if row.is_spike]
+        report = logs.error_spikes(frame(spark, LOGS, rows))
+        return [row.day for row in report.collect() if row.is_spike]
 
     assert (spikes(3), spikes(4)) == ([], [8])
 

@@ -55,12 +55,17 @@ def test_concurrent_work_is_awaited_before_a_failure_is_raised(spark):
         failed.set()
         raise ZeroDivisionError
 
+    def finish():
+        failed.wait(30)
+        finished.append(spark.range(2).count())
+
     with pytest.raises(ZeroDivisionError):
-        run_concurrently(spark, fail, lambda: finished.append(failed.wait(30) and spark.range(2).count()))
+        run_concurrently(spark, fail, finish)
     assert finished == [2]
 
 
 @pytest.mark.parametrize("location", ["../../outside", "//outside", "file:///../../outside"])
 def test_a_requested_location_stays_below_the_warehouse(warehouse, location):
     request = TableRequest("t", "a int", "p int", table_location=location)
-    assert local(create_requested_table(warehouse, request).location) == local(warehouse.root) / "outside"
+    table = create_requested_table(warehouse, request)
+    assert local(table.location) == local(warehouse.root) / "outside"

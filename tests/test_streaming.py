@@ -7,7 +7,7 @@ import pytest
 from partwise import Table
 from partwise.catalog import Field
 from partwise.operators.compaction import compact
-from partwise.shop import EVENTS, LOGS, REVISION_PRECEDENCE, SALES
+from partwise.shop import EVENTS, REVISION_PRECEDENCE, SALES
 from partwise.sources.layouts import Layout
 from partwise.streaming import aggregates
 from partwise.streaming.revisions import RevisionStore

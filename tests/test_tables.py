@@ -30,7 +30,8 @@ ROWS = JANUARY + FEBRUARY + LAST_JANUARY
 
 
 def test_a_new_table_is_empty_and_records_its_origin(warehouse):
-    table = warehouse.create_table("Shop.Events", EVENTS, comment="it's ${x}", properties={"k": "v"})
+    notes = {"comment": "it's ${x}", "properties": {"k": "v"}}
+    table = warehouse.create_table("Shop.Events", EVENTS, **notes)
     assert table.location.uri == f"{warehouse.root.uri}/shop.db/events"
     assert (table.comment, table.properties["k"]) == ("it's ${x}", "v")
     assert table.properties["created_by"]
@@ -61,7 +62,9 @@ def test_dropping_an_absent_table_is_no_error(warehouse):
     warehouse.drop_table("nowhere.t")
 
 
-@pytest.mark.parametrize("column", ["a dubble", "a big int", "a void", "a interval", "a decimal(99)"])
+@pytest.mark.parametrize(
+    "column", ["a dubble", "a big int", "a void", "a interval", "a decimal(99)"]
+)
 def test_a_refused_replacement_changes_nothing(warehouse, column):
     table = filled(warehouse, SALES, ROWS)
     for name in ("t", "other.t"):
@@ -116,7 +119,10 @@ def test_every_type_comes_back(warehouse, storage_format):
     assert tuples(table.scan("p=2024-02-29,q=False")) == rows[:1]
 
 
-@given(st.lists(st.tuples(*[st.none() | st.text('\\N\x01\r\n"n: \ufeff\x00', max_size=4)] * 3), min_size=150))
+TRICKY_TEXT = st.none() | st.text('\\N\x01\r\n"n: \ufeff\x00', max_size=4)
+
+
+@given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT, TRICKY_TEXT), min_size=150))
 def test_text_tables_return_any_text_exactly(spark, values):
     rows = [(*value, 2024, 1, number % 7) for number, value in enumerate(values)]
     assert bag(filled(Warehouse.scratch(spark), LOGS, rows).scan()) == bag(rows)
@@ -129,7 +135,9 @@ def test_text_files_have_the_plain_warehouse_layout(warehouse):
     assert (local(table.location) / file).read_bytes() == b'\x01 say "hi", \\ \x01\\N\n'
 
 
-@pytest.mark.parametrize("value", ["2024-01-15", "007", "a,b'c/d=e", "%2F +\\", "${env:HOME}", "null"])
+@pytest.mark.parametrize(
+    "value", ["2024-01-15", "007", "a,b'c/d=e", "%2F +\\", "${env:HOME}", "null"]
+)
 def test_text_partition_values_survive(warehouse, value):
     table = warehouse.create_table("t", EVENTS)
     table.add_partitions([{"date": value}])
@@ -163,13 +171,15 @@ def test_scans_read_only_the_selected_partitions(warehouse, storage_format):
 
 
 def test_ranges_and_lists_of_partitions_prune(warehouse):
-    days = [(2023, 12, 31), (2024, 1, 14), (2024, 1, 15), (2024, 2, 1), (2024, 2, 14), (2024, 2, 15)]
+    days = [(2023, 12, 31), (2024, 1, 14), (2024, 1, 15)]
+    days += [(2024, 2, 1), (2024, 2, 14), (2024, 2, 15)]
     table = filled(warehouse, LOGS, [("a", "b", "c", *day) for day in days])
     listed = table.partitions()
     assert [partition.values for partition in listed] == days
     assert len(table.scan().where(between(listed[2], listed[4])).inputFiles()) == 3
     assert len(table.scan().where(before(listed[2])).inputFiles()) == 2
-    assert bag(table.scan_partitions(listed[1::2]).select("year", "month", "day")) == bag(days[1::2])
+    every_other = table.scan_partitions(listed[1::2])
+    assert bag(every_other.select("year", "month", "day")) == bag(days[1::2])
 
 
 def test_appending_stamps_rows_and_leaves_files_untouched(warehouse):
@@ -248,7 +258,8 @@ def test_added_columns_read_null_in_old_files(warehouse, storage_format):
 
 def test_sql_sees_declared_columns_and_prunes(spark, warehouse):
     filled(warehouse, SALES, ROWS, "shop.sales")
-    filled(warehouse, LOGS, [("1", "a", "INFO", 2024, 1, 1), ("2", "a", "X", 2024, 2, 1)], "shop.logs")
+    logs = [("1", "a", "INFO", 2024, 1, 1), ("2", "a", "X", 2024, 2, 1)]
+    filled(warehouse, LOGS, logs, "shop.logs")
     result = warehouse.sql(
         "SELECT level, sum(amount) FROM sales s JOIN logs l ON product = message "
         "WHERE s.year = 2024 AND s.month = :month AND l.month = :month GROUP BY level",
