@@ -15,8 +15,10 @@ BUCKET_BYTES = 256 * 2**20
 MIN_BUCKETS = 4
 MAX_BUCKETS = 16_384
 
-# A bucket this many times the median size is read by many tasks instead of one.
+# A bucket is hot if it has this many times the median's rows, and enough of them to matter.
+# Rows are counted and not bytes, because a hot key's rows tend to compress very well.
 HOT_BUCKET_FACTOR = 2
+MIN_HOT_ROWS = 1_000_000
 
 
 def bucket_count(table_bytes: int) -> int:
@@ -25,7 +27,7 @@ def bucket_count(table_bytes: int) -> int:
 
 
 def aggregate_by_bucket_key(
-    table: Table, *aggregates: Column, min_hot_bytes: int = BUCKET_BYTES
+    table: Table, *aggregates: Column, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Group a table by its bucket columns without redistributing its rows.
 
@@ -34,7 +36,7 @@ def aggregate_by_bucket_key(
     their partial results are exchanged.
     """
     keys = table.definition.bucketing.columns
-    rows, hot = table.scan(), hot_buckets(table, min_hot_bytes)
+    rows, hot = table.scan(), hot_buckets(table, min_hot_rows)
     if not hot:
         return rows.groupBy(*keys).agg(*aggregates)
     is_hot = _bucket_of(F.col("_metadata.file_name")).isin(hot)
@@ -44,13 +46,11 @@ def aggregate_by_bucket_key(
     return in_place.unionByName(split.select("*", "_key.*").drop("_key"))
 
 
-def hot_buckets(table: Table, min_hot_bytes: int = BUCKET_BYTES) -> list[int]:
+def hot_buckets(table: Table, min_hot_rows: int = MIN_HOT_ROWS) -> list[int]:
     """The buckets that are both large and much larger than the others."""
-    if table.location.size() <= min_hot_bytes:
-        return []
-    per_bucket = file_inventory(table).groupBy(_bucket_of(F.col("file_name"))).sum("size_bytes")
+    per_bucket = file_inventory(table).groupBy(_bucket_of(F.col("file_name"))).sum("row_count")
     sizes = dict.fromkeys(range(table.definition.bucketing.buckets), 0) | dict(per_bucket.collect())
-    threshold = max(min_hot_bytes, HOT_BUCKET_FACTOR * statistics.median_low(sizes.values()))
+    threshold = max(min_hot_rows, HOT_BUCKET_FACTOR * statistics.median_low(sizes.values()))
     return [bucket for bucket, size in sizes.items() if size > threshold]
 
 

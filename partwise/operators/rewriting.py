@@ -6,6 +6,7 @@ then replaces just those in one write. A failure before that write commits keeps
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ from partwise.functions.hashing import row_hash
 from partwise.runtime.frames import collect_control, equal_on
 from partwise.runtime.scratch import materialize, temporary_folder
 
+# 16 MB of 64-bit hashes.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 class _Affected(NamedTuple):
     rewritten: list[Partition]
@@ -112,7 +116,9 @@ def remove_repeats(table: Table, where: Column | None = None) -> list[Partition]
     return repeating
 
 
-def append_unseen(table: Table, rows: DataFrame) -> None:
+def append_unseen(
+    table: Table, rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_HASHES
+) -> None:
     """Append one of each distinct row that the table doesn't hold. Doing it again adds nothing.
 
     Only the partitions that the rows belong to are read, however large the table has grown.
@@ -122,13 +128,20 @@ def append_unseen(table: Table, rows: DataFrame) -> None:
         F.when(F.col(level).cast("string") != "", F.col(level)).alias(level)
         for level in definition.partition_names
     )
-    rows = rows.select(*definition.column_names, *stored_keys)
+    typed = (F.col(field.name).cast(field.value_type) for field in definition.columns)
+    rows = rows.select(*typed, *stored_keys)
+
     existing = set(table.partitions())
-    shared = existing.intersection(table.partitions_of(rows)) if existing else ()
-    # One aggregate over both sides both removes copies and finds the stored ones.
-    both = rows.withColumn("_stored", F.lit(False)).union(
-        table.scan_partitions(shared).withColumn("_stored", F.lit(True))
-    )
+    counts = table.count_by_partition(rows) if existing else Counter()
+    stored = table.scan_partitions(existing.intersection(counts))
+    if 0 < counts.total() <= max_broadcast_rows:
+        # A small batch is met by the few stored rows that may equal it, not by whole partitions.
+        row_key = row_hash(definition.column_names)
+        hashes = F.broadcast(rows.select(row_key.alias("_hash")))
+        stored = stored.join(hashes, row_key == F.col("_hash"), "left_semi")
+
+    # One aggregate over both sides removes copies and finds the stored rows at once.
+    both = rows.withColumn("_stored", F.lit(False)).union(stored.withColumn("_stored", F.lit(True)))
     seen = both.groupBy(rows.columns).agg(F.bool_or("_stored").alias("_stored"))
     table.append(seen.where(~F.col("_stored")))
 

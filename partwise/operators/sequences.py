@@ -57,7 +57,7 @@ def as_of_join(
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, "_asked")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     resolved = materialize(
-        moments.withColumn("_slice", period_start(F.col(time), slice_seconds))
+        moments.withColumn("_slice", F.floor(F.col(time) / slice_seconds))
         .withColumn("_asked", F.col(name).isNull())
         .withColumns(
             {

@@ -153,7 +153,7 @@ def _copies_agree(delivery: Delivery, copies: DataFrame) -> bool:
         _records(delivery, file_ids)
         .groupBy(FILE_ID, LINE)
         .count()
-        .join(copies, FILE_ID)
+        .join(F.broadcast(copies), FILE_ID)
         .groupBy("original_file_id", "copy_count", LINE)
         .agg(F.count("*").alias("files"), (F.min("count") == F.max("count")).alias("even"))
     )

@@ -25,10 +25,11 @@ class SessionStore:
 
     A batch rewrites only the slices that it has events for, merging the pieces that a late event
     bridges. Each slice remembers the last batch that it took in, so a replay counts nothing
-    twice, even if only some slices were written before the stop.
+    twice, even if only some slices were written before the stop. Always open a table with the
+    gap and slice length that it was started with.
     """
 
-    def __init__(self, table: Table, max_gap: int = SESSION_GAP, slice_seconds: int = 7 * DAY):
+    def __init__(self, table: Table, max_gap: int = SESSION_GAP, slice_seconds: int = DAY):
         if max_gap < 1 or slice_seconds % max_gap:
             raise ValueError("a slice must be a whole number of gaps")
         self.table = table

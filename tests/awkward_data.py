@@ -115,7 +115,7 @@ def awkward_datasets(seed=0):
     return {
         "sales_data": _with_repeats(pick, _sales(pick, 400, MONTHS)),
         "sales_revisions": _with_repeats(pick, _revisions(pick)),
-        "user_events": _with_repeats(pick, [_event(pick) for _ in range(1500)]),
+        "user_events": _with_repeats(pick, _events(pick)),
         "app_logs": _with_repeats(pick, [_log(pick) for _ in range(500)]),
         "source_files": files,
         "source_lines": _lines(pick, files),
@@ -148,6 +148,12 @@ def _revisions(pick):
     return [(*sale, pick.choice([None, _moment(1), _moment(2)])) for sale in sales]
 
 
+def _events(pick):
+    payload, types = '{"page":"p0","ip":"10.0.2.1"}', EVENT_TYPES[:4]
+    extremes = [(2, name, payload, time, "2024-01-15") for name in types for time in ODD_TIMES]
+    return extremes + [_event(pick) for _ in range(1500)]
+
+
 def _event(pick):
     user = pick.choice([None, -5, 2**63 - 1, 1, 1, 1, 1, 2, 3, pick.randrange(10, 300)])
     day, offset = pick.choice([0, 0, 1, 3, 7, 30]), pick.randrange(-12, 12) * 900

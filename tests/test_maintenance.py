@@ -113,11 +113,12 @@ def test_only_partitions_with_repeats_are_rewritten(warehouse):
     assert remove_repeats(table) == []
 
 
-def test_unseen_rows_are_appended_once(spark, warehouse):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_unseen_rows_are_appended_once(spark, warehouse, max_broadcast_rows):
     table = filled(warehouse, EVENTS, [event(None, None, None), event(1, "a")])
     batch = frame(spark, EVENTS, [event(None, "", None), event(1, "a")] + [event(1, "b")] * 2)
     for _ in range(2):
-        append_unseen(table, batch)
+        append_unseen(table, batch, max_broadcast_rows)
         assert bag(table.scan()) == bag([event(None, None, None), event(1, "a"), event(1, "b")])
 
 

@@ -58,18 +58,16 @@ def test_a_giant_group_gets_its_totals_in_many_tasks(skewed_events):
 
 
 def test_only_a_hot_bucket_is_split_and_only_partial_results_move(warehouse, skewed_events):
-    events = skewed_events.withColumn(
-        "event_data", F.when(F.col("user_id") == -1, F.sha2(F.rand(1).cast("string"), 256))
-    )
     table = warehouse.create_table("t", EVENTS.bucketed(8, "user_id"))
-    table.append(events)
-    assert len(hot_buckets(table, min_hot_bytes=1)) == 1
+    table.append(skewed_events)
+    assert len(hot_buckets(table, min_hot_rows=1)) == 1
 
     in_place = aggregate_by_bucket_key(table, *user_figures())
-    split = aggregate_by_bucket_key(table, *user_figures(), min_hot_bytes=1)
+    split = aggregate_by_bucket_key(table, *user_figures(), min_hot_rows=1)
     assert "Exchange" not in plan_text(in_place)
     assert re.findall(r"Bucketed: (\w+)", plan_text(split)) == ["true", "false"]
-    assert bag(split) == bag(in_place) == bag(events.groupBy("user_id").agg(*user_figures()))
+    expected = skewed_events.groupBy("user_id").agg(*user_figures())
+    assert bag(split) == bag(in_place) == bag(expected)
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ import pytest
 
 from partwise import Table
 from partwise.catalog import Field
+from partwise.jobs.streams import stream_log_level_counts
 from partwise.operators.compaction import compact
 from partwise.shop import EVENTS, REVISION_PRECEDENCE, SALES
 from partwise.sources.layouts import Layout
@@ -15,7 +16,7 @@ from partwise.streaming.runner import catch_up
 from partwise.streaming.sessions import SESSION_PIECES, SessionStore
 from partwise.streaming.sinks import append_distinct, append_exactly_once, keep_aggregate
 from partwise.streaming.sources import watch_records, watch_rows
-from tests.helpers import bag, data_files, frame, names, tuples
+from tests.helpers import bag, data_files, frame, names, tuples, write_datasets
 
 REVISION = SALES.with_columns(Field("exported_at", "timestamp"))
 WEEK = 7 * 86_400
@@ -148,3 +149,14 @@ def test_a_move_that_stopped_halfway_is_completed(spark, revisions, monkeypatch,
         revisions.merge(moving, 1)
     revisions.merge(moving, 1)
     assert current(revisions) == [(1, "new", 2, 3)]
+
+
+@pytest.mark.parametrize("filled_file", [1, 2])
+def test_a_wave_of_only_empty_files_is_harmless(spark, tmp_path, filled_file):
+    arrived = datetime.datetime(2024, 4, 1, tzinfo=datetime.UTC)
+    datasets = {
+        "source_files": [(number, "app.log", "logs", 2024, 1, 5, arrived) for number in (1, 2)],
+        "source_lines": [(filled_file, 1, "a,b,info")],
+    }
+    counts = stream_log_level_counts(spark, write_datasets(tmp_path, datasets))
+    assert tuples(counts) == [(2024, 1, 5, "INFO", 1)]
