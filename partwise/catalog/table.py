@@ -14,29 +14,21 @@ from partwise.catalog.fields import Field, check_type, parse_fields, schema_ddl
 from partwise.catalog.formats import FORMATS
 from partwise.catalog.names import TableName, sql_properties
 from partwise.catalog.partitions import Partition, PartitionSpec, in_partitions
+from partwise.catalog.statements import (
+    DECLARED_COLUMNS_PROPERTY,
+    DYNAMIC_OVERWRITE,
+    FREE_TEXT_PROPERTY,
+    CreateTable,
+    definition_properties,
+)
 from partwise.errors import DefinitionError, PartitionExistsError
 from partwise.runtime.frames import collect_control, control_frame
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.session import session_settings
 
-DECLARED_COLUMNS_PROPERTY = "partwise.columns"
-FREE_TEXT_PROPERTY = "partwise.free_text_column"
-
-# As a table option this makes every overwrite spare the partitions that it has no rows for,
-# whatever the session says. As a writer option, insertInto would silently ignore it.
-DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
-
 DESCRIPTION_SCHEMA = "position int, column_name string, data_type string, is_partition boolean"
 
 
-def definition_properties(definition: TableDefinition) -> dict[str, str]:
-    """The parts of a definition that the catalog has no place for, as table properties."""
-    return {
-        DECLARED_COLUMNS_PROPERTY: json.dumps(dict(definition.fields)),
-        FREE_TEXT_PROPERTY: definition.free_text_column or "",
-    }
-
-
 class Table:
     """A handle on a catalog table. Get one from ``Warehouse``.
 
@@ -52,7 +44,7 @@ class Table:
         details = self.details()
         self.location = StoragePath(spark, details["location"])
         self.owns_files: bool = details["type"] == "MANAGED"
-        self.comment: str | None = details.get("comment")
+        self.comment: str = details.get("comment", "")
         self.properties: dict[str, str] = details.get("table_properties", {})
         self.definition = self._stored_definition(details)
         self._options: dict[str, str] = details.get("storage_properties", {})
@@ -82,6 +74,12 @@ class Table:
         self._alter(f"SET TBLPROPERTIES {sql_properties(definition_properties(widened))}")
         self.properties |= definition_properties(widened)
         self.definition = widened
+        self.save_definition()
+
+    def save_definition(self) -> None:
+        """Keep the definition beside the files that the table owns, for a later session."""
+        if self.owns_files:
+            CreateTable(self.definition, self.comment, self.properties).save(self.location)
 
     # Partitions
 

@@ -7,22 +7,15 @@ import re
 import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from partwise.catalog.definition import TableDefinition
-from partwise.catalog.fields import check_type, schema_ddl
-from partwise.catalog.formats import FORMATS
-from partwise.catalog.names import (
-    DEFAULT_DATABASE,
-    TableName,
-    checked_name,
-    sql_literal,
-    sql_name,
-    sql_properties,
-)
-from partwise.catalog.table import DYNAMIC_OVERWRITE, Table, definition_properties
+from partwise.catalog.fields import check_type
+from partwise.catalog.names import DEFAULT_DATABASE, TableName, checked_name, sql_literal, sql_name
+from partwise.catalog.statements import CreateTable
+from partwise.catalog.table import Table
 from partwise.errors import DefinitionError, TableExistsError, TableNotFoundError
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.scratch import new_folder
@@ -36,13 +29,18 @@ class Warehouse:
     A table lies at ``<root>/<database>.db/<table>`` and owns its files, unless it is given a
     location: such a folder belongs to the caller and is never removed. ``root`` defaults to the
     session's warehouse folder. ``prefix`` goes in front of every database name in the catalog, so
-    that several warehouses can share one.
+    that several warehouses can share one. A database that exists already keeps its own folder.
+
+    Spark's in-memory catalog forgets everything when the session ends. Under it, opening a
+    warehouse registers again the tables that own their files.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
         self.root = StoragePath(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
         self.prefix = prefix and checked_name(prefix, "prefix")
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            self._register_saved_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -108,16 +106,11 @@ class Warehouse:
             "created_by": self.spark.sparkContext.sparkUser(),
             "created_date": datetime.datetime.now(datetime.UTC).isoformat(timespec="seconds"),
             **(properties or {}),
-            **definition_properties(definition),
         }
-        clauses = [
-            *_storage_clauses(definition),
-            f"LOCATION {sql_literal(folder.uri)}" if folder else "",
-            f"COMMENT {sql_literal(comment or DEFAULT_COMMENT)}",
-            f"TBLPROPERTIES {sql_properties(recorded)}",
-        ]
-        self.spark.sql(f"CREATE TABLE {identifier} {' '.join(clauses)}")
+        statement = CreateTable(definition, comment or DEFAULT_COMMENT, recorded)
+        self.spark.sql(statement.sql(identifier, folder))
         table = self._open(name)
+        table.save_definition()
         if adopt:
             table.recover_partitions()
         elif folder:
@@ -173,6 +166,34 @@ class Warehouse:
     def _open(self, name: TableName | str) -> Table:
         return Table(self.spark, TableName.parse(name), self._identifier(name))
 
+    def _register_saved_tables(self) -> None:
+        for folder in self.root.children():
+            if re.fullmatch(r"\w+\.db", folder.name, re.ASCII):
+                self._create_database(folder.name.removesuffix(".db"))
+        for database in self.databases():
+            about = self.spark.catalog.getDatabase(self._database(database))
+            home = StoragePath(self.spark, unquote(about.locationUri))
+            for folder in home.children():
+                saved = CreateTable.saved_in(folder)
+                if saved and not self.has_table(name := TableName.of(database, folder.name)):
+                    self._register(name, saved, home)
+
+    def _register(self, name: TableName, saved: CreateTable, home: StoragePath) -> None:
+        """Declare a table over the files that it owns.
+
+        Spark creates an owning table only in an empty folder, so it is created aside and then
+        pointed at its files.
+        """
+        identifier, folder = self._identifier(name), home / name.table
+        relocate = f"ALTER DATABASE {self._database(name.database)} SET LOCATION"
+        self.spark.sql(f"{relocate} {sql_literal((home / '.aside').uri)}")
+        try:
+            self.spark.sql(saved.sql(identifier))
+        finally:
+            self.spark.sql(f"{relocate} {sql_literal(home.uri)}")
+        self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_literal(folder.uri)}")
+        self._open(name).recover_partitions()
+
     def _create_database(self, database: str) -> None:
         location = sql_literal((self.root / f"{database}.db").qualified().uri)
         self.spark.sql(
@@ -185,18 +206,3 @@ class Warehouse:
     def _identifier(self, name: TableName | str) -> str:
         database, table = TableName.parse(name)
         return f"{self._database(database)}.{sql_name(table)}"
-
-
-def _storage_clauses(definition: TableDefinition) -> list[str]:
-    storage = FORMATS[definition.storage_format]
-    fields = (*storage.stored_fields(definition.columns), *definition.partition_columns)
-    clauses = [
-        f"({schema_ddl(fields)})",
-        f"USING {storage.provider}",
-        f"OPTIONS {sql_properties(storage.options | DYNAMIC_OVERWRITE)}",
-        f"PARTITIONED BY ({', '.join(map(sql_name, definition.partition_names))})",
-    ]
-    if definition.bucketing:
-        buckets, keys = definition.bucketing
-        clauses.append(f"CLUSTERED BY ({', '.join(map(sql_name, keys))}) INTO {buckets} BUCKETS")
-    return clauses

@@ -1,20 +1,14 @@
-"""The command line: create, load, inspect and maintain tables, or run a job by name.
-
-Tables are kept in the session's catalog. They outlive a command only if Spark is configured with
-a persistent one; without it, use `batch` to run several commands in one session.
-"""
+"""The command line: create, load, inspect and maintain tables, or run a job by name."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-import shlex
 import sys
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 
 from partwise.catalog import Table, TableName, Warehouse, define_table
@@ -44,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("partwise").setLevel(logging.INFO if arguments.verbose else logging.WARNING)
     try:
         return arguments.command(arguments) or 0
-    except (PartwiseError, AnalysisException) as error:
+    except (PartwiseError, PySparkException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
@@ -142,22 +136,11 @@ def _run(arguments: Arguments) -> None:
     _emit(all_jobs()[arguments.job](_warehouse(arguments).spark, arguments.data_dir), arguments)
 
 
-def _batch(arguments: Arguments) -> int:
-    """Run a file of commands, one a line, in one session. Stops at the first that is refused."""
-    for line in Path(arguments.file).read_text(encoding="utf-8").splitlines():
-        if words := shlex.split(line, comments=True):
-            shared = {name: getattr(arguments, name) for name in ("local", "conf", "warehouse")}
-            step = _parser().parse_args(words, argparse.Namespace(**shared))
-            if status := step.command(step):
-                return status
-    return 0
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="partwise", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     parser.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
-    parser.add_argument("--warehouse", help="root folder of new databases")
+    parser.add_argument("--warehouse", help="the folder that holds the databases")
     parser.add_argument("-v", "--verbose", action="store_true", help="log each step")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -212,7 +195,6 @@ def _parser() -> argparse.ArgumentParser:
     option("statement")
     option("-d", "--database", default=DEFAULT_DATABASE)
 
-    add("batch", _batch)("file")
     add("jobs", _jobs)
     option = add("run", _run, result)
     option("job", choices=list(all_jobs()), metavar="JOB")
@@ -223,6 +205,8 @@ def _parser() -> argparse.ArgumentParser:
 def _warehouse(arguments: Arguments) -> Warehouse:
     cores = arguments.local
     settings = local_settings(cores) if cores else {}
+    if arguments.warehouse:
+        settings["spark.sql.warehouse.dir"] = f"{arguments.warehouse}/{DEFAULT_DATABASE}.db"
     settings.update(setting.partition("=")[::2] for setting in arguments.conf or ())
     spark = start_session(f"local[{cores}]" if cores else None, settings)
     return Warehouse(spark, arguments.warehouse)

@@ -62,16 +62,3 @@ def test_jobs_are_listed_and_run(spark, run, data_root, tmp_path):
     assert len(run("jobs").splitlines()) == len(all_jobs())
     run("run", "monthly_sales", data_root / "sf0.001", "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
-
-
-def test_a_batch_shares_its_options_and_stops_at_a_refusal(run, database, tmp_path):
-    commands = [
-        "# Made-up commands; the load names no file.",
-        f"create -d {database} -t t -c 'a int' -p 'p int'",
-        f"load -d {database} -t t -f {tmp_path}/absent -p p=1",
-        "jobs",
-    ]
-    (tmp_path / "commands").write_text("\n".join(commands))
-    printed = run("batch", tmp_path / "commands", status=1)
-    assert f"{tmp_path}/warehouse/{database}.db/t" in printed
-    assert "no_source" in printed and "monthly_sales" not in printed

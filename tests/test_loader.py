@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from partwise import Loader, LoadJournal, LoadRequest, Status, define_table, load_files
+from partwise.catalog.statements import SAVED_FOLDER
 from partwise.errors import QueueError, VerificationError
 from partwise.jobs.inputs import feed_tables, read_delivery
 from partwise.operators.loading import (
@@ -61,7 +62,8 @@ def test_append_overwrite_and_count(warehouse, sales, files):
     assert ids(sales) == [(1, 5), (1, 6), (1, 7)] and len(data_files(sales)) == 3
     assert load("empty.csv", overwrite=True) == (0, 0)
     assert (files / "two.csv").exists()
-    assert {path.name for path in local(sales.location).iterdir() if path.is_dir()} == {"year=2024"}
+    folders = {path.name for path in local(sales.location).iterdir() if path.is_dir()}
+    assert folders == {"year=2024", SAVED_FOLDER}
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import datetime
 import decimal
+import uuid
 
 import pytest
 from hypothesis import given
@@ -42,6 +43,29 @@ def test_a_new_table_is_empty_and_records_its_origin(warehouse):
     assert [found.definition for found in warehouse.tables("shop")] == [EVENTS]
 
 
+@pytest.mark.parametrize("definition", [LOGS, LOGS.stored_as("orc").bucketed(2, "log_id")])
+def test_a_later_session_finds_the_tables_and_still_owns_them(spark, tmp_path, definition):
+    def as_in_a_new_session():
+        return Warehouse(spark, str(tmp_path / "my 100% warehouse"), f"s{uuid.uuid4().hex}_")
+
+    old = filled(as_in_a_new_session(), definition, [("a", "b", "c", 2024, 1, 1)], "shop.logs")
+    old.add_partitions(["year=2024,month=1,day=2"])
+    old.add_columns("host string")
+
+    warehouse = as_in_a_new_session()
+    (table,) = warehouse.tables("shop")
+    assert (table.definition, table.properties) == (old.definition, old.properties)
+    assert table.partitions() == old.partitions()
+    table.append(table.scan())
+    assert tuples(table.scan()) == [("a", "b", "c", None, 2024, 1, 1)] * 2
+
+    warehouse.create_table("shop.logs", SALES, replace=True)
+    assert data_files(old) == {}
+    assert as_in_a_new_session().table("shop.logs").definition == SALES
+    warehouse.drop_table("shop.logs")
+    assert as_in_a_new_session().tables("shop") == []
+
+
 def test_warehouses_keep_apart(spark, warehouse):
     warehouse.create_table("t", SALES)
     with pytest.raises(TableNotFoundError):
