@@ -16,11 +16,15 @@ _NAME = re.compile(r"[A-Za-z0-9_]+")
 _SPECIAL_IN_LITERAL = re.compile(r"['\\{]")
 
 
+def is_name(text: str) -> bool:
+    return _NAME.fullmatch(text) is not None
+
+
 def checked_name(name: str | None, kind: str) -> str:
     """A database, table or column name in lower case."""
     if not name:
         raise DefinitionError(f"a {kind} name is required")
-    if not _NAME.fullmatch(name):
+    if not is_name(name):
         raise DefinitionError(
             f"{kind} name {name!r} may hold only ASCII letters, digits and underscores"
         )

@@ -62,12 +62,10 @@ class CreateTable:
         Notes(table_folder / SAVED_FOLDER).add(asdict(self))
 
     @classmethod
-    def saved_in(cls, table_folder: StoragePath) -> CreateTable | None:
+    def saved_in(cls, table_folder: StoragePath) -> CreateTable:
         """The version that was saved last, checked like any other definition."""
-        versions = Notes(table_folder / SAVED_FOLDER).read()
-        if not versions:
-            return None
-        parts = versions[-1]["definition"]
+        saved = Notes(table_folder / SAVED_FOLDER).read()[-1]
+        parts = saved["definition"]
         definition = define_table(
             parts["columns"],
             parts["partition_columns"],
@@ -77,4 +75,4 @@ class CreateTable:
         if parts["bucketing"]:
             buckets, keys = parts["bucketing"]
             definition = definition.bucketed(buckets, *keys)
-        return cls(definition, versions[-1]["comment"], versions[-1]["properties"])
+        return cls(definition, saved["comment"], saved["properties"])

@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partwise.catalog.definition import TableDefinition
 from partwise.catalog.fields import check_type
-from partwise.catalog.names import DEFAULT_DATABASE, TableName, checked_name, sql_literal, sql_name
-from partwise.catalog.statements import CreateTable
+from partwise.catalog.names import (
+    DEFAULT_DATABASE,
+    TableName,
+    checked_name,
+    is_name,
+    sql_literal,
+    sql_name,
+)
+from partwise.catalog.statements import SAVED_FOLDER, CreateTable
 from partwise.catalog.table import Table
 from partwise.errors import DefinitionError, TableExistsError, TableNotFoundError
 from partwise.runtime.paths import StoragePath
@@ -86,21 +93,19 @@ class Warehouse:
         refused, since their rows would turn up in the new table, unless ``adopt`` asks for just
         that: the partition folders are then registered where they lie.
         """
-        identifier = self._identifier(name)
         for field in definition.fields:
             check_type(field)
+        exists = self.has_table(name)
+        if exists and not replace:
+            raise TableExistsError(f"table {TableName.parse(name)} exists")
         folder = StoragePath(self.spark, location).qualified() if location else None
-        if adopt and replace:
-            raise DefinitionError("replacing could remove the files to adopt; drop the table first")
         if adopt and not (folder and folder.exists()):
             raise DefinitionError("adopting needs a location that exists")
-        if folder and not adopt and folder.holds_files():
-            raise DefinitionError(f"{location} holds files; adopt them or choose an empty folder")
-        if self.has_table(name):
-            if not replace:
-                raise TableExistsError(f"table {TableName.parse(name)} exists")
-            self.drop_table(name)
+        if folder:
+            _check_location(folder, adopt, replaced=self._open(name) if exists else None)
 
+        if exists:
+            self.drop_table(name)
         self._create_database(TableName.parse(name).database)
         recorded = {
             "created_by": self.spark.sparkContext.sparkUser(),
@@ -108,7 +113,7 @@ class Warehouse:
             **(properties or {}),
         }
         statement = CreateTable(definition, comment or DEFAULT_COMMENT, recorded)
-        self.spark.sql(statement.sql(identifier, folder))
+        self.spark.sql(statement.sql(self._identifier(name), folder))
         table = self._open(name)
         table.save_definition()
         if adopt:
@@ -167,18 +172,18 @@ class Warehouse:
         return Table(self.spark, TableName.parse(name), self._identifier(name))
 
     def _register_saved_tables(self) -> None:
-        for folder in self.root.children():
-            if re.fullmatch(r"\w+\.db", folder.name, re.ASCII):
-                self._create_database(folder.name.removesuffix(".db"))
+        for folder in self.root.glob("*.db"):
+            if is_name(database := folder.name.removesuffix(".db")):
+                self._create_database(database)
         for database in self.databases():
             about = self.spark.catalog.getDatabase(self._database(database))
             home = StoragePath(self.spark, unquote(about.locationUri))
-            for folder in home.children():
-                saved = CreateTable.saved_in(folder)
-                if saved and not self.has_table(name := TableName.of(database, folder.name)):
-                    self._register(name, saved, home)
+            for saved in home.glob(f"*/{SAVED_FOLDER}/*.json"):
+                table = saved.parent.parent.name
+                if is_name(table) and not self.has_table(TableName(database, table)):
+                    self._register(TableName(database, table), home)
 
-    def _register(self, name: TableName, saved: CreateTable, home: StoragePath) -> None:
+    def _register(self, name: TableName, home: StoragePath) -> None:
         """Declare a table over the files that it owns.
 
         Spark creates an owning table only in an empty folder, so it is created aside and then
@@ -188,7 +193,7 @@ class Warehouse:
         relocate = f"ALTER DATABASE {self._database(name.database)} SET LOCATION"
         self.spark.sql(f"{relocate} {sql_literal((home / '.aside').uri)}")
         try:
-            self.spark.sql(saved.sql(identifier))
+            self.spark.sql(CreateTable.saved_in(folder).sql(identifier))
         finally:
             self.spark.sql(f"{relocate} {sql_literal(home.uri)}")
         self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_literal(folder.uri)}")
@@ -206,3 +211,11 @@ class Warehouse:
     def _identifier(self, name: TableName | str) -> str:
         database, table = TableName.parse(name)
         return f"{self._database(database)}.{sql_name(table)}"
+
+
+def _check_location(folder: StoragePath, adopt: bool, replaced: Table | None) -> None:
+    will_be_removed = replaced and replaced.owns_files and folder.lies_in(replaced.location)
+    if adopt and will_be_removed:
+        raise DefinitionError(f"replacing {replaced.name} would remove the files to adopt")
+    if not adopt and not will_be_removed and folder.holds_data():
+        raise DefinitionError(f"{folder.uri} holds files; adopt them or choose an empty folder")

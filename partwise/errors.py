@@ -37,6 +37,13 @@ class QueueError(PartwiseError):
     """The requests of a queue can't be put in order."""
 
 
+class CheckpointError(PartwiseError):
+    """A stream's checkpoint is older than its table, so new batches would pass for replays."""
+
+    def __init__(self, table: object, batch_id: int):
+        super().__init__(f"{table} has taken batches after {batch_id}; use its own checkpoint")
+
+
 class VerificationError(PartwiseError):
     """Stored rows aren't what they should be, so the next, destructive step was not taken."""
 

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = re.compile(r"/\.|/_[^/=]*(/|$)")
+
 
 class StoragePath:
     """A file or folder addressed by URI; the scheme (``file``, ``hdfs``, ``s3a``) picks the store.
@@ -30,6 +32,10 @@ class StoragePath:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> StoragePath:
+        return StoragePath(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
     @cached_property
     def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -48,9 +54,19 @@ class StoragePath:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)
 
-    def holds_files(self) -> bool:
-        """Whether this is a file, or a folder with a file at any depth."""
-        return self.exists() and self.file_system.listFiles(self.hadoop_path, True).hasNext()
+    def holds_data(self) -> bool:
+        """Whether there is a file here or below that Spark's readers wouldn't skip as hidden."""
+        if not self.exists():
+            return False
+        root, files = self.qualified().uri, self.file_system.listFiles(self.hadoop_path, True)
+        while files.hasNext():
+            if not _HIDDEN.search(files.next().getPath().toString().removeprefix(root)):
+                return True
+        return False
+
+    def lies_in(self, folder: StoragePath) -> bool:
+        """Whether this is the folder or something below it."""
+        return f"{self.qualified().uri}/".startswith(f"{folder.qualified().uri}/")
 
     def size(self) -> int:
         """The bytes of this file, or of all files under this folder."""
@@ -62,13 +78,17 @@ class StoragePath:
             return []
         return self._from_statuses(self.file_system.listStatus(self.hadoop_path))
 
-    def expand(self) -> list[StoragePath]:
-        """The paths that match this one as a glob pattern."""
-        return self._from_statuses(self.file_system.globStatus(self.hadoop_path) or [])
+    def glob(self, pattern: str) -> list[StoragePath]:
+        """The paths below this folder that match a relative glob pattern, in name order."""
+        return self._from_statuses(self.pattern_for(pattern)._matches())
+
+    def pattern_for(self, pattern: str) -> StoragePath:
+        """A relative glob pattern made absolute, this folder's own name being taken literally."""
+        return StoragePath(self.spark, self.as_literal_pattern()) / pattern
 
     def matches_any(self) -> bool:
         """Whether any path matches this one as a glob pattern."""
-        return bool(self.file_system.globStatus(self.hadoop_path))
+        return len(self._matches()) > 0
 
     def as_literal_pattern(self) -> str:
         """The glob pattern that matches this path alone, for readers that always expand globs."""
@@ -100,6 +120,9 @@ class StoragePath:
             stream.close()
         draft.move_to(self / name)
 
+    def _matches(self):
+        return self.file_system.globStatus(self.hadoop_path) or []
+
     def _from_statuses(self, statuses) -> list[StoragePath]:
         uris = sorted(status.getPath().toString() for status in statuses)
         return [StoragePath(self.spark, uri) for uri in uris]

@@ -25,7 +25,7 @@ def export_partitions(
     """
     spark, layout, keys = rows.sparkSession, Layout.of(definition), definition.partition_names
     target = StoragePath(spark, folder)
-    if target.holds_files() or StoragePath(spark, refused_folder).holds_files():
+    if target.holds_data() or StoragePath(spark, refused_folder).holds_data():
         raise FileExistsError(f"{folder} or {refused_folder} already holds files")
 
     exportable = layout.can_format()

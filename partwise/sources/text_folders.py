@@ -22,7 +22,7 @@ def write_text_folders(lines: DataFrame, folder: StoragePath, keys: Sequence[str
 def read_text_folders(folder: StoragePath, key_schema: str) -> DataFrame:
     """Every ``line`` with its folder's keys. They are declared, so a text date stays text."""
     schema = f"{LINE} string, {key_schema}"
-    if not (folder / "*=*").matches_any():
+    if not folder.pattern_for("*=*").matches_any():
         # With no subfolder to name them, the keys would be looked for inside the files.
         return control_frame(folder.spark, [], schema)
-    return folder.spark.read.schema(schema).text(folder.uri, lineSep=LINE_BREAK)
+    return folder.spark.read.schema(schema).text(folder.as_literal_pattern(), lineSep=LINE_BREAK)

@@ -4,5 +4,6 @@ No stream here has a watermark, because no row may be dropped for being late. Wh
 data therefore lives in partitioned tables, of which a batch reads only the part that it touches.
 Spark's state store holds only aggregates whose keys are bounded by the calendar.
 
-Every sink gives the same result if a batch is replayed after a stop.
+Every sink gives the same result if a batch is replayed after a stop. Sinks tell a replay by its
+batch number, so a table and its stream's checkpoint belong together: start both afresh or neither.
 """

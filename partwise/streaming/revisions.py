@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from partwise.catalog import Field, Table, TableDefinition, TableName, Warehouse
+from partwise.errors import CheckpointError
 from partwise.operators.rewriting import latest_by_key, upsert_stored
 
 REVISION_COUNT = "revision_count"
@@ -53,6 +54,8 @@ class RevisionStore:
         """Merge one batch. Revisions without a key are ignored."""
         batch = self.pending.definition.partition({_BATCH.name: batch_id})
         known = self.pending.partitions()
+        if known and known[-1].values > batch.values:
+            raise CheckpointError(self.table.name, batch_id)
         if batch not in known:
             merged = self._merged(revisions.where(F.col(self.key).isNotNull()))
             self.pending.overwrite(merged.withColumns(batch.literals()), clustered=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from partwise.catalog import Table, define_table
+from partwise.errors import CheckpointError
 from partwise.functions.times import DAY, period_start
 from partwise.operators.sessions import CLOSES, END, OPENS, SESSION_NO, SLICE, START, Sessionizer
 from partwise.reports.events import attributable
@@ -43,8 +44,10 @@ class SessionStore:
         events = attributable(events).withColumn(SLICE, own_slice)
         touched = self.table.partitions_of(events)
         stored = self.table.scan_partitions(touched)
-        done = stored.where(F.col("batch_id") >= batch_id).select(SLICE).distinct()
-        pending = ~F.col(SLICE).isin([row[SLICE] for row in collect_control(done, "slices")])
+        latest = dict(collect_control(stored.groupBy(SLICE).max("batch_id"), "slices"))
+        if max(latest.values(), default=batch_id) > batch_id:
+            raise CheckpointError(self.table.name, batch_id)
+        pending = ~F.col(SLICE).isin([start for start, seen in latest.items() if seen == batch_id])
 
         spans = stack([stored.where(pending), self._bursts(events.where(pending))])
         pieces = self.sessionizer.pieces(spans)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from partwise.catalog import Table
 from partwise.catalog.partitions import in_partitions
+from partwise.errors import CheckpointError
 from partwise.operators.intents import Intent, intents_for, settle
 from partwise.operators.rewriting import append_unseen, upsert
 from partwise.runtime.notes import Notes
@@ -20,11 +21,14 @@ def append_exactly_once(rows: DataFrame, table: Table, notes_folder: str) -> Dat
 
     Spark's own file sink would do that too, but it ties the table to a commit log under which no
     other load or compaction shows. This keeps the table an ordinary one. ``notes_folder`` holds
-    each batch's intents and belongs with the stream's checkpoint: start both afresh or neither.
+    each batch's intents.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        notes = Notes(StoragePath(table.spark, notes_folder) / str(batch_id))
+        folder = StoragePath(table.spark, notes_folder)
+        if (folder / str(batch_id + 1)).exists():
+            raise CheckpointError(table.name, batch_id)
+        notes = Notes(folder / str(batch_id))
         attempts = notes.read()
         done = settle(table, (Intent(*fields) for fields in attempts[-1])) if attempts else []
         is_done = in_partitions(intent.partition(table) for intent in done)

@@ -41,7 +41,7 @@ def land_rows(rows: DataFrame, folder: StoragePath, waves: int) -> Iterator[None
     with temporary_folder(rows.sparkSession, "waves") as waiting:
         dealt = rows.withColumn("wave", F.floor(F.rand(seed=0) * waves))
         dealt.write.mode("append").partitionBy("wave").parquet(waiting.uri)
-        for wave in (waiting / "wave=*").expand():
+        for wave in waiting.glob("wave=*"):
             wave.move_to(folder / wave.name)
             yield
 

@@ -9,6 +9,7 @@ from partwise.jobs import all_jobs
 from partwise.operators.bucketing import aggregate_by_bucket_key, hot_buckets
 from partwise.operators.totals import with_group_totals
 from partwise.plans.explain import plan_text
+from partwise.plans.writes import clustered_by
 from partwise.reports.events import event_timeline, user_figures
 from partwise.runtime.scratch import materialize
 from partwise.runtime.session import session_settings
@@ -45,6 +46,13 @@ def test_a_hot_partition_is_written_by_many_tasks(warehouse, skewed_events):
     assert len(data_files(table, "date=hot")) > 2
 
 
+def test_input_is_shuffled_only_if_it_is_not_in_partition_order(spark):
+    rows = spark.range(10_000, numPartitions=10)
+    for day, shuffled in [("id div 500", False), ("id % 20", True)]:
+        plan = plan_text(clustered_by(rows.withColumn("day", F.expr(day)), ["day"]))
+        assert ("REBALANCE" in plan, "Exchange" in plan) == (shuffled, shuffled)
+
+
 def test_a_mass_of_ties_is_sorted_by_many_tasks(skewed_events):
     timeline = event_timeline(skewed_events).select(F.spark_partition_id())
     assert max(bag(timeline).values()) < ROWS / 4

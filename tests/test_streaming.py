@@ -6,6 +6,7 @@ import pytest
 
 from partwise import Table
 from partwise.catalog import Field
+from partwise.errors import CheckpointError
 from partwise.jobs.streams import stream_log_level_counts
 from partwise.operators.compaction import compact
 from partwise.shop import EVENTS, REVISION_PRECEDENCE, SALES
@@ -160,3 +161,14 @@ def test_a_wave_of_only_empty_files_is_harmless(spark, tmp_path, filled_file):
     }
     counts = stream_log_level_counts(spark, write_datasets(tmp_path, datasets))
     assert tuples(counts) == [(2024, 1, 5, "INFO", 1)]
+
+
+def test_a_checkpoint_older_than_the_table_is_refused(spark, warehouse, revisions):
+    sessions = SessionStore(warehouse.create_table("sessions", SESSION_PIECES))
+    for store, batch in [
+        (sessions, frame(spark, EVENTS, [event(5)])),
+        (revisions, frame(spark, REVISION, [revision(1, "a", 1, 1)])),
+    ]:
+        store.merge(batch, 7)
+        with pytest.raises(CheckpointError):
+            store.merge(batch, 0)

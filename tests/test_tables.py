@@ -126,6 +126,13 @@ def test_a_table_cannot_be_replaced_by_adopting_its_own_files(warehouse):
     assert bag(table.scan()) == bag(ROWS)
 
 
+def test_a_replacement_may_name_the_folder_that_the_old_table_frees(warehouse):
+    old = filled(warehouse, SALES, ROWS)
+    table = warehouse.create_table("t", SALES, location=old.location.uri, replace=True)
+    table.append(frame(warehouse.spark, SALES, FEBRUARY))
+    assert tuples(table.scan()) == FEBRUARY
+
+
 @pytest.mark.parametrize("storage_format", FORMATS)
 def test_every_type_comes_back(warehouse, storage_format):
     definition = define_table(
