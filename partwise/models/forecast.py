@@ -10,7 +10,7 @@ import datetime
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.functions.times import real_date
@@ -28,6 +28,9 @@ MIN_TREND_DAYS = 56
 # stretch its history.
 MAX_PAUSE_DAYS = 60
 
+# A day counts as at most this many times the product's mean day, its best day left out.
+BURST_FACTOR = 5
+
 
 @dataclass(frozen=True)
 class DemandCurve:
@@ -69,10 +72,9 @@ def forecast_daily_sales(
 
     daily = materialize(
         sales.where(F.col("product").isNotNull())
-        .groupBy("product", "sale_date")
+        .groupBy("product", F.datediff(real_date(F.col("sale_date")), F.lit(start)).alias("day"))
         .count()
-        .withColumn("day", F.datediff(real_date(F.col("sale_date")), F.lit(start)))
-        .drop("sale_date")
+        .withColumn("usual", _without_bursts())
     )
     history = daily.where(day < 0)
     days, totals = _shop_series(history)
@@ -82,7 +84,7 @@ def forecast_daily_sales(
         history.groupBy("product")
         .agg(
             F.sum(sold).alias("history"),
-            (F.sum(sold * _recency(day)) / expected).alias("share"),
+            (F.sum(F.col("usual") * _recency(day)) / expected).alias("share"),
             (F.sum(F.when(day >= -baseline_days, sold).otherwise(0)) / baseline_days).alias("mean"),
         )
         .where(F.col("history") >= min_history)
@@ -100,13 +102,24 @@ def forecast_daily_sales(
     )
 
 
+def _without_bursts() -> Column:
+    """A past day's count, with a one-off burst such as a bulk order or a double load cut down.
+
+    The window holds one row per day of a product, however many sales those stand for.
+    """
+    past, product = F.when(F.col("day") < 0, F.col("count")), Window.partitionBy("product")
+    other_days = F.greatest(F.count(past).over(product) - 1, F.lit(1))
+    typical = (F.sum(past).over(product) - F.max(past).over(product)) / other_days
+    return F.least(F.col("count"), BURST_FACTOR * (typical + 1))
+
+
 def _recency(days: Column | np.ndarray) -> Column | np.ndarray:
     return 2 ** (days / SHARE_HALF_LIFE)
 
 
 def _shop_series(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Every day since the shop opened with its sales, 0 if none. The calendar bounds its length."""
-    sales = dict(collect_control(history.groupBy("day").sum("count"), "days"))
+    sales = dict(collect_control(history.groupBy("day").sum("usual"), "days"))
     opened = 0
     for day in sorted(sales, reverse=True):
         if opened - day > MAX_PAUSE_DAYS:

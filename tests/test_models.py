@@ -67,6 +67,13 @@ def test_days_without_sales_count_as_days(spark):
     assert total == pytest.approx(3, rel=0.25)
 
 
+def test_a_one_off_burst_does_not_lift_the_forecast(spark):
+    steady = [(1, "p", 1.0, f"2024-01-{day:02d}", 2024, 1) for day in range(1, 32)] * 2
+    sales = frame(spark, SALES, steady + [(1, "p", 1.0, "2024-01-20", 2024, 1)] * 5000)
+    total = sum(row.forecast_count for row in forecast_daily_sales(sales, 2024, 2).collect())
+    assert total == pytest.approx(2 * 29, rel=0.3)
+
+
 def test_propensity_rows(spark, data_dir):
     expected = """
         SELECT user_id, count(*) FILTER (date < '2024-03-01') AS history_events,
