@@ -62,9 +62,18 @@ class CreateTable:
         Notes(table_folder / SAVED_FOLDER).add(asdict(self))
 
     @classmethod
-    def saved_in(cls, table_folder: StoragePath) -> CreateTable:
+    def withdraw(cls, table_folder: StoragePath) -> None:
+        """Note that a folder that is left behind is no table any more."""
+        if cls.saved_in(table_folder):
+            Notes(table_folder / SAVED_FOLDER).add(None)
+
+    @classmethod
+    def saved_in(cls, table_folder: StoragePath) -> CreateTable | None:
         """The version that was saved last, checked like any other definition."""
-        saved = Notes(table_folder / SAVED_FOLDER).read()[-1]
+        versions = Notes(table_folder / SAVED_FOLDER).read()
+        saved = versions[-1] if versions else None
+        if saved is None:
+            return None
         parts = saved["definition"]
         definition = define_table(
             parts["columns"],

@@ -77,8 +77,8 @@ class Table:
         self.save_definition()
 
     def save_definition(self) -> None:
-        """Keep the definition beside the files that the table owns, for a later session."""
-        if self.owns_files:
+        """Keep the definition for a later session, unless the folder is the caller's own."""
+        if self.owns_files or CreateTable.saved_in(self.location):
             CreateTable(self.definition, self.comment, self.properties).save(self.location)
 
     # Partitions

@@ -39,7 +39,8 @@ class Warehouse:
     that several warehouses can share one. A database that exists already keeps its own folder.
 
     Spark's in-memory catalog forgets everything when the session ends. Under it, opening a
-    warehouse registers again the tables that own their files.
+    warehouse registers again the tables that it finds there. Those don't own their folders either,
+    since this session didn't make them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
@@ -103,6 +104,8 @@ class Warehouse:
             raise DefinitionError("adopting needs a location that exists")
         if folder:
             _check_location(folder, adopt, replaced=self._open(name) if exists else None)
+        else:
+            self.check_folder_is_free(name)
 
         if exists:
             self.drop_table(name)
@@ -131,9 +134,19 @@ class Warehouse:
             raise TableExistsError(f"table {table.name} exists with another definition")
         return table
 
+    def check_folder_is_free(self, name: TableName | str) -> None:
+        """Raise if files would be in a new table's way even after the present one is dropped."""
+        database, table = TableName.parse(name)
+        folder = self._home(database) / table
+        if folder.children() and not (self.has_table(name) and self._open(name).owns_files):
+            raise DefinitionError(f"{folder.uri} holds files that no table owns; remove them first")
+
     def drop_table(self, name: TableName | str) -> None:
         """Drop a table if it exists. Spark removes its files only if the table owns them."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
+        if self.has_table(name):
+            folder = self._open(name).location
+            self.spark.sql(f"DROP TABLE {self._identifier(name)}")
+            CreateTable.withdraw(folder)
 
     def rename_table(self, name: TableName | str, new_name: TableName | str) -> Table:
         """Rename a table within its database. A table that owns its files takes them along."""
@@ -175,29 +188,25 @@ class Warehouse:
         for folder in self.root.glob("*.db"):
             if is_name(database := folder.name.removesuffix(".db")):
                 self._create_database(database)
-        for database in self.databases():
-            about = self.spark.catalog.getDatabase(self._database(database))
-            home = StoragePath(self.spark, unquote(about.locationUri))
-            for saved in home.glob(f"*/{SAVED_FOLDER}/*.json"):
-                table = saved.parent.parent.name
-                if is_name(table) and not self.has_table(TableName(database, table)):
-                    self._register(TableName(database, table), home)
-
-    def _register(self, name: TableName, home: StoragePath) -> None:
-        """Declare a table over the files that it owns.
-
-        Spark creates an owning table only in an empty folder, so it is created aside and then
-        pointed at its files.
-        """
-        identifier, folder = self._identifier(name), home / name.table
-        relocate = f"ALTER DATABASE {self._database(name.database)} SET LOCATION"
-        self.spark.sql(f"{relocate} {sql_literal((home / '.aside').uri)}")
-        try:
-            self.spark.sql(CreateTable.saved_in(folder).sql(identifier))
-        finally:
-            self.spark.sql(f"{relocate} {sql_literal(home.uri)}")
-        self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_literal(folder.uri)}")
-        self._open(name).recover_partitions()
+        for database in filter(is_name, self.databases()):
+            for saved in self._home(database).glob(f"*/{SAVED_FOLDER}/*.json"):
+                folder = saved.parent.parent
+                name = TableName(database, folder.name)
+                if is_name(folder.name) and not self.has_table(name):
+                    self._register(name, folder)
+
+    def _register(self, name: TableName, folder: StoragePath) -> None:
+        statement = CreateTable.saved_in(folder)
+        if statement:
+            self.spark.sql(statement.sql(self._identifier(name), folder))
+            self._open(name).recover_partitions()
+
+    def _home(self, database: str) -> StoragePath:
+        """The folder of a database, which needn't exist yet."""
+        catalog, identifier = self.spark.catalog, self._database(database)
+        if not catalog.databaseExists(identifier):
+            return (self.root / f"{database}.db").qualified()
+        return StoragePath(self.spark, unquote(catalog.getDatabase(identifier).locationUri))
 
     def _create_database(self, database: str) -> None:
         location = sql_literal((self.root / f"{database}.db").qualified().uri)

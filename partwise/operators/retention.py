@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from partwise.catalog import Field, Partition, PartitionSpec, Table, TableDefini
 from partwise.catalog.partitions import in_partitions
 from partwise.errors import VerificationError
 
+logger = logging.getLogger(__name__)
+
 ARCHIVED_FROM = "archived_from"
 
 
@@ -39,6 +42,12 @@ def archive_expired(live: Table, archive: Table, keep_from: PartitionSpec) -> li
         copy_to_archive(live, archive, expired)
         verify_archived(live, archive, expired)
         live.drop_partitions(expired)
+        if not live.owns_files:
+            logger.warning(
+                "%s doesn't own its folders: remove the expired ones, or a recovery of partitions "
+                "will register them again",
+                live.name,
+            )
     return expired
 
 

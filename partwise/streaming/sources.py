@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from partwise.runtime.paths import StoragePath
@@ -17,18 +18,25 @@ from partwise.sources.layouts import LINE, Layout, OnMalformed
 from partwise.sources.text_folders import LINE_BREAK
 
 
-def watch_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the rows of Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+def watch_rows(
+    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream of the rows of Parquet files that appear anywhere under a folder.
+
+    ``max_batch_bytes`` works off a backlog in several batches instead of one.
+    """
+    return _reader(spark, schema, max_batch_bytes).parquet(folder, recursiveFileLookup=True)
 
 
-def watch_records(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+def watch_records(
+    spark: SparkSession, folder: str, layout: Layout, max_batch_bytes: int | None = None
+) -> DataFrame:
     """A stream of the records of text files that appear in ``year=/month=/day=`` subfolders.
 
     Records are read leniently, since one bad line mustn't stop a stream. Each row has its file's
     ``year``, ``month`` and ``day``.
     """
-    reader = spark.readStream.schema(f"{LINE} string, {PERIOD_SCHEMA}")
+    reader = _reader(spark, f"{LINE} string, {PERIOD_SCHEMA}", max_batch_bytes)
     return layout.parse(reader.text(folder, lineSep=LINE_BREAK), OnMalformed.KEEP_WITH_NULLS)
 
 
@@ -53,3 +61,10 @@ def land_files(delivery: Delivery, folder: StoragePath, waves: int) -> Iterator[
         wave = replace(delivery, files=delivery.files[first : first + size])
         wave.lay_out(folder, PERIOD_COLUMNS)
         yield
+
+
+def _reader(
+    spark: SparkSession, schema: StructType | str, max_batch_bytes: int | None
+) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from partwise import Table
 from partwise.catalog import Field
@@ -76,6 +77,22 @@ def test_files_are_appended_exactly_once(spark, warehouse, stream):
     assert names(table.partitions()) == ["year=2024/month=1", "year=2024/month=2"]
 
 
+def test_a_backlog_can_be_worked_off_in_several_batches(spark, warehouse, stream):
+    table, notes = warehouse.create_table("t", EVENTS), warehouse.root / "notes"
+    rows = frame(spark, EVENTS, [event(5)])
+    for _ in range(3):
+        rows.write.mode("append").parquet(str(stream.landing))
+
+    def run(checkpoint):
+        events = watch_rows(spark, str(stream.landing), rows.schema, max_batch_bytes=1)
+        catch_up(spark, append_exactly_once(events, table, notes.uri), str(checkpoint))
+
+    run(stream.checkpoint)
+    with pytest.raises(StreamingQueryException, match="use its own checkpoint"):
+        run(stream.checkpoint.with_name("fresh"))
+    assert table.scan().count() == len(notes.children()) == 3
+
+
 def test_redelivered_events_are_stored_once(warehouse, stream):
     table = warehouse.create_table("t", EVENTS)
     for rows in ([event(None), event(5)] * 2, [event(5, date="other")], [event(None), event(6)]):

@@ -19,6 +19,7 @@ from partwise.errors import (
     TableExistsError,
     TableNotFoundError,
 )
+from partwise.operators.migration import convert_format
 from partwise.plans.explain import partition_filters
 from partwise.shop import EVENTS, LOGS, SALES
 from tests.helpers import bag, data_files, failing_midway, filled, frame, local, names, tuples
@@ -44,7 +45,7 @@ def test_a_new_table_is_empty_and_records_its_origin(warehouse):
 
 
 @pytest.mark.parametrize("definition", [LOGS, LOGS.stored_as("orc").bucketed(2, "log_id")])
-def test_a_later_session_finds_the_tables_and_still_owns_them(spark, tmp_path, definition):
+def test_a_later_session_finds_the_tables_but_never_removes_them(spark, tmp_path, definition):
     def as_in_a_new_session():
         return Warehouse(spark, str(tmp_path / "my 100% warehouse"), f"s{uuid.uuid4().hex}_")
 
@@ -59,11 +60,15 @@ def test_a_later_session_finds_the_tables_and_still_owns_them(spark, tmp_path, d
     table.append(table.scan())
     assert tuples(table.scan()) == [("a", "b", "c", None, 2024, 1, 1)] * 2
 
-    warehouse.create_table("shop.logs", SALES, replace=True)
-    assert data_files(old) == {}
-    assert as_in_a_new_session().table("shop.logs").definition == SALES
+    files = data_files(table)
+    with pytest.raises(DefinitionError):
+        warehouse.create_table("shop.logs", SALES, replace=True)
+    with pytest.raises(DefinitionError):
+        convert_format(warehouse, "shop.logs", "parquet")
+    assert table.scan().count() == 2
     warehouse.drop_table("shop.logs")
     assert as_in_a_new_session().tables("shop") == []
+    assert data_files(table) == files
 
 
 def test_warehouses_keep_apart(spark, warehouse):
