@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             **local_settings(cores=8),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,8 +21,18 @@ def statement_for(name):
     return None
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """The selected jobs, several at a time. That is faster, and shows that they keep apart."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(3) as pool:
+        yield {name: pool.submit(JOBS[name], spark, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_for(name)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
+def test_job_matches_its_sql(started, data_dir, name):
+    result = started[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result, "simple"))
     assert_matches_sql(result, data_dir, statement_for(name))
