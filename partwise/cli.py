@@ -17,10 +17,10 @@ from partwise.catalog.partitions import in_partitions
 from partwise.errors import PartwiseError
 from partwise.jobs import all_jobs
 from partwise.operators.compaction import compact
+from partwise.operators.deduplication import remove_repeats
 from partwise.operators.journal import LoadJournal
 from partwise.operators.load_queue import Loader, load_files
 from partwise.operators.migration import convert_format
-from partwise.operators.rewriting import remove_repeats
 from partwise.operators.statistics import analyze, partition_sizes
 from partwise.plans.explain import plan_text
 from partwise.plans.loads import Outcome, Status, requests_from

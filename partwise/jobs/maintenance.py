@@ -12,10 +12,11 @@ from partwise.catalog import Warehouse
 from partwise.functions.times import calendar_date, real_date, utc_date
 from partwise.jobs.inputs import dataset_table
 from partwise.operators.compaction import compact
+from partwise.operators.deduplication import remove_repeats
 from partwise.operators.loading import load_routed
 from partwise.operators.migration import convert_format
 from partwise.operators.retention import archive_definition, archive_expired
-from partwise.operators.rewriting import refile, remove_repeats
+from partwise.operators.rewriting import refile
 from partwise.operators.statistics import analyze, column_statistics, partition_sizes
 from partwise.plans.writes import clustered_by
 from partwise.reports import audits

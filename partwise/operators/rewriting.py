@@ -1,4 +1,4 @@
-"""Changing stored rows in place: merging by key, refiling and removing repeats.
+"""Changing stored rows in place: merging by key, and moving rows to their right partition.
 
 Each operator first finds the partitions that it must change, from as few columns as it can, and
 then replaces just those in one write. A failure before that write commits keeps all old rows.
@@ -6,7 +6,6 @@ then replaces just those in one write. A failure before that write commits keeps
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,13 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, Table
-from partwise.functions.hashing import row_hash
 from partwise.runtime.frames import collect_control, equal_on
 from partwise.runtime.scratch import materialize, temporary_folder
 
-# 16 MB of 64-bit hashes.
-MAX_BROADCAST_HASHES = 2_000_000
-
 
 class _Affected(NamedTuple):
     rewritten: list[Partition]
@@ -99,53 +94,6 @@ def refile(table: Table, belongs_in: Mapping[str, Column]) -> list[Partition]:
     return affected.rewritten
 
 
-def remove_repeats(table: Table, where: Column | None = None) -> list[Partition]:
-    """Keep one of each set of equal rows within a partition; return the partitions rewritten.
-
-    The search shuffles 128-bit hashes instead of rows. The rewrite compares the rows themselves,
-    so a hash collision could cost a needless rewrite but never a row.
-    """
-    columns, levels = table.definition.column_names, table.definition.partition_names
-    rows = table.scan() if where is None else table.scan().where(where)
-    copies = rows.groupBy(*levels, row_hash(columns, 0), row_hash(columns, 1)).agg(
-        F.count("*").alias("_copies")
-    )
-    repeating = table.partitions_of(copies.where(F.col("_copies") > 1))
-    if repeating:
-        table.overwrite(table.scan_partitions(repeating).distinct())
-    return repeating
-
-
-def append_unseen(
-    table: Table, rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_HASHES
-) -> None:
-    """Append one of each distinct row that the table doesn't hold. Doing it again adds nothing.
-
-    Only the partitions that the rows belong to are read, however large the table has grown.
-    """
-    definition = table.definition
-    stored_keys = (
-        F.when(F.col(level).cast("string") != "", F.col(level)).alias(level)
-        for level in definition.partition_names
-    )
-    typed = (F.col(field.name).cast(field.value_type) for field in definition.columns)
-    rows = rows.select(*typed, *stored_keys)
-
-    existing = set(table.partitions())
-    counts = table.count_by_partition(rows) if existing else Counter()
-    stored = table.scan_partitions(existing.intersection(counts))
-    if 0 < counts.total() <= max_broadcast_rows:
-        # A small batch is met by the few stored rows that may equal it, not by whole partitions.
-        row_key = row_hash(definition.column_names)
-        hashes = F.broadcast(rows.select(row_key.alias("_hash")))
-        stored = stored.join(hashes, row_key == F.col("_hash"), "left_semi")
-
-    # One aggregate over both sides removes copies and finds the stored rows at once.
-    both = rows.withColumn("_stored", F.lit(False)).union(stored.withColumn("_stored", F.lit(True)))
-    seen = both.groupBy(rows.columns).agg(F.bool_or("_stored").alias("_stored"))
-    table.append(seen.where(~F.col("_stored")))
-
-
 def _affected(table: Table, effects: DataFrame) -> _Affected:
     """Sum up rows of: the partition columns, whether it changes, whether it then holds a row."""
     levels = table.definition.partition_names

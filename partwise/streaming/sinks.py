@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from partwise.catalog import Table
 from partwise.catalog.partitions import in_partitions
 from partwise.errors import CheckpointError
+from partwise.operators.deduplication import append_unseen
 from partwise.operators.intents import Intent, intents_for, settle
-from partwise.operators.rewriting import append_unseen, upsert
+from partwise.operators.rewriting import upsert
 from partwise.runtime.notes import Notes
 from partwise.runtime.paths import StoragePath
 

@@ -8,10 +8,11 @@ from partwise import Table, define_table
 from partwise.errors import VerificationError
 from partwise.jobs.maintenance import partition_compact
 from partwise.jobs.tables import pruning_report
-from partwise.operators import retention, statistics
+from partwise.operators import deduplication, retention, statistics
 from partwise.operators.compaction import compact
+from partwise.operators.deduplication import append_unseen, remove_repeats
 from partwise.operators.migration import convert_format, differing_partitions
-from partwise.operators.rewriting import append_unseen, refile, remove_repeats, upsert
+from partwise.operators.rewriting import refile, upsert
 from partwise.shop import EVENTS, LOGS, SALES
 from tests.helpers import (
     assert_matches_sql,
@@ -104,21 +105,30 @@ def test_refile_moves_rows_and_empties_what_they_leave(warehouse):
     assert refile(table, {"date": F.col("event_data")}) == []
 
 
-def test_only_partitions_with_repeats_are_rewritten(warehouse):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_only_partitions_with_repeats_are_rewritten(warehouse, max_broadcast):
     rows = [event(None, "a", None), event(1, "a"), event(1, "b"), event(1, "b", "{ }")]
     table = filled(warehouse, EVENTS, rows + rows[:1])
     untouched = data_files(table, "date=b")
-    assert names(remove_repeats(table)) == ["date=a"]
+    assert names(remove_repeats(table, max_broadcast=max_broadcast)) == ["date=a"]
     assert bag(table.scan()) == bag(rows) and data_files(table, "date=b") == untouched
     assert remove_repeats(table) == []
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_unseen_rows_are_appended_once(spark, warehouse, max_broadcast_rows):
+def test_colliding_hashes_cost_no_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(deduplication, "row_hash", lambda columns, seed=0: F.length("event_type"))
+    table = filled(warehouse, EVENTS, [event(1, "a"), event(2, "a"), event(2, "a")])
+    remove_repeats(table)
+    append_unseen(table, frame(spark, EVENTS, [event(2, "a"), event(3, "a")]))
+    assert bag(table.scan()) == bag([event(user, "a") for user in (1, 2, 3)])
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_unseen_rows_are_appended_once(spark, warehouse, max_broadcast):
     table = filled(warehouse, EVENTS, [event(None, None, None), event(1, "a")])
     batch = frame(spark, EVENTS, [event(None, "", None), event(1, "a")] + [event(1, "b")] * 2)
     for _ in range(2):
-        append_unseen(table, batch, max_broadcast_rows)
+        append_unseen(table, batch, max_broadcast)
         assert bag(table.scan()) == bag([event(None, None, None), event(1, "a"), event(1, "b")])
 
 
