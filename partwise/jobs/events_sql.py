@@ -141,3 +141,15 @@ PAGE_TRANSITIONS = f"""
     WHERE seconds <= 1800
     GROUP BY from_page, to_page
 """
+
+VIEWED_PAGES = f"""
+    SELECT DISTINCT {payload("page")} AS page
+    FROM {ATTRIBUTABLE_EVENTS}
+    WHERE event_type = 'view' AND page IS NOT NULL
+"""
+
+LOGIN_ADDRESSES = f"""
+    SELECT user_id, {payload("ip")} AS ip
+    FROM user_events
+    WHERE event_type = 'login' AND user_id IS NOT NULL AND ip <> ''
+"""

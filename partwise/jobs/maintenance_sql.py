@@ -2,6 +2,14 @@
 
 from partwise.jobs.shared_sql import EVENT_DAY, SALE_DAY, STORED_EVENTS
 
+COMPACTED_CONTENTS = """
+    SELECT nullif(date, '') AS date, date BETWEEN '2024-01-01' AND '2024-01-31' AS compacted,
+           count(*) AS row_count, count(DISTINCT user_id) AS user_count,
+           coalesce(sum(length(event_data)), 0)::BIGINT AS payload_chars
+    FROM user_events
+    GROUP BY user_events.date
+"""
+
 PARTITION_DEDUPE = f"""
     SELECT date, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after,
            max(copies) > 1 AS rewritten

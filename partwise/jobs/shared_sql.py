@@ -13,11 +13,6 @@ EVENT_TIME = """
 """
 ATTRIBUTABLE_EVENTS = f"(SELECT * FROM user_events WHERE user_id IS NOT NULL AND {USABLE})"
 
-SALE_DAY = """(
-    CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND sale_date >= '0001'
-         THEN try_cast(sale_date AS DATE) END
-)"""
-
 BARE_LEVEL = (
     "translate(trim(level, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
 )
@@ -41,6 +36,13 @@ RECORDS = """(
 )"""
 
 
+def real_date(text: str) -> str:
+    return f"""(
+        CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001'
+             THEN try_cast({text} AS DATE) END
+    )"""
+
+
 def payload(key: str) -> str:
     return f"""(
         CASE WHEN json_valid(event_data) THEN json_extract_string(event_data, '$.{key}') END
@@ -71,6 +73,7 @@ def fault(layout: str) -> str:
     )"""
 
 
+SALE_DAY = real_date("sale_date")
 PAYLOAD_AMOUNT = f"try_cast({payload('amount')} AS DOUBLE)"
 
 SALES_RECORDS = f"""(

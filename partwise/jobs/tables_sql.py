@@ -78,6 +78,10 @@ PARTITION_SCAN = "SELECT * FROM sales_data WHERE year = 2024 AND month = 1"
 
 PARTITION_COUNT = f"SELECT count(*) AS row_count FROM ({PARTITION_SCAN})"
 
+JANUARY_ROW_COUNTS = """
+    SELECT year, month, count(*) AS row_count FROM sales_data WHERE month = 1 GROUP BY ALL
+"""
+
 ADHOC_SQL = """
     WITH sold AS (
         SELECT sale_date AS day, count(*) AS sales, sum(amount) AS revenue

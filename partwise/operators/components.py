@@ -58,14 +58,18 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
 
 def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
-    """Per node and chunk: its ``leader`` there, and the ``component`` that it joins overall."""
+    """Per node and chunk: its ``leader`` there, and the ``component`` that it joins overall.
+
+    Edges are fully sorted, so a task that is run again cuts the same chunks. Otherwise its new
+    leaders could be mixed with those that other tasks had fetched from a lost executor.
+    """
     node, neighbour = F.col("node"), F.col("neighbour")
     turned = F.struct(neighbour.alias("node"), node.alias("neighbour"))
     node_type = edges.schema["node"].dataType.simpleString()
     local = (
         edges.select(F.inline(F.array(F.struct(node, neighbour), turned)))
         .hint("rebalance", "node")
-        .sortWithinPartitions("node")
+        .sortWithinPartitions("node", "neighbour")
         .select(node, neighbour, F.xxhash64(F.lit(seed), node), F.xxhash64(F.lit(seed), neighbour))
         .toDF("node", "neighbour", "node_rank", "neighbour_rank")
         .mapInArrow(

@@ -77,7 +77,9 @@ class Delivery:
         )
 
     def read(self, file_ids: Collection[int]) -> DataFrame:
-        return self.all_lines.where(F.col(FILE_ID).isin(sorted(file_ids))).select(FILE_ID, LINE)
+        # One parsed expression, since isin() calls into the JVM for every value.
+        listed = ", ".join(f"{file_id:d}L" for file_id in sorted(file_ids)) or "NULL"
+        return self.all_lines.where(f"{FILE_ID} IN ({listed})").select(FILE_ID, LINE)
 
     def manifest(self) -> DataFrame:
         """One row per listed file, with its ``arrival_no``."""

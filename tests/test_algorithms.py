@@ -8,8 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from partwise.jobs import events as jobs
-from partwise.jobs.events_sql import PAGE_TRANSITIONS
-from partwise.jobs.shared_sql import ATTRIBUTABLE_EVENTS, payload
+from partwise.jobs.events_sql import LOGIN_ADDRESSES, PAGE_TRANSITIONS, VIEWED_PAGES
 from partwise.operators.components import connected_components
 from partwise.operators.pagerank import page_rank
 from partwise.operators.sequences import as_of_join, with_previous
@@ -108,12 +107,8 @@ def test_components_of_chains_hubs_and_random_edges(spark, chunk_edges):
 
 
 def test_linked_accounts_job(spark, data_dir):
-    logins = f"""
-        SELECT user_id, {payload("ip")} AS ip FROM user_events
-        WHERE event_type = 'login' AND user_id IS NOT NULL AND ip <> ''
-    """
     expected = []
-    for group in components_by_search(duck(data_dir, logins).fetchall()):
+    for group in components_by_search(duck(data_dir, LOGIN_ADDRESSES).fetchall()):
         users = [node for node in group if isinstance(node, int)]
         expected += [(user, min(users), len(users)) for user in users]
     result = jobs.linked_accounts(spark, data_dir)
@@ -148,10 +143,6 @@ def test_page_rank(spark, links, iterations):
 
 
 def test_page_importance_job(spark, data_dir):
-    viewed = f"""
-        SELECT DISTINCT {payload("page")} AS page FROM {ATTRIBUTABLE_EVENTS}
-        WHERE event_type = 'view' AND page IS NOT NULL
-    """
-    pages = [page for (page,) in duck(data_dir, viewed).fetchall()]
+    pages = [page for (page,) in duck(data_dir, VIEWED_PAGES).fetchall()]
     links = [row[:3] for row in duck(data_dir, PAGE_TRANSITIONS).fetchall()]
     assert_same_rows(tuples(jobs.page_importance(spark, data_dir)), page_rank_by_hand(pages, links))

@@ -1,12 +1,11 @@
 """Estimates against the exact figures."""
 
 import math
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from partwise.jobs import estimates
+from partwise.jobs import estimates, estimates_sql
 from partwise.operators.sketches import estimated_quantiles, frequent_values
 from partwise.operators.statistics import estimated_column_statistics
 from partwise.runtime.frames import control_frame
@@ -14,14 +13,9 @@ from tests.helpers import assert_same_rows, duck, tuples
 
 
 def test_partition_statistics(spark, data_dir):
-    exact = """
-        SELECT date, count(*), count(*) - count(user_id), count(*) - count(event_data),
-               count(*) - count(timestamp), count(DISTINCT user_id), count(DISTINCT event_data),
-               count(DISTINCT timestamp)
-        FROM user_events GROUP BY date ORDER BY date
-    """
+    exact = duck(data_dir, estimates_sql.EXACT_PARTITION_STATISTICS).fetchall()
     estimated = sorted(tuples(estimates.partition_stats_approx(spark, data_dir)))
-    for got, wanted in zip(estimated, duck(data_dir, exact).fetchall(), strict=True):
+    for got, wanted in zip(estimated, exact, strict=True):
         assert got[:5] == wanted[:5]
         assert got[5:] == pytest.approx(wanted[5:], rel=0.04, abs=1)
 
@@ -34,27 +28,20 @@ def test_distinct_estimates_of_many_values_none_and_empty_text(spark):
 
 
 def test_active_users(spark, data_dir):
-    users = defaultdict(set)
-    visits = "SELECT try_cast(date AS DATE) AS day, user_id FROM user_events"
-    for day, user in duck(data_dir, visits).fetchall():
-        if day and user is not None:
-            users[day].add(user)
+    exact = duck(data_dir, estimates_sql.EXACT_ACTIVE_USERS).fetchall()
     estimated = sorted(tuples(estimates.active_users_approx(spark, data_dir)))
-    for (date, *counts), last in zip(estimated, sorted(users), strict=True):
-        exact = [
-            len({user for day in users if 0 <= (last - day).days < span for user in users[day]})
-            for span in (1, 7, 30)
-        ]
-        assert date == str(last) and counts == pytest.approx(exact, rel=0.04, abs=1)
+    for got, wanted in zip(estimated, exact, strict=True):
+        assert got[0] == wanted[0]
+        assert got[1:] == pytest.approx(wanted[1:], rel=0.04, abs=1)
 
 
 def test_amount_quantiles(spark, data_dir):
     def order(value):
         return math.inf if math.isnan(value) else value
 
-    monthly = "SELECT year, month, list(amount) FROM sales_data GROUP BY ALL ORDER BY year, month"
+    monthly = duck(data_dir, estimates_sql.MONTHLY_AMOUNTS).fetchall()
     estimated = sorted(tuples(estimates.amount_quantiles_approx(spark, data_dir)))
-    for got, (*month, amounts) in zip(estimated, duck(data_dir, monthly).fetchall(), strict=True):
+    for got, (*month, amounts) in zip(estimated, monthly, strict=True):
         values = sorted(order(amount) for amount in amounts if amount is not None)
         assert list(got[:3]) == [*month, len(values)]
         for share, found in zip((0.5, 0.9, 0.99), got[3:], strict=True):
@@ -70,18 +57,15 @@ def test_quantiles_rank_nan_above_infinity(spark):
 
 
 def test_hot_keys(spark, data_dir):
-    reported = estimates.hot_keys_approx(spark, data_dir).collect()
-    for dataset, column in estimates.BUCKETING_CANDIDATES:
-        exact = f"SELECT {column}::VARCHAR AS v, count(*) FROM {dataset} WHERE v NOTNULL GROUP BY v"
-        counts = dict(duck(data_dir, exact).fetchall())
-        total = sum(counts.values())
-        rows = [row for row in reported if row.key_column == f"{dataset}.{column}"]
-        values = {row.key_value for row in rows}
-        assert len(values) == len(rows)
-        assert values >= {value for value, count in counts.items() if count >= total / 100}
-        for row in rows:
-            assert row.total_rows == total and counts[row.key_value] >= 0.008 * total
-            assert abs(row.estimated_rows - counts[row.key_value]) <= 0.001 * total
+    exact = {row[:2]: row[2:] for row in duck(data_dir, estimates_sql.EXACT_KEY_COUNTS).fetchall()}
+    reported = tuples(estimates.hot_keys_approx(spark, data_dir))
+    keys = {row[:2] for row in reported}
+    assert len(keys) == len(reported)
+    assert keys >= {key for key, (count, total) in exact.items() if count >= total / 100}
+    for *key, estimated_rows, total_rows in reported:
+        count, total = exact[tuple(key)]
+        assert total_rows == total and count >= 0.008 * total
+        assert abs(estimated_rows - count) <= 0.001 * total
 
 
 def test_frequent_values_among_far_more_values_than_are_tracked(spark):

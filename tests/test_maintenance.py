@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from partwise import Table, define_table
 from partwise.errors import VerificationError
 from partwise.jobs.maintenance import partition_compact
+from partwise.jobs.maintenance_sql import COMPACTED_CONTENTS
 from partwise.jobs.tables import pruning_report
+from partwise.jobs.tables_sql import JANUARY_ROW_COUNTS
 from partwise.operators import deduplication, retention, statistics
 from partwise.operators.compaction import compact
 from partwise.operators.deduplication import append_unseen, remove_repeats
@@ -70,13 +72,8 @@ def test_compaction_keeps_buckets(warehouse):
 
 def test_compaction_job(spark, data_dir):
     report = partition_compact(spark, data_dir)
-    expected = """
-        SELECT nullif(date, '') AS date, date BETWEEN '2024-01-01' AND '2024-01-31' AS compacted,
-               count(*) AS row_count, count(DISTINCT user_id) AS user_count,
-               coalesce(sum(length(event_data)), 0)::BIGINT AS payload_chars
-        FROM user_events GROUP BY user_events.date
-    """
-    assert_matches_sql(report.drop("files_before", "files_after"), data_dir, expected)
+    contents = report.drop("files_before", "files_after")
+    assert_matches_sql(contents, data_dir, COMPACTED_CONTENTS)
     for row in report.collect():
         assert row.files_before > 1
         assert row.files_after == (1 if row.compacted else row.files_before)
@@ -249,7 +246,4 @@ def test_scan_cost_and_stored_statistics_match_the_files(warehouse):
 
 def test_pruning_job(spark, data_dir):
     report = pruning_report(spark, data_dir).where("file_count > 0 AND size_bytes > 0")
-    expected = """
-        SELECT year, month, count(*) AS row_count FROM sales_data WHERE month = 1 GROUP BY ALL
-    """
-    assert_matches_sql(report.drop("file_count", "size_bytes"), data_dir, expected)
+    assert_matches_sql(report.drop("file_count", "size_bytes"), data_dir, JANUARY_ROW_COUNTS)

@@ -1,13 +1,10 @@
 """Models: held-out quality, no leak from the held-out month, and sound output on any data."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from partwise.jobs import predictions
-from partwise.jobs.shared_sql import BARE_LEVEL, SALE_DAY
+from partwise.jobs import predictions, predictions_sql
 from partwise.models.forecast import forecast_daily_sales
 from partwise.models.propensity import purchase_propensity
 from partwise.models.segments import user_segments
@@ -24,19 +21,9 @@ def large_dir(data_root):
 
 
 def test_forecast_rows(spark, data_dir):
-    expected = f"""
-        WITH sales AS (SELECT product, {SALE_DAY} AS day FROM sales_data WHERE product IS NOT NULL),
-        grid AS (
-            SELECT product, DATE '2024-03-01' + unnest(range(31))::INT AS day,
-                   count(*) FILTER (sales.day >= '2024-02-01') / 29 AS baseline_count
-            FROM sales WHERE sales.day < '2024-03-01' GROUP BY product HAVING count(*) >= 30
-        )
-        SELECT product, day::VARCHAR AS sale_date, count(sales.day) AS actual_count, baseline_count
-        FROM grid LEFT JOIN sales USING (product, day) GROUP BY ALL
-    """
     forecast = predictions.daily_sales_forecast(spark, data_dir)
     sound = forecast.where(F.col("forecast_count").between(0, 1e6))
-    assert_matches_sql(sound.drop("forecast_count"), data_dir, expected)
+    assert_matches_sql(sound.drop("forecast_count"), data_dir, predictions_sql.FORECAST_DAYS)
 
 
 def test_forecast_beats_last_months_mean(spark, large_dir):
@@ -75,15 +62,8 @@ def test_a_one_off_burst_does_not_lift_the_forecast(spark):
 
 
 def test_propensity_rows(spark, data_dir):
-    expected = """
-        SELECT user_id, count(*) FILTER (date < '2024-03-01') AS history_events,
-               count(*) FILTER (
-                   event_type = 'purchase' AND date BETWEEN '2024-03-01' AND '2024-03-31'
-               ) > 0 AS purchased
-        FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id HAVING history_events > 0
-    """
     scored = predictions.purchase_propensity(spark, data_dir).where(F.col("score").between(0, 1))
-    assert_matches_sql(scored.drop("score"), data_dir, expected)
+    assert_matches_sql(scored.drop("score"), data_dir, predictions_sql.SCORED_USERS)
 
 
 def test_propensity_ranks_buyers_first_and_is_calibrated(spark, large_dir):
@@ -104,16 +84,8 @@ def test_propensity_ignores_the_month_that_it_predicts(spark, data_root):
 
 
 def test_segments(spark, data_dir):
-    shares = ", ".join(
-        f"count(*) FILTER (event_type = '{name}') / count(*) AS {name}_share"
-        for name in ("view", "click", "purchase")
-    )
-    expected = f"""
-        SELECT user_id, count(*) AS event_count, {shares}
-        FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id
-    """
     segmented = predictions.user_segments(spark, data_dir)
-    assert_matches_sql(segmented.drop("segment"), data_dir, expected)
+    assert_matches_sql(segmented.drop("segment"), data_dir, predictions_sql.USER_BEHAVIOUR)
 
     users = segmented.toPandas()
     if len(users):
@@ -133,15 +105,9 @@ def test_equal_users_share_a_segment(spark, types, used):
 
 
 def test_severity_rows(spark, data_dir):
-    expected = f"""
-        SELECT log_id, message, year, month, day,
-               CASE WHEN bare IN ('DEBUG', 'INFO', 'WARN', 'ERROR') THEN bare END AS known_level
-        FROM (SELECT *, {BARE_LEVEL} AS bare FROM app_logs)
-        WHERE message IS NOT NULL AND (known_level IS NULL OR [year, month] >= [2024, 3])
-    """
     predicted = predictions.log_level_classifier(spark, data_dir)
     sound = predicted.where(F.col("predicted_level").isin("DEBUG", "INFO", "WARN", "ERROR"))
-    assert_matches_sql(sound.drop("predicted_level"), data_dir, expected)
+    assert_matches_sql(sound.drop("predicted_level"), data_dir, predictions_sql.CLASSIFIED_LOGS)
     verdicts = set(tuples(predicted.select("message", "predicted_level")))
     assert len(verdicts) == len(dict(verdicts))
 
@@ -150,7 +116,7 @@ def test_severity_is_accurate_on_the_held_out_month(spark, data_root):
     predicted = predictions.log_level_classifier(spark, data_root / "sf0.01")
     hits = (F.col("predicted_level") == F.col("known_level")).cast("double")
     accuracy = predicted.agg(F.avg(hits)).first()[0]
-    assert math.isfinite(accuracy) and accuracy > 0.85
+    assert accuracy > 0.85
 
 
 @pytest.mark.parametrize(
