@@ -25,10 +25,15 @@ from partwise.catalog.statements import SAVED_FOLDER, CreateTable
 from partwise.catalog.table import Table
 from partwise.errors import DefinitionError, TableExistsError, TableNotFoundError
 from partwise.runtime.paths import StoragePath
-from partwise.runtime.scratch import new_folder
+from partwise.runtime.scratch import new_folder, on_discard
 
 DEFAULT_COMMENT = "Partitioned table"
 
+# Statements that are about a table itself and not its rows.
+_CATALOG_STATEMENT = re.compile(
+    r"\s*(SHOW|ALTER|DROP|TRUNCATE|ANALYZE|MSCK|REPAIR|REFRESH)\b", re.IGNORECASE
+)
+
 
 class Warehouse:
     """Creates, finds and drops tables in the session catalog.
@@ -53,7 +58,14 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder, apart from all others."""
-        return cls(spark, new_folder(spark, "warehouse").uri, f"w{uuid.uuid4().hex[:12]}_")
+        warehouse = cls(spark, new_folder(spark, "warehouse").uri, f"w{uuid.uuid4().hex[:12]}_")
+
+        def drop_databases() -> None:
+            for database in warehouse.databases():
+                spark.sql(f"DROP DATABASE {warehouse._database(database)} CASCADE")
+
+        on_discard(drop_databases)
+        return warehouse
 
     def databases(self) -> list[str]:
         names = [row[0].strip("`") for row in self.spark.sql("SHOW DATABASES").collect()]
@@ -174,7 +186,7 @@ class Warehouse:
             restore.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
             self.spark.sql(f"USE {self._database(database)}")
             own_views = {row.viewName for row in self.spark.sql("SHOW VIEWS").collect()}
-            for table in self.tables(database):
+            for table in () if _CATALOG_STATEMENT.match(statement) else self.tables(database):
                 name = table.name.table
                 if table.definition.storage_format == "textfile" and name not in own_views:
                     table.scan().createTempView(sql_name(name))

@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,14 @@ from partwise.operators.deduplication import remove_repeats
 from partwise.operators.journal import LoadJournal
 from partwise.operators.load_queue import Loader, load_files
 from partwise.operators.migration import convert_format
+from partwise.operators.retention import archive_definition, archive_expired
 from partwise.operators.statistics import analyze, partition_sizes
 from partwise.plans.explain import plan_text
 from partwise.plans.loads import Outcome, Status, requests_from
+from partwise.runtime.scratch import discarding_scratch
 from partwise.runtime.session import local_settings, start_session
 from partwise.sources.datasets import SCHEMAS
+from partwise.sources.export import export_partitions
 
 Arguments = argparse.Namespace
 Command = Callable[[Arguments], int | None]
@@ -38,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("partwise").setLevel(logging.INFO if arguments.verbose else logging.WARNING)
     try:
         return arguments.command(arguments) or 0
-    except (PartwiseError, PySparkException) as error:
+    except (PartwiseError, PySparkException, OSError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 
@@ -64,11 +68,26 @@ def _create(arguments: Arguments) -> None:
     _print_table(table)
 
 
+def _tables(arguments: Arguments) -> None:
+    """List the partitioned tables of all databases."""
+    warehouse = _warehouse(arguments)
+    for database in warehouse.databases():
+        for table in warehouse.tables(database):
+            print(_headline(table))
+
+
 def _describe(arguments: Arguments) -> None:
     """Show a table's columns and partitions."""
     _print_table(_table(arguments))
 
 
+def _add_partition(arguments: Arguments) -> None:
+    """Register partitions ahead of their rows."""
+    table = _table(arguments)
+    for partition in table.add_partitions(arguments.specs, if_not_exists=not arguments.strict):
+        print(f"added {partition.name}")
+
+
 def _load(arguments: Arguments) -> int:
     """Load a file or folder into one partition."""
     outcome = load_files(
@@ -119,6 +138,24 @@ def _convert(arguments: Arguments) -> None:
     _print_table(convert_format(_warehouse(arguments), _table_name(arguments), arguments.storage))
 
 
+def _archive(arguments: Arguments) -> None:
+    """Move old partitions to the Parquet table <table>_archive."""
+    warehouse = _warehouse(arguments)
+    live = warehouse.table(_table_name(arguments))
+    definition = archive_definition(live.definition, arguments.levels)
+    archive = warehouse.ensure_table(live.name.with_suffix("_archive"), definition)
+    for partition in archive_expired(live, archive, arguments.keep_from):
+        print(f"archived {partition.name}")
+
+
+def _export(arguments: Arguments) -> None:
+    """Write partitions as comma-separated files that the loader can take in."""
+    table = _table(arguments)
+    rows = table.scan(arguments.partition)
+    lines = export_partitions(rows, table.definition, arguments.to, arguments.refused_to)
+    print(f"exported {lines.count()} of {rows.count()} rows")
+
+
 def _sql(arguments: Arguments) -> None:
     """Run a SQL statement over the tables."""
     result = _warehouse(arguments).sql(arguments.statement, arguments.database)
@@ -133,7 +170,9 @@ def _jobs(arguments: Arguments) -> None:
 
 def _run(arguments: Arguments) -> None:
     """Run an end-to-end job on a folder of datasets."""
-    _emit(all_jobs()[arguments.job](_warehouse(arguments).spark, arguments.data_dir), arguments)
+    job, spark = all_jobs()[arguments.job], _warehouse(arguments).spark
+    with discarding_scratch() if arguments.discard else nullcontext():
+        _emit(job(spark, arguments.data_dir), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -185,6 +224,19 @@ def _parser() -> argparse.ArgumentParser:
     option("requests", help="one JSON object per line, with the fields of a load request")
     option("--journal", required=True, help="folder that records the queue's progress")
 
+    option = add("add-partition", _add_partition, table)
+    option("specs", nargs="+", metavar="SPEC")
+    option("--strict", action="store_true", help="refuse if one exists already")
+
+    option = add("archive", _archive, table)
+    option("--keep-from", required=True, metavar="SPEC", help="the oldest partition that stays")
+    option("--levels", type=int, default=1, help="partition columns that the archive keeps")
+
+    option = add("export", _export, table, selection)
+    option("--to", required=True, metavar="FOLDER")
+    option("--refused-to", required=True, metavar="FOLDER", help="for rows that need quoting")
+
+    add("tables", _tables)
     add("describe", _describe, table)
     add("compact", _compact, table, selection)
     add("dedupe", _dedupe, table, selection)
@@ -199,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add("run", _run, result)
     option("job", choices=list(all_jobs()), metavar="JOB")
     option("data_dir")
+    option("--discard", action="store_true", help="remove the job's tables and scratch afterwards")
     return parser
 
 
@@ -224,8 +277,12 @@ def _selected(table: Table, arguments: Arguments) -> Column:
     return in_partitions([table.definition.partition(arguments.partition or {}, partial=True)])
 
 
+def _headline(table: Table) -> str:
+    return f"{table.name}: {table.definition.storage_format} at {table.location.uri}"
+
+
 def _print_table(table: Table) -> None:
-    print(f"{table.name}: {table.definition.storage_format} at {table.location.uri}")
+    print(_headline(table))
     for _, name, data_type, is_partition in table.definition.describe():
         print(f"  {name} {data_type}{' (partition)' if is_partition else ''}")
     partitions = table.partitions()

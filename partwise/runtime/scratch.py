@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,8 @@ from partwise.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_discard_blocks: list[ExitStack] = []
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``.
@@ -32,18 +34,43 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> StoragePath:
-    """Make a uniquely named folder in the shared folder. It stays, so lazy results can read it."""
-    return (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").qualified().make_folder()
+    """Make a uniquely named folder in the shared folder.
+
+    It stays, so that lazy results can read it, unless it is made within ``discarding_scratch``.
+    """
+    folder, remove = _make_folder(spark, purpose)
+    on_discard(remove)
+    return folder
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[StoragePath]:
     """Make a folder for the length of a ``with`` block and remove it, also after a failure."""
-    folder = new_folder(spark, purpose)
+    folder, remove = _make_folder(spark, purpose)
     try:
         yield folder
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+        remove()
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders and warehouses that it has made.
+
+    Consume results inside the block. It covers all threads, so use one at a time.
+    """
+    with ExitStack() as cleanups:
+        _discard_blocks.append(cleanups)
+        try:
+            yield
+        finally:
+            _discard_blocks.remove(cleanups)
+
+
+def on_discard(cleanup: Callable[[], object]) -> None:
+    """Run ``cleanup`` at the end of the enclosing ``discarding_scratch`` block, if there is one."""
+    if _discard_blocks:
+        _discard_blocks[-1].callback(cleanup)
 
 
 def materialize(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
@@ -56,3 +83,9 @@ def materialize(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame
     target = (folder or new_folder(spark, "intermediate")) / uuid.uuid4().hex
     rows.write.parquet(target.uri)
     return spark.read.schema(rows.schema).parquet(target.uri)
+
+
+def _make_folder(spark: SparkSession, purpose: str) -> tuple[StoragePath, Callable[[], object]]:
+    """A new folder and the means to remove it. The library deletes no other path itself."""
+    folder = (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").qualified().make_folder()
+    return folder, lambda: folder.file_system.delete(folder.hadoop_path, True)

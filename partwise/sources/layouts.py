@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog import Field, TableDefinition
-from partwise.catalog.fields import FRACTION_TYPES, INTEGER_DIGITS, INTEGER_TYPES, TEXT_TYPES
+from partwise.catalog.fields import (
+    FRACTION_TYPES,
+    INTEGER_DIGITS,
+    INTEGER_TYPES,
+    NESTED_TYPES,
+    TEXT_TYPES,
+)
 from partwise.errors import DefinitionError
 from partwise.functions.text import empty_to_null, is_blank, literal_pattern
 
@@ -57,6 +63,9 @@ class Layout:
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or self.separator in "-.0123456789":
             raise DefinitionError("the separator must be one character that no number holds")
+        for field in self.columns:
+            if field.base_type in NESTED_TYPES:
+                raise DefinitionError(f"delimited files can't hold the nested column {field.name}")
         if self.free_text_column not in (None, *(field.name for field in self.columns)):
             raise DefinitionError(f"there is no column {self.free_text_column}")
 
@@ -101,18 +110,20 @@ class Layout:
 
     def format(self) -> Column:
         """The line for a row that has the layout's columns."""
-        texts = (F.coalesce(F.col(field.name).cast("string"), F.lit("")) for field in self.columns)
-        return F.concat_ws(self.separator, *texts)
+        return F.concat_ws(self.separator, *map(_as_text, self.columns))
 
     def can_format(self) -> Column:
-        """Whether a row's line would be split into the same fields again."""
+        """Whether a row's line would give back the same fields."""
         fits = F.lit(True)
         for field in self.columns:
-            if field.base_type in TEXT_TYPES:
-                breaks = "\n\r" if field.name == self.free_text_column else "\n\r" + self.separator
-                text = F.coalesce(F.col(field.name), F.lit(""))
-                for character in breaks:
-                    fits &= ~text.contains(character)
+            if field.base_type in INTEGER_TYPES:
+                continue
+            text = _as_text(field)
+            breaks = "\n\r" if field.name == self.free_text_column else "\n\r" + self.separator
+            for character in breaks:
+                fits &= ~text.contains(character)
+            if field.base_type in FRACTION_TYPES:
+                fits &= _typed(text, field, checked=F.lit(False)).eqNullSafe(F.col(field.name))
         return fits
 
     def _is_plainly_good(self, line: Column) -> Column:
@@ -152,6 +163,15 @@ def fault_by_feed(layouts: Mapping[str, Layout]) -> Column:
     return fault
 
 
+def _as_text(field: Field) -> Column:
+    text = F.col(field.name).cast("string")
+    if field.base_type in FRACTION_TYPES:
+        # A cast writes large and small numbers with an exponent, which no record may have.
+        spelled_out = F.rtrim(text.try_cast("decimal(38,20)").cast("string"), F.lit("0"))
+        text = F.when(text.contains("E"), F.rtrim(spelled_out, F.lit("."))).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
 def _typed(text: Column, field: Field, checked: Column) -> Column:
     """The value of a field. Where its record is ``checked``, a number needs no second look."""
     if field.base_type in TEXT_TYPES:

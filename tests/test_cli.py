@@ -44,6 +44,13 @@ def test_create_load_maintain_and_query(run, database, tmp_path):
     assert "PartitionFilters" in run("sql", statement, "--explain")
     assert "error" in run("sql", "SELEC 1", status=1)
 
+    folders = ("--to", tmp_path / "out", "--refused-to", tmp_path / "refused")
+    assert "exported 2 of 2 rows" in run("export", *table, *folders)
+    assert run("add-partition", *table, "day=1", "day=02") == "added day=2\n"
+    assert "already has" in run("add-partition", *table, "day=2", "--strict", status=1)
+    assert run("archive", *table, "--keep-from", "day=2") == "archived day=1\n"
+    assert f"{database}.logs_archive: parquet" in run("tables")
+
 
 def test_a_queue_file_is_loaded_once(run, database, tmp_path):
     (tmp_path / "rows.csv").write_text("1\n2\n")
@@ -60,5 +67,5 @@ def test_a_queue_file_is_loaded_once(run, database, tmp_path):
 
 def test_jobs_are_listed_and_run(spark, run, data_root, tmp_path):
     assert len(run("jobs").splitlines()) == len(all_jobs())
-    run("run", "monthly_sales", data_root / "sf0.001", "--output", tmp_path / "out")
+    run("run", "parquet_table", data_root / "sf0.001", "--output", tmp_path / "out", "--discard")
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0

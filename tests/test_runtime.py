@@ -5,12 +5,19 @@ from types import SimpleNamespace
 
 import pytest
 
+from partwise import Warehouse
 from partwise.errors import ConfigurationError, SizeLimitError
 from partwise.operators.creation import TableRequest, create_requested_table
 from partwise.runtime.frames import collect_control
-from partwise.runtime.scratch import materialize, shared_folder, temporary_folder
+from partwise.runtime.scratch import (
+    discarding_scratch,
+    materialize,
+    shared_folder,
+    temporary_folder,
+)
 from partwise.runtime.session import run_concurrently, session_settings
-from tests.helpers import local
+from partwise.shop import SALES
+from tests.helpers import filled, local
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -34,6 +41,16 @@ def test_a_temporary_folder_goes_even_after_a_failure(spark):
     assert not folder.exists() and shared_folder(spark).exists()
 
 
+def test_only_scratch_made_within_the_block_is_discarded(spark, warehouse):
+    kept = filled(warehouse, SALES, [(1, "a", 1.0, "x", 2024, 1)])
+    folders = set(local(shared_folder(spark)).iterdir())
+    with discarding_scratch():
+        discarded = Warehouse.scratch(spark)
+        discarded.create_table("t", SALES).append(materialize(kept.scan()))
+    assert set(local(shared_folder(spark)).iterdir()) == folders
+    assert discarded.databases() == [] and kept.scan().count() == 1
+
+
 def test_too_much_control_data_is_an_error_not_a_cut(spark):
     assert len(collect_control(spark.range(3), "rows", limit=3)) == 3
     with pytest.raises(SizeLimitError):

@@ -1,5 +1,6 @@
 """Reading and exporting delimited files. The damaged lines are made up for the tests."""
 
+import math
 import re
 
 import pytest
@@ -13,7 +14,7 @@ from partwise.errors import SourceNotFoundError
 from partwise.jobs.inputs import read_delivery
 from partwise.runtime.frames import control_frame
 from partwise.runtime.scratch import shared_folder
-from partwise.shop import EVENTS, FEED_DEFINITIONS
+from partwise.shop import EVENTS, FEED_DEFINITIONS, SALES
 from partwise.sources.export import export_partitions
 from partwise.sources.layouts import Layout, OnMalformed
 from tests.helpers import bag, frame, local, tuples
@@ -115,3 +116,12 @@ def test_exported_files_load_again_and_refused_rows_are_kept(spark, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/refused")) == bag(bad)
     with pytest.raises(FileExistsError):
         export_partitions(*arguments)
+
+
+def test_exported_amounts_have_no_exponent(spark, tmp_path):
+    amounts = [None, 0.1, 1e9, -1.25e-5, 1e30, 1e-30, math.inf]
+    sales = frame(spark, SALES, [(None, None, amount, None, 2024, 1) for amount in amounts])
+    lines = export_partitions(sales, SALES, f"{tmp_path}/out", f"{tmp_path}/refused")
+    written = {row.line.strip(",") for row in lines.collect()}
+    assert written == {"", "0.1", "1000000000", "-0.0000125"}
+    assert spark.read.parquet(f"{tmp_path}/refused").count() == 3

@@ -307,6 +307,14 @@ def test_sql_sees_declared_columns_and_prunes(spark, warehouse):
     assert spark.catalog.currentDatabase() == "default" and not spark.catalog.tableExists("logs")
 
 
+def test_sql_manages_the_partitions_of_a_text_table(warehouse):
+    warehouse.create_table("logs", LOGS)
+    warehouse.sql("alter table logs add partition (year=2024, month=01, day=2)")
+    assert tuples(warehouse.sql("SHOW PARTITIONS logs")) == [("year=2024/month=1/day=2",)]
+    warehouse.sql("DROP TABLE logs")
+    assert warehouse.tables() == []
+
+
 def test_tables_made_and_filled_by_plain_sql_are_safe_to_overwrite(warehouse):
     warehouse.create_table("first", SALES)
     warehouse.sql("CREATE TABLE plain (a int, p int) USING parquet PARTITIONED BY (p)")
