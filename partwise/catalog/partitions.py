@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import datetime
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.catalog.fields import INTEGER_DIGITS, INTEGER_TYPES, Field
+from partwise.catalog.fields import INTEGER_DIGITS, INTEGER_TYPES, TEXT_TYPES, Field
 from partwise.catalog.names import sql_literal, sql_name
 from partwise.errors import PartitionSpecError
+from partwise.runtime.frames import collect_control
 
 # Spark's folder name for a null or empty partition value.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -75,6 +75,8 @@ def parse_spec(fields: Sequence[Field], spec: PartitionSpec, *, partial: bool =
     Keys may come in any order and case. Unknown and repeated keys and empty values are refused,
     and so are missing keys unless the spec may be ``partial``.
     """
+    if isinstance(spec, Partition) and spec.fields == tuple(fields):
+        return spec
     declared = {field.name: field for field in fields}
     values: dict[str, Value] = {}
     for key, value in _entries(spec):
@@ -91,6 +93,18 @@ def parse_spec(fields: Sequence[Field], spec: PartitionSpec, *, partial: bool =
     return Partition(given, tuple(values[field.name] for field in given))
 
 
+def collect_by_partition(
+    summary: DataFrame, fields: Sequence[Field]
+) -> list[tuple[Partition, Row]]:
+    """The rows of a control frame, each with its partition.
+
+    Spark turns the values into text itself, so that they are spelled as in the catalog.
+    """
+    as_text = {field.name: F.col(field.name).cast("string") for field in fields}
+    rows = collect_control(summary.withColumns(as_text), "partitions or data files")
+    return [(Partition.from_row(fields, row), row) for row in rows]
+
+
 def in_partitions(partitions: Iterable[Partition]) -> Column:
     """A filter for the given partitions, nested by level so that it stays small."""
     partitions = list(partitions)
@@ -132,31 +146,28 @@ def _text_entry(pair: str) -> tuple[str, str]:
 def _checked_value(field: Field, value: object) -> Value:
     if value is None or value == "":
         raise PartitionSpecError(f"partition column {field.name} has an empty value")
-    if value != DEFAULT_PARTITION and not _fits(field, value):
+    if value == DEFAULT_PARTITION or field.base_type in TEXT_TYPES:
+        return _stored_value(field, value)
+    spelled = _as_in_catalog(field, value)
+    if spelled is None:
         raise PartitionSpecError(f"{value!r} is no {field.type}, as {field.name} requires")
-    return _stored_value(field, value)
+    return spelled
 
 
-def _fits(field: Field, value: object) -> bool:
+def _as_in_catalog(field: Field, value: object) -> Value:
     if field.base_type in INTEGER_TYPES:
-        digits = INTEGER_DIGITS[field.base_type]
-        return type(value) is int or bool(re.fullmatch(f"[0-9]{{1,{digits}}}", str(value)))
-    if field.base_type == "date":
-        try:
-            return datetime.date.fromisoformat(str(value)).isoformat() == str(value)
-        except ValueError:
-            return False
-    if field.base_type == "boolean":
-        return str(value).lower() in ("true", "false")
-    return True
+        digits = re.fullmatch(f"[0-9]{{1,{INTEGER_DIGITS[field.base_type]}}}", str(value))
+        return int(value) if digits or type(value) is int else None
+    cast = f"string(try_cast({sql_literal(str(value))} AS {field.type}))"
+    spelled = SparkSession.active().sql(f"VALUES ({cast})").collect()[0][0]
+    # A cast alone would take "2024" for the first of January.
+    return spelled if spelled and spelled.lower() == str(value).lower() else None
 
 
 def _stored_value(field: Field, value: object) -> Value:
     if value in (None, "", DEFAULT_PARTITION):
         return None
-    if field.base_type in INTEGER_TYPES:
-        return int(value)
-    return str(value).lower() if field.base_type == "boolean" else str(value)
+    return int(value) if field.base_type in INTEGER_TYPES else str(value)
 
 
 def _literal(field: Field, value: Value) -> Column:

@@ -6,14 +6,19 @@ import json
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.catalog.definition import Bucketing, TableDefinition
 from partwise.catalog.fields import Field, check_type, parse_fields, schema_ddl
 from partwise.catalog.formats import FORMATS
-from partwise.catalog.names import TableName, sql_properties
-from partwise.catalog.partitions import Partition, PartitionSpec, in_partitions
+from partwise.catalog.names import TableName, sql_literal, sql_properties
+from partwise.catalog.partitions import (
+    Partition,
+    PartitionSpec,
+    collect_by_partition,
+    in_partitions,
+)
 from partwise.catalog.statements import (
     DECLARED_COLUMNS_PROPERTY,
     DYNAMIC_OVERWRITE,
@@ -22,7 +27,7 @@ from partwise.catalog.statements import (
     definition_properties,
 )
 from partwise.errors import DefinitionError, PartitionExistsError
-from partwise.runtime.frames import collect_control, control_frame
+from partwise.runtime.frames import control_frame
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.session import session_settings
 
@@ -90,16 +95,16 @@ class Table:
         partitions = (Partition.from_path(fields, row[0]) for row in listed)
         return sorted(partitions, key=Partition.sort_key)
 
-    def partition_of(self, row) -> Partition:
-        """The partition that a collected row with the partition columns belongs to."""
-        return Partition.from_row(self.definition.partition_columns, row)
+    def collect_by_partition(self, summary: DataFrame) -> list[tuple[Partition, Row]]:
+        """The rows of a control frame, each with the partition that its columns name."""
+        return collect_by_partition(summary, self.definition.partition_columns)
 
     def count_by_partition(self, rows: DataFrame) -> Counter[Partition]:
         """How many of ``rows`` belong to each partition."""
         counted = rows.groupBy(self.definition.partition_names).agg(F.count("*").alias("_rows"))
         counts: Counter[Partition] = Counter()
-        for row in collect_control(counted, "partitions"):
-            counts[self.partition_of(row)] += row["_rows"]
+        for partition, row in self.collect_by_partition(counted):
+            counts[partition] += row["_rows"]
         return counts
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
@@ -141,10 +146,22 @@ class Table:
             self._alter("DROP IF EXISTS " + ", ".join(clauses))
 
     def recover_partitions(self) -> list[Partition]:
-        """Register the ``key=value`` folders under the table's location; return the new ones."""
-        known = set(self.partitions())
-        self._alter("RECOVER PARTITIONS")
-        return [partition for partition in self.partitions() if partition not in known]
+        """Register the ``key=value`` folders under the table's location; return the new ones.
+
+        A folder such as ``month=01`` is registered as month 1. Spark's ``RECOVER PARTITIONS`` would
+        keep the spelling, and an overwrite would then add ``month=1`` beside it.
+        """
+        fields, folders = self.definition.partition_columns, {}
+        for folder in self.location.glob("/".join(f"{field.name}=*" for field in fields)):
+            path = "/".join(folder.uri.split("/")[-len(fields) :])
+            partition = Partition.from_path(fields, path)
+            if folders.setdefault(partition, folder) is not folder:
+                raise DefinitionError(f"{self.name} has two folders for {partition.name}")
+        added = sorted(folders.keys() - set(self.partitions()), key=Partition.sort_key)
+        if added:
+            located = (f"{new.clause} LOCATION {sql_literal(folders[new].uri)}" for new in added)
+            self._alter("ADD IF NOT EXISTS " + " ".join(located))
+        return added
 
     # Reading
 

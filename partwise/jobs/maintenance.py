@@ -20,7 +20,7 @@ from partwise.operators.rewriting import refile
 from partwise.operators.statistics import analyze, column_statistics, partition_sizes
 from partwise.plans.writes import clustered_by
 from partwise.reports import audits
-from partwise.runtime.frames import collect_control, equal_on, stack
+from partwise.runtime.frames import equal_on, stack
 from partwise.sources.datasets import read_dataset
 
 COMPACTED_DATES = ("2024-01-01", "2024-01-31")
@@ -42,11 +42,11 @@ def partition_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     load_routed(table, remaining)
 
     chosen = F.col("date").between(*COMPACTED_DATES)
-    sizes = collect_control(partition_sizes(table), "partitions")
+    sizes = table.collect_by_partition(partition_sizes(table))
     compact(table, chosen)
 
     before = table.partition_frame(
-        ((table.partition_of(size), size.file_count) for size in sizes), "files_before bigint"
+        ((partition, size.file_count) for partition, size in sizes), "files_before bigint"
     )
     after = (
         table.scan()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, Table
 from partwise.operators.statistics import partition_sizes
-from partwise.runtime.frames import collect_control, equal_on
+from partwise.runtime.frames import equal_on
 
 TARGET_FILE_BYTES = 256 * 2**20
 MIN_FILE_ROWS = 100_000
@@ -34,8 +34,8 @@ def compact(
         return max(files, bucketing.buckets if bucketing else 1)
 
     targets = {
-        table.partition_of(size): files_needed(size)
-        for size in collect_control(partition_sizes(table, where), "partitions")
+        partition: files_needed(size)
+        for partition, size in table.collect_by_partition(partition_sizes(table, where))
         if files_needed(size) < size.file_count
     }
     if targets and bucketing:

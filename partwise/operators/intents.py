@@ -18,7 +18,6 @@ from partwise.catalog import Partition, Table
 from partwise.catalog.partitions import in_partitions
 from partwise.errors import VerificationError
 from partwise.operators.statistics import file_inventory
-from partwise.runtime.frames import collect_control
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +43,9 @@ def intents_for(table: Table, rows_to_add: Mapping[Partition, int]) -> list[Inte
     files = defaultdict(list)
     existing = set(rows_to_add).intersection(table.partitions())
     if existing:
-        for file in collect_control(file_inventory(table, in_partitions(existing)), "data files"):
-            files[table.partition_of(file)].append(file)
+        inventory = file_inventory(table, in_partitions(existing))
+        for partition, file in table.collect_by_partition(inventory):
+            files[partition].append(file)
     return [
         Intent(
             partition.values,

@@ -75,11 +75,9 @@ def verify_archived(live: Table, archive: Table, partitions: Sequence[Partition]
 
     copied = per_file(archive.scan().where(in_partitions(partitions)))
     expected = per_file(_with_origin(live, partitions))
-    unmatched = expected.join(copied, [*origin, "_rows"], "left_anti").first()
-    if unmatched:
-        raise VerificationError(
-            f"{archive.name} doesn't match {live.name} in {live.partition_of(unmatched).name}"
-        )
+    differing = live.partitions_of(expected.join(copied, [*origin, "_rows"], "left_anti"))
+    if differing:
+        raise VerificationError(f"{archive.name} doesn't match {live.name} in {differing[0].name}")
 
 
 def _origin_columns(live: Table) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, Table
-from partwise.runtime.frames import collect_control, equal_on
+from partwise.runtime.frames import equal_on
 from partwise.runtime.scratch import materialize, temporary_folder
 
 
@@ -103,7 +103,7 @@ def _affected(table: Table, effects: DataFrame) -> _Affected:
         .agg(F.bool_or("_changes").alias("_changes"), F.bool_or("_holds").alias("_holds"))
         .where("_changes")
     )
-    rows = collect_control(changed, "partitions")
-    rewritten = sorted(set(map(table.partition_of, rows)), key=Partition.sort_key)
-    filled = {table.partition_of(row) for row in rows if row["_holds"]}
+    rows = table.collect_by_partition(changed)
+    rewritten = sorted({partition for partition, _ in rows}, key=Partition.sort_key)
+    filled = {partition for partition, row in rows if row["_holds"]}
     return _Affected(rewritten, [partition for partition in rewritten if partition not in filled])

@@ -8,10 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partwise.catalog import Partition, TableDefinition
-from partwise.catalog.partitions import in_partitions
+from partwise.catalog import TableDefinition
+from partwise.catalog.partitions import collect_by_partition, in_partitions
 from partwise.functions.times import real_date
-from partwise.runtime.frames import collect_control, control_frame, stack
+from partwise.runtime.frames import control_frame, stack
 from partwise.runtime.scratch import materialize
 
 
@@ -81,8 +81,8 @@ def overwrite_preview(
     Only the partitions that the batch holds are read from ``stored``.
     """
     columns = [*definition.partition_names, *definition.column_names]
-    keys = collect_control(batch.select(definition.partition_names).distinct(), "partitions")
-    replaced = in_partitions(Partition.from_row(definition.partition_columns, key) for key in keys)
+    keys = batch.select(definition.partition_names).distinct()
+    replaced = in_partitions(dict(collect_by_partition(keys, definition.partition_columns)))
     is_new = F.col("is_new")
     sides = [
         stored.where(replaced).select(*columns, F.lit(False).alias("is_new")),

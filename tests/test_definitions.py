@@ -102,9 +102,9 @@ def test_partial_specs_may_skip_keys_but_not_invent_them():
         LOGS.partition({"level": "INFO"}, partial=True)
 
 
-def test_date_and_boolean_values_are_checked():
+def test_date_and_boolean_values_are_checked(spark):
     definition = define_table("a int", "d date, b boolean")
     assert definition.partition("d=2024-02-29,b=TRUE").values == ("2024-02-29", "true")
-    for spec in ("d=2023-02-29,b=true", "d=20240101,b=true", "d=2024-01-01,b=1"):
+    for spec in ("d=2023-02-29,b=true", "d=20240101,b=true", "d=2024-01-01,b=1", "d=2024,b=true"):
         with pytest.raises(PartitionSpecError):
             definition.partition(spec)

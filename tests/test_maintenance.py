@@ -1,5 +1,7 @@
 """Operators that change or describe a filled table."""
 
+import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -91,6 +93,14 @@ def test_upsert_rewrites_only_partitions_that_gain_or_lose(spark, warehouse):
     assert data_files(table, "year=2024/month=3") == untouched
 
 
+def test_upsert_finds_partitions_of_any_type(spark, warehouse):
+    definition = define_table("id int", "hour timestamp, rate double")
+    partition = datetime.datetime(2024, 1, 15, 8, tzinfo=datetime.UTC), 1e10
+    table = filled(warehouse, definition, [(1, *partition)])
+    assert upsert(table, frame(spark, definition, [(2, *partition)]), ["id"]) == table.partitions()
+    assert bag(table.scan().select("id")) == bag([(1,), (2,)])
+
+
 def test_refile_moves_rows_and_empties_what_they_leave(warehouse):
     rows = [event(1, "a", "b"), event(2, None, "n"), event(3, "c", None)]
     table = filled(warehouse, EVENTS, rows)

@@ -124,6 +124,22 @@ def test_a_given_location_is_never_removed_nor_silently_reused(warehouse, tmp_pa
     assert data_files(adopted) == files
 
 
+def test_adopted_folders_with_padded_numbers_are_overwritten_in_place(spark, warehouse, tmp_path):
+    old = frame(spark, SALES, JANUARY).drop("year", "month")
+    old.write.parquet(str(tmp_path / "year=2024/month=01"))
+    table = warehouse.create_table("t", SALES, location=str(tmp_path), adopt=True)
+    assert names(table.partitions()) == ["year=2024/month=1"]
+
+    table.append(frame(spark, SALES, JANUARY))
+    assert bag(table.scan()) == bag(JANUARY * 2)
+    table.overwrite(frame(spark, SALES, JANUARY[:1]))
+    assert tuples(table.scan()) == JANUARY[:1] and table.recover_partitions() == []
+
+    old.write.parquet(str(tmp_path / "year=2024/month=1"))
+    with pytest.raises(DefinitionError):
+        table.recover_partitions()
+
+
 def test_a_table_cannot_be_replaced_by_adopting_its_own_files(warehouse):
     table = filled(warehouse, SALES, ROWS)
     with pytest.raises(DefinitionError):
