@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
+import typing
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
@@ -17,6 +18,7 @@ from partwise.catalog.names import DEFAULT_DATABASE
 from partwise.catalog.partitions import in_partitions
 from partwise.errors import PartwiseError
 from partwise.jobs import all_jobs
+from partwise.models import forecast, propensity, segments
 from partwise.operators.compaction import compact
 from partwise.operators.deduplication import remove_repeats
 from partwise.operators.journal import LoadJournal
@@ -26,6 +28,7 @@ from partwise.operators.retention import archive_definition, archive_expired
 from partwise.operators.statistics import analyze, partition_sizes
 from partwise.plans.explain import plan_text
 from partwise.plans.loads import Outcome, Status, requests_from
+from partwise.reports import audits, events, logs, networks, sales
 from partwise.runtime.scratch import discarding_scratch
 from partwise.runtime.session import local_settings, start_session
 from partwise.sources.datasets import SCHEMAS
@@ -34,6 +37,37 @@ from partwise.sources.export import export_partitions
 Arguments = argparse.Namespace
 Command = Callable[[Arguments], int | None]
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        sales.monthly_sales,
+        sales.product_summary,
+        sales.sales_detail,
+        sales.product_sales_in_month,
+        sales.sales_rollup,
+        sales.top_products_per_month,
+        sales.product_growth,
+        sales.daily_sales_trend,
+        audits.misfiled_sales,
+        forecast.forecast_daily_sales,
+        events.event_timeline,
+        events.flatten_payloads,
+        events.daily_activity,
+        events.user_sessions,
+        events.funnel,
+        events.weekly_retention,
+        events.purchases_with_login,
+        networks.page_transitions,
+        networks.page_importance,
+        networks.linked_accounts,
+        propensity.purchase_propensity,
+        segments.user_segments,
+        logs.search,
+        logs.error_spikes,
+        logs.message_patterns,
+    )
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it was refused."""
@@ -162,6 +196,21 @@ def _sql(arguments: Arguments) -> None:
     _emit(result, arguments)
 
 
+def _report(arguments: Arguments) -> None:
+    """Run a report or model on a table of sales, events or logs."""
+    report, rows = REPORTS[arguments.name], _table(arguments).scan(arguments.partition)
+    types = typing.get_type_hints(report)
+    try:
+        parameters = {
+            key: int(value) if types.get(key) is int else value
+            for key, value in _pairs(arguments.set).items()
+        }
+        inspect.signature(report).bind(rows, **parameters)
+    except (TypeError, ValueError) as error:
+        raise PartwiseError(f"{arguments.name}: {error}; use --set") from error
+    _emit(report(rows, **parameters), arguments)
+
+
 def _jobs(arguments: Arguments) -> None:
     """List the end-to-end jobs."""
     for name, job in all_jobs().items():
@@ -247,6 +296,10 @@ def _parser() -> argparse.ArgumentParser:
     option("statement")
     option("-d", "--database", default=DEFAULT_DATABASE)
 
+    option = add("report", _report, table, selection, result)
+    option("name", choices=list(REPORTS))
+    option("--set", action="append", metavar="KEY=VALUE", help="a parameter, like year=2024")
+
     add("jobs", _jobs)
     option = add("run", _run, result)
     option("job", choices=list(all_jobs()), metavar="JOB")
@@ -255,12 +308,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _pairs(settings: Sequence[str] | None) -> dict[str, str]:
+    return dict(setting.partition("=")[::2] for setting in settings or ())
+
+
 def _warehouse(arguments: Arguments) -> Warehouse:
     cores = arguments.local
     settings = local_settings(cores) if cores else {}
     if arguments.warehouse:
         settings["spark.sql.warehouse.dir"] = f"{arguments.warehouse}/{DEFAULT_DATABASE}.db"
-    settings.update(setting.partition("=")[::2] for setting in arguments.conf or ())
+    settings |= _pairs(arguments.conf)
     spark = start_session(f"local[{cores}]" if cores else None, settings)
     return Warehouse(spark, arguments.warehouse)
 

@@ -45,8 +45,13 @@ def upsert(table: Table, updates: DataFrame, key: Sequence[str]) -> list[Partiti
         return upsert_stored(table, materialize(updates, folder), key)
 
 
-def upsert_stored(table: Table, updates: DataFrame, key: Sequence[str]) -> list[Partition]:
-    """``upsert`` for updates that lie in files already, and so are cheap and safe to read again."""
+def upsert_stored(
+    table: Table, updates: DataFrame, key: Sequence[str], holders: Sequence[Partition] | None = None
+) -> list[Partition]:
+    """``upsert`` for updates that lie in files already, and so are cheap and safe to read again.
+
+    A caller that knows which partitions hold the keys now can pass them, to save searching others.
+    """
     levels = table.definition.partition_names
     updates = updates.select(*table.definition.column_names, *levels)
     keys = updates.select(*key, F.lit(True).alias("_updated"))
@@ -54,7 +59,7 @@ def upsert_stored(table: Table, updates: DataFrame, key: Sequence[str]) -> list[
     if set(levels) <= set(key):
         affected = _Affected(table.partitions_of(updates), [])
     else:
-        stored = table.scan()
+        stored = table.scan() if holders is None else table.scan_partitions(holders)
         replaced = F.col("_updated").isNotNull()
         losses = stored.join(keys, equal_on(stored, keys, key), "left").select(
             *(stored[level] for level in levels), replaced, ~replaced

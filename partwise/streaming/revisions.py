@@ -56,15 +56,21 @@ class RevisionStore:
         known = self.pending.partitions()
         if known and known[-1].values > batch.values:
             raise CheckpointError(self.table.name, batch_id)
+
+        revisions = revisions.where(F.col(self.key).isNotNull())
+        # A row may lie in any partition, so all are searched, but by the key column alone.
+        holders = self.table.partitions_of(self._revised(self.table.scan(), revisions))
         if batch not in known:
-            merged = self._merged(revisions.where(F.col(self.key).isNotNull()))
+            merged = self._merged(self.table.scan_partitions(holders), revisions)
             self.pending.overwrite(merged.withColumns(batch.literals()), clustered=True)
-        upsert_stored(self.table, self.pending.scan(batch), [self.key])
+        upsert_stored(self.table, self.pending.scan(batch), [self.key], holders)
         self.pending.drop_partitions(partition for partition in known if partition != batch)
 
-    def _merged(self, revisions: DataFrame) -> DataFrame:
-        keys = revisions.select(self.key).distinct()
-        stored = self.table.scan().join(keys, self.key, "left_semi")
-        arrived = revisions.withColumn(REVISION_COUNT, F.lit(1)).select(stored.columns)
+    def _revised(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
+        return stored.join(revisions.select(self.key).distinct(), self.key, "left_semi")
+
+    def _merged(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
+        earlier = self._revised(stored, revisions)
+        arrived = revisions.withColumn(REVISION_COUNT, F.lit(1)).select(earlier.columns)
         total = F.sum(REVISION_COUNT).alias(REVISION_COUNT)
-        return latest_by_key(stored.union(arrived), [self.key], self.precedence, total)
+        return latest_by_key(earlier.union(arrived), [self.key], self.precedence, total)

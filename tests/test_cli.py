@@ -69,3 +69,13 @@ def test_jobs_are_listed_and_run(spark, run, data_root, tmp_path):
     assert len(run("jobs").splitlines()) == len(all_jobs())
     run("run", "parquet_table", data_root / "sf0.001", "--output", tmp_path / "out", "--discard")
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+def test_a_report_runs_on_a_table_with_its_parameters(run, database):
+    table, columns = ("-d", database, "-t", "s"), "id bigint, product string, amount double"
+    run("create", *table, "-c", columns, "-p", "year int, month int")
+    run("sql", f"INSERT INTO {database}.s VALUES (1, 'Mug', 2, 2024, 1), (2, 'Pan', 5, 2024, 2)")
+    report = ("report", "product_sales_in_month", *table, "--set", "year=2024")
+    printed = run(*report, "--set", "month=01")
+    assert "Mug" in printed and "Pan" not in printed
+    assert "month" in run(*report, status=1)
