@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from partwise.catalog.fields import NESTED_TYPES, Columns, Field, parse_fields
-from partwise.catalog.formats import FORMATS
+from partwise.catalog.formats import FORMATS, TEXT_FORMAT
 from partwise.catalog.partitions import Partition, PartitionSpec, parse_spec
 from partwise.errors import DefinitionError
 
@@ -50,6 +50,8 @@ class TableDefinition:
             buckets, keys = self.bucketing
             if buckets < 1 or not keys or not set(keys) <= set(self.column_names):
                 raise DefinitionError("bucketing needs a positive count and data columns")
+            if self.storage_format == TEXT_FORMAT:
+                raise DefinitionError("a text table can't be bucketed")
 
     @property
     def fields(self) -> tuple[Field, ...]:
@@ -76,6 +78,7 @@ class TableDefinition:
         ]
 
     def with_columns(self, *fields: Field) -> TableDefinition:
+        """The same with more data columns at the end."""
         return replace(self, columns=(*self.columns, *fields))
 
     def coarsened(self, levels: int) -> TableDefinition:
@@ -84,9 +87,11 @@ class TableDefinition:
         return replace(self, columns=self.columns + demoted, partition_columns=kept)
 
     def stored_as(self, storage_format: str) -> TableDefinition:
+        """The same in another storage format."""
         return replace(self, storage_format=storage_format.lower())
 
     def bucketed(self, buckets: int, *columns: str) -> TableDefinition:
+        """The same, hashed on some data columns so that grouping by them needs no shuffle."""
         return replace(self, bucketing=Bucketing(buckets, tuple(name.lower() for name in columns)))
 
 

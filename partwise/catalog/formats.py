@@ -11,6 +11,8 @@ from partwise.catalog.fields import NESTED_TYPES, Field
 from partwise.functions.evaluation import evaluated_once
 from partwise.functions.text import BYTE_ORDER_MARK
 
+TEXT_FORMAT = "textfile"
+
 # The usual layout of warehouse text files: a line per row, U+0001 between fields, \N for null.
 FIELD_SEPARATOR = "\x01"
 NULL_MARKER = "\\N"
@@ -70,7 +72,7 @@ class TextFormat:
 FORMATS = {
     "parquet": ColumnarFormat("parquet"),
     "orc": ColumnarFormat("orc"),
-    "textfile": TextFormat(),
+    TEXT_FORMAT: TextFormat(),
 }
 
 

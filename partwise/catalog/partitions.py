@@ -53,13 +53,16 @@ class Partition:
 
     @property
     def clause(self) -> str:
+        """The ``PARTITION (...)`` clause of a SQL statement."""
         pairs = (f"{sql_name(field.name)} = {sql_literal(value)}" for field, value in self._pairs())
         return f"PARTITION ({', '.join(pairs)})"
 
     def literals(self) -> dict[str, Column]:
+        """Typed constants to stamp rows with."""
         return {field.name: _literal(field, value) for field, value in self._pairs()}
 
     def sort_key(self) -> tuple:
+        """Orders by value, the default partition first."""
         return tuple((value is not None, value) for value in self.values)
 
     def _pairs(self) -> Iterable[tuple[Field, Value]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partwise.catalog.definition import Bucketing, TableDefinition
 from partwise.catalog.fields import Field, check_type, parse_fields, schema_ddl
-from partwise.catalog.formats import FORMATS
+from partwise.catalog.formats import FORMATS, TEXT_FORMAT
 from partwise.catalog.names import TableName, sql_literal, sql_properties
 from partwise.catalog.partitions import (
     Partition,
@@ -74,7 +74,7 @@ class Table:
         for field in added:
             check_type(field)
         widened = self.definition.with_columns(*added)
-        if self._format.stored_fields(added) == added:
+        if self.definition.storage_format != TEXT_FORMAT:
             self._alter(f"ADD COLUMNS ({schema_ddl(added)})")
         self._alter(f"SET TBLPROPERTIES {sql_properties(definition_properties(widened))}")
         self.properties |= definition_properties(widened)
@@ -173,6 +173,7 @@ class Table:
         return rows.where(in_partitions([self.definition.partition(spec, partial=True)]))
 
     def scan_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of exactly these partitions."""
         return self.scan().where(in_partitions(partitions))
 
     def row_counts(self, partitions: Iterable[Partition]) -> dict[Partition, int]:
@@ -239,7 +240,7 @@ class Table:
         if not bucketing:
             return rows.hint("rebalance", *keys)
         bucket = F.pmod(F.hash(*bucketing.columns), F.lit(bucketing.buckets))
-        return rows.withColumn("_bucket", bucket).hint("rebalance", *keys, "_bucket")
+        return rows.withColumn("bucket no", bucket).hint("rebalance", *keys, "`bucket no`")
 
     def _attempt_after_crash(self) -> dict[str, int]:
         """Settings that keep an append from publishing the task output of a killed one.
@@ -267,7 +268,7 @@ class Table:
 
         types = json.loads(self.properties.get(DECLARED_COLUMNS_PROPERTY, "{}"))
         in_catalog = [column["name"] for column in details["columns"]]
-        if storage_format != "textfile" and list(types) != in_catalog:
+        if storage_format != TEXT_FORMAT and list(types) != in_catalog:
             # The table was made or altered by plain SQL.
             types = dict(self.spark.table(self.identifier).dtypes)
         fields = [Field(name, type_text) for name, type_text in types.items()]

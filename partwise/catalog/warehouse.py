@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partwise.catalog.definition import TableDefinition
 from partwise.catalog.fields import check_type
+from partwise.catalog.formats import TEXT_FORMAT
 from partwise.catalog.names import (
     DEFAULT_DATABASE,
     TableName,
@@ -68,6 +69,7 @@ class Warehouse:
         return warehouse
 
     def databases(self) -> list[str]:
+        """The names of this warehouse's databases, without the prefix."""
         names = [row[0].strip("`") for row in self.spark.sql("SHOW DATABASES").collect()]
         return [name.removeprefix(self.prefix) for name in names if name.startswith(self.prefix)]
 
@@ -85,6 +87,7 @@ class Warehouse:
         return self.spark.catalog.tableExists(self._identifier(name))
 
     def table(self, name: TableName | str) -> Table:
+        """The table called ``table`` or ``database.table``; case doesn't matter."""
         if not self.has_table(name):
             raise TableNotFoundError(f"there is no table {TableName.parse(name)}")
         return self._open(name)
@@ -188,7 +191,7 @@ class Warehouse:
             own_views = {row.viewName for row in self.spark.sql("SHOW VIEWS").collect()}
             for table in () if _CATALOG_STATEMENT.match(statement) else self.tables(database):
                 name = table.name.table
-                if table.definition.storage_format == "textfile" and name not in own_views:
+                if table.definition.storage_format == TEXT_FORMAT and name not in own_views:
                     table.scan().createTempView(sql_name(name))
                     restore.callback(catalog.dropTempView, name)
             return self.spark.sql(statement, args=parameters)

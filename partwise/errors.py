@@ -34,7 +34,7 @@ class SourceNotFoundError(PartwiseError):
 
 
 class QueueError(PartwiseError):
-    """The requests of a queue can't be put in order."""
+    """A request's id is missing, or is that of another request."""
 
 
 class CheckpointError(PartwiseError):

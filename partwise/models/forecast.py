@@ -42,6 +42,7 @@ class DemandCurve:
 
     @classmethod
     def fit(cls, days: np.ndarray, sales: np.ndarray) -> DemandCurve:
+        """Weekday factors, then a line through what is left, weighted towards recent days."""
         if not len(days):
             return cls(np.ones(7), 0.0, 0.0)
         # One imagined average day per weekday keeps rare weekdays near 1.

@@ -53,8 +53,9 @@ def _one_task_per_file(table: Table, file_counts: dict[Partition, int]) -> DataF
     )
     # A row's place in its file split is the same when a task is retried, and unlike a hash of
     # the row it also spreads a mass of equal rows.
-    rows = table.scan_partitions(file_counts).withColumn("_place", F.monotonically_increasing_id())
-    task = F.col("_first_task") + F.pmod(F.hash("_place"), F.col("_files"))
+    rows = table.scan_partitions(file_counts)
+    rows = rows.withColumn("place in split", F.monotonically_increasing_id())
+    task = F.col("_first_task") + F.pmod(F.hash("place in split"), F.col("_files"))
     return (
         rows.join(F.broadcast(ranges), equal_on(rows, ranges, table.definition.partition_names))
         .select(*(rows[field.name] for field in table.definition.fields), task.alias("_task"))

@@ -67,9 +67,9 @@ def append_unseen(table: Table, rows: DataFrame, max_broadcast: int = MAX_BROADC
         stored = _by_hash(table, stored, hashes, "left_semi")
 
     # One aggregate over both sides removes copies and finds the stored rows at once.
-    both = rows.withColumn("_stored", F.lit(False)).union(stored.withColumn("_stored", F.lit(True)))
-    seen = both.groupBy(rows.columns).agg(F.bool_or("_stored").alias("_stored"))
-    table.append(seen.where(~F.col("_stored")))
+    both = rows.select("*", F.lit(False).alias("is stored")).union(stored.select("*", F.lit(True)))
+    seen = both.groupBy(rows.columns).agg(F.bool_or("is stored").alias("is stored"))
+    table.append(seen.where(~F.col("is stored")))
 
 
 def _by_hash(table: Table, rows: DataFrame, few_hashes: DataFrame, how: str) -> DataFrame:

@@ -7,22 +7,40 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import SparkSession
 
 from partwise.catalog import Table, Warehouse
+from partwise.errors import QueueError
 from partwise.operators.intents import Intent, intents_for, settle
-from partwise.plans.loads import Load, Outcome, Status
+from partwise.plans.loads import Load, LoadRequest, Outcome, Status
 from partwise.runtime.notes import Notes
 from partwise.runtime.paths import StoragePath
 
 
 class LoadJournal:
-    """Every request's outcome, and the appends that were announced but have none yet."""
+    """Every request's outcome, and the appends that were announced but have none yet.
+
+    An outcome is final, a refusal too: to try a request again, give it a new id.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outcomes: dict[int, Outcome] = {}
+        self._requests: dict[int, dict] = {}
         self._announced: dict[str, dict[int, Intent]] = {}
         self._notes = Notes(StoragePath(spark, folder))
         for note in self._notes.read():
             self._apply(note)
 
+    def admit(self, requests: Iterable[LoadRequest]) -> None:
+        """Note what each id stands for, so that another request under a used id isn't skipped."""
+        described = [
+            (request.request_id, {name: str(value) for name, value in vars(request).items()})
+            for request in requests
+        ]
+        for request_id, fields in described:
+            if self._requests.get(request_id, fields) != fields:
+                raise QueueError(f"the journal knows request {request_id} with other arguments")
+        new = [entry for entry in described if entry[0] not in self._requests]
+        if new:
+            self._add(table=None, requests=new)
+
     def announce(self, table: Table, appends: Sequence[Load]) -> None:
         """Note appends to different partitions of a table before they are written."""
         filled = [load for load in appends if load.records]
@@ -58,6 +76,7 @@ class LoadJournal:
         self._apply(note)
 
     def _apply(self, note: dict) -> None:
+        self._requests.update(note.get("requests", ()))
         for outcome in note.get("outcomes", ()):
             self.outcomes[outcome["request_id"]] = Outcome(**outcome)
         self._announced.pop(note["table"], None)

@@ -81,6 +81,7 @@ class Loader:
         if len({entry.request_id for entry in requests} - {None}) < len(requests):
             raise QueueError("every request needs a request_id of its own")
         if self.journal:
+            self.journal.admit(requests)
             self.journal.recover(self.warehouse)
             known = self.journal.outcomes
             outcomes = [known[entry.request_id] for entry in requests if entry.request_id in known]

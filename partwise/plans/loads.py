@@ -97,6 +97,7 @@ class Step(NamedTuple):
 
 
 class LoadPlan(NamedTuple):
+    """The refused requests, and for each table the writes that carry out the others, in order."""
     refusals: list[Outcome]
     steps: dict[TableName, list[Step]]
 

@@ -52,8 +52,8 @@ def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
     Ties are ordered by the input split that they came from, so range boundaries can fall between
     them.
     """
-    with_split = rows.withColumn("_split", F.spark_partition_id())
-    return with_split.orderBy(*columns, "_split").drop("_split")
+    with_split = rows.withColumn("input split", F.spark_partition_id())
+    return with_split.orderBy(*columns, "input split").drop("input split")
 
 
 def _check_size(rows: Sequence, what: str, limit: int) -> None:

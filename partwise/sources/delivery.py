@@ -51,6 +51,7 @@ class Delivery:
 
     @classmethod
     def from_frames(cls, manifest: DataFrame, lines: DataFrame) -> Delivery:
+        """Collect the manifest. Lines of files that it doesn't list count for nothing."""
         arrival = F.unix_micros("arrived_at")
         entries = collect_control(manifest.select(arrival, *SourceFile._fields), "source files")
         return cls(tuple(SourceFile(*entry[1:]) for entry in sorted(entries)), lines)
@@ -66,9 +67,11 @@ class Delivery:
         return self.where(lambda file: file.feed in feeds)
 
     def for_partitions(self, definition: TableDefinition, *partitions: Partition) -> Delivery:
+        """The files whose period is one of these partitions."""
         return self.where(lambda file: file.partition(definition) in partitions)
 
     def match(self, source_path: str, source_type: str) -> Sequence[int]:
+        """The files with that path, or on shared storage all below a path that ends in a slash."""
         is_folder = source_type in FOLDER_SOURCE_TYPES and source_path.endswith("/")
         return tuple(
             file.file_id

@@ -48,6 +48,7 @@ class RevisionStore:
         return cls(table, pending, key, precedence)
 
     def sink(self, revisions: DataFrame) -> DataStreamWriter:
+        """A writer that merges every batch of the stream."""
         return revisions.writeStream.foreachBatch(self.merge)
 
     def merge(self, revisions: DataFrame, batch_id: int) -> None:

@@ -37,9 +37,11 @@ class SessionStore:
         self.sessionizer = Sessionizer("user_id", max_gap, ["event_count"], slice_seconds)
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
+        """A writer that merges every batch of the stream."""
         return events.writeStream.foreachBatch(self.merge)
 
     def merge(self, events: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Events without a user or a usable time are ignored."""
         own_slice = period_start(F.col("timestamp"), self.sessionizer.slice_seconds)
         events = attributable(events).withColumn(SLICE, own_slice)
         touched = self.table.partitions_of(events)

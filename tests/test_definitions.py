@@ -51,6 +51,11 @@ def test_bucket_and_free_text_columns_must_be_data_columns():
         define_table("a string", "p string", free_text_column="p")
 
 
+def test_text_tables_are_not_bucketed():
+    with pytest.raises(DefinitionError):
+        LOGS.bucketed(4, "log_id")
+
+
 def test_table_names():
     assert TableName.parse("Sales") == TableName.of("", "sales") == ("default", "sales")
     assert str(TableName.parse("A.B")) == "a.b"

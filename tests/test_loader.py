@@ -1,5 +1,6 @@
 """The checked loader, its journal, and loads by period. Damaged files are made up for the tests."""
 
+import dataclasses
 import logging
 
 import pytest
@@ -178,6 +179,12 @@ def test_requests_need_distinct_ids(warehouse, queue):
         Loader(warehouse).run(queue + queue[:1])
 
 
+def test_a_journal_refuses_another_request_under_a_used_id(warehouse, sales, queue):
+    journaled(warehouse).run(queue[:1])
+    with pytest.raises(QueueError):
+        journaled(warehouse).run([dataclasses.replace(queue[0], partition_spec=JANUARY)])
+
+
 @pytest.mark.parametrize("write", [1, 2, 3, 4])
 def test_a_stopped_queue_resumes_exactly_once(warehouse, sales, queue, write):
     run_until(warehouse, queue, write)
