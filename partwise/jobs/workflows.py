@@ -47,6 +47,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def stop_halfway(done: int, total: int) -> None:
         if done > total // 2:
+            logger.info("stopping after write %d of %d, before it is recorded", done, total)
             raise _Stopped
 
     with read_delivery(spark, data_dir).as_text_files() as files:

@@ -204,6 +204,13 @@ def test_a_half_published_append_is_repaired(warehouse, sales, queue, write, unp
     assert_finishes(warehouse, sales, queue)
 
 
+def test_files_published_but_not_yet_registered_are_not_loaded_again(warehouse, queue, tmp_path):
+    sales = warehouse.create_table("sales", SALES, location=str(tmp_path / "table"))
+    run_until(warehouse, queue, 1)
+    sales.drop_partitions(sales.partitions())
+    assert_finishes(warehouse, sales, queue)
+
+
 def test_recovery_refuses_to_guess_after_another_writer(spark, warehouse, sales, queue):
     run_until(warehouse, queue, 2)
     sales.overwrite(frame(spark, SALES, [(9, "x", 1.0, "x", 2024, 1)]))

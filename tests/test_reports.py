@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from partwise.reports import audits, deliveries, events, logs, sales
+from partwise.reports import audits, deliveries, events, logs, networks, sales
 from partwise.runtime.frames import control_frame
 from partwise.shop import EVENTS, LOGS, SALES
 from tests.helpers import bag, delivery_of, frame, tuples
@@ -61,6 +61,26 @@ def test_totals_that_differ_below_a_cent_tie(spark):
     assert bag(top) == bag([(1, "a"), (2, "b")])
 
 
+def test_a_total_below_half_a_cent_is_no_divisor(spark):
+    amounts = {1: 0.004, 2: 0.005, 3: 0.01}
+    rows = frame(spark, SALES, [(1, "a", amounts[month], None, 2024, month) for month in amounts])
+    assert dict(tuples(sales.product_growth(rows).select("month", "month_ratio"))) == {
+        1: None,
+        2: None,
+        3: 2.0,
+    }
+    shares = sales.top_products_per_month(rows).select("month", "month_share")
+    assert dict(tuples(shares)) == {1: None, 2: 1.0, 3: 1.0}
+
+
+def test_only_real_addresses_link_accounts(spark):
+    addresses = [(1, ""), (2, ""), (3, "4"), (4, "x"), (5, "x"), (5, "y"), (-6, "y")]
+    logins = [(user, "login", f'{{"ip":"{ip}"}}', None, "d") for user, ip in addresses]
+    assert bag(networks.linked_accounts(frame(spark, EVENTS, logins))) == bag(
+        [(3, 3, 1), (4, -6, 3), (5, -6, 3), (-6, -6, 3)]
+    )
+
+
 def test_funnel_stages_need_strictly_later_times_on_the_same_day(spark):
     journeys = {1: [1, 2, 3, 4], 2: [1, 2, 2, 4], 3: [5, 2, 6, 7], 4: range(86_397, 86_401)}
     rows = [

@@ -37,6 +37,9 @@ class Stream:
 
     def run(self, writer):
         catch_up(self.spark, writer(), str(self.checkpoint))
+        self.replay(writer)
+
+    def replay(self, writer):
         commits = self.checkpoint / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for path in commits.iterdir():
@@ -77,6 +80,19 @@ def test_files_are_appended_exactly_once(spark, warehouse, stream):
     assert names(table.partitions()) == ["year=2024/month=1", "year=2024/month=2"]
 
 
+def test_a_half_published_batch_is_completed_however_often_it_is_replayed(spark, warehouse, stream):
+    table, rows = warehouse.create_table("t", EVENTS), [event(1, date="a"), event(2, date="b")]
+
+    def sink(events):
+        return append_exactly_once(events, table, (warehouse.root / "notes").uri)
+
+    stream.send(EVENTS, rows, sink)
+    table.clear(["date=b"])
+    for _ in range(2):
+        stream.replay(lambda: sink(watch_rows(spark, str(stream.landing), table.scan().schema)))
+        assert bag(table.scan()) == bag(rows)
+
+
 def test_a_backlog_can_be_worked_off_in_several_batches(spark, warehouse, stream):
     table, notes = warehouse.create_table("t", EVENTS), warehouse.root / "notes"
     rows = frame(spark, EVENTS, [event(5)])
