@@ -193,7 +193,8 @@ class Table:
         """Add rows, each to the partition that its own values name, creating it if need be.
 
         Rows are shuffled once to get well-sized files. Pass ``clustered=True`` to skip that when
-        every task already holds rows of only a few partitions.
+        every task already holds rows of only a few partitions. Rows for a bucketed table are always
+        shuffled, or every task would write a file for every bucket.
         """
         with session_settings(self.spark, self._attempt_after_crash()):
             self._insert(rows, overwrite=False, clustered=clustered)
@@ -223,7 +224,7 @@ class Table:
     def _insert(self, rows: DataFrame, *, overwrite: bool, clustered: bool) -> None:
         definition = self.definition
         rows = rows.select(*definition.column_names, *definition.partition_names)
-        if not clustered:
+        if not clustered or definition.bucketing:
             rows = self._cluster(rows)
         stored = rows.select(*self._format.encode(definition.columns), *definition.partition_names)
         stored.write.insertInto(self.identifier, overwrite)

@@ -3,6 +3,7 @@
 An overwrite can simply be done again. An append can't, so its *intent* is stored first: what each
 partition holds, and how many rows it is to gain. After a stop, a partition's row count then tells
 whether the append happened, didn't happen, or was cut off while its files were being published.
+That reasoning needs the stopped writer to be restarted before any other adds to its partitions.
 """
 
 from __future__ import annotations
@@ -68,8 +69,10 @@ def settle(table: Table, intents: Iterable[Intent]) -> list[Intent]:
         intent = pending[partition]
         if stored == intent.rows_after:
             carried_out.append(intent)
-        elif stored != intent.rows_before:
+        elif intent.rows_before < stored < intent.rows_after:
             _roll_back(table, partition, intent)
+        elif stored != intent.rows_before:
+            raise _changed_meanwhile(table, partition)
     return carried_out
 
 
@@ -81,7 +84,11 @@ def _roll_back(table: Table, partition: Partition, intent: Intent) -> None:
         return
     earlier = table.scan(partition).where(F.col("_metadata.file_name").isin(intent.files_before))
     if earlier.count() != intent.rows_before:
-        raise VerificationError(
-            f"{table.name} {partition.name} was rewritten while an append to it was unfinished"
-        )
+        raise _changed_meanwhile(table, partition)
     table.overwrite(earlier, clustered=True)
+
+
+def _changed_meanwhile(table: Table, partition: Partition) -> VerificationError:
+    return VerificationError(
+        f"another writer changed {table.name} {partition.name} while an append was unfinished"
+    )

@@ -57,10 +57,9 @@ def load_routed(table: Table, rows: DataFrame, *, overwrite: bool = False) -> No
     With ``overwrite``, exactly the partitions that the rows hold are replaced.
     """
     write = table.overwrite if overwrite else table.append
-    if table.definition.bucketing:
-        write(rows)
-    else:
-        write(clustered_by(rows, table.definition.partition_names), clustered=True)
+    if not table.definition.bucketing:
+        rows = clustered_by(rows, table.definition.partition_names)
+    write(rows, clustered=True)
 
 
 def read_for_partitions(

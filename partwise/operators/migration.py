@@ -33,7 +33,7 @@ def convert_format(warehouse: Warehouse, name: TableName | str, storage_format:
         copy_name, definition, comment=table.comment, properties=table.properties, replace=True
     )
     try:
-        copy.append(table.scan(), clustered=not definition.bucketing)
+        copy.append(table.scan(), clustered=True)
         copy.add_partitions(table.partitions())
         differing = differing_partitions(table, copy)
         if differing:

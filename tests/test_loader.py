@@ -211,12 +211,15 @@ def test_files_published_but_not_yet_registered_are_not_loaded_again(warehouse,
     assert_finishes(warehouse, sales, queue)
 
 
-def test_recovery_refuses_to_guess_after_another_writer(spark, warehouse, sales, queue):
+@pytest.mark.parametrize(
+    "write, rows, stored", [("overwrite", 1, 1), ("overwrite", 4, 4), ("append", 1, 7)]
+)
+def test_recovery_never_undoes_another_writer(sales, warehouse, queue, write, rows, stored):
     run_until(warehouse, queue, 2)
-    sales.overwrite(frame(spark, SALES, [(9, "x", 1.0, "x", 2024, 1)]))
+    getattr(sales, write)(frame(sales.spark, SALES, [(9, "x", 1.0, "x", 2024, 1)] * rows))
     with pytest.raises(VerificationError):
         journaled(warehouse).run(queue)
-    assert sales.scan(JANUARY).count() == 1
+    assert sales.scan(JANUARY).count() == stored
 
 
 def test_a_damaged_file_is_named_and_adds_nothing(spark, sales, caplog):

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from partwise import define_table, load_partition
 from partwise.jobs import all_jobs
 from partwise.operators.bucketing import aggregate_by_bucket_key, hot_buckets
 from partwise.operators.totals import with_group_totals
@@ -53,6 +54,12 @@ def test_input_is_shuffled_only_if_it_is_not_in_partition_order(spark):
         assert ("REBALANCE" in plan, "Exchange" in plan) == (shuffled, shuffled)
 
 
+def test_a_bucketed_load_writes_a_file_per_bucket_not_per_task(spark, warehouse):
+    table = warehouse.create_table("t", define_table("id bigint", "p int").bucketed(4, "id"))
+    load_partition(table, spark.range(1000, numPartitions=10), "p=1")
+    assert len(data_files(table)) == 4
+
+
 def test_a_mass_of_ties_is_sorted_by_many_tasks(skewed_events):
     timeline = event_timeline(skewed_events).select(F.spark_partition_id())
     assert max(bag(timeline).values()) < ROWS / 4
