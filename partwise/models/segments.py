@@ -50,9 +50,9 @@ def user_segments(events: DataFrame, segments: int = 4) -> DataFrame:
     points = users.withColumn("features", array_to_vector(F.array(point)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(
-            k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment"
-        ).fit(points)
+        # The default solver fails when there are fewer distinct points than segments.
+        learner = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+        return learner.setPredictionCol("segment").fit(points)
 
     models = map_concurrently(events.sparkSession, fit, SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)

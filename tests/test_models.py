@@ -104,6 +104,12 @@ def test_equal_users_share_a_segment(spark, types, used):
     assert user_segments(frame(spark, EVENTS, events)).select("segment").distinct().count() == used
 
 
+def test_fewer_users_than_segments(spark):
+    types = [(1, "view"), (1, "click"), (1, "purchase"), (2, None)]
+    events = frame(spark, EVENTS, [(*event, None, None, "d") for event in types])
+    assert sorted(row.segment for row in user_segments(events).collect()) == [0, 1]
+
+
 def test_severity_rows(spark, data_dir):
     predicted = predictions.log_level_classifier(spark, data_dir)
     sound = predicted.where(F.col("predicted_level").isin("DEBUG", "INFO", "WARN", "ERROR"))
