@@ -95,7 +95,7 @@ def _local_leaders(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Itera
         ranks[codes] = np.concatenate([chunk["node_rank"], chunk["neighbour_rank"]])
         by_rank = np.argsort(ranks, kind="stable")
         places = np.argsort(by_rank)[codes]
-        leaders = _lowest_connected(places[: len(chunk)], places[len(chunk) :], len(by_rank))
+        leaders = lowest_connected(places[: len(chunk)], places[len(chunk) :], len(by_rank))
         nodes = ends.dictionary.take(by_rank)
         yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders)})
 
@@ -112,7 +112,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that each is connected to."""
     parent = np.arange(node_count)
     while len(left):

@@ -111,11 +111,14 @@ class StoragePath:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Add a small file to this folder, such that readers see all of it or nothing."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
