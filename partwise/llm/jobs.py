@@ -16,7 +16,9 @@ from partwise.llm.exact_dedup import exact_copy_groups
 from partwise.llm.language import fit_language_filters, identify_languages
 from partwise.llm.mixing import Recipe, cyclic_weights, plan_mix
 from partwise.llm.near_dedup import near_duplicate_groups
+from partwise.llm.neighbours import nearest_neighbours
 from partwise.llm.packing import pack_pieces
+from partwise.llm.repeats import remove_repeats
 from partwise.llm.similarity import Similarity
 from partwise.llm.tokens import count_tokens, token_pieces
 from partwise.runtime.scratch import materialize
@@ -50,6 +52,23 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, find the five nearest of all the others."""
+    vectors = read_dataset(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 200-byte string that occurs twice, and report what is left of each document."""
+    return remove_repeats(read_dataset(spark, data_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 85% of their five-word shingles, and keep the first of each."""
     return near_duplicate_groups(read_dataset(spark, data_dir, "documents"), Similarity(percent=85))
