@@ -2,6 +2,9 @@
 
 Most products sell too rarely to show a pattern of their own. So the weekly rhythm and the trend
 are learned once from the whole shop, and each product only gets its recent share of that curve.
+
+All history counts, but not all days count alike. Each has a weight for how far it can be trusted,
+which falls smoothly for an outage, a day that is mostly missing, or a burst.
 """
 
 from __future__ import annotations
@@ -14,22 +17,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.functions.times import real_date
-from partwise.runtime.frames import collect_control
+from partwise.runtime.frames import collect_control, control_frame
 from partwise.runtime.scratch import materialize
 
-# In days: how fast the past is forgotten for a product's share, and for the shop's trend.
-SHARE_HALF_LIFE = 90
-TREND_HALF_LIFE = 180
+_REWEIGHTINGS = 5
+
 
-# With fewer days of history a slope is mostly noise.
-MIN_TREND_DAYS = 56
+@dataclass(frozen=True)
+class ForecastSettings:
+    """Half-lives say, in days, how fast the past is forgotten.
 
-# After a longer pause in all sales the shop counts as newly opened, so stray old dates don't
-# stretch its history.
-MAX_PAUSE_DAYS = 60
+    A slope is halved if the history spreads only ``trend_days`` around its middle. A count is
+    hardly trusted beyond ``outlier_deviations``, given that demand itself varies by ``shop_noise``
+    or ``product_noise``. ``outage_chance`` is that of a run of days going unrecorded. A product is
+    taken to have sold nothing for ``idle_days``, which tells once its history has faded.
+    """
 
-# A day counts as at most this many times the product's mean day, its best day left out.
-BURST_FACTOR = 5
+    share_half_life: float = 90
+    trend_half_life: float = 180
+    trend_days: float = 20
+    outlier_deviations: float = 3
+    shop_noise: float = 0.25
+    product_noise: float = 0.5
+    outage_chance: float = 1e-3
+    idle_days: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -41,32 +52,40 @@ class DemandCurve:
     slope: float
 
     @classmethod
-    def fit(cls, days: np.ndarray, sales: np.ndarray) -> DemandCurve:
+    def fit(
+        cls, days: np.ndarray, sales: np.ndarray, trust: np.ndarray, settings: ForecastSettings
+    ) -> DemandCurve:
         """Weekday factors, then a line through what is left, weighted towards recent days."""
-        if not len(days):
-            return cls(np.ones(7), 0.0, 0.0)
         # One imagined average day per weekday keeps rare weekdays near 1.
-        by_weekday = np.bincount(days % 7, sales / sales.mean(), minlength=7)
-        factors = (by_weekday + 1) / (np.bincount(days % 7, minlength=7) + 1)
-        adjusted, weights = sales / factors[days % 7], 2 ** (days / TREND_HALF_LIFE)
-        if len(days) < MIN_TREND_DAYS:
-            return cls(factors, np.average(adjusted, weights=weights), 0.0)
-        slope, level = np.polyfit(days, adjusted, 1, w=np.sqrt(weights))
-        return cls(factors, level, slope)
+        relative = sales / np.average(sales, weights=trust)
+        factors = (np.bincount(days % 7, trust * relative, 7) + 1) / (
+            np.bincount(days % 7, trust, 7) + 1
+        )
+        adjusted = sales / factors[days % 7]
+        log_weights = np.log2(trust) + days / settings.trend_half_life
+        weights = 2 ** (log_weights - log_weights.max())
+        middle, level = (np.average(values, weights=weights) for values in (days, adjusted))
+        spread = np.average((days - middle) ** 2, weights=weights) + settings.trend_days**2
+        slope = np.average((days - middle) * (adjusted - level), weights=weights) / spread
+        return cls(factors, level - slope * middle, slope)
 
     def at(self, days: np.ndarray) -> np.ndarray:
         return np.maximum(self.level + self.slope * days, 0) * self.weekday_factors[days % 7]
 
 
 def forecast_daily_sales(
-    sales: DataFrame, year: int, month: int, min_history: int = 30
+    sales: DataFrame,
+    year: int,
+    month: int,
+    min_history: int = 30,
+    settings: ForecastSettings | None = None,
 ) -> DataFrame:
     """Forecast every day of a month for the products with ``min_history`` earlier sales.
 
     Only sales dated before the month are learned from. ``actual_count`` and ``baseline_count``
     (the daily mean of the month before) stand beside ``forecast_count`` for comparison.
     """
-    start = datetime.date(year, month, 1)
+    settings, start = settings or ForecastSettings(), datetime.date(year, month, 1)
     horizon = np.arange(((start + datetime.timedelta(31)).replace(day=1) - start).days)
     baseline_days = (start - datetime.timedelta(1)).day
     day, sold = F.col("day"), F.col("count")
@@ -75,17 +94,19 @@ def forecast_daily_sales(
         sales.where(F.col("product").isNotNull())
         .groupBy("product", F.datediff(real_date(F.col("sale_date")), F.lit(start)).alias("day"))
         .count()
-        .withColumn("usual", _without_bursts())
     )
     history = daily.where(day < 0)
-    days, totals = _shop_series(history)
-    curve = DemandCurve.fit(days, totals)
-    expected = float(_recency(days) @ curve.at(days)) or 1.0
+    curve, day_weights = _fit_shop(
+        dict(collect_control(history.groupBy("day").sum("count"), "days")), settings
+    )
+    weights = control_frame(sales.sparkSession, day_weights.items(), "day int, weight double")
     products = (
-        history.groupBy("product")
+        history.join(F.broadcast(weights), "day")
+        .withColumn("usual", _without_bursts(settings))
+        .groupBy("product")
         .agg(
             F.sum(sold).alias("history"),
-            (F.sum(F.col("usual") * _recency(day)) / expected).alias("share"),
+            F.sum(F.col("usual") * F.col("weight")).alias("share"),
             (F.sum(F.when(day >= -baseline_days, sold).otherwise(0)) / baseline_days).alias("mean"),
         )
         .where(F.col("history") >= min_history)
@@ -103,28 +124,54 @@ def forecast_daily_sales(
     )
 
 
-def _without_bursts() -> Column:
-    """A past day's count, with a one-off burst such as a bulk order or a double load cut down.
+def _fit_shop(
+    totals: dict[int, int], settings: ForecastSettings
+) -> tuple[DemandCurve, dict[int, float]]:
+    """The shop's curve, and what one sale of each day adds to a product's share of it.
+
+    A share is the product's weighted sales over the curve's, with the same weights in both sums.
+    The calendar bounds the number of days.
+    """
+    if not totals:
+        return DemandCurve(np.ones(7), 0.0, 0.0), {}
+    sale_days, counts = np.array(sorted(totals.items())).T
+    days, places = np.arange(sale_days[0], 0), sale_days - sale_days[0]
+    sales = np.bincount(places, counts, len(days))
+
+    # A pause is a lull or an outage: the longer it is for the shop's usual rate, the likelier that.
+    spans = np.diff(sale_days, append=0)
+    rate = np.median(counts / np.diff(sale_days, prepend=sale_days[0] - 1))
+    lull = np.repeat(np.exp(-rate * (spans - 1)), spans)
+    recorded = np.where(sales > 0, 1, lull / (lull + settings.outage_chance))
+
+    expected = np.full(len(days), rate)
+    for _ in range(_REWEIGHTINGS):
+        surprise = np.log((sales + 1) / (expected + 1)) ** 2 / (
+            1 / (expected + 1) + settings.shop_noise**2
+        )
+        trust = recorded * _credibility(surprise, settings) + np.finfo(float).tiny ** 0.5
+        curve = DemandCurve.fit(days, sales, trust, settings)
+        expected = curve.at(days)
+
+    weights = trust * 2 ** (days / settings.share_half_life)
+    weights /= weights @ expected + settings.idle_days * rate
+    return curve, dict(zip(sale_days.tolist(), weights[places].tolist(), strict=True))
+
+
+def _without_bursts(settings: ForecastSettings) -> Column:
+    """A day's count, drawn to the product's typical one as far as it looks like a one-off.
 
     The window holds one row per day of a product, however many sales those stand for.
     """
-    past, product = F.when(F.col("day") < 0, F.col("count")), Window.partitionBy("product")
-    other_days = F.greatest(F.count(past).over(product) - 1, F.lit(1))
-    typical = (F.sum(past).over(product) - F.max(past).over(product)) / other_days
-    return F.least(F.col("count"), BURST_FACTOR * (typical + 1))
-
-
-def _recency(days: Column | np.ndarray) -> Column | np.ndarray:
-    return 2 ** (days / SHARE_HALF_LIFE)
-
-
-def _shop_series(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Every day since the shop opened with its sales, 0 if none. The calendar bounds its length."""
-    sales = dict(collect_control(history.groupBy("day").sum("usual"), "days"))
-    opened = 0
-    for day in sorted(sales, reverse=True):
-        if opened - day > MAX_PAUSE_DAYS:
-            break
-        opened = day
-    days = np.arange(opened, 0)
-    return days, np.array([sales.get(day, 0) for day in days])
+    sold, product = F.col("count"), Window.partitionBy("product")
+    weight = F.col("weight") + 1e-12
+    typical = F.exp(F.sum(weight * F.log(sold)).over(product) / F.sum(weight).over(product))
+    surprise = F.log(F.greatest(sold / typical, F.lit(1))) ** 2 / (
+        1 / typical + settings.product_noise**2
+    )
+    return typical + (sold - typical) * _credibility(surprise, settings)
+
+
+def _credibility(squared_deviations: Column | np.ndarray, settings: ForecastSettings):
+    """Nearly 1 for an ordinary count and nearly 0 for an outlier, with no step between."""
+    return 0.5 ** ((squared_deviations / settings.outlier_deviations**2) ** 2)

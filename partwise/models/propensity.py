@@ -1,14 +1,17 @@
 """How likely each user is to buy in a coming month.
 
-The month before it supplies the labels: a logistic regression learns who bought then from what
-was known when it began. The same features, taken one month later, are then scored. Features are
-rates and shares, so they mean the same over a shorter and a longer history.
+The last part of the history supplies the labels: a logistic regression learns who bought then from
+what was known before. The same features, taken over the whole history, are then scored. Features
+are rates and shares, so they mean the same over a shorter and a longer history.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,16 +19,26 @@ from pyspark.sql import functions as F
 
 from partwise.functions.times import real_date
 from partwise.reports.events import is_type
+from partwise.runtime.frames import collect_control, control_frame
 from partwise.runtime.scratch import materialize
 
 REGULARISATION = 0.01
 MAX_ITERATIONS = 15
 
-# With fewer buyers or non-buyers to learn from, users' own purchase rates are the better guess.
-MIN_CLASS_SIZE = 5
+# Two imagined users join every training set, so that even one without buyers fits a model: one
+# who bought before and buys again, and one who does neither.
+_PRIOR_SCHEMA = (
+    "events long, clicks long, purchases long, active_days long, days_idle int, days_known int, "
+    "label boolean"
+)
+_PRIOR_USERS = [(4, 1, 1, 1, 1, 1, True), (4, 1, 0, 1, 1, 1, False)]
 
-# Ages are cut off here, in days, so that a stray ancient date can't distort every rate.
-MAX_AGE = 365
+
+class _Period(NamedTuple):
+    """All history before ``end``, and how many full days of events it amounts to."""
+
+    end: datetime.date
+    days: float
 
 
 def purchase_propensity(events: DataFrame, year: int, month: int) -> DataFrame:
@@ -35,12 +48,14 @@ def purchase_propensity(events: DataFrame, year: int, month: int) -> DataFrame:
     """
     start = datetime.date(year, month, 1)
     last_day = (start + datetime.timedelta(31)).replace(day=1) - datetime.timedelta(1)
-    previous = (start - datetime.timedelta(1)).replace(day=1)
     date, bought = F.col("date"), F.col("purchases") > 0
+    events = events.where(F.col("user_id").isNotNull() & (date <= str(last_day)))
 
+    per_date = events.where(date < str(start)).groupBy("date").count()
+    volumes = dict(collect_control(per_date.select(real_date(date), "count").dropna(), "days"))
+    then, now = _split_history(volumes, start, last_day.day)
     user_days = (
-        events.where(F.col("user_id").isNotNull() & (date <= str(last_day)))
-        .groupBy("user_id", "date")
+        events.groupBy("user_id", "date")
         .agg(
             F.count("*").alias("events"),
             F.count_if(is_type("click")).alias("clicks"),
@@ -51,59 +66,74 @@ def purchase_propensity(events: DataFrame, year: int, month: int) -> DataFrame:
     users = materialize(
         user_days.groupBy("user_id")
         .agg(
-            _known_on(previous).alias("then"),
-            _known_on(start).alias("now"),
-            F.bool_or(bought & (date >= str(previous)) & (date < str(start))).alias("label"),
+            _known(date < str(then.end), then.end).alias("then"),
+            _known(date < str(start), now.end).alias("now"),
+            F.bool_or(bought & (date >= str(then.end)) & (date < str(start))).alias("label"),
             F.bool_or(bought & (date >= str(start))).alias("purchased"),
         )
         .where(F.col("now.events") > 0)
     )
-    score = _learn_score(users, (start - previous).days)
+    odds = _learn_odds(users, then, now)
+    # The odds are those of buying within a label period, of which the month may hold several.
+    score = 1 - F.pow(1 + odds, -last_day.day / max(now.days - then.days, 1))
     return users.select(
         "user_id", F.col("now.events").alias("history_events"), score.alias("score"), "purchased"
     )
 
 
-def _known_on(day: datetime.date) -> Column:
-    """An aggregate: what a user's partitions before the day add up to."""
-    earlier = F.col("date") < str(day)
-    age = F.when(earlier, F.datediff(F.lit(day), "day"))
+def _split_history(
+    volumes: Mapping[datetime.date, int], start: datetime.date, month_days: int
+) -> tuple[_Period, _Period]:
+    """The history before the labels, and all of it. Labels take a month, or the later half.
+
+    A day counts by its share of the events of a typical day, so gaps and stray dates add no length.
+    """
+    if not volumes:
+        return _Period(start, 1), _Period(start, 1)
+    dates = sorted(volumes)
+    counts = np.array([volumes[date] for date in dates])
+    by_size = np.sort(counts)
+    typical = by_size[np.searchsorted(np.sqrt(by_size).cumsum(), np.sqrt(by_size).sum() / 2)]
+    elapsed = np.minimum(2 * counts / typical, 1).cumsum()
+    last_known = np.abs(elapsed - max(elapsed[-1] - month_days, elapsed[-1] / 2)).argmin()
+    then, now = (
+        _Period(dates[n] + datetime.timedelta(1), float(elapsed[n])) for n in (last_known, -1)
+    )
+    return then, now
+
+
+def _known(earlier: Column, day: datetime.date) -> Column:
+    """An aggregate: what a user's ``earlier`` partitions add up to, with ages as of ``day``."""
+    age = F.when(earlier, F.datediff(F.lit(str(day)).cast("date"), "day"))
     counts = ("events", "clicks", "purchases")
     return F.struct(
         *(F.sum(F.when(earlier, F.col(name)).otherwise(0)).alias(name) for name in counts),
         F.count_if(earlier).alias("active_days"),
-        F.least(F.coalesce(F.min(age), F.lit(1)), F.lit(MAX_AGE)).alias("days_idle"),
-        F.least(F.coalesce(F.max(age), F.lit(1)), F.lit(MAX_AGE)).alias("days_known"),
+        F.coalesce(F.min(age), F.lit(1)).alias("days_idle"),
+        F.coalesce(F.max(age), F.lit(1)).alias("days_known"),
     )
 
 
-def _features(known: Column, history_days: int) -> list[Column]:
+def _features(known: Column, history_days: float) -> list[Column]:
     return [
         F.log(known["events"] / history_days),
         F.log((known["purchases"] + 0.5) / history_days),
         F.log(known["active_days"] / history_days),
         (known["clicks"] + 1) / (known["events"] + 5),
-        known["days_idle"] / history_days,
-        known["days_known"] / history_days,
+        F.log1p(known["days_idle"] / history_days),
+        F.log1p(known["days_known"] / history_days),
     ]
 
 
-def _learn_score(users: DataFrame, label_days: int) -> Column:
+def _learn_odds(users: DataFrame, then: _Period, now: _Period) -> Column:
     """The fitted model as a column expression, so that scoring is plain generated code."""
-    examples = users.where(F.col("then.events") > 0)
-    buyers, others, history_days = examples.agg(
-        F.count_if("label"),
-        F.count_if(~F.col("label")),
-        F.coalesce(F.max("then.days_known"), F.lit(0)),
-    ).first()
-    if min(buyers, others) < MIN_CLASS_SIZE:
-        return 1 - F.exp(-F.col("now.purchases") * label_days / (history_days + label_days))
-
+    prior = control_frame(users.sparkSession, _PRIOR_USERS, _PRIOR_SCHEMA)
+    examples = users.where(F.col("then.events") > 0).select("then.*", "label").unionByName(prior)
     training = examples.select(
-        array_to_vector(F.array(_features(F.col("then"), history_days))).alias("features"),
+        array_to_vector(F.array(_features(F.struct(*prior.columns), then.days))).alias("features"),
         F.col("label").cast("double"),
     )
     model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(training)
-    current = _features(F.col("now"), history_days + label_days)
+    current = _features(F.col("now"), now.days)
     terms = (value * float(weight) for value, weight in zip(current, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return F.exp(sum(terms, F.lit(model.intercept)))

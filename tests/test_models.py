@@ -20,6 +20,12 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+def ranking_quality(result):
+    buyers, others = result.purchased.sum(), (~result.purchased).sum()
+    rank_sum = result.score.rank()[result.purchased].sum()
+    return (rank_sum - buyers * (buyers + 1) / 2) / (buyers * others)
+
+
 def test_forecast_rows(spark, data_dir):
     forecast = predictions.daily_sales_forecast(spark, data_dir)
     sound = forecast.where(F.col("forecast_count").between(0, 1e6))
@@ -32,6 +38,22 @@ def test_forecast_beats_last_months_mean(spark, large_dir):
     assert errors.forecast_count.sum() < 0.7 * errors.baseline_count.sum()
 
 
+@pytest.mark.parametrize(
+    "missing",
+    [
+        "sale_date BETWEEN '2023-11-01' AND '2023-12-29'",
+        "sale_date BETWEEN '2023-11-01' AND '2023-12-31'",
+        "sale_date BETWEEN '2023-12-01' AND '2024-01-31'",
+        "year * 100 + month IN (202312, 202401)",
+    ],
+)
+def test_an_outage_does_not_spoil_the_forecast(spark, large_dir, missing):
+    sales = read_dataset(spark, large_dir, "sales_data").where(f"NOT ({missing})")
+    result = forecast_daily_sales(sales, 2024, 3).toPandas()
+    errors = result[["forecast_count", "baseline_count"]].sub(result.actual_count, axis=0) ** 2
+    assert errors.forecast_count.sum() < 0.8 * errors.baseline_count.sum()
+
+
 def test_forecast_ignores_the_month_that_it_predicts(spark, data_root):
     sales = read_dataset(spark, data_root / "sf0.01", "sales_data")
     with_march, without = (
@@ -68,12 +90,28 @@ def test_propensity_rows(spark, data_dir):
 
 def test_propensity_ranks_buyers_first_and_is_calibrated(spark, large_dir):
     result = predictions.purchase_propensity(spark, large_dir).toPandas()
-    buyers, others = result.purchased.sum(), (~result.purchased).sum()
-    rank_sum = result.score.rank()[result.purchased].sum()
-    assert (rank_sum - buyers * (buyers + 1) / 2) / (buyers * others) > 0.72
+    assert ranking_quality(result) > 0.72
     assert result.score.mean() == pytest.approx(result.purchased.mean(), rel=0.25)
 
 
+def test_a_history_of_one_month_still_fits_a_model(spark, large_dir):
+    events = read_dataset(spark, large_dir, "user_events").where("date >= '2024-02-01'")
+    result = purchase_propensity(events, 2024, 3).toPandas()
+    assert ranking_quality(result) > 0.72 and result.score.min() > 0
+
+
+def test_a_stray_old_event_hardly_moves_the_scores(spark, data_root):
+    events = read_dataset(spark, data_root / "sf0.01", "user_events")
+    stray = frame(
+        spark, EVENTS, [(events.dropna().first().user_id, "view", None, None, "2020-01-01")]
+    )
+    plain, with_stray = (
+        purchase_propensity(rows, 2024, 3).agg(F.avg("score")).first()[0]
+        for rows in (events, events.union(stray))
+    )
+    assert with_stray == pytest.approx(plain, rel=0.02)
+
+
 def test_propensity_ignores_the_month_that_it_predicts(spark, data_root):
     events = read_dataset(spark, data_root / "sf0.01", "user_events")
     with_march, without = (
