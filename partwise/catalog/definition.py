@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from partwise.catalog.fields import NESTED_TYPES, Columns, Field, parse_fields
 from partwise.catalog.formats import FORMATS, TEXT_FORMAT
+from partwise.catalog.names import sql_name
 from partwise.catalog.partitions import Partition, PartitionSpec, parse_spec
 from partwise.errors import DefinitionError
 
@@ -20,6 +21,11 @@ class Bucketing(NamedTuple):
     buckets: int
     columns: tuple[str, ...]
 
+    @property
+    def number_sql(self) -> str:
+        """An expression for the bucket that Spark gives a row."""
+        return f"pmod(hash({', '.join(map(sql_name, self.columns))}), {self.buckets})"
+
 
 @dataclass(frozen=True)
 class TableDefinition:

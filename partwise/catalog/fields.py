@@ -34,6 +34,8 @@ _STORABLE = (
     T.DateType,
     T.TimestampType,
     T.TimestampNTZType,
+    T.DayTimeIntervalType,
+    T.YearMonthIntervalType,
 )
 _TYPE_TEXT = re.compile(r"[a-z][\w\s<>(),:]*", re.ASCII | re.IGNORECASE)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog.fields import NESTED_TYPES, Field
-from partwise.functions.evaluation import evaluated_once
+from partwise.catalog.names import sql_literal, sql_name
 from partwise.functions.text import BYTE_ORDER_MARK
 
 TEXT_FORMAT = "textfile"
@@ -44,12 +44,13 @@ class TextFormat:
     """Unquoted delimited lines, joined and split by column expressions.
 
     Spark's CSV source isn't used: without quotes it reads empty text as null, and it drops a row
-    whose fields are all blank. The catalog therefore knows one stored column, the line.
+    whose fields are all blank. The lines are therefore a table of one column, and a view over it
+    has the declared ones.
     """
 
     provider = "text"
     options = {"lineSep": "\n"}
-    line = Field("stored_line", "string")
+    line = Field("stored line", "string")
 
     def stored_fields(self, columns: Sequence[Field]) -> Sequence[Field]:
         return (self.line,)
@@ -59,14 +60,27 @@ class TextFormat:
         return [F.concat_ws(FIELD_SEPARATOR, *texts).alias(self.line.name)]
 
     def decode(self, stored: DataFrame, columns: Sequence[Field]) -> DataFrame:
-        line = self.line.name
-        values = [
-            _from_text(_unescape(F.get(line, position)), field).alias(field.name)
-            for position, field in enumerate(columns)
+        others = [sql_name(name) for name in stored.columns if name != self.line.name]
+        return stored.selectExpr(self._split, *others).selectExpr(*self._values(columns), *others)
+
+    def view_sql(self, lines: str, columns: Sequence[Field], levels: Sequence[str]) -> str:
+        """``decode`` as a query on the table ``lines``, which is partitioned by ``levels``."""
+        others = ", ".join(map(sql_name, levels))
+        split = f"SELECT {self._split}, {others} FROM {lines}"
+        return f"SELECT {', '.join(self._values(columns))}, {others} FROM ({split})"
+
+    @property
+    def _split(self) -> str:
+        """Behind a generator, the line is split once however often filters use its fields."""
+        line = sql_name(self.line.name)
+        return f"explode(array(split({line}, {sql_literal(FIELD_SEPARATOR)}))) AS {line}"
+
+    def _values(self, columns: Sequence[Field]) -> list[str]:
+        texts = (f"get({sql_name(self.line.name)}, {place})" for place in range(len(columns)))
+        return [
+            f"{_from_text(_unescape(text), field)} AS {sql_name(field.name)}"
+            for text, field in zip(texts, columns, strict=True)
         ]
-        others = [name for name in stored.columns if name != line]
-        fields = evaluated_once(F.split(line, FIELD_SEPARATOR))
-        return stored.withColumn(line, fields).select(*values, *others)
 
 
 FORMATS = {
@@ -93,11 +107,14 @@ def _escape(text: Column) -> Column:
     return F.when(needed, F.concat(F.lit(_ESCAPED_PREFIX), escaped)).otherwise(text)
 
 
-def _unescape(text: Column) -> Column:
-    restored = F.substr(text, F.lit(len(_ESCAPED_PREFIX) + 1))
+def _unescape(text: str) -> str:
+    restored = f"substr({text}, {len(_ESCAPED_PREFIX) + 1})"
     for character, code in reversed(_ESCAPED_CHARACTERS.items()):
-        restored = F.replace(restored, F.lit(code), F.lit(character))
-    return F.when(text.startswith(_ESCAPED_PREFIX), restored).when(text != NULL_MARKER, text)
+        restored = f"replace({restored}, {sql_literal(code)}, {sql_literal(character)})"
+    return (
+        f"CASE WHEN startswith({text}, {sql_literal(_ESCAPED_PREFIX)}) THEN {restored} "
+        f"WHEN {text} <> {sql_literal(NULL_MARKER)} THEN {text} END"
+    )
 
 
 def _to_text(field: Field) -> Column:
@@ -107,7 +124,9 @@ def _to_text(field: Field) -> Column:
     return F.hex(value) if field.base_type == "binary" else value.cast("string")
 
 
-def _from_text(text: Column, field: Field) -> Column:
+def _from_text(text: str, field: Field) -> str:
     if field.base_type in NESTED_TYPES:
-        return F.from_json(text, field.type)
-    return F.unhex(text) if field.base_type == "binary" else text.try_cast(field.value_type)
+        return f"from_json({text}, {sql_literal(field.type)})"
+    if field.base_type == "binary":
+        return f"unhex({text})"
+    return f"try_cast({text} AS {field.value_type})"

@@ -61,19 +61,16 @@ class CreateTable:
     def save(self, table_folder: StoragePath) -> None:
         Notes(table_folder / SAVED_FOLDER).add(asdict(self))
 
-    @classmethod
-    def withdraw(cls, table_folder: StoragePath) -> None:
-        """Note that a folder that is left behind is no table any more."""
-        if cls.saved_in(table_folder):
-            Notes(table_folder / SAVED_FOLDER).add(None)
-
     @classmethod
     def saved_in(cls, table_folder: StoragePath) -> CreateTable | None:
-        """The version that was saved last, checked like any other definition."""
-        versions = Notes(table_folder / SAVED_FOLDER).read()
+        """The version that was saved last. Only a folder that the warehouse made has one."""
+        versions = Notes(table_folder / SAVED_FOLDER)
         saved = versions[-1] if versions else None
-        if saved is None:
-            return None
+        return saved and cls.from_dict(saved)
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> CreateTable:
+        """Read what ``asdict`` wrote, checking it like any other definition."""
         parts = saved["definition"]
         definition = define_table(
             parts["columns"],

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from partwise.catalog.definition import Bucketing, TableDefinition
@@ -29,8 +31,17 @@ from partwise.catalog.statements import (
 from partwise.errors import DefinitionError, PartitionExistsError
 from partwise.runtime.frames import control_frame
 from partwise.runtime.paths import StoragePath
+from partwise.runtime.scratch import temporary_folder
 from partwise.runtime.session import session_settings
 
+if TYPE_CHECKING:
+    from partwise.catalog.warehouse import Warehouse
+
+PENDING_SUFFIX = "__rewriting"
+
+# This file in a table of pending rows says that they are complete, and must be published.
+_COMPLETE_MARKER = "_COMPLETE"
+
 DESCRIPTION_SCHEMA = "position int, column_name string, data_type string, is_partition boolean"
 
 
@@ -42,16 +53,17 @@ class Table:
     writers: a table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, name: TableName, identifier: str):
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, name: TableName, identifier: str):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.name = name
         self.identifier = identifier
         details = self.details()
-        self.location = StoragePath(spark, details["location"])
         self.owns_files: bool = details["type"] == "MANAGED"
         self.comment: str = details.get("comment", "")
         self.properties: dict[str, str] = details.get("table_properties", {})
         self.definition = self._stored_definition(details)
+        self.location = StoragePath(self.spark, details["location"])
         self._options: dict[str, str] = details.get("storage_properties", {})
 
     def __repr__(self) -> str:
@@ -59,6 +71,10 @@ class Table:
 
     # Definition
 
+    @property
+    def is_text(self) -> bool:
+        return self.definition.storage_format == TEXT_FORMAT
+
     def details(self, partition: Partition | None = None) -> dict:
         """All that the catalog holds on the table, or on one of its partitions."""
         target = f"{self.identifier} {partition.clause if partition else ''}"
@@ -74,16 +90,29 @@ class Table:
         for field in added:
             check_type(field)
         widened = self.definition.with_columns(*added)
-        if self.definition.storage_format != TEXT_FORMAT:
+        self.finish_pending()
+        if not self.is_text:
             self._alter(f"ADD COLUMNS ({schema_ddl(added)})")
         self._alter(f"SET TBLPROPERTIES {sql_properties(definition_properties(widened))}")
         self.properties |= definition_properties(widened)
         self.definition = widened
+        self.declare_view()
         self.save_definition()
 
+    def declare_view(self) -> None:
+        """Give a text table's name to a lasting view of its declared columns."""
+        if self.is_text:
+            definition, view = self.definition, self.warehouse.identifier(self.name)
+            query = self._format.view_sql(
+                self.identifier, definition.columns, definition.partition_names
+            )
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {view} COMMENT {sql_literal(self.comment)} AS {query}"
+            )
+
     def save_definition(self) -> None:
         """Keep the definition for a later session, unless the folder is the caller's own."""
-        if self.owns_files or CreateTable.saved_in(self.location):
+        if self.owns_files:
             CreateTable(self.definition, self.comment, self.properties).save(self.location)
 
     # Partitions
@@ -95,6 +124,10 @@ class Table:
         partitions = (Partition.from_path(fields, row[0]) for row in listed)
         return sorted(partitions, key=Partition.sort_key)
 
+    def folder_of(self, partition: Partition) -> StoragePath:
+        """Where the files of a registered partition lie."""
+        return StoragePath(self.spark, self.details(partition)["location"])
+
     def collect_by_partition(self, summary: DataFrame) -> list[tuple[Partition, Row]]:
         """The rows of a control frame, each with the partition that its columns name."""
         return collect_by_partition(summary, self.definition.partition_columns)
@@ -143,6 +176,7 @@ class Table:
         """Unregister partitions. Spark removes their files only if the table owns them."""
         clauses = [self.definition.partition(spec).clause for spec in specs]
         if clauses:
+            self.finish_pending()
             self._alter("DROP IF EXISTS " + ", ".join(clauses))
 
     def recover_partitions(self) -> list[Partition]:
@@ -189,45 +223,106 @@ class Table:
 
     # Writing
 
-    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
+    def append(
+        self, rows: DataFrame, *, clustered: bool = False, file_rows: int | None = None
+    ) -> None:
         """Add rows, each to the partition that its own values name, creating it if need be.
 
         Rows are shuffled once to get well-sized files. Pass ``clustered=True`` to skip that when
         every task already holds rows of only a few partitions. Rows for a bucketed table are always
-        shuffled, or every task would write a file for every bucket.
+        shuffled, or every task would write a file for every bucket. No file gets over
+        ``file_rows``.
         """
+        self.finish_pending()
         with session_settings(self.spark, self._attempt_after_crash()):
-            self._insert(rows, overwrite=False, clustered=clustered)
+            self._insert(rows, "INTO", clustered, file_rows)
 
     def overwrite(
-        self, rows: DataFrame, *, emptied: Iterable[Partition] = (), clustered: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        emptied: Iterable[Partition] = (),
+        clustered: bool = False,
+        file_rows: int | None = None,
     ) -> None:
-        """Replace exactly the partitions that ``rows`` hold, and then clear those ``emptied``.
+        """Replace exactly the partitions that ``rows`` hold, and clear those ``emptied``.
 
         Old files stay until the new ones are complete, so ``rows`` may read this very table.
+        Clearing takes commits of its own, so then the whole change is stored first. If publishing
+        it is interrupted, ``finish_pending`` completes it, which every later write calls.
         """
-        dynamic = DYNAMIC_OVERWRITE.items() <= self._options.items()
-        settings = {} if dynamic else {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        with session_settings(self.spark, settings):
-            self._insert(rows, overwrite=True, clustered=clustered)
-        self.clear(emptied)
+        self.finish_pending()
+        if not (emptied := list(emptied)):
+            self._replace(rows, clustered, file_rows)
+            return
+        name = self.name.with_suffix(PENDING_SUFFIX)
+        pending = self.warehouse.create_table(name, self.definition)
+        pending.append(rows, clustered=clustered)
+        pending.add_partitions(emptied)
+        pending.location.publish_text(_COMPLETE_MARKER, "")
+        self.finish_pending()
+
+    def finish_pending(self) -> None:
+        """Complete an overwrite that was stored whole, or discard one that wasn't."""
+        name = self.name.with_suffix(PENDING_SUFFIX)
+        if not self.warehouse.has_table(name):
+            return
+        pending = self.warehouse.table(name)
+        marker = pending.location / _COMPLETE_MARKER
+        if marker.exists():
+            self._replace(pending.scan(), clustered=True)
+            self._empty(
+                one for one in pending.partitions() if not pending.folder_of(one).holds_data()
+            )
+            # A drop that is cut short must not leave a part of the rows marked as complete.
+            marker.move_to(pending.location / "_PUBLISHED")
+        self.warehouse.drop_table(name)
 
     def clear(self, specs: Iterable[PartitionSpec]) -> None:
         """Remove all rows of the given partitions. Those that are registered stay so."""
-        wanted = set(map(self.definition.partition, specs))
+        if partitions := list(map(self.definition.partition, specs)):
+            self.finish_pending()
+            self._empty(partitions)
+
+    @contextmanager
+    def staging_table(self, definition: TableDefinition) -> Iterator[Table]:
+        """An empty table for the length of a ``with`` block, hidden in this one's folder."""
+        name = self.name.with_suffix("__staged")
+        with temporary_folder(self.spark, ".staged", self.location) as folder:
+            try:
+                yield self.warehouse.create_table(
+                    name, definition, location=folder.uri, replace=True
+                )
+            finally:
+                self.warehouse.drop_table(name)
+
+    def _empty(self, partitions: Iterable[Partition]) -> None:
         nulls = ", ".join("NULL" for _ in self._format.stored_fields(self.definition.columns))
-        for partition in wanted.intersection(self.partitions()) if wanted else ():
+        for partition in set(partitions).intersection(self.partitions()):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.identifier} {partition.clause} SELECT {nulls} WHERE false"
             )
+            # A later session knows a partition by its folder.
+            self.folder_of(partition).make_folder()
+
+    def _replace(self, rows: DataFrame, clustered: bool, file_rows: int | None = None) -> None:
+        dynamic = DYNAMIC_OVERWRITE.items() <= self._options.items()
+        settings = {} if dynamic else {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with session_settings(self.spark, settings):
+            self._insert(rows, "OVERWRITE", clustered, file_rows)
 
-    def _insert(self, rows: DataFrame, *, overwrite: bool, clustered: bool) -> None:
+    def _insert(self, rows: DataFrame, mode: str, clustered: bool, file_rows: int | None) -> None:
         definition = self.definition
         rows = rows.select(*definition.column_names, *definition.partition_names)
         if not clustered or definition.bucketing:
             rows = self._cluster(rows)
         stored = rows.select(*self._format.encode(definition.columns), *definition.partition_names)
-        stored.write.insertInto(self.identifier, overwrite)
+        if file_rows:
+            # Only the statement takes options for one write; insertInto would ignore them.
+            target = f"{self.identifier} WITH ('maxRecordsPerFile' = {file_rows:d})"
+            stored.sparkSession.sql(f"INSERT {mode} {target} SELECT * FROM {{rows}}", rows=stored)
+        else:
+            stored.write.insertInto(self.identifier, mode == "OVERWRITE")
         # A stream's batches write through a session of their own, past this one's file cache.
         self.refresh()
 
@@ -240,7 +335,7 @@ class Table:
         keys, bucketing = self.definition.partition_names, self.definition.bucketing
         if not bucketing:
             return rows.hint("rebalance", *keys)
-        bucket = F.pmod(F.hash(*bucketing.columns), F.lit(bucketing.buckets))
+        bucket = F.expr(bucketing.number_sql)
         return rows.withColumn("bucket no", bucket).hint("rebalance", *keys, "`bucket no`")
 
     def _attempt_after_crash(self) -> dict[str, int]:

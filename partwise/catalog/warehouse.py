@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import datetime
-import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
 from urllib.parse import quote, unquote
 
@@ -23,17 +23,17 @@ from partwise.catalog.names import (
     sql_name,
 )
 from partwise.catalog.statements import SAVED_FOLDER, CreateTable
-from partwise.catalog.table import Table
+from partwise.catalog.table import PENDING_SUFFIX, Table
+from partwise.catalog.user_sql import run_statement
 from partwise.errors import DefinitionError, TableExistsError, TableNotFoundError
 from partwise.runtime.paths import StoragePath
-from partwise.runtime.scratch import new_folder, on_discard
+from partwise.runtime.scratch import new_folder, on_discard, temporary_folder
+from partwise.runtime.session import with_own_catalog
 
 DEFAULT_COMMENT = "Partitioned table"
 
-# Statements that are about a table itself and not its rows.
-_CATALOG_STATEMENT = re.compile(
-    r"\s*(SHOW|ALTER|DROP|TRUNCATE|ANALYZE|MSCK|REPAIR|REFRESH)\b", re.IGNORECASE
-)
+# A text table's name belongs to a view of its declared columns. The table of its lines ends so.
+LINES_SUFFIX = "__stored_lines"
 
 
 class Warehouse:
@@ -45,8 +45,7 @@ class Warehouse:
     that several warehouses can share one. A database that exists already keeps its own folder.
 
     Spark's in-memory catalog forgets everything when the session ends. Under it, opening a
-    warehouse registers again the tables that it finds there. Those don't own their folders either,
-    since this session didn't make them.
+    warehouse declares again the tables that own their files, just as a metastore would know them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
@@ -59,15 +58,36 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder, apart from all others."""
-        warehouse = cls(spark, new_folder(spark, "warehouse").uri, f"w{uuid.uuid4().hex[:12]}_")
+        root = new_folder(spark, "warehouse")
+        warehouse = cls(spark, root.uri, f"w{uuid.uuid4().hex[:12]}_")
 
         def drop_databases() -> None:
-            for database in warehouse.databases():
-                spark.sql(f"DROP DATABASE {warehouse._database(database)} CASCADE")
+            for row in spark.sql(f"SHOW DATABASES LIKE '*{warehouse.prefix}*'").collect():
+                spark.sql(f"DROP DATABASE {row[0]} CASCADE")
 
         on_discard(drop_databases)
         return warehouse
 
+    @classmethod
+    def isolated(cls, spark: SparkSession) -> Warehouse:
+        """Like ``scratch``, but in a session and catalog of its own, so SQL needs no prefix."""
+        root = new_folder(spark, "warehouse")
+        session, home = with_own_catalog(spark), root / f"{DEFAULT_DATABASE}.db"
+        session.sql(f"ALTER DATABASE {DEFAULT_DATABASE} SET LOCATION {sql_literal(home.uri)}")
+        return cls(session, root.uri)
+
+    def reopened(self) -> Warehouse:
+        """This warehouse as a new session finds it: from its files alone, under a new prefix."""
+        warehouse = copy.copy(self)
+        warehouse.prefix = f"s{uuid.uuid4().hex[:8]}_{self.prefix}"
+        warehouse._register_saved_tables()
+        return warehouse
+
+    def identifier(self, name: TableName | str) -> str:
+        """How SQL names a table of this warehouse."""
+        database, table = TableName.parse(name)
+        return f"{self._database(database)}.{sql_name(table)}"
+
     def databases(self) -> list[str]:
         """The names of this warehouse's databases, without the prefix."""
         names = [row[0].strip("`") for row in self.spark.sql("SHOW DATABASES").collect()]
@@ -75,16 +95,16 @@ class Warehouse:
 
     def tables(self, database: str = DEFAULT_DATABASE) -> list[Table]:
         """The partitioned tables of a database, in name order."""
-        tables = []
-        for row in self.spark.sql(f"SHOW TABLES IN {self._database(database)}").collect():
+        listed, tables = self.spark.sql(f"SHOW TABLES IN {self._database(database)}").collect(), []
+        for name in sorted({row.tableName.removesuffix(LINES_SUFFIX) for row in listed}):
             try:
-                tables.append(self.table(TableName.of(database, row.tableName)))
+                tables.append(self.table(TableName.of(database, name)))
             except (DefinitionError, TableNotFoundError):
                 continue
-        return sorted(tables, key=lambda table: table.name)
+        return tables
 
     def has_table(self, name: TableName | str) -> bool:
-        return self.spark.catalog.tableExists(self._identifier(name))
+        return self.spark.catalog.tableExists(self._holder(name))
 
     def table(self, name: TableName | str) -> Table:
         """The table called ``table`` or ``database.table``; case doesn't matter."""
@@ -109,35 +129,34 @@ class Warehouse:
         refused, since their rows would turn up in the new table, unless ``adopt`` asks for just
         that: the partition folders are then registered where they lie.
         """
+        name = TableName.parse(name)
         for field in definition.fields:
             check_type(field)
-        exists = self.has_table(name)
-        if exists and not replace:
-            raise TableExistsError(f"table {TableName.parse(name)} exists")
-        folder = StoragePath(self.spark, location).qualified() if location else None
-        if adopt and not (folder and folder.exists()):
+        if self.has_table(name) and not replace:
+            raise TableExistsError(f"table {name} exists")
+        replaced = self._open(name) if self.has_table(name) else None
+        folder = StoragePath(self.spark, location).qualified() if location else self._folder(name)
+        if adopt and not (location and folder.exists()):
             raise DefinitionError("adopting needs a location that exists")
-        if folder:
-            _check_location(folder, adopt, replaced=self._open(name) if exists else None)
-        else:
-            self.check_folder_is_free(name)
+        _check_location(folder, adopt, replaced)
 
-        if exists:
+        if replaced:
             self.drop_table(name)
-        self._create_database(TableName.parse(name).database)
+        self._create_database(name.database)
         recorded = {
             "created_by": self.spark.sparkContext.sparkUser(),
             "created_date": datetime.datetime.now(datetime.UTC).isoformat(timespec="seconds"),
             **(properties or {}),
         }
         statement = CreateTable(definition, comment or DEFAULT_COMMENT, recorded)
-        self.spark.sql(statement.sql(self._identifier(name), folder))
-        table = self._open(name)
+        # A folder that is there already is someone else's, even if it is the table's by name.
+        is_given = location or folder.exists()
+        self.spark.sql(statement.sql(self._holder(name, definition), folder if is_given else None))
+        table = self._completed(name)
         table.save_definition()
         if adopt:
             table.recover_partitions()
-        elif folder:
-            folder.make_folder()
+        folder.make_folder()
         return table
 
     def ensure_table(self, name: TableName | str, definition: TableDefinition) -> Table:
@@ -151,28 +170,32 @@ class Warehouse:
 
     def check_folder_is_free(self, name: TableName | str) -> None:
         """Raise if files would be in a new table's way even after the present one is dropped."""
-        database, table = TableName.parse(name)
-        folder = self._home(database) / table
-        if folder.children() and not (self.has_table(name) and self._open(name).owns_files):
-            raise DefinitionError(f"{folder.uri} holds files that no table owns; remove them first")
+        _check_location(
+            self._folder(name), False, self._open(name) if self.has_table(name) else None
+        )
 
     def drop_table(self, name: TableName | str) -> None:
         """Drop a table if it exists. Spark removes its files only if the table owns them."""
         if self.has_table(name):
-            folder = self._open(name).location
-            self.spark.sql(f"DROP TABLE {self._identifier(name)}")
-            CreateTable.withdraw(folder)
+            self.drop_table(TableName.parse(name).with_suffix(PENDING_SUFFIX))
+            self._drop_view(name)
+            self.spark.sql(f"DROP TABLE {self._holder(name)}")
 
     def rename_table(self, name: TableName | str, new_name: TableName | str) -> Table:
         """Rename a table within its database. A table that owns its files takes them along."""
         table = self.table(name)
-        partitions = table.partitions()
-        self.spark.sql(f"ALTER TABLE {table.identifier} RENAME TO {self._identifier(new_name)}")
-        renamed = self._open(new_name)
+        table.finish_pending()
+        partitions, holder = table.partitions(), self._holder(new_name, table.definition)
+        if self.has_table(new_name):
+            raise TableExistsError(f"table {TableName.parse(new_name)} exists")
+        self._drop_view(name)
+        self.spark.sql(f"ALTER TABLE {table.identifier} RENAME TO {holder}")
+        renamed = self._completed(new_name)
         # Spark's in-memory catalog loses track of moved folders whose URIs hold escapes.
         values = (str(value) for partition in partitions for value in partition.values)
-        folder_names = (*re.split("[:/]", table.location.uri), *values)
-        if table.owns_files and any(quote(text, safe="") != text for text in folder_names):
+        folder_names = (*table.location.uri.replace(":", "/").split("/"), *values)
+        has_escapes = any(quote(text, safe="") != text for text in folder_names)
+        if table.owns_files and (has_escapes or table.is_text):
             self.spark.sql(f"MSCK REPAIR TABLE {renamed.identifier} SYNC PARTITIONS")
             renamed.add_partitions(partitions)
         return renamed
@@ -180,41 +203,65 @@ class Warehouse:
     def sql(self, statement: str, database: str = DEFAULT_DATABASE, **parameters) -> DataFrame:
         """Run a user's own SQL, in which bare table names mean the tables of ``database``.
 
-        ``parameters`` fill ``:name`` markers. Under its bare name a text table shows its declared
-        columns; under its qualified name, its stored lines. The session's current database and
-        views are as before when this returns.
+        ``parameters`` fill ``:name`` markers. The session's current database is as before when
+        this returns.
         """
         catalog = self.spark.catalog
         with ExitStack() as restore:
             restore.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
             self.spark.sql(f"USE {self._database(database)}")
-            own_views = {row.viewName for row in self.spark.sql("SHOW VIEWS").collect()}
-            for table in () if _CATALOG_STATEMENT.match(statement) else self.tables(database):
-                name = table.name.table
-                if table.definition.storage_format == TEXT_FORMAT and name not in own_views:
-                    table.scan().createTempView(sql_name(name))
-                    restore.callback(catalog.dropTempView, name)
-            return self.spark.sql(statement, args=parameters)
+            return run_statement(self, statement, parameters)
 
     def _open(self, name: TableName | str) -> Table:
-        return Table(self.spark, TableName.parse(name), self._identifier(name))
+        return Table(self, TableName.parse(name), self._holder(name))
+
+    def _completed(self, name: TableName | str) -> Table:
+        """A table that was just declared. A text table gets its view and the folder of its name."""
+        table = self._open(name)
+        if table.is_text and table.owns_files and table.location.name != table.name.table:
+            folder = self._folder(name)
+            table.location.move_to(folder)
+            self.spark.sql(f"ALTER TABLE {table.identifier} SET LOCATION {sql_literal(folder.uri)}")
+            table = self._open(name)
+        table.declare_view()
+        return table
+
+    def _drop_view(self, name: TableName | str) -> None:
+        if self._holder(name) != self.identifier(name):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.identifier(name)}")
 
     def _register_saved_tables(self) -> None:
         for folder in self.root.glob("*.db"):
             if is_name(database := folder.name.removesuffix(".db")):
                 self._create_database(database)
         for database in filter(is_name, self.databases()):
-            for saved in self._home(database).glob(f"*/{SAVED_FOLDER}/*.json"):
-                folder = saved.parent.parent
-                name = TableName(database, folder.name)
-                if is_name(folder.name) and not self.has_table(name):
-                    self._register(name, folder)
-
-    def _register(self, name: TableName, folder: StoragePath) -> None:
-        statement = CreateTable.saved_in(folder)
-        if statement:
-            self.spark.sql(statement.sql(self._identifier(name), folder))
-            self._open(name).recover_partitions()
+            saved = (notes.parent.name for notes in self._home(database).glob(f"*/{SAVED_FOLDER}"))
+            names = (TableName(database, table) for table in saved if is_name(table))
+            if forgotten := [name for name in names if not self.has_table(name)]:
+                self._register(database, forgotten)
+
+    def _register(self, database: str, names: Iterable[TableName]) -> None:
+        """Declare tables as the owners of their folders, which are not touched.
+
+        Spark lets a table own only a folder that starts out empty. So each is created while the
+        database points at an empty folder, and is then pointed at its own.
+        """
+        home = self._home(database)
+
+        def point_database_at(folder: StoragePath) -> None:
+            place = sql_literal(folder.uri)
+            self.spark.sql(f"ALTER DATABASE {self._database(database)} SET LOCATION {place}")
+
+        with ExitStack() as restore:
+            point_database_at(restore.enter_context(temporary_folder(self.spark, "declaring")))
+            restore.callback(point_database_at, home)
+            for name in names:
+                if statement := CreateTable.saved_in(home / name.table):
+                    holder = self._holder(name, statement.definition)
+                    self.spark.sql(statement.sql(holder))
+                    place = sql_literal((home / name.table).uri)
+                    self.spark.sql(f"ALTER TABLE {holder} SET LOCATION {place}")
+                    self._completed(name).recover_partitions()
 
     def _home(self, database: str) -> StoragePath:
         """The folder of a database, which needn't exist yet."""
@@ -223,6 +270,10 @@ class Warehouse:
             return (self.root / f"{database}.db").qualified()
         return StoragePath(self.spark, unquote(catalog.getDatabase(identifier).locationUri))
 
+    def _folder(self, name: TableName | str) -> StoragePath:
+        database, table = TableName.parse(name)
+        return self._home(database) / table
+
     def _create_database(self, database: str) -> None:
         location = sql_literal((self.root / f"{database}.db").qualified().uri)
         self.spark.sql(
@@ -232,9 +283,12 @@ class Warehouse:
     def _database(self, database: str) -> str:
         return sql_name(self.prefix + checked_name(database, "database"))
 
-    def _identifier(self, name: TableName | str) -> str:
-        database, table = TableName.parse(name)
-        return f"{self._database(database)}.{sql_name(table)}"
+    def _holder(self, name: TableName | str, definition: TableDefinition | None = None) -> str:
+        """The catalog table that holds the rows, or that would hold those of ``definition``."""
+        lines = self.identifier(TableName.parse(name).with_suffix(LINES_SUFFIX))
+        if definition:
+            return lines if definition.storage_format == TEXT_FORMAT else self.identifier(name)
+        return lines if self.spark.catalog.tableExists(lines) else self.identifier(name)
 
 
 def _check_location(folder: StoragePath, adopt: bool, replaced: Table | None) -> None:

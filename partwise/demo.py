@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,15 @@ TABLES = {"sales": TableName(DATABASE, "sales_data"), "events": TableName(DATABA
 def run_demo(
     warehouse: Warehouse, delivery: Delivery, report_folder: str, year: int, month: int
 ) -> DataFrame:
-    """Replace both tables, load their feeds, and write each report to a new Parquet subfolder.
+    """Replace both tables, load their feeds, and write every report as Parquet.
 
-    ``year`` and ``month`` choose the month of the detail report. Returns every partition with its
+    Each run's reports go to a subfolder of their own: ``run-1``, ``run-2`` and so on. ``year`` and
+    ``month`` choose the month of the detail report. Returns every partition with its
     ``record_count`` and, for sales, ``total_sales``.
     """
-    spark, folder = warehouse.spark, StoragePath(warehouse.spark, report_folder)
+    spark = warehouse.spark
+    runs = (StoragePath(spark, report_folder) / f"run-{number}" for number in itertools.count(1))
+    folder = next(run for run in runs if not run.exists())
     with delivery.of_feeds(*TABLES).as_text_files() as files:
 
         def rebuild(feed: str) -> Table:

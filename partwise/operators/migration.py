@@ -28,6 +28,7 @@ def convert_format(warehouse: Warehouse, name: TableName | str, storage_format:
     if definition == table.definition:
         return table
 
+    table.finish_pending()
     warehouse.check_folder_is_free(name)
     copy = warehouse.create_table(
         copy_name, definition, comment=table.comment, properties=table.properties, replace=True

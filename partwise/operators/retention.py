@@ -32,6 +32,7 @@ def archive_expired(live: Table, archive: Table, keep_from: PartitionSpec) -> li
     It may be run again after a stop at any point, provided that the expired partitions weren't
     rewritten in between.
     """
+    live.finish_pending()
     bound = live.definition.partition(keep_from).values
     expired = [
         partition

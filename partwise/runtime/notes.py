@@ -16,9 +16,15 @@ class Notes:
         self._files = [file for file in folder.children() if file.name.endswith(".json")]
         self._lock = threading.Lock()
 
+    def __len__(self) -> int:
+        return len(self._files)
+
+    def __getitem__(self, place: int):
+        return json.loads(self._files[place].read_text())
+
     def read(self) -> list:
         """All notes, oldest first."""
-        return [json.loads(file.read_text()) for file in self._files]
+        return list(self)
 
     def add(self, note: object) -> None:
         with self._lock:

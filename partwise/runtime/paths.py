@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _HIDDEN = re.compile(r"/\.|/_[^/=]*(/|$)")
@@ -22,6 +25,14 @@ class StoragePath:
         self.spark = spark
         self.uri = uri
 
+    @classmethod
+    def on_client(cls, spark: SparkSession, path: str) -> StoragePath:
+        """A path of the submitting machine: without a scheme it is on that machine's own disk."""
+        return cls(
+            spark,
+            path if re.match(r"[A-Za-z][\w+.-]*:/", path) else f"file:{os.path.abspath(path)}",
+        )
+
     def __repr__(self) -> str:
         return f"StoragePath({self.uri!r})"
 
@@ -58,6 +69,8 @@ class StoragePath:
         """Whether there is a file here or below that Spark's readers wouldn't skip as hidden."""
         if not self.exists():
             return False
+        if self.is_file():
+            return not _HIDDEN.search(f"/{self.name}")
         root, files = self.qualified().uri, self.file_system.listFiles(self.hadoop_path, True)
         while files.hasNext():
             if not _HIDDEN.search(files.next().getPath().toString().removeprefix(root)):
@@ -86,6 +99,10 @@ class StoragePath:
         """A relative glob pattern made absolute, this folder's own name being taken literally."""
         return StoragePath(self.spark, self.as_literal_pattern()) / pattern
 
+    def matches(self) -> Iterator[StoragePath]:
+        """The paths that match this one as a glob pattern."""
+        return (StoragePath(self.spark, status.getPath().toString()) for status in self._matches())
+
     def matches_any(self) -> bool:
         """Whether any path matches this one as a glob pattern."""
         return len(self._matches()) > 0
@@ -103,6 +120,17 @@ class StoragePath:
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def copy_to(self, target: StoragePath) -> None:
+        """Copy this file to a new path on any store, where it appears whole or not at all."""
+        draft = target.parent / f"_draft-{uuid.uuid4().hex}"
+        ends = self.file_system, self.hadoop_path, draft.file_system, draft.hadoop_path
+        try:
+            files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+            files.copy(*ends, False, self.spark._jsc.hadoopConfiguration())
+        except Py4JJavaError as error:
+            raise OSError(f"could not copy {self.uri}: {error.java_exception}") from error
+        draft.move_to(target)
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:

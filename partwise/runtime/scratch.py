@@ -38,15 +38,20 @@ def new_folder(spark: SparkSession, purpose: str) -> StoragePath:
 
     It stays, so that lazy results can read it, unless it is made within ``discarding_scratch``.
     """
-    folder, remove = _make_folder(spark, purpose)
+    folder, remove = _make_folder(shared_folder(spark), purpose)
     on_discard(remove)
     return folder
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[StoragePath]:
-    """Make a folder for the length of a ``with`` block and remove it, also after a failure."""
-    folder, remove = _make_folder(spark, purpose)
+def temporary_folder(
+    spark: SparkSession, purpose: str, parent: StoragePath | None = None
+) -> Iterator[StoragePath]:
+    """Make a folder for the length of a ``with`` block and remove it, also after a failure.
+
+    It lies in the shared folder, or in ``parent`` if its files are to be moved there by renaming.
+    """
+    folder, remove = _make_folder(parent or shared_folder(spark), purpose)
     try:
         yield folder
     finally:
@@ -85,7 +90,7 @@ def materialize(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(target.uri)
 
 
-def _make_folder(spark: SparkSession, purpose: str) -> tuple[StoragePath, Callable[[], object]]:
+def _make_folder(parent: StoragePath, purpose: str) -> tuple[StoragePath, Callable[[], object]]:
     """A new folder and the means to remove it. The library deletes no other path itself."""
-    folder = (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").qualified().make_folder()
+    folder = (parent / f"{purpose}-{uuid.uuid4().hex}").qualified().make_folder()
     return folder, lambda: folder.file_system.delete(folder.hadoop_path, True)

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_CATALOG_SETTINGS = ("spark.sql.catalog", "spark.sql.defaultCatalog")
+
 _settings_lock = threading.RLock()
 
 
@@ -27,6 +29,17 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_own_catalog(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, whose catalog starts out empty."""
+    builder = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").builder()
+    created = builder.config("spark.sql.catalogImplementation", "in-memory").create()
+    session = SparkSession(spark.sparkContext, created)
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) and not key.startswith(_CATALOG_SETTINGS):
+            session.conf.set(key, value)
+    return session
+
+
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for a session on one machine, where Spark's cluster defaults only add overhead."""
     return {

@@ -17,21 +17,22 @@ def column(folder, name):
 def test_the_demo_writes_ordered_reports_and_can_run_again(spark, warehouse, data_root, tmp_path):
     delivery = read_delivery(spark, data_root / "sf0.001")
     folders = set(local(shared_folder(spark)).iterdir())
-    first = tuples(run_demo(warehouse, delivery, str(tmp_path / "first"), 2024, 1))
+    first = tuples(run_demo(warehouse, delivery, str(tmp_path), 2024, 1))
     second = tuples(run_demo(warehouse, delivery, str(tmp_path), 2024, 1))
     assert_same_rows(first, second)
     assert set(local(shared_folder(spark)).iterdir()) == folders
+    reports = tmp_path / "run-2"
 
     formats = [table.definition.storage_format for table in warehouse.tables("demo_db")]
     assert formats == ["parquet", "orc"]
-    assert column(tmp_path / "sales_columns", "column_name")[-2:] == ["year", "month"]
+    assert column(reports / "sales_columns", "column_name")[-2:] == ["year", "month"]
 
-    months = list(zip(*(column(tmp_path / "monthly_sales", name) for name in ("year", "month"))))
+    months = list(zip(*(column(reports / "monthly_sales", name) for name in ("year", "month"))))
     assert months == sorted(months)
     for report, name, descending in [
         ("product_summary", "total_amount", True),
         ("sales_detail", "id", False),
         ("event_timeline", "event_time", False),
     ]:
-        values = [value for value in column(tmp_path / report, name) if value is not None]
+        values = [value for value in column(reports / report, name) if value is not None]
         assert values and values == sorted(values, reverse=descending)

@@ -19,7 +19,7 @@ from partwise.errors import (
     TableExistsError,
     TableNotFoundError,
 )
-from partwise.operators.migration import convert_format
+from partwise.operators.creation import TableRequest, run_table_requests
 from partwise.plans.explain import partition_filters
 from partwise.shop import EVENTS, LOGS, SALES
 from tests.helpers import bag, data_files, failing_midway, filled, frame, local, names, tuples
@@ -45,7 +45,7 @@ def test_a_new_table_is_empty_and_records_its_origin(warehouse):
 
 
 @pytest.mark.parametrize("definition", [LOGS, LOGS.stored_as("orc").bucketed(2, "log_id")])
-def test_a_later_session_finds_the_tables_but_never_removes_them(spark, tmp_path, definition):
+def test_a_later_session_finds_the_tables_and_can_drop_them(spark, tmp_path, definition):
     def as_in_a_new_session():
         return Warehouse(spark, str(tmp_path / "my 100% warehouse"), f"s{uuid.uuid4().hex}_")
 
@@ -60,15 +60,25 @@ def test_a_later_session_finds_the_tables_but_never_removes_them(spark, tmp_path
     table.append(table.scan())
     assert tuples(table.scan()) == [("a", "b", "c", None, 2024, 1, 1)] * 2
 
-    files = data_files(table)
-    with pytest.raises(DefinitionError):
-        warehouse.create_table("shop.logs", SALES, replace=True)
-    with pytest.raises(DefinitionError):
-        convert_format(warehouse, "shop.logs", "parquet")
-    assert table.scan().count() == 2
     warehouse.drop_table("shop.logs")
     assert as_in_a_new_session().tables("shop") == []
-    assert data_files(table) == files
+    assert data_files(table) == {}
+
+
+def test_unusual_but_valid_table_requests_succeed(warehouse):
+    requests = [
+        TableRequest("a", "x int", "p int", table_location="default.db/a/v1", request_id=1),
+        TableRequest("a", "y int", "p int", request_id=2),
+        TableRequest(
+            "b", "line string", "stored_line int", storage_format="textfile", request_id=3
+        ),
+        TableRequest("c", "wait interval day", "p int", storage_format="textfile", request_id=4),
+        TableRequest("d", "wait interval day", "p int", request_id=5),
+    ]
+    made = run_table_requests(warehouse, requests)
+    assert sorted(made) == [2, 3, 4, 5]
+    assert made[2].location.uri == f"{warehouse.root.uri}/default.db/a"
+    assert made[3].location.uri == f"{warehouse.root.uri}/default.db/b"
 
 
 def test_warehouses_keep_apart(spark, warehouse):
