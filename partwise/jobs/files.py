@@ -24,17 +24,15 @@ from partwise.sources.datasets import read_dataset
 from partwise.sources.delivery import PERIOD_COLUMNS
 from partwise.sources.export import export_partitions
 from partwise.sources.files import FILE_ID, read_delimited
-from partwise.sources.layouts import LINE, Layout, OnMalformed
+from partwise.sources.layouts import LINE, OnMalformed
 from partwise.sources.text_folders import LINE_BREAK
 
 
 def read_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each three-column sales file as typed rows, with its path and what is wrong with it."""
-    delivery = read_delivery(spark, data_dir).of_feeds("sales_short")
-    lines = delivery.stored_in(new_folder(spark, "landing")).lines()
-    layout = Layout.of(shop.SHORT_SALES)
-    checked = lines.select(LINE, "path", layout.fault(F.col(LINE)).alias("fault"))
-    return layout.parse(checked, OnMalformed.KEEP_WITH_NULLS)
+    paths = read_dataset(spark, data_dir, "source_files").select(FILE_ID, "path")
+    rows = _read_feed_folder(spark, data_dir, "sales_short", traced=True)
+    return rows.join(paths, FILE_ID).select(*shop.SHORT_SALES.column_names, "path", "fault")
 
 
 def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +105,27 @@ def event_partition_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_partitions(events, shop.EVENTS, exported, refused).select("date", LINE)
 
 
-def _read_feed_folder(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def _read_feed_folder(
+    spark: SparkSession, data_dir: str, feed: str, traced: bool = False
+) -> DataFrame:
+    """A feed's rows; if ``traced``, each with its record's ``fault`` and its file's id."""
     folder, definition = new_folder(spark, "landing"), shop.FEED_DEFINITIONS[feed]
     read_delivery(spark, data_dir).of_feeds(feed).lay_out(folder, [*PERIOD_COLUMNS, FILE_ID])
     try:
-        return read_delimited(
+        rows = read_delimited(
             spark,
             folder.uri,
             definition.columns,
             line_break=LINE_BREAK,
             free_text_column=definition.free_text_column,
             on_malformed=OnMalformed.KEEP_WITH_NULLS,
+            traced=True,
         )
     except SourceNotFoundError:
-        return control_frame(spark, [], schema_ddl(definition.columns))
+        rows = control_frame(
+            spark, [], f"{schema_ddl(definition.columns)}, fault string, file string"
+        )
+    file_id = (
+        F.regexp_extract("file", rf"/{FILE_ID}=(-?\d+)/[^/]*$", 1).cast("bigint").alias(FILE_ID)
+    )
+    return rows.select(*definition.column_names, *(["fault", file_id] if traced else []))

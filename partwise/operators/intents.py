@@ -1,94 +1,90 @@
 """Making an append safe to interrupt.
 
-An overwrite can simply be done again. An append can't, so its *intent* is stored first: what each
-partition holds, and how many rows it is to gain. After a stop, a partition's row count then tells
-whether the append happened, didn't happen, or was cut off while its files were being published.
-That reasoning needs the stopped writer to be restarted before any other adds to its partitions.
+An overwrite can simply be done again. An append can't, so its files are written aside first, and
+its *intent* is stored before they are moved into the table: their names and sizes. After a stop,
+those files tell whether the append happened, didn't happen, or was cut off halfway. An intent
+describes the append alone, however much its partition holds already.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, Table
-from partwise.catalog.partitions import in_partitions
 from partwise.errors import VerificationError
-from partwise.operators.statistics import file_inventory
 
 logger = logging.getLogger(__name__)
 
 
 class Intent(NamedTuple):
-    """An append to one partition that is about to start. Its fields are plain JSON values."""
+    """An append to one partition that is about to be published, as plain JSON values."""
 
     partition_values: Sequence
-    rows_to_add: int
-    rows_before: int
-    files_before: Sequence[str]
-
-    @property
-    def rows_after(self) -> int:
-        return self.rows_before + self.rows_to_add
+    bytes_before: int
+    file_sizes: Mapping[str, int]
 
     def partition(self, table: Table) -> Partition:
         return Partition(table.definition.partition_columns, tuple(self.partition_values))
 
 
-def intents_for(table: Table, rows_to_add: Mapping[Partition, int]) -> list[Intent]:
-    """One intent per given partition, in the same order."""
-    files = defaultdict(list)
-    existing = set(rows_to_add).intersection(table.partitions())
-    if existing:
-        inventory = file_inventory(table, in_partitions(existing))
-        for partition, file in table.collect_by_partition(inventory):
-            files[partition].append(file)
-    return [
-        Intent(
-            partition.values,
-            rows,
-            sum(file.row_count for file in files[partition]),
-            [file.file_name for file in files[partition]],
-        )
-        for partition, rows in rows_to_add.items()
-    ]
+def append_announced(
+    table: Table, rows: DataFrame, announce: Callable[[list[Intent]], None], **options
+) -> None:
+    """``Table.append``, calling ``announce`` with an intent per partition before any row shows."""
+    table.finish_pending()
+    with table.staging_table(table.definition) as staged:
+        staged.append(rows, **options)
+        partitions = staged.partitions()
+        table.add_partitions(partitions)
+        moves = [(staged.folder_of(one), table.folder_of(one).make_folder()) for one in partitions]
+        intents = [
+            Intent(
+                one.values,
+                target.size(),
+                {file.name: file.size() for file in source.glob("part-*")},
+            )
+            for one, (source, target) in zip(partitions, moves, strict=True)
+        ]
+        announce(intents)
+        for intent, (source, target) in zip(intents, moves, strict=True):
+            for name in intent.file_sizes:
+                (source / name).move_to(target / name)
+    table.refresh()
 
 
 def settle(table: Table, intents: Iterable[Intent]) -> list[Intent]:
-    """After a stop: return the intents that were carried out, and undo any trace of the others."""
+    """After a stop: return the intents that were carried out, and undo any trace of the others.
+
+    A partition that another writer has changed in the meantime is an error and is left alone.
+    """
     pending = {intent.partition(table): intent for intent in intents}
-    # A writer can stop after publishing a new partition's files and before registering it.
     table.add_partitions(pending)
     table.refresh()
     carried_out = []
-    for partition, stored in table.row_counts(pending).items():
-        intent = pending[partition]
-        if stored == intent.rows_after:
+    for partition, intent in pending.items():
+        folder = table.folder_of(partition).make_folder()
+        published = [name for name in intent.file_sizes if (folder / name).exists()]
+        if folder.size() != intent.bytes_before + sum(map(intent.file_sizes.get, published)):
+            raise VerificationError(
+                f"another writer changed {table.name} {partition.name} during an append"
+            )
+        if len(published) == len(intent.file_sizes):
             carried_out.append(intent)
-        elif intent.rows_before < stored < intent.rows_after:
-            _roll_back(table, partition, intent)
-        elif stored != intent.rows_before:
-            raise _changed_meanwhile(table, partition)
+        elif published:
+            _roll_back(table, partition, published)
     return carried_out
 
 
-def _roll_back(table: Table, partition: Partition, intent: Intent) -> None:
-    """Rewrite a partition from the files that it had before a half-published append."""
+def _roll_back(table: Table, partition: Partition, published: Sequence[str]) -> None:
+    """Rewrite a partition without the files of a half-published append."""
     logger.warning("undoing an unfinished append to %s %s", table.name, partition.name)
-    if not intent.rows_before:
+    earlier = table.scan(partition).where(~F.col("_metadata.file_name").isin(published))
+    if earlier.isEmpty():
         table.clear([partition])
-        return
-    earlier = table.scan(partition).where(F.col("_metadata.file_name").isin(intent.files_before))
-    if earlier.count() != intent.rows_before:
-        raise _changed_meanwhile(table, partition)
-    table.overwrite(earlier, clustered=True)
-
-
-def _changed_meanwhile(table: Table, partition: Partition) -> VerificationError:
-    return VerificationError(
-        f"another writer changed {table.name} {partition.name} while an append was unfinished"
-    )
+    else:
+        table.overwrite(earlier, clustered=True)

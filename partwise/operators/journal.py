@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from partwise.catalog import Table, Warehouse
 from partwise.errors import QueueError
-from partwise.operators.intents import Intent, intents_for, settle
+from partwise.operators.intents import Intent, settle
 from partwise.plans.loads import Load, LoadRequest, Outcome, Status
 from partwise.runtime.notes import Notes
 from partwise.runtime.paths import StoragePath
@@ -23,7 +23,7 @@ class LoadJournal:
     def __init__(self, spark: SparkSession, folder: str):
         self.outcomes: dict[int, Outcome] = {}
         self._requests: dict[int, dict] = {}
-        self._announced: dict[str, dict[int, Intent]] = {}
+        self._announced: dict[str, dict[int, tuple[int, Intent]]] = {}
         self._notes = Notes(StoragePath(spark, folder))
         for note in self._notes.read():
             self._apply(note)
@@ -41,12 +41,12 @@ class LoadJournal:
         if new:
             self._add(table=None, requests=new)
 
-    def announce(self, table: Table, appends: Sequence[Load]) -> None:
-        """Note appends to different partitions of a table before they are written."""
-        filled = [load for load in appends if load.records]
-        intents = intents_for(table, {load.partition: load.records for load in filled})
-        request_ids = (load.request.request_id for load in filled)
-        self._add(table=str(table.name), intents=list(zip(request_ids, intents, strict=True)))
+    def announce(self, table: Table, appends: Sequence[Load], intents: Iterable[Intent]) -> None:
+        """Note appends to different partitions of a table before their files are published."""
+        loads = {load.partition: load for load in appends}
+        paired = ((loads[intent.partition(table)], intent) for intent in intents)
+        entries = [(load.request.request_id, load.records, intent) for load, intent in paired]
+        self._add(table=str(table.name), intents=entries)
 
     def record(self, outcomes: Iterable[Outcome], table: Table | None = None) -> None:
         """Note outcomes. Those of a write close all that was announced for its ``table``."""
@@ -56,17 +56,18 @@ class LoadJournal:
         """Settle the appends of a stopped run: each ends up recorded, or not applied at all."""
         for table_name, announced in list(self._announced.items()):
             table = warehouse.table(table_name)
-            carried_out = settle(table, announced.values())
+            carried_out = settle(table, (intent for _, intent in announced.values()))
+            stored = table.row_counts(intent.partition(table) for intent in carried_out)
             outcomes = [
                 Outcome(
                     request_id,
                     Status.LOADED,
                     table_name=table_name,
                     partition_name=intent.partition(table).name,
-                    rows_loaded=intent.rows_to_add,
-                    rows_in_partition=intent.rows_after,
+                    rows_loaded=records,
+                    rows_in_partition=stored[intent.partition(table)],
                 )
-                for request_id, intent in announced.items()
+                for request_id, (records, intent) in announced.items()
                 if intent in carried_out
             ]
             self.record(outcomes, table)
@@ -81,4 +82,7 @@ class LoadJournal:
             self.outcomes[outcome["request_id"]] = Outcome(**outcome)
         self._announced.pop(note["table"], None)
         if note.get("intents"):
-            self._announced[note["table"]] = {key: Intent(*rest) for key, rest in note["intents"]}
+            self._announced[note["table"]] = {
+                request_id: (records, Intent(*intent))
+                for request_id, records, intent in note["intents"]
+            }

@@ -5,15 +5,17 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Callable, Iterable
-from functools import cache
+from contextlib import nullcontext
+from functools import cache, partial
 
 from partwise.catalog import PartitionSpec, Table, TableDefinition, TableName, Warehouse
 from partwise.errors import QueueError
+from partwise.operators.intents import append_announced
 from partwise.operators.journal import LoadJournal
 from partwise.operators.loading import read_for_partitions
 from partwise.plans.loads import LoadRequest, Outcome, Status, Step, plan_loads
-from partwise.runtime.session import map_concurrently, session_settings
-from partwise.sources.files import LineSource, StorageSource
+from partwise.runtime.session import map_concurrently
+from partwise.sources.files import LineSource, StagingSource
 from partwise.sources.layouts import OnMalformed
 
 logger = logging.getLogger(__name__)
@@ -50,10 +52,10 @@ def load_files(
 class Loader:
     """Runs load requests with the result of running them one by one in id order.
 
-    A refused request changes nothing. Sources are read where they lie, so there is no staging
-    copy to clean up. Requests for different partitions share a write, and different tables are
-    written side by side. With a ``journal``, a stopped run can be started again and applies
-    every request exactly once.
+    A refused request changes nothing. A ``local`` file is read from a copy on shared storage, which
+    is removed at the end of the run; other sources are read where they lie. Requests for different
+    partitions share a write, and different tables are written side by side. With a ``journal``, a
+    stopped run can be started again and applies every request exactly once.
     """
 
     def __init__(
@@ -65,7 +67,7 @@ class Loader:
         max_records_per_file: int | None = None,
     ):
         self.warehouse = warehouse
-        self.source = source or StorageSource(warehouse.spark)
+        self.source = source
         self.journal = journal
         self.max_records_per_file = max_records_per_file
 
@@ -87,17 +89,26 @@ class Loader:
             outcomes = [known[entry.request_id] for entry in requests if entry.request_id in known]
             requests = [entry for entry in requests if entry.request_id not in known]
 
-        plan = plan_loads(requests, cache(self._find_definition), self.source)
+        with nullcontext(self.source) if self.source else StagingSource(
+            self.warehouse.spark
+        ) as source:
+            outcomes += self._load(requests, source, on_written)
+        return sorted(outcomes, key=lambda outcome: outcome.request_id)
+
+    def _load(
+        self, requests: list[LoadRequest], source: LineSource, on_written: Progress | None
+    ) -> list[Outcome]:
+        plan = plan_loads(requests, cache(self._find_definition), source)
         for refusal in plan.refusals:
             logger.warning("request %d refused: %s", refusal.request_id, refusal.reason)
-        outcomes += self._recorded(plan.refusals)
+        outcomes = list(self._recorded(plan.refusals))
 
         done, total = itertools.count(1), sum(map(len, plan.steps.values()))
 
         def load_table(name: TableName) -> list[Outcome]:
             table, loaded = self.warehouse.table(name), []
             for step in plan.steps[name]:
-                self._write(table, step)
+                self._write(table, step, source)
                 if on_written:
                     on_written(next(done), total)
                 loaded += self._recorded(_count(table, step), table)
@@ -106,23 +117,23 @@ class Loader:
 
         for loaded in map_concurrently(self.warehouse.spark, load_table, plan.steps):
             outcomes += loaded
-        return sorted(outcomes, key=lambda outcome: outcome.request_id)
+        return outcomes
 
     def _find_definition(self, name: TableName) -> TableDefinition | None:
         return self.warehouse.table(name).definition if self.warehouse.has_table(name) else None
 
-    def _write(self, table: Table, step: Step) -> None:
-        if self.journal and not step.overwrite:
-            self.journal.announce(table, step.loads)
+    def _write(self, table: Table, step: Step, source: LineSource) -> None:
         filled = [load for load in step.loads if load.records]
         if filled:
             targets = [(load.partition, file_id) for load in filled for file_id in load.file_ids]
             # The files were checked, but one that has changed since must still fail the write.
-            rows = read_for_partitions(table, self.source, targets, OnMalformed.FAIL)
-            limit = self.max_records_per_file
-            settings = {"spark.sql.files.maxRecordsPerFile": limit} if limit else {}
-            with session_settings(table.spark, settings):
-                (table.overwrite if step.overwrite else table.append)(rows, clustered=True)
+            rows = read_for_partitions(table, source, targets, OnMalformed.FAIL)
+            options = {"clustered": True, "file_rows": self.max_records_per_file}
+            if self.journal and not step.overwrite:
+                announce = partial(self.journal.announce, table, filled)
+                append_announced(table, rows, announce, **options)
+            else:
+                (table.overwrite if step.overwrite else table.append)(rows, **options)
         if step.overwrite:
             table.clear(load.partition for load in step.loads if not load.records)
         table.add_partitions(load.partition for load in step.loads if load.request.create_flag)

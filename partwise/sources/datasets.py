@@ -27,6 +27,7 @@ SCHEMAS = {
         "request_id bigint, database_name string, table_name string, column_list string, "
         "partition_list string, storage_format string, table_location string"
     ),
+    "sql_requests": "request_id bigint, database_name string, statement string",
 }
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
+from contextlib import ExitStack
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from partwise.errors import SourceNotFoundError
 from partwise.functions.text import is_blank
 from partwise.runtime.frames import stack
 from partwise.runtime.paths import StoragePath
+from partwise.runtime.scratch import temporary_folder
 from partwise.sources.layouts import LINE, Layout, OnMalformed
 
 FILE_ID = "file_id"
@@ -40,11 +43,8 @@ class StorageSource:
         self._ids: dict[str, int] = {}
 
     def match(self, source_path: str, source_type: str) -> Sequence[int]:
-        if source_type == LOCAL and not StoragePath(self.spark, source_path).is_file():
-            return ()
-        try:
-            read_lines(self.spark, source_path)
-        except SourceNotFoundError:
+        source = StoragePath(self.spark, source_path)
+        if source_type == LOCAL and not source.is_file() or not _has_files(source):
             return ()
         return (self._ids.setdefault(source_path, len(self._ids)),)
 
@@ -56,6 +56,44 @@ class StorageSource:
         )
 
 
+class StagingSource(StorageSource):
+    """Also takes ``local`` files that only the submitting machine can read.
+
+    Each is copied once to shared storage, and the copies are removed at the end of a ``with`` block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        self._copies: dict[str, StoragePath] = {}
+        self._folders = ExitStack()
+
+    def __enter__(self) -> StagingSource:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folders.close()
+
+    def match(self, source_path: str, source_type: str) -> Sequence[int]:
+        if source_type != LOCAL:
+            return super().match(source_path, source_type)
+        original = StoragePath.on_client(self.spark, source_path)
+        if not original.is_file():
+            return ()
+        if original.uri not in self._copies:
+            folder = self._folders.enter_context(temporary_folder(self.spark, "staging"))
+            self._copies[original.uri] = stage_file(original, folder)
+        return super().match(self._copies[original.uri].uri, source_type)
+
+
+def stage_file(original: StoragePath, folder: StoragePath) -> StoragePath:
+    """Copy a file unchanged into a folder of its own. The copy keeps only the extension."""
+    if not original.is_file():
+        raise FileNotFoundError(f"there is no file {original.uri}")
+    copy = folder / "".join(["copy", *re.findall(r"\.[A-Za-z0-9]+$", original.name)])
+    original.copy_to(copy)
+    return copy
+
+
 def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """The lines of a file, a folder with its subfolders, or a glob, as one column ``line``.
 
@@ -63,13 +101,10 @@ def read_lines(spark: SparkSession, path: str, line_break: str | None = None) ->
     names that start with a dot or an underscore, so such files don't count as a source.
     """
     source = StoragePath(spark, path)
-    exists = source.exists()
-    if exists or source.matches_any():
-        pattern = source.as_literal_pattern() if exists else path
-        lines = spark.read.text(pattern, lineSep=line_break, recursiveFileLookup=True).toDF(LINE)
-        if lines.inputFiles():
-            return lines
-    raise SourceNotFoundError(f"no file at {path}")
+    if not _has_files(source):
+        raise SourceNotFoundError(f"no file at {path}")
+    pattern = source.as_literal_pattern() if source.exists() else path
+    return spark.read.text(pattern, lineSep=line_break, recursiveFileLookup=True).toDF(LINE)
 
 
 def read_delimited(
@@ -81,13 +116,19 @@ def read_delimited(
     line_break: str | None = None,
     free_text_column: str | None = None,
     on_malformed: OnMalformed | str = OnMalformed.FAIL,
+    traced: bool = False,
 ) -> DataFrame:
     """Typed rows from headerless delimited files; ``Layout`` has the rules.
 
-    ``on_malformed`` is ``"fail"``, ``"null"`` or ``"skip"``.
+    ``on_malformed`` is ``"fail"``, ``"null"`` or ``"skip"``. If ``traced``, each row also has its
+    record's ``fault`` and the URI of its ``file``.
     """
     layout = Layout(parse_fields(columns), free_text_column, separator)
-    return layout.parse(read_lines(spark, path, line_break), OnMalformed(on_malformed))
+    lines = read_lines(spark, path, line_break)
+    if traced:
+        origin = {"fault": layout.fault(F.col(LINE)), "file": F.col("_metadata.file_path")}
+        lines = lines.withColumns(origin)
+    return layout.parse(lines, OnMalformed(on_malformed))
 
 
 def count_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -96,3 +137,8 @@ def count_records(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.groupBy(FILE_ID).agg(
         F.count_if(~is_blank(line)).alias("records"), F.count(layout.fault(line)).alias("faults")
     )
+
+
+def _has_files(source: StoragePath) -> bool:
+    """Whether a path or pattern names any data. The search ends at the first file."""
+    return any(path.holds_data() for path in ([source] if source.exists() else source.matches()))

@@ -11,7 +11,7 @@ from partwise.catalog import Table
 from partwise.catalog.partitions import in_partitions
 from partwise.errors import CheckpointError
 from partwise.operators.deduplication import append_unseen
-from partwise.operators.intents import Intent, intents_for, settle
+from partwise.operators.intents import Intent, append_announced, settle
 from partwise.operators.rewriting import upsert
 from partwise.runtime.notes import Notes
 from partwise.runtime.paths import StoragePath
@@ -30,12 +30,10 @@ def append_exactly_once(rows: DataFrame, table: Table, notes_folder: str) -> Dat
         if (folder / str(batch_id + 1)).exists():
             raise CheckpointError(table.name, batch_id)
         notes = Notes(folder / str(batch_id))
-        attempts = notes.read()
-        done = settle(table, (Intent(*fields) for fields in attempts[-1])) if attempts else []
+        done = settle(table, (Intent(*fields) for fields in notes[-1])) if notes else []
         is_done = in_partitions(intent.partition(table) for intent in done)
         rest = batch.where(~is_done.eqNullSafe(True))
-        notes.add(done + intents_for(table, table.count_by_partition(rest)))
-        table.append(rest, clustered=True)
+        append_announced(table, rest, lambda intents: notes.add(done + intents), clustered=True)
 
     return rows.writeStream.foreachBatch(append)
 

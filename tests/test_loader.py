@@ -222,6 +222,13 @@ def test_recovery_never_undoes_another_writer(sales, warehouse, queue, write, ro
     assert sales.scan(JANUARY).count() == stored
 
 
+def test_a_journal_names_only_the_files_that_an_append_adds(spark, warehouse, sales, queue):
+    sales.append(frame(spark, SALES, [(9, "x", 1.0, "x", 2024, 2)] * 40), file_rows=1)
+    assert journaled(warehouse).run(queue[:1])[0].rows_in_partition == 42
+    notes = "".join(note.read_text() for note in local(warehouse.root / "journal").glob("*.json"))
+    assert len(data_files(sales)) == 41 and notes.count("part-") == 1
+
+
 def test_a_damaged_file_is_named_and_adds_nothing(spark, sales, caplog):
     delivery = delivery_of(spark, "sales", ["1,a,1,x"], ["2,b,2,x", "3,c"])
     with caplog.at_level(logging.WARNING, "partwise"):
