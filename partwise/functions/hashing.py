@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FULL_PRECISION = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns.
@@ -18,6 +24,11 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """32 bytes that stand for the columns' values: the SHA-256 of their JSON form."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), _FULL_PRECISION), 256))
+
+
 def multiset_checksum(columns: Sequence[str], seed: int = 0) -> Column:
     """An aggregate that depends on which rows a group holds and how often, not on their order."""
     return F.sum(row_hash(columns, seed).cast("decimal(28,0)"))

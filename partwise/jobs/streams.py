@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from partwise import shop
 from partwise.catalog import Field, Warehouse
-from partwise.functions.times import DAY
 from partwise.jobs.inputs import read_delivery
 from partwise.reports.sales import monthly_sales
 from partwise.runtime.scratch import temporary_folder
@@ -77,8 +76,7 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain users' activity sessions, joining sessions when a late event bridges them."""
     table = Warehouse.scratch(spark).create_table("session_pieces", SESSION_PIECES)
-    # Every wave has events of every day, so finer slices would only mean more files.
-    store = SessionStore(table, slice_seconds=7 * DAY)
+    store = SessionStore(table)
     _stream_dataset(spark, data_dir, "user_events", store.sink)
     return store.sessions()
 

@@ -1,21 +1,22 @@
 """Keeping one of each set of equal rows, in a stored table or while appending to it.
 
-Hashes only narrow down which rows need comparing. The rows themselves decide, so a collision can
-cost some work but never a row.
+Short hashes only narrow down which rows need comparing. The rows themselves decide, or their
+SHA-256 digests, so a collision of short hashes can cost some work but never a row.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, Table
-from partwise.functions.hashing import row_hash
+from partwise.functions.hashing import row_digest, row_hash
+from partwise.runtime.frames import stack
 from partwise.runtime.scratch import materialize, temporary_folder
 
-# 16 MB of 64-bit hashes. Beyond that, whole partitions are shuffled instead.
+# 16 MB of 64-bit hashes. Beyond that, nothing is ruled out ahead of the shuffle.
 MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -27,6 +28,7 @@ def remove_repeats(
     The search shuffles 128-bit hashes instead of rows. If it finds few, all other rows are
     rewritten where they lie.
     """
+    table.finish_pending()
     columns, levels = table.definition.column_names, table.definition.partition_names
     rows = table.scan() if where is None else table.scan().where(where)
     copies = rows.groupBy(*levels, row_hash(columns).alias("_hash"), row_hash(columns, seed=1))
@@ -51,6 +53,13 @@ def append_unseen(table: Table, rows: DataFrame, max_broadcast: int = MAX_BROADC
 
     Only the partitions that the rows belong to are read, however large the table has grown.
     """
+    table.append(unseen_rows(table, rows, max_broadcast))
+
+
+def unseen_rows(
+    table: Table, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+) -> DataFrame:
+    """The distinct rows that the table lacks. Of stored rows only digests are ever shuffled."""
     definition = table.definition
     typed = (F.col(field.name).cast(field.value_type) for field in definition.columns)
     stored_keys = (
@@ -66,10 +75,14 @@ def append_unseen(table: Table, rows: DataFrame, max_broadcast: int = MAX_BROADC
         hashes = rows.select(row_hash(definition.column_names).alias("_hash"))
         stored = _by_hash(table, stored, hashes, "left_semi")
 
-    # One aggregate over both sides removes copies and finds the stored rows at once.
-    both = rows.select("*", F.lit(False).alias("is stored")).union(stored.select("*", F.lit(True)))
-    seen = both.groupBy(rows.columns).agg(F.bool_or("is stored").alias("is stored"))
-    table.append(seen.where(~F.col("is stored")))
+    # Each task first drops its own copies, and a stored digest comes before the new rows it equals.
+    digest = row_digest(rows.columns).alias("row digest")
+    both = stack([rows.select("*", digest, F.lit(True).alias("is new")), stored.select(digest)])
+    turn = F.row_number().over(
+        Window.partitionBy("row digest").orderBy(F.asc_nulls_first("is new"))
+    )
+    firsts = both.withColumn("its turn", turn).where(F.col("its turn") == 1)
+    return firsts.where(F.col("is new")).select(rows.columns)
 
 
 def _by_hash(table: Table, rows: DataFrame, few_hashes: DataFrame, how: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Changing stored rows in place: merging by key, and moving rows to their right partition.
+"""Changing stored rows in place: merging and erasing by key, and moving rows between partitions.
 
 Each operator first finds the partitions that it must change, from as few columns as it can, and
-then replaces just those in one write. A failure before that write commits keeps all old rows.
+then replaces just those with ``Table.overwrite``. A failure before the new rows are complete keeps
+all old rows, and a change that was cut off after that is completed by the next write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,26 @@ from partwise.catalog import Partition, Table
 from partwise.runtime.frames import equal_on
 from partwise.runtime.scratch import materialize, temporary_folder
 
+# Keys of up to this size in all are broadcast, so that the stored rows needn't move.
+MAX_BROADCAST_KEY_BYTES = 32 * 2**20
+
 
 class _Affected(NamedTuple):
     rewritten: list[Partition]
     emptied: list[Partition]
 
 
+class _KeyJoin(NamedTuple):
+    """Joins stored rows with keys; ``in_place`` if those are few enough to leave the rows be."""
+
+    keys: DataFrame
+    in_place: bool
+
+    def __call__(self, stored: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self.keys) if self.in_place else self.keys
+        return stored.join(keys, equal_on(stored, keys, keys.columns), how)
+
+
 def latest_by_key(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *totals: Column
 ) -> DataFrame:
@@ -52,25 +67,27 @@ def upsert_stored(
 
     A caller that knows which partitions hold the keys now can pass them, to save searching others.
     """
-    levels = table.definition.partition_names
-    updates = updates.select(*table.definition.column_names, *levels)
-    keys = updates.select(*key, F.lit(True).alias("_updated"))
-
-    if set(levels) <= set(key):
-        affected = _Affected(table.partitions_of(updates), [])
-    else:
-        stored = table.scan() if holders is None else table.scan_partitions(holders)
-        replaced = F.col("_updated").isNotNull()
-        losses = stored.join(keys, equal_on(stored, keys, key), "left").select(
-            *(stored[level] for level in levels), replaced, ~replaced
-        )
-        affected = _affected(table, losses.union(updates.select(*levels, F.lit(True), F.lit(True))))
+    table.finish_pending()
+    updates = updates.select(*(field.name for field in table.definition.fields))
+    gaining, join_keys = table.partitions_of(updates), _key_join(updates, key)
+    if set(table.definition.partition_names) <= set(key):
+        holders = []
+    elif holders is None:
+        holders = table.partitions_of(join_keys(table.scan(), "left_semi"))
+    return _without_keys(table, join_keys, holders, gaining, updates)
 
-    if affected.rewritten:
-        old = table.scan_partitions(affected.rewritten)
-        kept = old.join(keys, equal_on(old, keys, key), "left_anti")
-        table.overwrite(kept.unionByName(updates), emptied=affected.emptied)
-    return affected.rewritten
+
+def erase(table: Table, keys: DataFrame) -> list[Partition]:
+    """Remove every row that equals one of ``keys`` in that frame's columns, null equalling null.
+
+    Returns the partitions that lost rows. Their old files go, and no other file is touched.
+    """
+    table.finish_pending()
+    with temporary_folder(table.spark, "erasure") as folder:
+        join_keys = _key_join(materialize(keys, folder), keys.columns)
+        return _without_keys(
+            table, join_keys, table.partitions_of(join_keys(table.scan(), "left_semi"))
+        )
 
 
 def refile(table: Table, belongs_in: Mapping[str, Column]) -> list[Partition]:
@@ -79,6 +96,7 @@ def refile(table: Table, belongs_in: Mapping[str, Column]) -> list[Partition]:
     ``belongs_in`` gives partition columns their right values; where that is null, a row keeps
     what it has. A partition that loses all its rows stays registered and empty.
     """
+    table.finish_pending()
     levels = table.definition.partition_names
     right = {level: F.coalesce(belongs_in.get(level, F.lit(None)), level) for level in levels}
     old = F.struct(*levels)
@@ -99,6 +117,36 @@ def refile(table: Table, belongs_in: Mapping[str, Column]) -> list[Partition]:
     return affected.rewritten
 
 
+def _key_join(rows: DataFrame, key: Sequence[str]) -> _KeyJoin:
+    keys = rows.select(*key)
+    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct(*key))))).first()[0] or 0
+    return _KeyJoin(keys, size <= MAX_BROADCAST_KEY_BYTES)
+
+
+def _without_keys(
+    table: Table,
+    join_keys: _KeyJoin,
+    holders: Sequence[Partition],
+    gaining: Sequence[Partition] = (),
+    additions: DataFrame | None = None,
+) -> list[Partition]:
+    """Rewrite the partitions that hold the keys or gain ``additions``, and return them."""
+
+    def kept(partitions: Iterable[Partition]) -> DataFrame:
+        return join_keys(table.scan_partitions(partitions), "left_anti")
+
+    changed = sorted({*holders, *gaining}, key=Partition.sort_key)
+    if changed:
+        losing = set(holders).difference(gaining)
+        emptied = losing.difference(table.partitions_of(kept(losing))) if losing else ()
+        rows = kept(changed)
+        if additions is not None:
+            by_partition = additions.hint("rebalance", *table.definition.partition_names)
+            rows = rows.unionByName(by_partition if join_keys.in_place else additions)
+        table.overwrite(rows, emptied=emptied, clustered=join_keys.in_place)
+    return changed
+
+
 def _affected(table: Table, effects: DataFrame) -> _Affected:
     """Sum up rows of: the partition columns, whether it changes, whether it then holds a row."""
     levels = table.definition.partition_names

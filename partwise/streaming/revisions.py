@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from partwise.catalog import Field, Table, TableDefinition, TableName, Warehouse
 from partwise.errors import CheckpointError
 from partwise.operators.rewriting import latest_by_key, upsert_stored
+from partwise.runtime.frames import stack
 
 REVISION_COUNT = "revision_count"
+_HELD_IN = "previous_partition"
 _BATCH = Field("batch_id", "bigint")
 
 
@@ -20,8 +22,8 @@ class RevisionStore:
     """A table with one row per key: its winning revision, and how many revisions it has had.
 
     A row can move between partitions, so a write that stops halfway could lose the count that a
-    replay needs. Each batch's merged rows are therefore stored in a ``pending`` table first. A
-    replay finds them there and applies the same rows again.
+    replay needs. Each batch's merged rows are therefore stored in a ``pending`` table first, with
+    the partitions that they come from. A replay finds them there and applies the same rows again.
     """
 
     def __init__(self, table: Table, pending: Table, key: str, precedence: Sequence[str]):
@@ -42,7 +44,12 @@ class RevisionStore:
         """Find or create both tables. ``precedence`` ranks by all columns other than the key."""
         name = TableName.parse(name)
         counted = revision.with_columns(Field(REVISION_COUNT, "bigint"))
-        waiting = TableDefinition(counted.fields, (_BATCH,))
+        levels = ",".join(
+            f"{field.name}:{field.value_type}" for field in revision.partition_columns
+        )
+        waiting = TableDefinition(
+            (*counted.fields, Field(_HELD_IN, f"struct<{levels}>")), (_BATCH,)
+        )
         table = warehouse.ensure_table(name, counted)
         pending = warehouse.ensure_table(name.with_suffix("__pending"), waiting)
         return cls(table, pending, key, precedence)
@@ -58,20 +65,22 @@ class RevisionStore:
         if known and known[-1].values > batch.values:
             raise CheckpointError(self.table.name, batch_id)
 
-        revisions = revisions.where(F.col(self.key).isNotNull())
-        # A row may lie in any partition, so all are searched, but by the key column alone.
-        holders = self.table.partitions_of(self._revised(self.table.scan(), revisions))
         if batch not in known:
-            merged = self._merged(self.table.scan_partitions(holders), revisions)
+            merged = self._merged(revisions.where(F.col(self.key).isNotNull()))
             self.pending.overwrite(merged.withColumns(batch.literals()), clustered=True)
-        upsert_stored(self.table, self.pending.scan(batch), [self.key], holders)
+        updates = self.pending.scan(batch)
+        origins = updates.where(F.col(_HELD_IN).isNotNull()).select(f"{_HELD_IN}.*")
+        upsert_stored(self.table, updates, [self.key], self.table.partitions_of(origins))
         self.pending.drop_partitions(partition for partition in known if partition != batch)
 
-    def _revised(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
-        return stored.join(revisions.select(self.key).distinct(), self.key, "left_semi")
-
-    def _merged(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
-        earlier = self._revised(stored, revisions)
-        arrived = revisions.withColumn(REVISION_COUNT, F.lit(1)).select(earlier.columns)
-        total = F.sum(REVISION_COUNT).alias(REVISION_COUNT)
-        return latest_by_key(earlier.union(arrived), [self.key], self.precedence, total)
+    def _merged(self, revisions: DataFrame) -> DataFrame:
+        """The new state of each revised row. This is the only search of the whole table."""
+        earlier = self.table.scan().join(
+            revisions.select(self.key).distinct(), self.key, "left_semi"
+        )
+        both = [
+            earlier.withColumn(_HELD_IN, F.struct(*self.table.definition.partition_names)),
+            revisions.withColumn(REVISION_COUNT, F.lit(1)).select(earlier.columns),
+        ]
+        totals = F.sum(REVISION_COUNT).alias(REVISION_COUNT), F.max(_HELD_IN).alias(_HELD_IN)
+        return latest_by_key(stack(both), [self.key], self.precedence, *totals)

@@ -6,28 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from partwise.catalog import Table, define_table
+from partwise.catalog import Partition, Table, define_table
 from partwise.errors import CheckpointError
 from partwise.functions.times import DAY, period_start
-from partwise.operators.sessions import CLOSES, END, OPENS, SESSION_NO, SLICE, START, Sessionizer
+from partwise.operators.sessions import CLOSES, END, OPENS, SESSION_NO, START, Sessionizer
 from partwise.reports.events import attributable
-from partwise.runtime.frames import collect_control, stack
 from partwise.shop import SESSION_GAP
 
 SESSION_PIECES = define_table(
-    "user_id bigint, piece_no bigint, start_timestamp bigint, end_timestamp bigint, "
-    "opens boolean, closes boolean, event_count bigint, batch_id bigint",
-    f"{SLICE} bigint",
+    "user_id bigint, start_timestamp bigint, end_timestamp bigint, event_count bigint",
+    "first_batch bigint, last_batch bigint",
 )
 
 
 class SessionStore:
-    """Sessions in a ``SESSION_PIECES`` table, cut into one partition per slice of time.
+    """Sessions in a ``SESSION_PIECES`` table, which has a partition for each batch's own pieces.
 
-    A batch rewrites only the slices that it has events for, merging the pieces that a late event
-    bridges. Each slice remembers the last batch that it took in, so a replay counts nothing
-    twice, even if only some slices were written before the stop. Always open a table with the
-    gap and slice length that it was started with.
+    A batch reads and rewrites nothing that is stored, so it costs what it holds, and a replay just
+    writes its partition again. Pieces are joined into sessions when they are read. ``compact``
+    folds old batches into one partition. Always open a table with the gap that it was started with.
     """
 
     def __init__(self, table: Table, max_gap: int = SESSION_GAP, slice_seconds: int = DAY):
@@ -42,22 +39,39 @@ class SessionStore:
 
     def merge(self, events: DataFrame, batch_id: int) -> None:
         """Take in one batch. Events without a user or a usable time are ignored."""
-        own_slice = period_start(F.col("timestamp"), self.sessionizer.slice_seconds)
-        events = attributable(events).withColumn(SLICE, own_slice)
-        touched = self.table.partitions_of(events)
-        stored = self.table.scan_partitions(touched)
-        latest = dict(collect_control(stored.groupBy(SLICE).max("batch_id"), "slices"))
-        if max(latest.values(), default=batch_id) > batch_id:
+        if any(partition.values[1] > batch_id for partition in self.table.partitions()):
             raise CheckpointError(self.table.name, batch_id)
-        pending = ~F.col(SLICE).isin([start for start, seen in latest.items() if seen == batch_id])
-
-        spans = stack([stored.where(pending), self._bursts(events.where(pending))])
-        pieces = self.sessionizer.pieces(spans)
-        self.table.overwrite(pieces.withColumn("batch_id", F.lit(batch_id)))
+        self._store(self._bursts(attributable(events)), batch_id, batch_id)
 
     def sessions(self) -> DataFrame:
-        """The current sessions, joined across slices."""
-        return self.sessionizer.join_pieces(self.table.scan()).drop(SESSION_NO)
+        """The current sessions."""
+        return self.sessionizer.sessions(self._spans(self._live())).drop(SESSION_NO)
+
+    def compact(self) -> None:
+        """Merge the pieces of all batches but the last, which may still be replayed."""
+        folded = self._live()[:-1]
+        if len(folded) > 1:
+            pieces = self.sessionizer.pieces(self._spans(folded))
+            self._store(pieces, folded[0].values[0], folded[-1].values[1])
+        self.table.drop_partitions(set(self.table.partitions()).difference(self._live()))
+
+    def _live(self) -> list[Partition]:
+        """The partitions in batch order, but for those that a folded one has replaced."""
+        live: list[Partition] = []
+        for partition in sorted(
+            self.table.partitions(), key=lambda one: (one.values[0], -one.values[1])
+        ):
+            if not live or partition.values[0] > live[-1].values[1]:
+                live.append(partition)
+        return live
+
+    def _store(self, pieces: DataFrame, first_batch: int, last_batch: int) -> None:
+        batches = Partition(SESSION_PIECES.partition_columns, (first_batch, last_batch))
+        self.table.overwrite(pieces.withColumns(batches.literals()), clustered=True)
+
+    def _spans(self, partitions: list[Partition]) -> DataFrame:
+        unforced = {OPENS: F.lit(False), CLOSES: F.lit(False)}
+        return self.table.scan_partitions(partitions).withColumns(unforced)
 
     def _bursts(self, events: DataFrame) -> DataFrame:
         """One span per user and gap-long period, since such events always share a session."""
@@ -69,5 +83,4 @@ class SessionStore:
                 F.count("*").alias("event_count"),
             )
             .select("user_id", START, END, "event_count")
-            .withColumns({OPENS: F.lit(False), CLOSES: F.lit(False)})
         )

@@ -150,6 +150,23 @@ def test_a_batch_of_sessions_that_was_half_written_is_completed(spark, warehouse
     assert bag(store.sessions()) == bag([(1, 5, 5, 1), (1, WEEK + 5, WEEK + 5, 1)])
 
 
+def test_a_late_event_rewrites_no_stored_piece_and_compaction_changes_no_session(spark, warehouse):
+    store = SessionStore(warehouse.create_table("t", SESSION_PIECES))
+    for batch_id in range(2):
+        store.merge(
+            frame(spark, EVENTS, [event(9 + batch_id, user) for user in range(500)]), batch_id
+        )
+    files = data_files(store.table)
+    store.merge(frame(spark, EVENTS, [event(5)]), 2)
+    assert files.items() < data_files(store.table).items() and store.table.scan().count() == 1001
+
+    sessions = bag(store.sessions())
+    store.compact()
+    store.merge(frame(spark, EVENTS, [event(5)]), 2)
+    assert store.table.scan().count() == 501 and bag(store.sessions()) == sessions
+    assert (1, 5, 10, 3) in sessions
+
+
 @pytest.fixture
 def revisions(warehouse):
     return RevisionStore.open(warehouse, "t", REVISION, "id", REVISION_PRECEDENCE)
