@@ -1,12 +1,13 @@
-"""Weighted PageRank as one join and one aggregate per iteration."""
+"""Weighted PageRank as one equality join and one aggregate per iteration."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partwise.runtime.frames import stack
-from partwise.runtime.paths import StoragePath
+from partwise.runtime.frames import collect_control, stack
 from partwise.runtime.scratch import materialize, temporary_folder
 
 # Scores are stored this often, which bounds both the plan and the work lost with an executor.
@@ -19,50 +20,51 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``links`` holds ``source``, ``target`` and a positive ``weight``. A row with a null source
     only declares its target as a node. A dead end shares its score among all nodes.
 
-    The dead ends' total is carried along as the score of one more node, the pool, whose key is
-    null. It gets a copy of all that flows into dead ends and feeds every node. So no iteration
-    needs a global sum, or an outer join for nodes that nothing links to.
+    Whatever doesn't flow along a link, through damping or at a dead end, starts again evenly from
+    all nodes. The scores are therefore a mix of one even start after 0, 1, 2... steps along the
+    links, and the mix follows from one total per step. So no iteration needs a global sum, an outer
+    join, or a key that all nodes share.
     """
     with temporary_folder(links.sparkSession, "pagerank") as folder:
         links = materialize(links.select("source", "target", "weight"), folder)
         nodes = materialize(_out_weights(links), folder)
-        node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(_is_dead_end())).first()
-        even = 1 / max(node_count, 1)
-        flows = _flows(links, nodes, even, folder)
-
-        even_share = F.when(F.col("node").isNull(), dead_ends * even).otherwise(even)
-        received = F.sum(F.col("score") * F.col("share"))
-        scores = flows.select(F.col("target").alias("node")).distinct()
-        scores = scores.withColumn("score", even_share)
-        for done in range(iterations):
-            if done and done % ITERATIONS_PER_SAVE == 0:
-                scores = materialize(scores, folder)
-            scores = (
-                flows.join(scores, F.col("source").eqNullSafe(F.col("node")))
-                .groupBy(F.col("target").alias("node"))
-                .agg(received.alias("score"))
-                .withColumn("score", (1 - damping) * even_share + damping * F.col("score"))
-            )
-        return materialize(scores.where(F.col("node").isNotNull()))
-
-
-def _is_dead_end() -> Column:
-    return F.col("out_weight").isNull()
+        share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+        flows = links.withColumnRenamed("source", "node").join(nodes, "node")
+        flows = materialize(flows.select("node", "target", share), folder)
+
+        saved = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))]
+        for done in range(0, iterations, ITERATIONS_PER_SAVE):
+            walks = [saved[-1].where(F.col("step") == done)]
+            for step in range(done + 1, min(done + ITERATIONS_PER_SAVE, iterations) + 1):
+                walks.append(_step(walks[-1], flows).withColumn("step", F.lit(step)))
+            saved.append(materialize(stack(walks[1:]), folder))
+
+        walks = stack(saved)
+        totals = dict(collect_control(walks.groupBy("step").sum("mass"), "iterations"))
+        mix = _restarts([totals.get(step, 0.0) for step in range(iterations + 1)])
+        score = F.sum(F.col("mass") * F.get(F.lit(mix), F.col("step")))
+        return materialize(walks.groupBy("node").agg(score.alias("score")))
+
+
+def _step(walk: DataFrame, flows: DataFrame) -> DataFrame:
+    """The links' shuffle is reused by every step, and a step's result is already by node."""
+    return (
+        flows.join(walk.select("node", "mass").hint("shuffle_hash"), "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
+    )
+
+
+def _restarts(totals: Sequence[float]) -> list[float]:
+    """What each node was given afresh 0, 1, 2... iterations ago, so that scores add up to 1."""
+    given: list[float] = []
+    for _ in totals:
+        still_flowing = sum(amount * total for amount, total in zip(given, totals[1:]))
+        given.insert(0, (1 - still_flowing) / (totals[0] or 1))
+    return given
 
 
 def _out_weights(links: DataFrame) -> DataFrame:
     sources = links.select(F.col("source").alias("node"), "weight")
     ends = stack([sources, links.select(F.col("target").alias("node"))]).dropna(subset="node")
     return ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-
-
-def _flows(links: DataFrame, nodes: DataFrame, even: float, folder: StoragePath) -> DataFrame:
-    """``source``, ``target`` and the ``share`` of the source's score that flows between them."""
-    direct = links.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
-    )
-    dead_ends = nodes.where(_is_dead_end()).select(F.col("node").alias("target"))
-    into_pool = direct.join(dead_ends, "target", "left_semi").drop("target")
-    from_pool = nodes.select(F.col("node").alias("target"), F.lit(even).alias("share"))
-    within_pool = dead_ends.agg((F.count("*") * even).alias("share"))
-    return materialize(stack([direct, into_pool, from_pool, within_pool]), folder)
