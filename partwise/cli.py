@@ -19,12 +19,14 @@ from partwise.catalog.partitions import in_partitions
 from partwise.errors import PartwiseError
 from partwise.jobs import all_jobs
 from partwise.models import forecast, propensity, segments
+from partwise.operators.backup import BackupSet
 from partwise.operators.compaction import compact
 from partwise.operators.deduplication import remove_repeats
 from partwise.operators.journal import LoadJournal
 from partwise.operators.load_queue import Loader, load_files
 from partwise.operators.migration import convert_format
 from partwise.operators.retention import archive_definition, archive_expired
+from partwise.operators.rewriting import erase
 from partwise.operators.statistics import analyze, partition_sizes
 from partwise.plans.explain import plan_text
 from partwise.plans.loads import Outcome, Status, requests_from
@@ -182,6 +184,27 @@ def _archive(arguments: Arguments) -> None:
         print(f"archived {partition.name}")
 
 
+def _backup(arguments: Arguments) -> None:
+    """Back a table up, copying only the partitions that changed since its last backup."""
+    table = _table(arguments)
+    backup = BackupSet(table.spark, arguments.folder).take(table)
+    print(f"backup {backup.number}: copied {len(backup.copied)} partitions")
+
+
+def _restore(arguments: Arguments) -> None:
+    """Make a new table from a backup."""
+    warehouse = _warehouse(arguments)
+    backups = BackupSet(warehouse.spark, arguments.folder)
+    _print_table(backups.restore(warehouse, _table_name(arguments), arguments.number))
+
+
+def _erase(arguments: Arguments) -> None:
+    """Remove the rows that match the result of a query in its columns."""
+    table = _table(arguments)
+    for partition in erase(table, table.warehouse.sql(arguments.query, arguments.database)):
+        print(f"erased rows from {partition.name}")
+
+
 def _export(arguments: Arguments) -> None:
     """Write partitions as comma-separated files that the loader can take in."""
     table = _table(arguments)
@@ -208,7 +231,8 @@ def _report(arguments: Arguments) -> None:
         inspect.signature(report).bind(rows, **parameters)
     except (TypeError, ValueError) as error:
         raise PartwiseError(f"{arguments.name}: {error}; use --set") from error
-    _emit(report(rows, **parameters), arguments)
+    with discarding_scratch():
+        _emit(report(rows, **parameters), arguments)
 
 
 def _jobs(arguments: Arguments) -> None:
@@ -285,6 +309,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--to", required=True, metavar="FOLDER")
     option("--refused-to", required=True, metavar="FOLDER", help="for rows that need quoting")
 
+    add("backup", _backup, table)("folder", help="the folder of this table's backups")
+    option = add("restore", _restore, table)
+    option("folder", help="the folder of a table's backups")
+    option("--number", type=int, help="which backup; default: the latest")
+
+    add("erase", _erase, table)("query", help="like 'SELECT user_id FROM closed_accounts'")
     add("tables", _tables)
     add("describe", _describe, table)
     add("compact", _compact, table, selection)

@@ -9,41 +9,45 @@ from pyspark.sql import functions as F
 
 from partwise import shop
 from partwise.catalog import Warehouse
+from partwise.functions.hashing import row_hash
 from partwise.functions.times import calendar_date, real_date, utc_date
 from partwise.jobs.inputs import dataset_table
+from partwise.operators.backup import BackupSet
 from partwise.operators.compaction import compact
 from partwise.operators.deduplication import remove_repeats
 from partwise.operators.loading import load_routed
 from partwise.operators.migration import convert_format
 from partwise.operators.retention import archive_definition, archive_expired
-from partwise.operators.rewriting import refile
+from partwise.operators.rewriting import erase, refile
 from partwise.operators.statistics import analyze, column_statistics, partition_sizes
-from partwise.plans.writes import clustered_by
+from partwise.plans.writes import clustered_by, clustering_for
 from partwise.reports import audits
 from partwise.runtime.frames import equal_on, stack
+from partwise.runtime.session import map_concurrently
 from partwise.sources.datasets import read_dataset
 
 COMPACTED_DATES = ("2024-01-01", "2024-01-31")
 KEEP_LOGS_FROM = {"year": 2024, "month": 2, "day": 15}
 AUDITED_DAYS = (datetime.date(2024, 1, 1), datetime.date(2024, 3, 31))
 
-# Events are appended in a batch for each of these groups of types, and one for all others.
-EVENT_BATCHES = (("view",), ("click",), ("login", "logout"))
+# Accounts without an event in this or a later partition are no longer active.
+ACTIVE_FROM = "2024-03-01"
+
+EVENT_BATCHES = 4
 
 
 def partition_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all events in several batches, compact January, and report on every partition."""
     table = Warehouse.scratch(spark).create_table("user_events", shop.EVENTS)
-    remaining = read_dataset(spark, data_dir, "user_events")
-    for event_types in EVENT_BATCHES:
-        in_batch = F.col("event_type").isin(*event_types)
-        load_routed(table, remaining.where(in_batch))
-        remaining = remaining.where(~in_batch | F.col("event_type").isNull())
-    load_routed(table, remaining)
+    events = read_dataset(spark, data_dir, "user_events")
+    cluster = clustering_for(events, ["date"])
+    batch = F.pmod(row_hash(shop.EVENTS.column_names), EVENT_BATCHES)
+    for number in range(EVENT_BATCHES):
+        table.append(cluster(events.where(batch == number)), clustered=True)
 
-    chosen = F.col("date").between(*COMPACTED_DATES)
-    sizes = table.collect_by_partition(partition_sizes(table))
-    compact(table, chosen)
+    (first, last), sizes = COMPACTED_DATES, table.collect_by_partition(partition_sizes(table))
+    chosen = F.col("date").between(first, last)
+    compact(table, sizes=[(day, size) for day, size in sizes if first <= (size.date or "") <= last])
 
     before = table.partition_frame(
         ((partition, size.file_count) for partition, size in sizes), "files_before bigint"
@@ -84,6 +88,33 @@ def late_events_refile(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.scan()
 
 
+def dormant_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase all events of the accounts that are no longer active, from every daily partition."""
+    table = dataset_table(spark, data_dir, "user_events")
+    users = table.scan().dropna(subset="user_id").groupBy("user_id").agg(
+        F.max("date").alias("last")
+    )
+    erase(table, users.where(F.coalesce("last", F.lit("")) < ACTIVE_FROM).select("user_id"))
+    return table.scan()
+
+
+def table_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the sales table up before and after a backfill, drop it, and restore both states."""
+    warehouse = Warehouse.scratch(spark)
+    backups = BackupSet(spark, (warehouse.root / "backups").uri)
+    table = dataset_table(spark, data_dir, "sales_data", warehouse)
+    before = backups.take(table)
+    load_routed(table, read_dataset(spark, data_dir, "sales_revisions"), overwrite=True)
+    after = backups.take(table)
+    warehouse.drop_table(table.name)
+
+    def restored(number: int) -> DataFrame:
+        rows = backups.restore(warehouse, f"sales_at_backup_{number}", number).scan()
+        return rows.select(F.lit(number).alias("backup_no"), "*")
+
+    return stack(map_concurrently(spark, restored, [before.number, after.number]))
+
+
 def partition_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring folders of log files that no table knows under a table, without rewriting any."""
     warehouse, definition = Warehouse.scratch(spark), shop.LOGS.stored_as("parquet")

@@ -1,6 +1,6 @@
 """The results of the maintenance jobs, stated in DuckDB's SQL."""
 
-from partwise.jobs.shared_sql import EVENT_DAY, SALE_DAY, STORED_EVENTS
+from partwise.jobs.shared_sql import EVENT_DAY, SALE_COLUMNS, SALE_DAY, STORED_EVENTS
 
 COMPACTED_CONTENTS = """
     SELECT nullif(date, '') AS date, date BETWEEN '2024-01-01' AND '2024-01-31' AS compacted,
@@ -21,6 +21,20 @@ LATE_EVENTS_REFILE = f"""
     SELECT * REPLACE (coalesce({EVENT_DAY}::VARCHAR, date) AS date) FROM ({STORED_EVENTS})
 """
 
+DORMANT_USER_ERASURE = f"""
+    SELECT * FROM ({STORED_EVENTS})
+    WHERE user_id IS NULL
+       OR user_id IN (SELECT user_id FROM user_events WHERE date >= '2024-03-01')
+"""
+
+TABLE_BACKUP_RESTORE = f"""
+    SELECT 1 AS backup_no, {SALE_COLUMNS} FROM sales_data
+    UNION ALL
+    SELECT 2, {SALE_COLUMNS} FROM sales_data ANTI JOIN sales_revisions USING (year, month)
+    UNION ALL
+    SELECT 2, {SALE_COLUMNS} FROM sales_revisions
+"""
+
 PARTITION_RECOVER = """
     SELECT year, month, day, count(*) AS row_count,
            coalesce(sum(length(message)), 0)::BIGINT AS message_chars

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise import shop
-from partwise.catalog import Warehouse
+from partwise.catalog import TableName, Warehouse
 from partwise.catalog.formats import breaks_plain_text
 from partwise.catalog.table import DESCRIPTION_SCHEMA
 from partwise.jobs.inputs import DATASET_DEFINITIONS, REPORT_MONTH, dataset_table, fill_table
-from partwise.operators.bucketing import aggregate_by_bucket_key, bucket_count
+from partwise.operators.bucketing import aggregate_by_bucket_key, append_bucketed, bucket_count
 from partwise.operators.creation import TableRequest, run_table_requests
 from partwise.operators.loading import load_routed
+from partwise.operators.sql_queue import SqlRequest, run_sql_requests
 from partwise.operators.statistics import count_rows, scan_cost
 from partwise.reports.events import user_figures
 from partwise.runtime.frames import collect_control, control_frame
@@ -101,11 +103,12 @@ def text_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucketed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store events bucketed by user, and summarise each user without a shuffle."""
-    buckets = bucket_count(dataset_path(spark, data_dir, "user_events").size())
     events = read_dataset(spark, data_dir, "user_events")
+    dates = events.select("date").distinct().count()
+    buckets = bucket_count(dataset_path(spark, data_dir, "user_events").size(), dates)
     definition = shop.EVENTS.bucketed(buckets, "user_id")
-    table = fill_table(Warehouse.scratch(spark), "user_events", definition, events)
-    return aggregate_by_bucket_key(table, *user_figures())
+    table = Warehouse.scratch(spark).create_table("user_events", definition)
+    return aggregate_by_bucket_key(table, *user_figures(), hot=append_bucketed(table, events))
 
 
 def partition_add(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +162,29 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = DAILY_OVERVIE
 
     The markers ``:year`` and ``:month`` stand for the report month.
     """
-    warehouse = Warehouse.scratch(spark)
-    map_concurrently(
-        spark, lambda name: dataset_table(spark, data_dir, name, warehouse), DATASET_DEFINITIONS
+    return _sql_warehouse(spark, data_dir, DATASET_DEFINITIONS).sql(statement, **REPORT_MONTH)
+
+
+def sql_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all users' SQL statements in order, and return every row or error that they give."""
+    names = "analytics.sales_data", "analytics.user_events", "default.app_logs"
+    rows = collect_control(read_dataset(spark, data_dir, "sql_requests"), "SQL requests")
+    return run_sql_requests(
+        _sql_warehouse(spark, data_dir, names), (SqlRequest(*row) for row in rows)
     )
-    return warehouse.sql(statement, **REPORT_MONTH)
+
+
+def _sql_warehouse(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Warehouse:
+    """Datasets as tables that SQL finds under their plain names, with all times in UTC."""
+    warehouse = Warehouse.isolated(spark)
+    session = warehouse.spark
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+
+    def fill(name: str) -> None:
+        dataset = TableName.parse(name).table
+        fill_table(
+            warehouse, name, DATASET_DEFINITIONS[dataset], read_dataset(session, data_dir, dataset)
+        )
+
+    map_concurrently(session, fill, names)
+    return warehouse

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import itertools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,25 @@ from pyspark.sql import functions as F
 from partwise import shop
 from partwise.catalog import Table, Warehouse
 from partwise.demo import run_demo
-from partwise.jobs.inputs import REPORT_MONTH, feed_tables, read_delivery, read_load_requests
+from partwise.jobs.inputs import (
+    REPORT_MONTH,
+    feed_tables,
+    fill_table,
+    read_delivery,
+    read_load_requests,
+)
+from partwise.jobs.maintenance import KEEP_LOGS_FROM
 from partwise.operators.journal import LoadJournal
 from partwise.operators.load_queue import Loader
-from partwise.operators.loading import load_sound_files
+from partwise.operators.loading import load_routed, load_sound_files
+from partwise.operators.migration import convert_format
+from partwise.operators.retention import archive_definition, archive_expired
 from partwise.plans.loads import OUTCOME_SCHEMA, Outcome
 from partwise.reports.deliveries import reconcile_loads
 from partwise.reports.sales import monthly_sales, product_sales_in_month
 from partwise.runtime.frames import control_frame, stack
 from partwise.runtime.session import map_concurrently
+from partwise.sources.datasets import read_dataset
 
 logger = logging.getLogger(__name__)
 
@@ -104,6 +115,50 @@ def analytics_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(reports).select(*columns)
 
 
+def warehouse_across_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill, replace, reload, convert and archive, each command finding the warehouse anew.
+
+    Returns every partition that a last command then finds, with its format and rows.
+    """
+    warehouse = Warehouse.scratch(spark)
+    rows = {
+        name: read_dataset(spark, data_dir, name)
+        for name in ("sales_data", "user_events", "app_logs")
+    }
+    first_tables = [
+        ("sales_data", shop.SALES, rows["sales_data"]),
+        ("user_events", shop.EVENTS, rows["user_events"].where(F.col("date") != "")),
+        ("app_logs", shop.LOGS.stored_as("orc"), rows["app_logs"]),
+    ]
+    map_concurrently(spark, lambda table: fill_table(warehouse, *table), first_tables)
+
+    warehouse.reopened().create_table("sales_data", shop.SALES, replace=True)
+
+    sales = warehouse.reopened().table("sales_data")
+    load_routed(sales, read_dataset(spark, data_dir, "sales_revisions"))
+    sales.add_partitions([{"year": 2024, "month": 12}])
+
+    convert_format(warehouse.reopened(), "user_events", "parquet")
+
+    logs = warehouse.reopened().table("app_logs")
+    archive = logs.warehouse.create_table("logs_archive", archive_definition(logs.definition, 2))
+    archive_expired(logs, archive, KEEP_LOGS_FROM)
+
+    def listed(table: Table) -> list[tuple]:
+        counts, storage_format = (
+            table.row_counts(table.partitions()), table.definition.storage_format
+        )
+        return [
+            (table.name.table, one.name, storage_format, count) for one, count in counts.items()
+        ]
+
+    return control_frame(
+        spark,
+        itertools.chain(*map_concurrently(spark, listed, warehouse.reopened().tables())),
+        "table_name string, partition_name string, storage_format string, row_count bigint",
+    )
+
+
 def _loaded(table: Table, outcomes: list[Outcome]) -> list[tuple[str, str, int, int]]:
     last_requests = {
         outcome.partition_name: outcome.request_id

@@ -121,3 +121,19 @@ ANALYTICS_WALKTHROUGH = f"""
     UNION ALL
     SELECT 'month', year, month, NULL, count(*), sum(amount) FROM loaded GROUP BY year, month
 """
+
+WAREHOUSE_ACROSS_SESSIONS = """
+    SELECT 'sales_data' AS table_name, printf('year=%d/month=%d', year, month) AS partition_name,
+           'parquet' AS storage_format, sum(counted)::BIGINT AS row_count
+    FROM (SELECT year, month, 1 AS counted FROM sales_revisions UNION ALL SELECT 2024, 12, 0)
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'user_events', 'date=' || date, 'parquet', count(*)
+    FROM user_events WHERE date <> '' GROUP BY ALL
+    UNION ALL
+    SELECT 'app_logs', printf('year=%d/month=%d/day=%d', year, month, day), 'orc', count(*)
+    FROM app_logs WHERE (year, month, day) >= (2024, 2, 15) GROUP BY ALL
+    UNION ALL
+    SELECT 'logs_archive', printf('year=%d/month=%d', year, month), 'parquet', count(*)
+    FROM app_logs WHERE (year, month, day) < (2024, 2, 15) GROUP BY ALL
+"""

@@ -1,57 +1,80 @@
-"""Per-key aggregation over a bucketed table, where the rows already lie together."""
+"""Filling a bucketed table, and aggregating it per key where the rows already lie together."""
 
 from __future__ import annotations
 
+import json
 import math
 import statistics
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from partwise.catalog import Table
 from partwise.operators.statistics import file_inventory
 
-BUCKET_BYTES = 256 * 2**20
+FILE_BYTES = 64 * 2**20
 MIN_BUCKETS = 4
-MAX_BUCKETS = 16_384
 
-# A bucket is hot if it has this many times the median's rows, and enough of them to matter.
-# Rows are counted and not bytes, because a hot key's rows tend to compress very well.
+# The most that Spark accepts by default.
+MAX_BUCKETS = 100_000
+
+# A bucket is hot if it has this many times the median's rows. Rows are counted and not bytes,
+# because a hot key's rows tend to compress very well.
 HOT_BUCKET_FACTOR = 2
-MIN_HOT_ROWS = 1_000_000
 
 
-def bucket_count(table_bytes: int) -> int:
-    """A number of buckets that keeps one bucket a reasonable task."""
-    return min(max(math.ceil(table_bytes / BUCKET_BYTES), MIN_BUCKETS), MAX_BUCKETS)
+def bucket_count(table_bytes: int, partitions: int) -> int:
+    """Every partition gets a file per bucket, so this is the number that sizes those files well."""
+    files_per_partition = math.ceil(table_bytes / max(partitions, 1) / FILE_BYTES)
+    return min(max(files_per_partition, MIN_BUCKETS), MAX_BUCKETS)
+
+
+def append_bucketed(table: Table, rows: DataFrame) -> list[int]:
+    """Append rows, and return the buckets that are hot among them, counted during the write."""
+    bucketing, counted = table.definition.bucketing, Observation()
+    typed = {
+        field.name: F.col(field.name).cast(field.value_type) for field in table.definition.columns
+    }
+    # With room for every bucket, the sketch counts exactly.
+    sizes = f"approx_top_k({bucketing.number_sql}, {bucketing.buckets}, {2 * bucketing.buckets})"
+    table.append(
+        rows.withColumns(typed).observe(counted, F.expr(f"to_json({sizes})").alias("sizes"))
+    )
+    entries = json.loads(counted.get.get("sizes", "[]"))
+    return _hot_among(table, {entry["item"]: entry["count"] for entry in entries})
 
 
 def aggregate_by_bucket_key(
-    table: Table, *aggregates: Column, min_hot_rows: int = MIN_HOT_ROWS
+    table: Table, *aggregates: Column, hot: Collection[int] | None = None
 ) -> DataFrame:
     """Group a table by its bucket columns without redistributing its rows.
 
     One task aggregates each bucket, with no exchange at all. A hot key would make its bucket's
-    task the whole job, so hot buckets are aggregated file split by file split instead, and only
-    their partial results are exchanged.
+    task the whole job, so ``hot`` buckets are aggregated file split by file split instead, and only
+    their partial results are exchanged. If they aren't given, they are found from the files.
     """
     keys = table.definition.bucketing.columns
-    rows, hot = table.scan(), hot_buckets(table, min_hot_rows)
+    rows, hot = table.scan(), hot_buckets(table) if hot is None else hot
     if not hot:
         return rows.groupBy(*keys).agg(*aggregates)
-    is_hot = _bucket_of(F.col("_metadata.file_name")).isin(hot)
+    is_hot = _bucket_of(F.col("_metadata.file_name")).isin(*hot)
     in_place = rows.where(~is_hot).groupBy(*keys).agg(*aggregates)
     # Bucketing says nothing about a struct of the keys, so Spark plans an ordinary split scan.
     split = rows.where(is_hot).groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
     return in_place.unionByName(split.select("*", "_key.*").drop("_key"))
 
 
-def hot_buckets(table: Table, min_hot_rows: int = MIN_HOT_ROWS) -> list[int]:
-    """The buckets that are both large and much larger than the others."""
+def hot_buckets(table: Table) -> list[int]:
+    """The buckets that hold many more rows than the others. Opens every file of the table."""
     per_bucket = file_inventory(table).groupBy(_bucket_of(F.col("file_name"))).sum("row_count")
-    sizes = dict.fromkeys(range(table.definition.bucketing.buckets), 0) | dict(per_bucket.collect())
-    threshold = max(min_hot_rows, HOT_BUCKET_FACTOR * statistics.median_low(sizes.values()))
-    return [bucket for bucket, size in sizes.items() if size > threshold]
+    return _hot_among(table, dict(per_bucket.collect()))
+
+
+def _hot_among(table: Table, rows_by_bucket: Mapping[int, int]) -> list[int]:
+    sizes = [rows_by_bucket.get(bucket, 0) for bucket in range(table.definition.bucketing.buckets)]
+    threshold = HOT_BUCKET_FACTOR * statistics.median_low(sizes)
+    return [bucket for bucket, size in enumerate(sizes) if size > threshold]
 
 
 def _bucket_of(file_name: Column) -> Column:

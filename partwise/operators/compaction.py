@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,11 +23,16 @@ def compact(
     *,
     target_file_bytes: int = TARGET_FILE_BYTES,
     min_file_rows: int = MIN_FILE_ROWS,
+    sizes: Iterable[tuple[Partition, Row]] | None = None,
 ) -> list[Partition]:
     """Compact the partitions that ``where`` selects, in one job, and return those rewritten.
 
-    Rows don't change. A partition that has few enough files already is left alone.
+    Rows don't change. A partition that has few enough files already is left alone. A caller that
+    has collected the ``partition_sizes`` of the partitions to compact can pass them as ``sizes``.
     """
+    table.finish_pending()
+    if sizes is None:
+        sizes = table.collect_by_partition(partition_sizes(table, where))
     bucketing = table.definition.bucketing
 
     def files_needed(size: Row) -> int:
@@ -35,7 +41,7 @@ def compact(
 
     targets = {
         partition: files_needed(size)
-        for partition, size in table.collect_by_partition(partition_sizes(table, where))
+        for partition, size in sizes
         if files_needed(size) < size.file_count
     }
     if targets and bucketing:

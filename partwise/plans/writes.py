@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,20 @@ MAX_FILE_FACTOR = 2
 
 
 def clustered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, such that every task holds few partitions.
+    """The same rows, such that every task holds few partitions."""
+    return clustering_for(rows, keys)(rows)
+
+
+def clustering_for(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """What to do to these rows, or to any part of them, so that every task holds few partitions.
 
     Exports and backfills mostly arrive in partition order. A scan of the key columns alone finds
     that out, and saves shuffling everything. ``rows`` should therefore come straight from files.
     """
     if rows.rdd.getNumPartitions() <= 1:
         # One task would write all partitions in turn.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        return lambda part: part.repartition(tasks, *keys)
     files, tasks, partitions = (
         rows.select(F.spark_partition_id().alias("_task"), *keys)
         .distinct()
@@ -28,4 +34,4 @@ def clustered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .first()
     )
     in_order = files <= MAX_FILE_FACTOR * (tasks + partitions)
-    return rows if in_order else rows.hint("rebalance", *keys)
+    return lambda part: part if in_order else part.hint("rebalance", *keys)

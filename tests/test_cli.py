@@ -79,3 +79,13 @@ def test_a_report_runs_on_a_table_with_its_parameters(run, database):
     printed = run(*report, "--set", "month=01")
     assert "Mug" in printed and "Pan" not in printed
     assert "month" in run(*report, status=1)
+
+
+def test_back_up_erase_and_restore(run, database, tmp_path):
+    table = ("-d", database, "-t", "t")
+    run("create", *table, "-c", "id int", "-p", "p int")
+    run("sql", f"INSERT INTO {database}.t VALUES (1, 1), (2, 2)")
+    assert run("backup", *table, tmp_path / "backups") == "backup 1: copied 2 partitions\n"
+    assert run("erase", *table, "SELECT 2 AS id") == "erased rows from p=2\n"
+    run("restore", "-d", database, "-t", "old", tmp_path / "backups")
+    assert "|  2|  2|" in run("sql", "-d", database, "TABLE old EXCEPT TABLE t")

@@ -12,11 +12,11 @@ from partwise.jobs.maintenance import partition_compact
 from partwise.jobs.maintenance_sql import COMPACTED_CONTENTS
 from partwise.jobs.tables import pruning_report
 from partwise.jobs.tables_sql import JANUARY_ROW_COUNTS
-from partwise.operators import deduplication, retention, statistics
+from partwise.operators import deduplication, retention, rewriting, statistics
 from partwise.operators.compaction import compact
 from partwise.operators.deduplication import append_unseen, remove_repeats
 from partwise.operators.migration import convert_format, differing_partitions
-from partwise.operators.rewriting import refile, upsert
+from partwise.operators.rewriting import erase, refile, upsert
 from partwise.shop import EVENTS, LOGS, SALES
 from tests.helpers import (
     assert_matches_sql,
@@ -163,6 +163,43 @@ def test_a_rewrite_that_fails_midway_keeps_all_rows(warehouse, monkeypatch, rewr
     assert bag(table.scan()) == bag(rows * 2)
 
 
+@pytest.mark.parametrize("stopped_in", ["_replace", "_empty"])
+@pytest.mark.parametrize(
+    "move",
+    [
+        lambda table: refile(table, {"month": F.col("id").cast("int")}),
+        lambda table: upsert(table, frame(table.spark, SALES, [sale(2, 2)]), ["id"]),
+    ],
+    ids=["refile", "upsert"],
+)
+def test_a_move_that_stops_before_its_old_partition_is_cleared_doubles_nothing(
+    warehouse, monkeypatch, move, stopped_in
+):
+    table = filled(warehouse, SALES, [sale(2, 1), sale(None, 2), sale(3, 3)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, stopped_in, lambda *_, **__: 1 / 0)
+        move(table)
+    move(warehouse.reopened().table("t"))
+    (table,) = warehouse.reopened().tables()
+    assert bag(table.scan()) == bag([sale(2, 2), sale(None, 2), sale(3, 3)])
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_erasure_leaves_no_copy_and_spares_other_partitions(
+    spark, warehouse, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(rewriting, "MAX_BROADCAST_KEY_BYTES", max_broadcast)
+    kept = [event(None, "a"), event(2, "c")] * 2
+    erased = [event(1, date, "forget me") for date in ("a", "b", None)]
+    table = filled(warehouse, EVENTS.stored_as("textfile"), kept + erased)
+    untouched, users = data_files(table, "date=c"), spark.range(1, 2).toDF("user_id")
+    assert [partition.values for partition in erase(table, users)] == [(None,), ("a",), ("b",)]
+    assert erase(table, users) == []
+    assert bag(table.scan()) == bag(kept) and data_files(table, "date=c") == untouched
+    files = [path for path in local(warehouse.root).rglob("*") if path.is_file()]
+    assert not any(b"forget me" in path.read_bytes() for path in files)
+
+
 class TestRetention:
     KEEP_FROM = "year=2024,month=2,day=2"
     OLD = [("a", "two\nlines", None, 2024, 1, 31)] * 2 + [("b", "", "INFO", 2024, 2, 1)]

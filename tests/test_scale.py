@@ -6,8 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from partwise import define_table, load_partition
-from partwise.jobs import all_jobs
-from partwise.operators.bucketing import aggregate_by_bucket_key, hot_buckets
+from partwise.jobs import all_jobs, maintenance
+from partwise.operators import pagerank
+from partwise.operators.bucketing import (
+    aggregate_by_bucket_key,
+    append_bucketed,
+    bucket_count,
+    hot_buckets,
+)
+from partwise.operators.deduplication import unseen_rows
 from partwise.operators.totals import with_group_totals
 from partwise.plans.explain import plan_text
 from partwise.plans.writes import clustered_by
@@ -74,11 +81,11 @@ def test_a_giant_group_gets_its_totals_in_many_tasks(skewed_events):
 
 def test_only_a_hot_bucket_is_split_and_only_partial_results_move(warehouse, skewed_events):
     table = warehouse.create_table("t", EVENTS.bucketed(8, "user_id"))
-    table.append(skewed_events)
-    assert len(hot_buckets(table, min_hot_rows=1)) == 1
+    hot = append_bucketed(table, skewed_events)
+    assert len(hot) == 1 and hot == hot_buckets(table)
 
-    in_place = aggregate_by_bucket_key(table, *user_figures())
-    split = aggregate_by_bucket_key(table, *user_figures(), min_hot_rows=1)
+    in_place = aggregate_by_bucket_key(table, *user_figures(), hot=[])
+    split = aggregate_by_bucket_key(table, *user_figures())
     assert "Exchange" not in plan_text(in_place)
     assert re.findall(r"Bucketed: (\w+)", plan_text(split)) == ["true", "false"]
     expected = skewed_events.groupBy("user_id").agg(*user_figures())
@@ -105,3 +112,40 @@ def test_top_products_scan_once_and_cut_before_the_shuffle(spark, data_root):
     top.collect()
     final = plan_text(top, "simple").partition("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and re.search("WindowGroupLimit.*Partial", final)
+
+
+@pytest.mark.parametrize("terabytes", [1, 100])
+def test_bucket_files_stay_large(terabytes):
+    files = 91 * bucket_count(terabytes * 10**12, partitions=91)
+    assert 60e6 < terabytes * 10**12 / files < 70e6
+
+
+def test_a_large_batch_shuffles_only_digests_of_stored_rows(warehouse, skewed_events):
+    table = warehouse.create_table("t", EVENTS)
+    table.append(skewed_events)
+    plan = plan_text(unseen_rows(table, skewed_events, max_broadcast=0), "simple")
+    above_stored_scan = plan.partition("FileScan orc")[0].splitlines()[-2]
+    assert re.search(r"Project \[null AS user_id.*null AS event_data.*sha2", above_stored_scan)
+    assert plan.count("Exchange") == 1 and re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_page_rank_joins_on_no_key_that_all_pages_share(spark, monkeypatch):
+    step, busiest = pagerank._step, []
+
+    def recording(walk, flows):
+        busiest.append(max(bag(flows.select("node")).values()))
+        return step(walk, flows)
+
+    monkeypatch.setattr(pagerank, "_step", recording)
+    links = spark.range(500).selectExpr("id AS source", "id + 500 AS target", "1 AS weight")
+    assert pagerank.page_rank(links, 1).agg(F.sum("score")).first()[0] == pytest.approx(1)
+    assert busiest == [1]
+
+
+def test_the_compaction_job_probes_its_input_once(spark, data_root, monkeypatch):
+    probe, probes = maintenance.clustering_for, []
+    monkeypatch.setattr(
+        maintenance, "clustering_for", lambda *both: probes.append(1) or probe(*both)
+    )
+    maintenance.partition_compact(spark, data_root / "sf0.001")
+    assert probes == [1]
