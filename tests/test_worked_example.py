@@ -1,8 +1,5 @@
 """From files on disk to ordered reports, with figures small enough to add up by hand."""
 
-import itertools
-import json
-
 import pytest
 
 from partwise import load_files
@@ -11,31 +8,52 @@ from partwise.reports import events, sales
 from partwise.shop import EVENTS, SALES
 from tests.helpers import bag, tuples
 
-# Made-up sales of 2024: each month's first day, then a product and an amount per day.
-MONTHS = {
-    1: (15, "ABCAB", [100.50, 250.75, 75.25, 120.00, 300.00]),
-    2: (1, "CABCA", [85.50, 110.25, 275.00, 90.75, 135.50]),
-    3: (1, "BCABC", [320.00, 95.25, 125.75, 280.50, 88.00]),
+# The example data of FIXTURES.md, section 2: its three sales files of 2024, by month.
+SALES_FILES = {
+    1: [
+        "1,Product A,100.50,2024-01-15",
+        "2,Product B,250.75,2024-01-16",
+        "3,Product C,75.25,2024-01-17",
+        "4,Product A,120.00,2024-01-18",
+        "5,Product B,300.00,2024-01-19",
+    ],
+    2: [
+        "6,Product C,85.50,2024-02-01",
+        "7,Product A,110.25,2024-02-02",
+        "8,Product B,275.00,2024-02-03",
+        "9,Product C,90.75,2024-02-04",
+        "10,Product A,135.50,2024-02-05",
+    ],
+    3: [
+        "11,Product B,320.00,2024-03-01",
+        "12,Product C,95.25,2024-03-02",
+        "13,Product A,125.75,2024-03-03",
+        "14,Product B,280.50,2024-03-04",
+        "15,Product C,88.00,2024-03-05",
+    ],
 }
 
-# Made-up events, a minute apart from 2024-01-15 08:00 UTC.
-FIRST_SECOND = 1_705_305_600
-VISIT = [
-    ("login", {"ip": "192.0.2.7"}),
-    ("click", {"page": "home", "element": "button"}),
-    ("purchase", {"product": "Product A", "amount": 100.5}),
-    ("logout", {"session": "s1"}),
-]
+# The same example's two event files, by day. Events are a minute apart from 08:00 UTC.
+EVENT_FILES = {
+    "2024-01-15": [
+        (1, "login", '{"ip":"192.168.1.100"}', 1705305600),
+        (2, "click", '{"page":"home","element":"button"}', 1705305660),
+        (3, "view", '{"page":"product","id":"123"}', 1705305720),
+        (4, "logout", '{"session":"abc123"}', 1705305780),
+    ],
+    "2024-01-16": [
+        (5, "login", '{"ip":"192.168.1.101"}', 1705392000),
+        (6, "purchase", '{"product":"Product A","amount":100.50}', 1705392060),
+        (7, "view", '{"page":"checkout"}', 1705392120),
+        (8, "logout", '{"session":"def456"}', 1705392180),
+    ],
+}
 
 
 def test_sales_files_to_reports(warehouse, tmp_path):
-    table, ids = warehouse.create_table("sales", SALES), itertools.count(1)
-    for month, (first_day, products, amounts) in MONTHS.items():
-        lines = [
-            f"{next(ids)},Product {product},{amount:.2f},2024-{month:02d}-{day:02d}\n"
-            for day, (product, amount) in enumerate(zip(products, amounts), first_day)
-        ]
-        (tmp_path / "month.csv").write_text("".join(lines))
+    table = warehouse.create_table("sales", SALES)
+    for month, lines in SALES_FILES.items():
+        (tmp_path / "month.csv").write_text("\n".join(lines))
         load_files(warehouse, "sales", str(tmp_path / "month.csv"), f"year=2024,month={month:02d}")
 
     assert tuples(sales.monthly_sales(table.scan())) == [
@@ -59,14 +77,14 @@ def test_sales_files_to_reports(warehouse, tmp_path):
 
 def test_event_file_to_timeline(warehouse, tmp_path):
     table = warehouse.create_table("events", EVENTS)
-    rows = [
-        (minute, kind, json.dumps(payload, separators=",:"))
-        for minute, (kind, payload) in enumerate(VISIT)
-    ]
-    lines = [f"{user},{kind},{data},{FIRST_SECOND + 60 * user}\n" for user, kind, data in rows]
-    (tmp_path / "day.csv").write_text("".join(reversed(lines)))
-    load_files(warehouse, "events", str(tmp_path / "day.csv"), "date='2024-01-15'")
+    for date, rows in EVENT_FILES.items():
+        (tmp_path / "day.csv").write_text(
+            "\n".join(",".join(map(str, row)) for row in reversed(rows))
+        )
+        load_files(warehouse, "events", str(tmp_path / "day.csv"), f"date='{date}'")
 
     assert tuples(events.event_timeline(table.scan())) == [
-        (*row, f"2024-01-15 08:0{row[0]}:00", "2024-01-15") for row in rows
+        (*row[:3], f"{date} 08:0{minute}:00", date)
+        for date, rows in EVENT_FILES.items()
+        for minute, row in enumerate(rows)
     ]
