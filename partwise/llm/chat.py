@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def format_chats(
     role_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per segment of a conversation: its id, ``segment``, ``is_whole``, ``text`` and ``loss_spans``.
+    """Per conversation segment: its id, ``segment``, ``is_whole``, ``text`` and ``loss_spans``.
 
     A segment covers ``segment_turns`` turn numbers, so that no task gathers an endless
     conversation; nearly all conversations are whole in one. A loss span has the ``start``, from 0,
@@ -130,11 +131,12 @@ def format_chats(
         .withColumn("start", F.sum(size).over(in_order.orderBy("place")) - size + header)
     )
     span = F.struct("start", F.length(turn["text"]).cast("long").alias("length"))
+    loss_span = F.when(F.col("role").isin(*loss_roles), span)
     return (
         placed.groupBy("chat", "segment", "is_whole")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "rendered"))).alias("turns"),
-            F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("spans"),
+            F.sort_array(F.collect_list(loss_span)).alias("spans"),
         )
         .select(
             F.col("chat.id").alias(id_column),
@@ -166,7 +168,9 @@ def audit_chats(
     ``formatted_chars``. A digest needs one string, so here the segments of a conversation meet.
     """
     parsed = (template or ChatTemplate()).parse(F.col("text"))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     read = segments.withColumn("turns", F.explode(F.array(parsed))).select(
         named(id_column).alias("id"),
         "segment",
@@ -178,10 +182,12 @@ def audit_chats(
     )
 
     def joined(name: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "").alias(name)
+        in_order = F.sort_array(F.collect_list(F.struct("segment", name)))
+        return F.array_join(in_order[name], "").alias(name)
 
     sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
-    gathered = read.where(~F.col("is_whole")).groupBy("id").agg(*sums, joined("lines"), joined("loss"))
+    in_parts = read.where(~F.col("is_whole"))
+    gathered = in_parts.groupBy("id").agg(*sums, joined("lines"), joined("loss"))
     return (
         read.where("is_whole")
         .select(gathered.columns)
@@ -215,7 +221,5 @@ def _escapes(markers: Sequence[str]) -> list[Callable[[Column], Column]]:
     """Ever stronger escapes: none, backslashes, also whole markers, every character of a marker."""
     breaks = (f"(?<={_literal(marker[:-1])}){_literal(marker[-1])}" for marker in markers)
     patterns = r"\\", "|".join([r"\\", *breaks]), rf"[\\{_literal(''.join(markers))}]"
-    return [
-        lambda content: content,
-        *(lambda content, found=found: F.regexp_replace(content, found, r"\\$0") for found in patterns),
-    ]
+    escapes = (partial(F.regexp_replace, pattern=found, replacement=r"\\$0") for found in patterns)
+    return [lambda content: content, *escapes]

@@ -42,7 +42,7 @@ def slice_count(spark: SparkSession) -> int:
 
 
 def slice_offsets(rows: DataFrame, amount: Column, groups: Sequence[str]) -> DataFrame:
-    """Per group and ``slice``: its ``slice_total``, and the ``slice_offset`` of all earlier ones."""
+    """Per group and ``slice``: its ``slice_total``, and the ``slice_offset`` of earlier ones."""
     totals = rows.groupBy(*groups, "slice").agg(F.sum(amount).alias("slice_total"))
     so_far = F.sum("slice_total").over(Window.partitionBy(*groups).orderBy("slice"))
     return totals.withColumn("slice_offset", so_far - F.col("slice_total"))

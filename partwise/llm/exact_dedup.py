@@ -88,8 +88,8 @@ def misra_gries(digests: DataFrame, total: int, counters: int) -> DataFrame:
     """At most ``counters`` rows of ``digest`` and ``weight``, summarising ``total`` rows.
 
     A weight is short of the true count by at most ``total / (counters + 1)``, so every digest that
-    is more frequent is there. Rows are dealt into blocks regardless of their digest, and the blocks'
-    summaries are merged in a tree (Agarwal and others, "Mergeable Summaries", PODS 2012).
+    is more frequent is there. Rows are dealt into blocks regardless of their digest, and the
+    blocks' summaries are merged in a tree (Agarwal and others, "Mergeable Summaries", PODS 2012).
     """
     blocks = max(1, math.ceil(total / (counters * _SUMMARIES_PER_MERGE)))
     summary = digests.select(

@@ -1,9 +1,9 @@
 """The work that repeat removal does inside tasks: parsing, ordering suffixes, cutting texts.
 
 A window is the string of ``min_bytes`` at some position. The windows that start in one phrase have
-the same first trigger, their anchor, and together cover an excerpt. The bytes from the anchor on are
-the excerpt's lead. Anchor and lead follow from a window's own content, so equal windows always lie
-in excerpts with equal leads.
+the same first trigger, their anchor, and together cover an excerpt. The bytes from the anchor on
+are the excerpt's lead. Anchor and lead follow from a window's own content, so equal windows always
+lie in excerpts with equal leads.
 """
 
 from __future__ import annotations
@@ -76,11 +76,12 @@ class RepeatSearch:
                 content, bounds = flat_bytes(part["excerpt"])
                 owners, positions, starts = _windows(part, bounds)
                 rolling, middles = RollingHash(content), positions + self.min_bytes // 2
-                front, back = rolling.of(positions, middles), rolling.of(middles, positions + self.min_bytes)
-                yield _stretches(part, owners, starts, np.ones_like(starts), scramble(front) + back, front)
+                front = rolling.of(positions, middles)
+                whole = scramble(front) + rolling.of(middles, positions + self.min_bytes)
+                yield _stretches(part, owners, starts, np.ones_like(starts), whole, front)
 
     def compare(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Excerpts, sorted by lead, to the stretches of windows that occur in more than one place."""
+        """Excerpts, sorted by lead, to the stretches of windows that occur more than once."""
         for batch, leads in whole_groups(batches, ["lead"]):
             sizes_so_far = flat_bytes(batch["excerpt"])[1][leads[:-1]]
             cuts = leads[run_bounds(sizes_so_far // _SORT_BYTES)]

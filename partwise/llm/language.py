@@ -74,7 +74,9 @@ class LanguageFilters:
                     masks = is_gram * np.uint8(0xFF)
                     for probe in slots:
                         masks &= self.planes[number // 8].take(probe)
-                hits[rows, number] += np.add.reduceat(masks >> number % 8 & 1, starts, dtype=np.int32)
+                hits[rows, number] += np.add.reduceat(
+                    masks >> number % 8 & 1, starts, dtype=np.int32
+                )
         rates = self.false_positive_rates
         return np.clip((hits / np.maximum(grams, 1) - rates) / (1 - rates), 0, 1)
 
@@ -121,7 +123,8 @@ def fit_language_filters(
         .groupBy("language", "gram")
         .agg(F.sum("uses").alias("uses"))
     )
-    slices = _profiles(counts).groupBy("language").applyInArrow(_slice, "language string, bits binary")
+    profiles = _profiles(counts).groupBy("language")
+    slices = profiles.applyInArrow(_slice, "language string, bits binary")
     return LanguageFilters.from_slices(dict(collect_control(slices, "languages", MAX_LANGUAGES)))
 
 
@@ -225,7 +228,9 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [(hashes >> shift).view(np.int64) & ((1 << FILTER_BITS) - 1) for shift in shifts]
 
 
-def _gram_blocks(texts: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+def _gram_blocks(
+    texts: Sequence[str],
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block of symbols and n from 2: its texts, where they start, hashes, and which count.
 
     An n-gram lies within one word, and may begin or end with the word's edge.
@@ -241,7 +246,8 @@ def _gram_blocks(texts: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.n
         hashes, inside = (symbols[:size] + GOLDEN) * GOLDEN, np.True_
         for last in range(1, LONGEST_GRAM):
             hashes = (hashes + symbols[last : last + size]) * GOLDEN
-            yield rows, starts, hashes, inside if last > 1 else in_word[:size] | in_word[1 : size + 1]
+            is_gram = inside if last > 1 else in_word[:size] | in_word[1 : size + 1]
+            yield rows, starts, hashes, is_gram
             inside = inside & in_word[last : last + size]
 
 

@@ -50,7 +50,9 @@ class MergeTable:
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str):
         self._alphabet = _byte_alphabet()
-        names = [*self._alphabet, *(byte + suffix for byte in self._alphabet), *map("".join, merges)]
+        names = [
+            *self._alphabet, *(byte + suffix for byte in self._alphabet), *map("".join, merges)
+        ]
         age = {name: position for position, name in enumerate(names)}
         if len(age) < len(names) or not age.keys() <= vocabulary.keys():
             raise UnsupportedTokenizerError("every byte and merge needs a token of its own")
@@ -110,7 +112,7 @@ class MergeTable:
         return (low, depth + 1, choices, before) if choices else None
 
     def _left_edges(self) -> list[np.ndarray]:
-        """Per token, each token that is its left edge at some time, and the merge that ends that."""
+        """Per token, each token that is ever its left edge, and the merge that ends that."""
         owner = token = np.arange(len(self._rank))
         levels = [(owner, token, np.full(len(owner), self._never))]
         while (is_merged := self._rank[token] >= 0).any():

@@ -86,7 +86,9 @@ def plan_mix(
     reruns agree. Other columns are left out, and no rows give no rows.
     """
     plan = _plan(_keyed(docs, id_column, text_column, source_column), recipe)
-    return plan.select(F.col("key.id").alias(id_column), "size", "source_size", "target", "positions")
+    return plan.select(
+        F.col("key.id").alias(id_column), "size", "source_size", "target", "positions"
+    )
 
 
 def mix_sources(

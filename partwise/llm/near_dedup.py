@@ -75,7 +75,9 @@ def drop_near_duplicates(
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.coalesce(named(text_column), F.lit(""))
-    return docs.select(row_key(named(id_column), text).alias("key"), text.alias("text"), whole_row())
+    return docs.select(
+        row_key(named(id_column), text).alias("key"), text.alias("text"), whole_row()
+    )
 
 
 def _group(rows: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -87,7 +89,8 @@ def _group(rows: DataFrame, similarity: Similarity, block_shingles: int) -> Data
         nodes = store(_distinct_sets(sketches))
         members = _bucket_members(nodes, store)
         in_buckets = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-        sets = store(_full_sets(rows, store(nodes.join(in_buckets, "node").drop("bands")), similarity))
+        candidates = store(nodes.drop("bands").join(in_buckets, "node"))
+        sets = store(_full_sets(rows, candidates, similarity))
 
         stars = store(_confirmed_pivots(members, sets, similarity))
         tiles = _tiles(_labelled(members, stars, store), block_shingles, store)
@@ -107,7 +110,7 @@ def _group(rows: DataFrame, similarity: Similarity, block_shingles: int) -> Data
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """The first row of each non-empty set, as a numbered ``node``. Tasks drop their copies first."""
+    """The first row of each non-empty set, as a numbered ``node``. Copies go map-side."""
     place = F.row_number().over(Window.partitionBy("digest").orderBy("key"))
     return (
         sketches.where(F.col("n_shingles") > 0)
@@ -158,7 +161,9 @@ def _confirmed_pivots(members: DataFrame, sets: DataFrame, similarity: Similarit
         may_link("registers", "pivot_registers", *sizes)
     )
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    return with_both(likely, "shingles").where(similarity.links(shared, *sizes)).select(pairs.columns)
+    return (
+        with_both(likely, "shingles").where(similarity.links(shared, *sizes)).select(pairs.columns)
+    )
 
 
 def _labelled(members: DataFrame, stars: DataFrame, store: Store) -> DataFrame:
@@ -184,7 +189,9 @@ def _tiles(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
     main, weight, count = F.col("main"), F.col("weight"), F.col("count")
     layouts = (
         members.groupBy("bucket", "label")
-        .agg(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"), F.count("*").alias("count"))
+        .agg(
+            F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"), F.count("*").alias("count")
+        )
         .groupBy("bucket")
         .agg(
             F.sum(weight).alias("weight"),
@@ -224,4 +231,6 @@ def _links_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -
     screened = gathered(tiles, "registers").mapInArrow(
         similarity.screen_tiles, tiles.select(*TILE, "node").schema.toNullable()
     )
-    return gathered(screened, "shingles").mapInArrow(similarity.verify_tiles, "node long, pivot long")
+    return gathered(screened, "shingles").mapInArrow(
+        similarity.verify_tiles, "node long, pivot long"
+    )

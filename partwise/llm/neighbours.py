@@ -4,8 +4,8 @@ Every vector is filed in a few hash tables, and every query goes only to the cel
 buckets it probes. Tasks score the vectors in those buckets exactly, and the best of all tables are
 merged. A cell with many vectors is cut into shards, so a dense clump spreads over many tasks.
 
-How many buckets to probe is not guessed: a bounded sample of the queries is answered by brute force,
-and the tables get the fewest probes that reach the wanted recall on it.
+How many buckets to probe is not guessed: a bounded sample of the queries is answered by brute
+force, and the tables get the fewest probes that reach the wanted recall on it.
 """
 
 from __future__ import annotations
@@ -120,7 +120,9 @@ def _usable(vectors: DataFrame, queries: DataFrame, id_column: str, vector_colum
 def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Of equal vectors, only the ``k + 1`` smallest ids can ever be among a query's nearest."""
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+    return (
+        vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+    )
 
 
 def _fit_tables(
@@ -129,15 +131,21 @@ def _fit_tables(
     """Tables sized for the vectors and calibrated on the sample; none if nothing can be found."""
     sample = _collected(queries.orderBy(F.xxhash64("id"), "vector").limit(settings.sample_queries))
     truth = F.broadcast(_scan(vectors, sample, k, skip_own_id))
-    pairs = vectors.join(truth, "id").toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    pairs = vectors.join(truth, "id").toArrow().sort_by(
+        [("query_id", "ascending"), ("rank", "ascending")]
+    )
     if not len(pairs):
         return None
     places = {query_id: place for place, query_id in enumerate(sample["id"].to_pylist())}
     asked = sample["vector"].take([places[query_id] for query_id in pairs["query_id"].to_pylist()])
-    units = [probing.unit_rows(probing.matrix(one)) for one in (asked, pairs["vector"].combine_chunks())]
+    units = [
+        probing.unit_rows(probing.matrix(one)) for one in (asked, pairs["vector"].combine_chunks())
+    ]
 
     count = vectors.count()
-    functions = (functions_for(count / rows) for rows in (settings.bucket_rows, settings.shard_rows))
+    functions = (
+        functions_for(count / rows) for rows in (settings.bucket_rows, settings.shard_rows)
+    )
     tables = HashTables.draw(*units, (settings.tables, *functions), settings.seed)
     tables = tables.calibrated(*units, settings.recall, settings.max_probes)
     logger.info("%d hash functions and %d probes a table", tables.function_count, tables.probes)

@@ -59,6 +59,7 @@ def pack_pieces(
         number >= F.col("first_number"),
         number < F.col("end_number"),
     ]
+    offset = F.col("first_offset") + F.col("turn") % F.col("per_sequence") * slots["length"]
     carried = [name for name in pieces.columns if name.lower() not in _PLACEMENT_COLUMNS]
     return (
         numbered.join(F.broadcast(slots), in_slot, "left")
@@ -66,7 +67,7 @@ def pack_pieces(
         .select(
             *(F.col("row")[name].alias(name) for name in carried),
             F.expr("first_sequence + turn div per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + F.expr("turn % per_sequence") * slots["length"]).alias("offset"),
+            offset.alias("offset"),
         )
     )
 

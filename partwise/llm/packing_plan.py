@@ -51,7 +51,9 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pat
             gap, pattern = by_gap.pop(tightest) if has_room else (capacity, Pattern((), waiting))
             each = min(gap // length, waiting)
             filled = min(pattern.sequences, waiting // each)
-            insort(by_gap, (gap - each * length, Pattern(pattern.lengths + (length,) * each, filled)))
+            insort(
+                by_gap, (gap - each * length, Pattern(pattern.lengths + (length,) * each, filled))
+            )
             if has_room and filled < pattern.sequences:
                 insort(by_gap, (gap, Pattern(pattern.lengths, pattern.sequences - filled)))
             waiting -= filled * each
@@ -89,7 +91,7 @@ class _Stock:
         return self.counts - np.bincount(chosen, minlength=self.capacity + 1)
 
     def complement(self, chosen: tuple[int, ...], most: int) -> tuple[int, ...] | None:
-        """The fewest lengths, up to ``most``, that fill the gap and are in stock with ``chosen``."""
+        """The fewest lengths, up to ``most``, that are left to fill the gap of ``chosen``."""
         left, gap = self.left_after(chosen), self.capacity - sum(chosen)
         if left.min() < 0:
             return None

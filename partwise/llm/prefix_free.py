@@ -4,8 +4,8 @@ BWTs", 2019).
 A trigger is a short window whose rolling hash is small, and a phrase runs from the start of one
 trigger to the end of the next. As a trigger occurs nowhere inside a phrase, no phrase suffix that
 ends with one is a prefix of another. Two suffixes of the text therefore compare as their phrase
-suffixes do in the dictionary, and if those are equal, as the rest of the parse does. Repetitive text
-has a small dictionary and a short parse, so little is sorted byte by byte.
+suffixes do in the dictionary, and if those are equal, as the rest of the parse does. Repetitive
+text has a small dictionary and a short parse, so little is sorted byte by byte.
 """
 
 from __future__ import annotations
@@ -16,7 +16,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 
-from partwise.llm.arrays import GOLDEN, binary_array, bounds_of, flat_bytes, ranges, run_bounds, scramble
+from partwise.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    ranges,
+    run_bounds,
+    scramble,
+)
 
 TRIGGER_BYTES = 10
 
@@ -112,7 +120,8 @@ def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         ranks[tied] = np.repeat(places[groups[:-1]], sizes)
         undecided = np.flatnonzero(np.repeat(sizes > 1, sizes) & (lengths[tied] >= depth))
         tied, places = tied[undecided], places[undecided]
-        keys = ranks[tied] * (count + 1) + ranks[np.where(lengths[tied] > depth, tied + depth, count)]
+        further = np.where(lengths[tied] > depth, tied + depth, count)
+        keys = ranks[tied] * (count + 1) + ranks[further]
         depth *= 2
     return ranks[:count]
 

@@ -93,7 +93,9 @@ class _Shard:
             )
         ]
         ids, scores = zip(*found, strict=True)
-        columns = np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
+        columns = (
+            np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
+        )
         return pa.record_batch(list(columns), ["query_id", "id", "score"])
 
     def _best(self, query_id: int, query: np.ndarray, rows: np.ndarray):

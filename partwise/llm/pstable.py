@@ -1,9 +1,9 @@
 """Hash tables of Gaussian projections, and the order in which to probe them.
 
 A hash function cuts a random line into slots (Datar and others, SoCG 2004), and a bucket is a slot
-of each of a table's functions. A neighbour that misses the query's bucket has mostly crossed into an
-adjacent slot of a few functions, so those perturbed buckets are probed too, the likeliest first (Lv
-and others, VLDB 2007). Vectors are scaled to length 1, where distance ranks as cosine does.
+of each of a table's functions. A neighbour that misses the query's bucket has mostly crossed into
+an adjacent slot of a few functions, so those perturbed buckets are probed too, the likeliest first
+(Lv and others, VLDB 2007). Vectors are scaled to length 1, where distance ranks as cosine does.
 """
 
 from __future__ import annotations
@@ -90,7 +90,10 @@ class HashTables:
         """The same with only the first functions. With none, one bucket holds everything."""
         kept = slice(None if functions else 1), slice(functions)
         return replace(
-            self, lines=self.lines[kept], shifts=self.shifts[kept], multipliers=self.multipliers[kept]
+            self,
+            lines=self.lines[kept],
+            shifts=self.shifts[kept],
+            multipliers=self.multipliers[kept],
         )
 
     def calibrated(

@@ -45,8 +45,8 @@ def remove_repeats(
     """Per row: its id, ``n_bytes``, the ``removed`` spans of its UTF-8, and the ``kept`` bytes.
 
     A byte goes if a string of ``min_bytes`` covers it that also starts elsewhere in the input, in
-    any document or the same one; all occurrences go. A span has a ``start`` and an exclusive ``end``,
-    and may cut through a character. Strings never cross documents.
+    any document or the same one; all occurrences go. A span has a ``start`` and an exclusive
+    ``end``, and may cut through a character. Strings never cross documents.
 
     Null and empty texts have no bytes, and a very long text is parsed block by block. A row with a
     null id is a document like all others, and repeated rows are copies of each other. Other columns
@@ -69,7 +69,9 @@ def remove_repeats(
         "text", F.coalesce("stretches.start", none), F.coalesce("stretches.windows", none)
     )
     spans = F.zip_with(
-        "rest.starts", "rest.ends", lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        "rest.starts",
+        "rest.ends",
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
     return (
         texts.join(repeated.hint("shuffle_hash"), list(DOCUMENT), "left")
@@ -129,5 +131,7 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame, search: RepeatSearch) ->
         .select(*DOCUMENT, "text", "stretches")
         .dropDuplicates(list(DOCUMENT))
         .select(*DOCUMENT, "text", F.inline("stretches"))
-        .select(*stretches.columns, F.substring("text", F.col("start") + 1, length).alias("excerpt"))
+        .select(
+            *stretches.columns, F.substring("text", F.col("start") + 1, length).alias("excerpt")
+        )
     )

@@ -58,7 +58,8 @@ def intersection_sizes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         columns = shared[first : first + _MATRIX_COLUMNS]
         holders = runs[columns + 1] - runs[columns]
         holds = np.zeros((count, len(columns)), dtype=np.float32)
-        holds[owners[ranges(runs[columns], holders)], np.repeat(np.arange(len(columns)), holders)] = 1
+        rows = owners[ranges(runs[columns], holders)]
+        holds[rows, np.repeat(np.arange(len(columns)), holders)] = 1
         sizes += (holds @ holds.T).astype(np.int64)
     return sizes
 
@@ -77,5 +78,7 @@ def _word_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
         hashes[longer] = scramble(hashes[longer] ^ part(longer, offset))
         longer = longer[lengths[longer] > offset + 8]
     for word in longer:
-        hashes[word] = xxhash.xxh3_64_intdigest(content[starts[word] : starts[word] + lengths[word]])
+        hashes[word] = xxhash.xxh3_64_intdigest(
+            content[starts[word] : starts[word] + lengths[word]]
+        )
     return hashes

@@ -82,7 +82,9 @@ class Similarity:
             is_left, is_right = (blocks == batch[name].to_numpy() for name in TILE[1:])
             wanted = np.zeros(len(batch), dtype=bool)
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                left, right = (start + np.flatnonzero(side[start:end]) for side in (is_left, is_right))
+                left, right = (
+                    start + np.flatnonzero(side[start:end]) for side in (is_left, is_right)
+                )
                 earlier = keys[:, : bands[start]]
                 is_open = (earlier[left, None] != earlier[right]).all(axis=2)
                 is_open &= labels[left, None] != labels[right]

@@ -157,7 +157,9 @@ class Transducer:
     def _compile(self, key: int) -> int:
         number, symbol = divmod(key, 1 << _SYMBOL_BITS)
         special = [self._special_ids[symbol]] if symbol in self._special_ids else []
-        state, tokens = self._read(self._states[number], " " if special else self._lower(chr(symbol)))
+        state, tokens = self._read(
+            self._states[number], " " if special else self._lower(chr(symbol))
+        )
         ids = [self._merges.ids[token] for token in tokens] + special
         start = len(self._outputs)
         self._outputs.extend(ids)

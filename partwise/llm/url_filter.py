@@ -39,15 +39,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     A pattern is a host, which also covers its subdomains, and optionally whole leading path
     segments. An entry blocks or allows from ``effective_at`` up to, but not including, the next
-    entry for its rule and list or its own ``expires_at``; ``remove`` only ends the one before. A null
-    ``effective_at`` means always, a null ``expires_at`` never, and a null list name is empty. Entries
-    without a host or a known action count for nothing. At one moment, block beats allow beats
-    remove, and then the later expiry wins.
+    entry for its rule and list or its own ``expires_at``; ``remove`` only ends the one before. A
+    null ``effective_at`` means always, a null ``expires_at`` never, and a null list name is empty.
+    Entries without a host or a known action count for nothing. At one moment, block beats allow
+    beats remove, and then the later expiry wins.
 
     The columns are ``rule``, its number of ``labels`` and ``segments``, ``list_name``, ``action``,
     and ``valid_from`` and ``valid_to`` in microseconds, where the extremes mean no bound.
     """
-    parsed = _with_address(entries.select("list_name", "pattern", "action", "effective_at", "expires_at"), "pattern")
+    parsed = _with_address(
+        entries.select("list_name", "pattern", "action", "effective_at", "expires_at"), "pattern"
+    )
     changes = (
         parsed.select(
             _rule(F.col("labels"), F.col("segments")).alias("rule"),
@@ -68,7 +70,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .agg(F.min("valid_from").alias("opening"))
         .withColumn("opening", F.lead("opening").over(Window.partitionBy(_RULE).orderBy("period")))
     )
-    next_in_period = F.lead("valid_from").over(Window.partitionBy(*_RULE, "period").orderBy("valid_from"))
+    next_in_period = F.lead("valid_from").over(
+        Window.partitionBy(*_RULE, "period").orderBy("valid_from")
+    )
     return (
         changes.join(next_periods, [*_RULE, "period"])
         .select(
@@ -101,8 +105,8 @@ def judge_captures(
     fragment and the host's case don't matter, and an IP address matches only as a whole.
 
     A URL that is null, empty or without a host is a ``bad_url``, and otherwise a null time is
-    ``undated``; neither is kept. URLs count whole at any length. Null ids and repeated rows each get
-    their row; other columns are left out, and no rows give no rows.
+    ``undated``; neither is kept. URLs count whole at any length. Null ids and repeated rows each
+    get their row; other columns are left out, and no rows give no rows.
     """
     fetches = captures.select(
         named(id_column).alias("id"),
@@ -111,8 +115,8 @@ def judge_captures(
     )
     with staging(captures.sparkSession, "url-lists") as store:
         intervals = store(validity_intervals(entries))
-        numbered = _with_address(fetches, "url").withColumn("capture", F.monotonically_increasing_id())
-        fetches = store(numbered.drop("url"))
+        addresses = _with_address(fetches, "url").drop("url")
+        fetches = store(addresses.withColumn("capture", F.monotonically_increasing_id()))
         active = _active_intervals(_lookups(fetches, intervals), intervals, slice_rows, store)
         precedence = F.struct("interval.labels", "interval.segments", "interval.action", *_RULE)
         decisions = active.groupBy("capture").agg(F.max(precedence).alias("decision"))
@@ -178,7 +182,8 @@ def _active_intervals(
     timelines = store(relevant.select(*_RULE, "period", "salts").distinct())
 
     timeline = [*_RULE, "period", "salt"]
-    openings = relevant.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).select(
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    openings = relevant.withColumn("salt", every_salt).select(
         *timeline,
         F.col("valid_from").alias("time"),
         F.struct("labels", "segments", "action", "valid_to").alias("interval"),

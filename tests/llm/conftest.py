@@ -13,7 +13,9 @@ def sample_dir(data_root):
 
 @pytest.fixture(scope="session")
 def sample_texts(spark, sample_dir):
-    return dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
+    return dict(
+        spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
+    )
 
 
 @pytest.fixture(scope="session")

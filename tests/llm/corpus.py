@@ -38,7 +38,9 @@ def frame(spark, rows, schema="doc_id long, text string"):
 
 
 def with_clashing_columns(rows):
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES if name not in rows.columns))
+    return rows.select(
+        "*", *(F.lit(name).alias(name) for name in CLASHING_NAMES if name not in rows.columns)
+    )
 
 
 def tuples(rows):

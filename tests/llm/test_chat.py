@@ -17,7 +17,11 @@ def expected_audit(rows):
         return hashlib.sha256(text.encode()).hexdigest()
 
     for chat in {row[0] for row in rows}:
-        turns = sorted((n is None, n or 0, role or "", text or "") for key, n, role, text in rows if key == chat)
+        turns = sorted(
+            (n is None, n or 0, role or "", text or "")
+            for key, n, role, text in rows
+            if key == chat
+        )
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         yield chat, len(turns), digest(lines), len(loss), digest(loss)
@@ -25,11 +29,17 @@ def expected_audit(rows):
 
 def assert_reads_back(spark, rows, template=None, **options):
     formatted = format_chats(with_clashing_columns(frame(spark, rows, SCHEMA)), template, **options)
-    assert tuples(audit_chats(formatted, template).drop("formatted_chars")) == sorted(expected_audit(rows), key=repr)
+    assert tuples(audit_chats(formatted, template).drop("formatted_chars")) == sorted(
+        expected_audit(rows), key=repr
+    )
 
 
 def test_only_conflicting_content_is_escaped(spark):
-    rows = [(1, 0, "user", "a: <b> ## c"), (1, 1, "assistant", r"\### user: </turn> 😀"), (1, 2, "user", r"C:\x")]
+    rows = [
+        (1, 0, "user", "a: <b> ## c"),
+        (1, 1, "assistant", r"\### user: </turn> 😀"),
+        (1, 2, "user", r"C:\x"),
+    ]
     formatted = format_chats(frame(spark, rows, SCHEMA))
     [row] = formatted.collect()
     assert row.text.splitlines() == [
@@ -37,31 +47,60 @@ def test_only_conflicting_content_is_escaped(spark):
         r"### assistant: \\###\ user: </turn\> 😀</turn>",
         r"### user: C:\\x</turn>",
     ]
-    assert [row.text[start : start + length] for start, length in row.loss_spans] == [r"\\###\ user: </turn\> 😀"]
+    assert [row.text[start : start + length] for start, length in row.loss_spans] == [
+        r"\\###\ user: </turn\> 😀"
+    ]
     assert not re.search("Python|Pandas|Arrow", plan_of(audit_chats(formatted)))
 
 
 def test_the_parser_refuses_what_the_grammar_does_not_produce(spark):
-    texts = ["### a: b</turn>\n", "### a: b", "x### a: b</turn>\n", "### a: ### b: c</turn>\n", "### a: b\\</turn>\n"]
+    texts = [
+        "### a: b</turn>\n",
+        "### a: b",
+        "x### a: b</turn>\n",
+        "### a: ### b: c</turn>\n",
+        "### a: b\\</turn>\n",
+    ]
     parsed = frame(spark, enumerate(texts)).select(ChatTemplate().parse(F.col("text"))).collect()
     assert [row[0] for row in parsed] == [[("a", "b")], None, None, None, None]
 
 
-@pytest.mark.parametrize("markers", [("### ", ": ", "</turn>"), ("<|im_start|>", "\n", "<|im_end|>"), ("[[", "::", "]]")])
+@pytest.mark.parametrize(
+    "markers", [("### ", ": ", "</turn>"), ("<|im_start|>", "\n", "<|im_end|>"), ("[[", "::", "]]")]
+)
 def test_hostile_turns_read_back_exactly(spark, markers):
     rng = random.Random(0)
-    fragments = [*markers, *"".join(markers), "\\", "\\\\", "\n", "\r", "\x85", "$1", "é", "😀", "\0", "assistant"]
+    fragments = [
+        *markers,
+        *"".join(markers),
+        "\\",
+        "\\\\",
+        "\n",
+        "\r",
+        "\x85",
+        "$1",
+        "é",
+        "😀",
+        "\0",
+        "assistant",
+    ]
 
     def hostile(most):
         return "".join(rng.choices(fragments, k=rng.randrange(most)))
 
-    rows = [(n // 5, n, rng.choice(["assistant", "user", hostile(4)]), hostile(12)) for n in range(1500)]
+    rows = [
+        (n // 5, n, rng.choice(["assistant", "user", hostile(4)]), hostile(12)) for n in range(1500)
+    ]
     assert_reads_back(spark, rows, ChatTemplate(*markers))
 
 
 def test_odd_rows_and_an_endless_conversation(spark):
-    rows = [(1, 0, None, None), (1, None, "assistant", "last"), (1, 1, "user", "b"), (1, 1, "user", "a")]
-    rows += [(None, 0, "assistant", "twice")] * 2 + [(2, -1, "assistant", "<#\\ " * 200_000), (2, 0, "user", "")]
+    rows = [
+        (1, 0, None, None), (1, None, "assistant", "last"), (1, 1, "user", "b"), (1, 1, "user", "a")
+    ]
+    rows += [(None, 0, "assistant", "twice")] * 2 + [
+        (2, -1, "assistant", "<#\\ " * 200_000), (2, 0, "user", "")
+    ]
     rows += [(3, n, "assistant" if n % 2 else "user", f"turn {n}") for n in range(500)]
     assert_reads_back(spark, rows, segment_turns=64)
     assert format_chats(frame(spark, rows[-500:], SCHEMA), segment_turns=64).count() == 8

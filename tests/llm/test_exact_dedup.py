@@ -6,14 +6,23 @@ import pytest
 
 from partwise.errors import SizeLimitError
 from partwise.llm import jobs
-from partwise.llm.exact_dedup import drop_exact_copies, exact_copy_groups, frequent_groups, misra_gries
+from partwise.llm.exact_dedup import (
+    drop_exact_copies,
+    exact_copy_groups,
+    frequent_groups,
+    misra_gries,
+)
 from tests.llm.corpus import frame, plan_of, prose, tuples, with_clashing_columns
 
 
 def brute_force(rows):
-    digests = {number: hashlib.sha256((text or "").encode().lower()).digest() for number, text in rows}
+    digests = {
+        number: hashlib.sha256((text or "").encode().lower()).digest() for number, text in rows
+    }
     sizes, last = Counter(digests.values()), {digests[number]: number for number in sorted(digests)}
-    groups = ((n, last[digest], sizes[digest], n == last[digest], digest) for n, digest in digests.items())
+    groups = (
+        (n, last[digest], sizes[digest], n == last[digest], digest) for n, digest in digests.items()
+    )
     return sorted(groups, key=repr)
 
 
@@ -41,7 +50,9 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark, counters):
     docs = with_clashing_columns(frame(spark, rows))
     kept = drop_exact_copies(docs, counters=counters)
     assert kept.columns == docs.columns
-    assert tuples(kept) == tuples(with_clashing_columns(frame(spark, [(1, "a"), (None, "b"), (3, "")])))
+    assert tuples(kept) == tuples(
+        with_clashing_columns(frame(spark, [(1, "a"), (None, "b"), (3, "")]))
+    )
 
 
 def test_no_rows_give_no_rows(spark):

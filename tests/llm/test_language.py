@@ -13,25 +13,35 @@ TRAINING = [(n, prose(n, 80, name), name, "s") for n, name in enumerate(list(SYL
 
 @pytest.fixture(scope="module")
 def filters(spark):
-    odd = [(900, None, "xx", None), (901, "unlabelled", None, None), (None, prose(0, 9), "en", None)]
-    return language.fit_language_filters(with_clashing_columns(frame(spark, TRAINING + odd, DOCUMENT_SCHEMA)))
+    odd = [
+        (900, None, "xx", None), (901, "unlabelled", None, None), (None, prose(0, 9), "en", None)
+    ]
+    return language.fit_language_filters(
+        with_clashing_columns(frame(spark, TRAINING + odd, DOCUMENT_SCHEMA))
+    )
 
 
 def test_unseen_and_odd_texts(spark, filters):
     mostly_late = prose(1, 20_000, "en") + " " + prose(1, 200_000, "de")
     rows = [(1, prose("a", 6, "ru").upper()), (2, mostly_late), (3, None), (4, ""), (5, "12 ?! ½")]
     rows += [(None, prose("b", 6)), (6, prose("c", 6, "de")), (6, prose("c", 6, "de"))]
-    found = language.identify_languages(with_clashing_columns(frame(spark, rows)), filters).collect()
+    found = language.identify_languages(
+        with_clashing_columns(frame(spark, rows)), filters
+    ).collect()
     assert filters.languages == ("de", "en", "ru")
     assert [row.language for row in found] == ["ru", "de", "und", "und", "und", "en", "de", "de"]
     assert all(row.score == 0 if row.language == "und" else 0.7 < row.score <= 1 for row in found)
 
 
 def test_filtering_drops_only_what_is_unknown_or_unwanted(spark, filters):
-    rows = [(1, prose("a", 30)), (2, prose("a", 30, "de")), (3, "καλημέρα κόσμε"), (4, None), (5, "7")]
+    rows = [
+        (1, prose("a", 30)), (2, prose("a", 30, "de")), (3, "καλημέρα κόσμε"), (4, None), (5, "7")
+    ]
     docs = with_clashing_columns(frame(spark, rows))
     assert language.keep_identified(docs, filters).collect() == docs.collect()[:2]
-    assert language.keep_identified(docs, filters, languages=["de"]).collect() == docs.collect()[1:2]
+    assert (
+        language.keep_identified(docs, filters, languages=["de"]).collect() == docs.collect()[1:2]
+    )
 
 
 def test_false_positives_of_a_crowded_filter_are_taken_off():
@@ -43,7 +53,10 @@ def test_false_positives_of_a_crowded_filter_are_taken_off():
 
 
 def test_more_languages_than_one_plane_holds_and_ties():
-    texts = ["".join(random.Random(n).choices([chr(0x4E00 + 9 * n + k) for k in range(9)], k=200)) for n in range(19)]
+    texts = [
+        "".join(random.Random(n).choices([chr(0x4E00 + 9 * n + k) for k in range(9)], k=200))
+        for n in range(19)
+    ]
     slices = {f"l{n:02}": bloom_slice(gram_hashes([text])) for n, text in enumerate(texts)}
     predicted = LanguageFilters.from_slices(slices | {"twin": slices["l18"]}).predict(texts)
     assert predicted.field("language").to_pylist() == list(slices)
@@ -52,20 +65,33 @@ def test_more_languages_than_one_plane_holds_and_ties():
 def test_without_labels_nothing_is_known_and_nothing_with_letters_is_dropped(spark):
     filters = language.fit_language_filters(frame(spark, [], DOCUMENT_SCHEMA))
     docs = frame(spark, [(1, "word"), (2, "123")])
-    assert [row.language for row in language.identify_languages(docs, filters).collect()] == ["und"] * 2
+    assert (
+        [row.language for row in language.identify_languages(docs, filters).collect()]
+        == ["und"] * 2
+    )
     assert [row.doc_id for row in language.keep_identified(docs, filters).collect()] == [1]
     assert language.identify_languages(frame(spark, []), filters).collect() == []
 
 
 def test_job_is_accurate_on_held_out_documents(spark, sample_dir):
-    labels = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "lang").collect())
+    labels = dict(
+        spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "lang").collect()
+    )
     rows = jobs.document_languages(spark, sample_dir).collect()
-    assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in labels}
+    assert {row.doc_id: row.held_out for row in rows} == {
+        n: zlib.crc32(b"%d" % n) % 4 == 2 for n in labels
+    }
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]) >= 0.95
 
 
 def test_job_learns_nothing_from_held_out_documents(spark, tmp_path):
-    rows = [(n, text, "leak" if zlib.crc32(b"%d" % n) % 4 == 2 else name, s) for n, text, name, s in TRAINING]
+    rows = [
+        (n, text, "leak" if zlib.crc32(b"%d" % n) % 4 == 2 else name, s)
+        for n, text, name, s in TRAINING
+    ]
     docs = frame(spark, rows, DOCUMENT_SCHEMA).selectExpr("*", "length(text) AS n_chars")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert {row.lang_pred for row in jobs.document_languages(spark, str(tmp_path)).collect()} == set(SYLLABLES)
+    assert (
+        {row.lang_pred for row in jobs.document_languages(spark, str(tmp_path)).collect()}
+        == set(SYLLABLES)
+    )

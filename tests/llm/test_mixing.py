@@ -12,7 +12,9 @@ from tests.llm.corpus import frame, prose, tuples, with_clashing_columns
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["hot", "hot", "hot", "Zebra", "é", None, "a", "hot"]
 ROWS = [(n, prose(n, 1 + n * 7 % 23), SOURCES[n % 8]) for n in range(400)]
-ROWS += [(400, None, "blank"), (401, " \t\n", "blank"), (402, "", "a"), (403, "a\xa0b\x0bc", "tiny")]
+ROWS += [
+    (400, None, "blank"), (401, " \t\n", "blank"), (402, "", "a"), (403, "a\xa0b\x0bc", "tiny")
+]
 
 
 def reshared_targets(sizes, weights, budget, epochs):
@@ -20,7 +22,9 @@ def reshared_targets(sizes, weights, budget, epochs):
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (budget - sum(full.values())) / (sum(rest.values()) or 1)
-        above = {s: epochs * sizes[s] for s, weight in rest.items() if level * weight > epochs * sizes[s]}
+        above = {
+            s: epochs * sizes[s] for s, weight in rest.items() if level * weight > epochs * sizes[s]
+        }
         if not above:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= above
@@ -58,11 +62,16 @@ def test_the_mix_has_no_gaps_and_is_served_in_order_of_finish_time(plan):
 
 def test_reruns_agree_whatever_the_layout(spark, plan):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 37}):
-        assert tuples(plan_mix(frame(spark, ROWS[::-1], SCHEMA), jobs.training_recipe())) == tuples(plan)
+        assert (
+            tuples(plan_mix(frame(spark, ROWS[::-1], SCHEMA), jobs.training_recipe()))
+            == tuples(plan)
+        )
 
 
 def test_rows_come_as_often_as_planned_with_all_their_columns(spark):
-    rows = [(1, "a b", "x")] * 5 + [(None, "c d", "x"), (2, "e", "unwanted"), (3, prose(3, 100_000), None)]
+    rows = [(1, "a b", "x")] * 5 + [
+        (None, "c d", "x"), (2, "e", "unwanted"), (3, prose(3, 100_000), None)
+    ]
     docs = with_clashing_columns(frame(spark, rows, SCHEMA))
     recipe = Recipe(named_weights({"x": 1}), budget_share=18.5 / 100_013, max_epochs=3)
     mixed, planned = mix_sources(docs, recipe), Counter()
@@ -84,7 +93,11 @@ def test_no_rows_give_no_rows(spark):
 
 def test_job_covers_every_document_without_python(spark, sample_dir, sample_texts, stored_plans):
     rows = jobs.source_mix(spark, sample_dir).collect()
-    assert {row.doc_id: row.size for row in rows} == {n: len(t.encode().split()) for n, t in sample_texts.items()}
+    assert {row.doc_id: row.size for row in rows} == {
+        n: len(t.encode().split()) for n, t in sample_texts.items()
+    }
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
-    assert sum(row.taken for row in rows) == pytest.approx(1.5 * sum(row.size for row in rows), rel=0.03)
+    assert sum(row.taken for row in rows) == pytest.approx(
+        1.5 * sum(row.size for row in rows), rel=0.03
+    )
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(stored_plans))

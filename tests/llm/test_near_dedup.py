@@ -29,12 +29,28 @@ def brute_force(rows, percent):
 
 
 def sketches(sets):
-    return hyperminhash.sketch(np.concatenate([np.sort(one) for one in sets]), bounds_of(list(map(len, sets))))
+    return hyperminhash.sketch(
+        np.concatenate([np.sort(one) for one in sets]), bounds_of(list(map(len, sets)))
+    )
 
 
 def test_hashed_sets_overlap_as_the_real_ones_do():
-    texts = ["", " \n", "a", "A\x0b", "a\x00", "a b c d", "a b c d e", "É a", "é a", "a\xa0b", "a a a a a a a"]
-    texts += ["x" * n + end for n in (7, 8, 63, 64, 500) for end in "ab"] + [prose(0, 6000), edited(prose(0, 6000), 0, 50)]
+    texts = [
+        "",
+        " \n",
+        "a",
+        "A\x0b",
+        "a\x00",
+        "a b c d",
+        "a b c d e",
+        "É a",
+        "é a",
+        "a\xa0b",
+        "a a a a a a a",
+    ]
+    texts += ["x" * n + end for n in (7, 8, 63, 64, 500) for end in "ab"] + [
+        prose(0, 6000), edited(prose(0, 6000), 0, 50)
+    ]
     hashes, bounds = shingle_sets(pa.array(texts), 5)
     assert np.diff(bounds).tolist() == [len(shingles(text)) for text in texts]
     sizes = intersection_sizes(hashes, bounds)
@@ -44,9 +60,13 @@ def test_hashed_sets_overlap_as_the_real_ones_do():
 
 @pytest.mark.parametrize(("size", "shared"), [(40, 30), (300, 0), (3000, 0), (3000, 2700)])
 def test_the_corrected_estimate_is_unbiased(size, shared):
-    pools = np.random.default_rng(size).integers(0, 2**64, (1500, 2 * size - shared), dtype=np.uint64)
+    pools = np.random.default_rng(size).integers(
+        0, 2**64, (1500, 2 * size - shared), dtype=np.uint64
+    )
     sizes = np.full(len(pools), size)
-    estimates, _ = hyperminhash.estimate_jaccard(sketches(pools[:, :size]), sketches(pools[:, -size:]), sizes, sizes)
+    estimates, _ = hyperminhash.estimate_jaccard(
+        sketches(pools[:, :size]), sketches(pools[:, -size:]), sizes, sizes
+    )
     error = estimates.std() / len(pools) ** 0.5
     assert estimates.mean() == pytest.approx(shared / (2 * size - shared), abs=4 * error)
 
@@ -60,7 +80,10 @@ def test_families_around_the_threshold_equal_brute_force(spark, block_shingles):
     texts = [edited(base, n, 1 + n % 4) for n in range(120)] + chain + [base.upper()] * 30
     texts += [edited(edited(base, n // 2, 5), n, 1) for n in range(1000, 1060)]
     texts += [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
-    texts += [None, None, "", " ", "two words", "Two\twords", "two words more"] + [prose("alone", 50)] * 3
+    texts += (
+        [None, None, "", " ", "two words", "Two\twords", "two words more"]
+        + [prose("alone", 50)] * 3
+    )
     texts += [prose("long", 150_000), edited(prose("long", 150_000), 0, 1000)]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))

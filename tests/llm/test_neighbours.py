@@ -16,7 +16,10 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def clustered_vectors(count, clusters=60, seed=0):
     rng = np.random.default_rng(seed)
-    return rng.normal(size=(clusters, 24))[rng.integers(clusters, size=count)] + rng.normal(0, 0.4, (count, 24))
+    return (
+        rng.normal(size=(clusters, 24))[rng.integers(clusters, size=count)]
+        + rng.normal(0, 0.4, (count, 24))
+    )
 
 
 def recall_of(rows, vectors, query_ids, k):
@@ -25,7 +28,9 @@ def recall_of(rows, vectors, query_ids, k):
         cosines = units @ units[query_id]
         found = sorted((row for row in rows if row.query_id == query_id), key=lambda row: row.rank)
         assert [row.rank for row in found] == list(range(1, k + 1))
-        assert [row.score for row in found] == pytest.approx(sorted(cosines[[row.vec_id for row in found]])[::-1], abs=1e-13)
+        assert [row.score for row in found] == pytest.approx(
+            sorted(cosines[[row.vec_id for row in found]])[::-1], abs=1e-13
+        )
         cosines[query_id] = -2
         hits += len({row.vec_id for row in found} & set(np.argsort(-cosines)[:k]))
     return hits / (k * len(query_ids))
@@ -33,48 +38,83 @@ def recall_of(rows, vectors, query_ids, k):
 
 def test_probes_come_in_order_of_estimated_success():
     units = unit_rows(clustered_vectors(40))
-    tables = replace(HashTables.draw(units, unit_rows(units + units[::-1] / 2), (1, 4, 1), 0), probes=12)
+    tables = replace(
+        HashTables.draw(units, unit_rows(units + units[::-1] / 2), (1, 4, 1), 0), probes=12
+    )
     centres = tables.pull * tables.lines[0] @ (units[0] - tables.centre) + tables.shifts[0]
 
     def chance(slots):
         edges = (np.array([slots, slots + 1]) - centres) / tables.scatter / math.sqrt(2)
         return math.prod(math.erf(high) - math.erf(low) for low, high in edges.T)
 
-    buckets = [np.floor(centres).astype(int) + steps for steps in itertools.product((-1, 0, 1), repeat=4)]
-    expected = [(slots * tables.multipliers[0]).sum() for slots in sorted(buckets, key=chance)[::-1]]
+    buckets = [
+        np.floor(centres).astype(int) + steps for steps in itertools.product((-1, 0, 1), repeat=4)
+    ]
+    expected = [
+        (slots * tables.multipliers[0]).sum() for slots in sorted(buckets, key=chance)[::-1]
+    ]
     assert tables.probe_keys(units[:1])[0, 0].tolist() == expected[:12]
 
 
 def test_clustered_vectors_are_found_among_few_candidates():
     units = unit_rows(clustered_vectors(6000))
     nearest = np.argsort(-units[:200] @ units.T, axis=1)[:, 1]
-    tables = HashTables.draw(units[:200], units[nearest], (6, 11, 0), 0).calibrated(units[:200], units[nearest], 0.95, 512)
+    tables = HashTables.draw(units[:200], units[nearest], (6, 11, 0), 0).calibrated(
+        units[:200], units[nearest], 0.95, 512
+    )
     keys = tables.bucket_keys(units)
-    shares = [(keys[..., None] == probes).any(axis=(1, 2)).mean() for probes in tables.probe_keys(units[:50])]
+    shares = [
+        (keys[..., None] == probes).any(axis=(1, 2)).mean()
+        for probes in tables.probe_keys(units[:50])
+    ]
     assert np.mean(shares) < 0.15
 
 
 def test_recall_holds_beyond_the_calibration_sample_and_across_shards(spark):
     vectors = np.vstack([clustered_vectors(2000), clustered_vectors(1000, clusters=1, seed=1)])
     rows = frame(spark, enumerate(vectors.tolist()), SCHEMA)
-    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 5, IndexSettings(sample_queries=60, shard_rows=200))
+    found = nearest_neighbours(
+        rows, rows.where("vec_id % 10 = 0"), 5, IndexSettings(sample_queries=60, shard_rows=200)
+    )
     assert recall_of(found.collect(), vectors, range(0, 3000, 10), 5) >= 0.9
-    assert recall_of(exact_neighbours(rows, rows.where("vec_id < 9"), 5).collect(), vectors, range(9), 5) == 1
+    assert recall_of(
+        exact_neighbours(rows, rows.where("vec_id < 9"), 5).collect(), vectors, range(9), 5
+    ) == 1
 
 
 def test_ties_go_to_smaller_ids_and_a_lone_query_still_gets_its_share(spark):
-    vectors = [[1.0, 0.0, 0.0]] * 300 + [[1.0, n / 1e4, 0.0] for n in range(1, 400)] + [[-1.0, 0.0, 5.0]]
+    vectors = (
+        [[1.0, 0.0, 0.0]] * 300 + [[1.0, n / 1e4, 0.0] for n in range(1, 400)] + [[-1.0, 0.0, 5.0]]
+    )
     rows = frame(spark, enumerate(vectors), SCHEMA)
     queries = rows.where("vec_id < 20 OR vec_id = 699")
-    found = nearest_neighbours(rows, queries, 3, IndexSettings(recall=0.5)).orderBy("rank").collect()
+    found = (
+        nearest_neighbours(rows, queries, 3, IndexSettings(recall=0.5)).orderBy("rank").collect()
+    )
     assert [row.vec_id for row in found if row.query_id == 1] == [0, 2, 3]
     assert [row.vec_id for row in found if row.query_id == 19] == [0, 1, 2]
     assert len(found) == 21 * 3
 
 
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1e300]), (2, [-3.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 3)]
+    unusable = [
+        None,
+        [],
+        [0.0, 0.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [math.inf, 1.0],
+        [-math.inf, 1.0],
+        [1.0, 0.0, 0.0],
+    ]
+    rows = [
+        (0, [1.0, 0.0]),
+        (0, [1.0, 0.0]),
+        (1, [0.0, 1e300]),
+        (2, [-3.0, 0.0]),
+        (None, [1.0, 0.0]),
+        *enumerate(unusable, 3),
+    ]
     vectors = with_clashing_columns(frame(spark, rows, SCHEMA))
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (1, 2)"), 5)
     assert tuples(found) == [(0, 1, 1, 0.0), (0, 2, 2, -1.0)]
@@ -90,4 +130,6 @@ def test_without_candidates_or_queries_there_are_no_rows(spark, rows):
 def test_job_reaches_the_recall(spark, sample_dir):
     stored = spark.read.parquet(f"{sample_dir}/embeddings.parquet").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in stored])
-    assert recall_of(jobs.similar_vectors(spark, sample_dir).collect(), vectors, range(0, len(vectors), 50), 5) >= 0.9
+    assert recall_of(
+        jobs.similar_vectors(spark, sample_dir).collect(), vectors, range(0, len(vectors), 50), 5
+    ) >= 0.9

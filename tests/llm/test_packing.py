@@ -71,13 +71,21 @@ def test_odd_pieces_are_placed_or_marked(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert pack_pieces(token_pieces(frame(spark, []), jobs.tokenizer_path(), 8, 0), 8).collect() == []
+    assert (
+        pack_pieces(token_pieces(frame(spark, []), jobs.tokenizer_path(), 8, 0), 8).collect() == []
+    )
 
 
 def test_documents_read_back_from_the_assembled_sequences(spark, library_ids):
-    texts = {0: None, 1: "", 2: prose(2, 3000), 3: "a " * 15, **{n: prose(n, n) for n in range(4, 20)}}
-    packed = pack_pieces(token_pieces(frame(spark, texts.items()), jobs.tokenizer_path(), 16, 0), 16)
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    texts = {
+        0: None, 1: "", 2: prose(2, 3000), 3: "a " * 15, **{n: prose(n, n) for n in range(4, 20)}
+    }
+    packed = pack_pieces(
+        token_pieces(frame(spark, texts.items()), jobs.tokenizer_path(), 16, 0), 16
+    )
+    sequences = {
+        row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
+    }
     recovered = {number: [] for number in texts}
     for row in packed.orderBy("piece").collect():
         assert row.start == len(recovered[row.doc_id]) == 16 * row.piece
@@ -85,7 +93,9 @@ def test_documents_read_back_from_the_assembled_sequences(spark, library_ids):
     assert recovered == {number: [*library_ids(text), 0] for number, text in texts.items()}
 
 
-def test_job_has_the_librarys_pieces_in_nearly_the_fewest_sequences(spark, sample_dir, sample_texts, library_ids):
+def test_job_has_the_librarys_pieces_in_nearly_the_fewest_sequences(
+    spark, sample_dir, sample_texts, library_ids
+):
     rows, expected = jobs.packed_sequences(spark, sample_dir).collect(), []
     for number, text in sample_texts.items():
         ids = np.array([*library_ids(text), 0], dtype="<u4")

@@ -11,16 +11,25 @@ CLEAN += [(40, prose(40, 30_000), None, None), (None, prose(41, 90), "en", "s0")
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, library_ids):
-    no_language = [(50, None, "en", "s0"), (51, "", None, None), (52, "1 2 3", "de", "s1"), (53, "καλημέρα κόσμε", None, "s1")]
+    no_language = [
+        (50, None, "en", "s0"),
+        (51, "", None, None),
+        (52, "1 2 3", "de", "s1"),
+        (53, "καλημέρα κόσμε", None, "s1"),
+    ]
     copies = [(-1, CLEAN[0][1].upper(), "en", "s0"), CLEAN[1]]
     near_copies = [(60, edited(CLEAN[2][1], 0, 2), "ru", "s3")]
-    docs = with_clashing_columns(frame(spark, CLEAN + no_language + copies + near_copies, DOCUMENT_SCHEMA))
+    docs = with_clashing_columns(
+        frame(spark, CLEAN + no_language + copies + near_copies, DOCUMENT_SCHEMA)
+    )
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], "")))
 
     assert all(result.columns == docs.columns for result in results[:-1])
-    identified, distinct, dissimilar, mixed = (Counter(row[:4] for row in one.collect()) for one in results[1:5])
+    identified, distinct, dissimilar, mixed = (
+        Counter(row[:4] for row in one.collect()) for one in results[1:5]
+    )
     assert identified == Counter(CLEAN + copies + near_copies)
     assert distinct == Counter(CLEAN + near_copies)
     assert dissimilar == Counter(CLEAN)
@@ -29,9 +38,13 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, library_ids):
     packed = Counter()
     for row in results[-1].collect():
         packed.update((row.doc_id, token) for token in np.frombuffer(row.ids, "<u4").tolist())
-    assert packed == Counter((n, token) for n, text, *_ in mixed.elements() for token in [*library_ids(text), 0])
+    assert packed == Counter(
+        (n, token) for n, text, *_ in mixed.elements() for token in [*library_ids(text), 0]
+    )
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    frame(spark, [], f"{DOCUMENT_SCHEMA}, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [], f"{DOCUMENT_SCHEMA}, n_chars long").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -34,7 +34,9 @@ def assert_equals_brute_force(spark, rows, width, **options):
 
 def test_dictionary_and_parse_combine_into_the_true_suffix_order():
     rng, base = random.Random(0), prose(0, 150)
-    texts = [edited(base, n, 2)[rng.randrange(50) : rng.randrange(600, 900)].encode() for n in range(25)]
+    texts = [
+        edited(base, n, 2)[rng.randrange(50) : rng.randrange(600, 900)].encode() for n in range(25)
+    ]
     texts += [b"a" * 300, b"ab" * 200, b"\0", b"\0\0\xff", base.encode(), base.encode()]
     content, bounds = flat_bytes(pa.array(texts))
     suffixes = [text[start:] for text in texts for start in range(len(text))]
@@ -56,14 +58,24 @@ def test_planted_repeats_and_odd_rows_equal_brute_force(spark, excerpts_per_lead
     texts += [edge[600:700], edge[700:800], edge[600:800]]
     texts += [None, "", "z" * 200, "y" * 201, "ab" * 5000, "é" * 150, long + long[65_000:66_000]]
     twice, shared_id = prose("twice", 80), prose("shared id", 80)
-    rows = [*enumerate(texts), (900, twice), (900, twice), (None, passage), (901, shared_id), (901, shared_id[::-1])]
+    rows = [
+        *enumerate(texts),
+        (900, twice),
+        (900, twice),
+        (None, passage),
+        (901, shared_id),
+        (901, shared_id[::-1]),
+    ]
     assert_equals_brute_force(spark, rows, 200, excerpts_per_lead=excerpts_per_lead)
 
 
 @pytest.mark.parametrize("width", [10, 24])
 def test_dense_overlapping_repeats_equal_brute_force(spark, width):
     rng = random.Random(width)
-    rows = [(n, "".join(rng.choices("aaab" if width > 10 else "abc", k=rng.randrange(400)))) for n in range(60)]
+    rows = [
+        (n, "".join(rng.choices("aaab" if width > 10 else "abc", k=rng.randrange(400))))
+        for n in range(60)
+    ]
     assert_equals_brute_force(spark, rows, width, excerpts_per_lead=20)
 
 

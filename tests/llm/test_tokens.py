@@ -13,7 +13,9 @@ from partwise.llm.tokens import count_tokens, token_pieces
 from tests.llm.corpus import frame, prose, tuples, with_clashing_columns
 
 # Made-up fragments at which normalising, word splitting or merging has a special case.
-TRICKY = [*"aelrsvtdm''' \n!.<|>09éÉİΣß漢😀\x1c\x85\x00", chr(0x301), chr(0x338), "<|endoftext|>", "ing"]
+TRICKY = [
+    *"aelrsvtdm''' \n!.<|>09éÉİΣß漢😀\x1c\x85\x00", chr(0x301), chr(0x338), "<|endoftext|>", "ing"
+]
 
 
 @pytest.fixture(scope="module")
@@ -77,5 +79,7 @@ def test_another_kind_of_tokenizer_is_refused_for_counts_but_gives_pieces(spark)
 
 def test_job_matches_the_library(spark, sample_dir, sample_texts, library_ids):
     counts = {number: len(library_ids(text)) for number, text in sample_texts.items()}
-    expected = [(n, len(sample_texts[n].encode()), count, count > 2048) for n, count in counts.items()]
+    expected = [
+        (n, len(sample_texts[n].encode()), count, count > 2048) for n, count in counts.items()
+    ]
     assert tuples(jobs.token_counts(spark, sample_dir)) == sorted(expected, key=repr)

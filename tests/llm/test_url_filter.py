@@ -17,8 +17,12 @@ def day(number):
 
 def judged(spark, captures, entries, **options):
     captures = frame(spark, [(n, url, day(at)) for n, url, at in captures], SCHEMA)
-    entries = frame(spark, [(*entry[:3], day(entry[3]), day(entry[4])) for entry in entries], ENTRY_SCHEMA)
-    return judge_captures(with_clashing_columns(captures), with_clashing_columns(entries), **options).collect()
+    entries = frame(
+        spark, [(*entry[:3], day(entry[3]), day(entry[4])) for entry in entries], ENTRY_SCHEMA
+    )
+    return judge_captures(
+        with_clashing_columns(captures), with_clashing_columns(entries), **options
+    ).collect()
 
 
 def replayed_verdict(url, at, entries):
@@ -30,7 +34,9 @@ def replayed_verdict(url, at, entries):
     matches = [(0, 0, "unlisted")]
     for _, pattern, action, _, expiry in latest.values():
         site, _, prefix = pattern.partition("/")
-        covers = f".{host}".endswith(f".{site}") and (not prefix or f"{path}/".startswith(f"{prefix}/"))
+        covers = f".{host}".endswith(f".{site}") and (
+            not prefix or f"{path}/".startswith(f"{prefix}/")
+        )
         if covers and action != "remove" and (expiry is None or at < expiry):
             matches.append((len(site), len(prefix), action))
     return max(matches)[2]
@@ -45,11 +51,19 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, slice_rows):
         return rng.choice(hosts) + rng.choice(["", "", "/x", "/x/y", "/xy"])
 
     entries = [
-        (rng.choice("pq"), address(), rng.choice(ACTIONS), rng.randrange(80), rng.choice([None, rng.randrange(1, 100)]))
+        (
+            rng.choice("pq"),
+            address(),
+            rng.choice(ACTIONS),
+            rng.randrange(80),
+            rng.choice([None, rng.randrange(1, 100)]),
+        )
         for _ in range(120)
     ]
     captures = [(n, address(), rng.randrange(-5, 110)) for n in range(1500)]
-    found = {row.page_id: row.verdict for row in judged(spark, captures, entries, slice_rows=slice_rows)}
+    found = {
+        row.page_id: row.verdict for row in judged(spark, captures, entries, slice_rows=slice_rows)
+    }
     assert found == {n: replayed_verdict(url, at, entries) for n, url, at in captures}
     assert set(found.values()) == {"allow", "block", "unlisted"}
 
@@ -78,7 +92,9 @@ def test_spellings_bounds_and_odd_rows(spark):
         *((url, 15, "bad_url") for url in (None, "", "http://", "/path", "not a url")),
     ]
     captures = [(n, url, at) for n, (url, at, _) in enumerate(cases)] + [(None, "bad.test", 15)] * 2
-    rows = sorted(judged(spark, captures, entries), key=lambda row: (row.page_id is None, row.page_id))
+    rows = sorted(
+        judged(spark, captures, entries), key=lambda row: (row.page_id is None, row.page_id)
+    )
     assert [row.verdict for row in rows] == [verdict for *_, verdict in cases] + ["block"] * 2
     assert all(row.kept == (row.verdict in ("allow", "unlisted")) for row in rows)
     assert (rows[4].rule, rows[4].list_name) == ("bad.test/ok", "")
