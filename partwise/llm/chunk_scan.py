@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from partwise.llm.arrays import bounds_of, code_points
-from partwise.llm.transducer import START, Transducer, emitted_counts, next_states
+from partwise.llm.transducer import START, TEXT_END, Transducer, emitted_counts, next_states
 
 CHUNK_SYMBOLS = 128
 BLOCK_CHUNKS = 8192
@@ -58,10 +58,12 @@ def compose_prefixes(targets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarra
 
 
 def _lay_out(machine: Transducer, texts: Sequence[str]) -> tuple[str, np.ndarray]:
-    """All texts as one stream, each filled up with spaces to whole chunks, and their chunks."""
+    """All texts as one stream, each ended and filled up to whole chunks, and their chunks."""
     symbols = [machine.symbols(text) for text in texts]
     chunks = [len(text) // CHUNK_SYMBOLS + 1 for text in symbols]
-    filled = (text.ljust(n * CHUNK_SYMBOLS) for text, n in zip(symbols, chunks, strict=True))
+    filled = (
+        text.ljust(n * CHUNK_SYMBOLS, TEXT_END) for text, n in zip(symbols, chunks, strict=True)
+    )
     return "".join(filled), bounds_of(chunks)
 
 

@@ -46,20 +46,20 @@ def _byte_alphabet() -> list[str]:
 
 
 class MergeTable:
-    """A byte-level vocabulary with word-end tokens. Tokens are numbered in spelling order."""
+    """A byte-level vocabulary, numbered in spelling order. A ``suffix`` marks word-end tokens."""
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str):
         self._alphabet = _byte_alphabet()
-        names = [
-            *self._alphabet, *(byte + suffix for byte in self._alphabet), *map("".join, merges)
-        ]
+        self._marks_ends = bool(suffix)
+        endings = [byte + suffix for byte in self._alphabet] if suffix else []
+        names = [*self._alphabet, *endings, *map("".join, merges)]
         age = {name: position for position, name in enumerate(names)}
         if len(age) < len(names) or not age.keys() <= vocabulary.keys():
             raise UnsupportedTokenizerError("every byte and merge needs a token of its own")
         if any(age.get(part, len(age)) > age["".join(pair)] for pair in merges for part in pair):
             raise UnsupportedTokenizerError("a merge comes before the merge that makes its part")
 
-        spelled = sorted((name.replace(suffix, _WORD_END), name) for name in names)
+        spelled = sorted((name.replace(suffix or _WORD_END, _WORD_END), name) for name in names)
         number = {name: position for position, (_, name) in enumerate(spelled)}
         self._spellings = [spelling for spelling, _ in spelled]
         self.ids = [vocabulary[name] for _, name in spelled]
@@ -82,6 +82,8 @@ class MergeTable:
 
     def finish(self, word: Word) -> Tokens:
         """The remaining tokens of a word that ends here."""
+        if word == EMPTY_WORD or not self._marks_ends:
+            return word[0]
         [(token, _, _, before)] = filter(None, (self._narrow(one, _WORD_END) for one in word[1]))
         return (*before, token)
 
@@ -98,7 +100,8 @@ class MergeTable:
                 if choices:
                     going_on.append((first, depth, choices, before))
         [undecided] = complete
-        shared = len(commonprefix([undecided, *(reading[3] for reading in going_on)]))
+        # The last token always stays, since it says which tokens may follow.
+        shared = len(commonprefix([undecided[:-1], *(reading[3] for reading in going_on)]))
         readings = tuple((*reading[:3], reading[3][shared:]) for reading in going_on)
         return (undecided[shared:], readings), undecided[:shared]
 

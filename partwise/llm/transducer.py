@@ -11,36 +11,19 @@ import json
 import re
 import unicodedata
 from array import array
-from functools import cache
 
 import numpy as np
-from tokenizers import Regex, normalizers, pre_tokenizers
+from tokenizers import normalizers
 
 from partwise.llm.arrays import GOLDEN, ranges
-from partwise.llm.merges import EMPTY_WORD, MergeTable, Tokens, UnsupportedTokenizerError, Word
+from partwise.llm.merges import MergeTable, UnsupportedTokenizerError
+from partwise.llm.splitting import BETWEEN_WORDS, State, splitter_for
 
 START = 0
 
-# The word splitter that can be compiled: these contractions, letters, one digit, or other signs.
-_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-_SPLIT_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_SPLITTERS = [
-    {"type": "Split", "pattern": {"Regex": _SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-
-# A state is the word so far, with its kind of character or the start of a possible contraction.
-State = tuple[str, Word]
-_SPACE, _LETTER, _DIGIT, _SIGN = "space", "letter", "digit", "sign"
-_BETWEEN_WORDS: State = (_SPACE, EMPTY_WORD)
-
-# Special tokens are read as surrogate code points, which no valid text holds.
-_SPECIAL_SYMBOLS = range(0xD800, 0xE000)
+# The end of a text and the special tokens are read as surrogates, which no valid text holds.
+TEXT_END = chr(0xD800)
+_SPECIAL_SYMBOLS = range(0xD801, 0xE000)
 
 # A transition is one integer: its next state, where its tokens are stored, and their number.
 _SYMBOL_BITS, _STATE_SHIFT, _COUNT_BITS = 21, 40, 12
@@ -58,20 +41,16 @@ def emitted_counts(transitions: np.ndarray) -> np.ndarray:
 
 
 def check_compilable(definition: dict) -> None:
-    """Raise unless a parsed ``tokenizer.json`` is lower-casing byte-level BPE with word ends."""
-    model = definition["model"]
+    """Raise unless a parsed ``tokenizer.json`` is plain byte-level BPE with a known splitter."""
+    model, added = definition["model"], definition["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip", "normalized")
-    if (
-        model.get("type") != "BPE"
-        or not model.get("end_of_word_suffix")
-        or any(model.get(option) for option in options)
-        or (definition["normalizer"] or {}).get("normalizers") != _NORMALIZERS
-        or (definition["pre_tokenizer"] or {}).get("pretokenizers") != _SPLITTERS
-        or len(definition["added_tokens"]) > len(_SPECIAL_SYMBOLS)
-        or any(token[flag] for token in definition["added_tokens"] for flag in flags)
-    ):
-        raise UnsupportedTokenizerError("only lower-casing byte-level BPE with word ends compiles")
+    if model.get("type") != "BPE" or any(model.get(option) for option in options):
+        raise UnsupportedTokenizerError("only plain byte-pair encoding compiles")
+    flags = ["single_word", "lstrip", "rstrip"]
+    if splitter_for(definition).composes:
+        flags.append("normalized")
+    if len(added) > len(_SPECIAL_SYMBOLS) or any(token[flag] for token in added for flag in flags):
+        raise UnsupportedTokenizerError("added tokens must match exactly as they are written")
 
 
 class Transducer:
@@ -82,19 +61,15 @@ class Transducer:
         check_compilable(definition)
         model = definition["model"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = MergeTable(model["vocab"], pairs, model["end_of_word_suffix"])
+        self._merges = MergeTable(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
+        self._splitter = splitter_for(definition)(self._merges)
 
         added = dict(zip(_SPECIAL_SYMBOLS, definition["added_tokens"], strict=False))
-        self._special_ids = {symbol: token["id"] for symbol, token in added.items()}
+        self._special_ids = {chr(symbol): [token["id"]] for symbol, token in added.items()}
+        self._special_ids[TEXT_END] = []
         self._specials = {token["content"]: chr(symbol) for symbol, token in added.items()}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        # Unicode properties come from the tokenizer's library, whose tables may differ from Python's.
-        self._compose = normalizers.NFC().normalize_str
-        self._lower = cache(normalizers.Lowercase().normalize_str)
-        self._splitter = pre_tokenizers.Split(Regex(_SPLIT_PATTERN), "removed", invert=True)
-        self._kind = cache(self._find_kind)
         self._forget()
 
     def symbols(self, text: str) -> str:
@@ -102,10 +77,8 @@ class Transducer:
         has_special = any(special in text for special in self._specials)
         parts = self._special_pattern.split(text) if has_special else [text]
         parts[1::2] = [self._specials[special] for special in parts[1::2]]
-        parts[::2] = [
-            part if unicodedata.is_normalized("NFC", part) else self._compose(part)
-            for part in parts[::2]
-        ]
+        if self._splitter.composes:
+            parts[::2] = map(_composed, parts[::2])
         return "".join(parts)
 
     def run(self, states: np.ndarray, chunks: np.ndarray) -> np.ndarray:
@@ -138,8 +111,8 @@ class Transducer:
         return self._number(current)
 
     def _forget(self) -> None:
-        self._states: list[State] = [_BETWEEN_WORDS]
-        self._numbers = {_BETWEEN_WORDS: START}
+        self._states: list[State] = [BETWEEN_WORDS]
+        self._numbers = {BETWEEN_WORDS: START}
         self._shared_parts: dict[tuple, tuple] = {}
         self._outputs = array("I")
         self._table = _TransitionTable()
@@ -156,54 +129,19 @@ class Transducer:
 
     def _compile(self, key: int) -> int:
         number, symbol = divmod(key, 1 << _SYMBOL_BITS)
-        special = [self._special_ids[symbol]] if symbol in self._special_ids else []
-        state, tokens = self._read(
-            self._states[number], " " if special else self._lower(chr(symbol))
-        )
-        ids = [self._merges.ids[token] for token in tokens] + special
+        state, character = self._states[number], chr(symbol)
+        if character in self._special_ids:
+            state, tokens = BETWEEN_WORDS, self._splitter.end(state)
+        else:
+            state, tokens = self._splitter.read(state, character)
+        ids = [self._merges.ids[token] for token in tokens] + self._special_ids.get(character, [])
         start = len(self._outputs)
         self._outputs.extend(ids)
         return self._number(state) << _STATE_SHIFT | start << _COUNT_BITS | len(ids)
 
-    def _read(self, state: State, text: str) -> tuple[State, Tokens]:
-        emitted: Tokens = ()
-        for character in text:
-            step = self._after_apostrophe if state[0].startswith("'") else self._in_word
-            state, tokens = step(state, character)
-            emitted += tokens
-        return state, emitted
-
-    def _in_word(self, state: State, character: str) -> tuple[State, Tokens]:
-        (word_kind, word), kind, ended = state, self._kind(character), ()
-        if word_kind not in (kind, _SPACE):
-            word, ended = EMPTY_WORD, self._merges.finish(word)
-        if kind == _SPACE:
-            return _BETWEEN_WORDS, ended
-        if kind == _DIGIT:
-            return _BETWEEN_WORDS, ended + self._whole_word(character)
-        if character == "'" and word == EMPTY_WORD:
-            return (character, word), ended
-        word, final = self._merges.extend(word, character)
-        return (kind, word), ended + final
-
-    def _after_apostrophe(self, state: State, character: str) -> tuple[State, Tokens]:
-        held = state[0] + character
-        if held in _CONTRACTIONS:
-            return _BETWEEN_WORDS, self._whole_word(held)
-        if any(contraction.startswith(held) for contraction in _CONTRACTIONS):
-            return (held, EMPTY_WORD), ()
-        apostrophe, _ = self._merges.extend(EMPTY_WORD, held[0])
-        return self._read((_SIGN, apostrophe), held[1:])
-
-    def _whole_word(self, text: str) -> Tokens:
-        word, final = self._merges.extend(EMPTY_WORD, text)
-        return final + self._merges.finish(word)
-
-    def _find_kind(self, character: str) -> str:
-        words = len(self._splitter.pre_tokenize_str(character * 2))
-        if words != 1:
-            return _DIGIT if words else _SPACE
-        return _LETTER if len(self._splitter.pre_tokenize_str("a" + character)) == 1 else _SIGN
+
+def _composed(text: str) -> str:
+    return text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text)
 
 
 class _TransitionTable:

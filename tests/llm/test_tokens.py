@@ -1,11 +1,12 @@
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from partwise.llm import chunk_scan, jobs, transducer
 from partwise.llm.merges import UnsupportedTokenizerError
@@ -68,8 +69,19 @@ def test_odd_rows_are_each_counted(spark, library_ids):
     assert count_tokens(frame(spark, []), jobs.tokenizer_path()).collect() == []
 
 
-def test_another_kind_of_tokenizer_is_refused_for_counts_but_gives_pieces(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def test_a_tokenizer_that_keeps_white_space_compiles_too():
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    rng, library = random.Random(1), Tokenizer.from_str(definition)
+    texts = ["".join(rng.choices([*TRICKY, *"    \t"], k=rng.randrange(200))) for _ in range(300)]
+    texts += [" " * 1000 + "a", "7" * 999, prose(0, 500, "ru")]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded(transducer.Transducer(definition), texts) == expected
+
+
+def test_another_kind_of_tokenizer_is_refused_for_counts_but_gives_pieces(spark, tmp_path):
+    path, other = str(tmp_path / "tokenizer.json"), Tokenizer.from_file(jobs.tokenizer_path())
+    other.pre_tokenizer = pre_tokenizers.Whitespace()
+    other.save(path)
     docs = frame(spark, [(1, "Hello  there")])
     with pytest.raises(UnsupportedTokenizerError):
         count_tokens(docs, path)
