@@ -8,7 +8,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -16,12 +16,11 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import DataFrame, SparkSession
 
 from partwise.runtime.scratch import materialize, shared_folder, temporary_folder
-from partwise.runtime.session import session_settings
 
 Store = Callable[[DataFrame], DataFrame]
 
 # A stored step is never computed again, so its shuffle files can go as soon as it is written.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _PACKAGE = __name__.partition(".")[0]
 _shipped_to = weakref.WeakSet()
@@ -31,8 +30,12 @@ _shipping = threading.Lock()
 @contextmanager
 def staging(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that stores a step's rows on shared storage until the end of the block."""
-    with temporary_folder(spark, purpose) as folder, session_settings(spark, _RELEASE_SHUFFLES):
-        yield partial(materialize, folder=folder)
+    with ExitStack() as cleanups:
+        # The setting changes no result, so blocks on other threads needn't wait for this one.
+        if spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+            spark.conf.set(_RELEASE_SHUFFLES, True)
+            cleanups.callback(spark.conf.unset, _RELEASE_SHUFFLES)
+        yield partial(materialize, folder=cleanups.enter_context(temporary_folder(spark, purpose)))
 
 
 def ship_package(spark: SparkSession) -> None:

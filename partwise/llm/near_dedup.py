@@ -168,9 +168,8 @@ def _confirmed_pivots(members: DataFrame, sets: DataFrame, similarity: Similarit
 
 def _labelled(members: DataFrame, stars: DataFrame, store: Store) -> DataFrame:
     """Add a ``label`` that only connected nodes share: where two links to central pivots lead."""
-    parents = stars.groupBy("node").agg(
-        F.max_by("pivot", F.struct("centrality", "pivot")).alias("parent")
-    )
+    parent = F.max_by("pivot", F.struct("centrality", "pivot")).alias("parent")
+    parents = store(stars.groupBy("node").agg(parent))
     ancestors = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
     label = F.coalesce("grandparent", "parent", "node").alias("label")
     labelled = members.join(ancestors, "node", "left")
