@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -27,17 +27,22 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use every piece once: exactly full ones first, then best fit for the rest.
 
     Two pieces that fill a sequence are never better off apart, so all those pairs go first. Then,
-    longest first, a piece's gap is closed by the fewest pieces that fill it exactly.
+    longest first, a piece's gap is closed by the fewest pieces that fill it exactly. Which pair or
+    triple is best depends on the lengths: even ones save short pieces for narrow gaps, uneven ones
+    use up long pieces, and either can take pieces that best fit would have placed better. So unless
+    a plan wastes less than one sequence, the other choices are tried too.
     """
-    stock, patterns = _Stock(histogram, capacity), []
-    for length in range(capacity, 0, -1):
-        while (complement := stock.complement((length,), most=1)) is not None:
-            patterns.append(stock.consume((length, *complement)))
-    for length in range(capacity, 0, -1):
-        while stock.counts[length] and (lengths := _exact_fill(stock, length)):
-            patterns.append(stock.consume(lengths))
-    residuals = {int(n): int(stock.counts[n]) for n in np.flatnonzero(stock.counts)}
-    return patterns + best_fit_decreasing(residuals, capacity)
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = []
+    for most, even in ((MAX_COMPLEMENT, True), (MAX_COMPLEMENT, False), (2, False), (1, False)):
+        plans.append(_plan(_Stock(histogram, capacity, even), most))
+        if sequence_count(plans[-1]) == fewest:
+            break
+    return min(plans, key=sequence_count)
+
+
+def sequence_count(patterns: Iterable[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in patterns)
 
 
 def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -60,10 +65,23 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return [pattern for _, pattern in by_gap]
 
 
-def _exact_fill(stock: _Stock, length: int) -> tuple[int, ...] | None:
+def _plan(stock: _Stock, most: int) -> list[Pattern]:
+    """Close gaps with up to ``most`` pieces, and leave the rest to best fit."""
+    patterns, longest_first = [], range(stock.capacity, 0, -1)
+    for length in longest_first:
+        while (complement := stock.complement((length,), most=1)) is not None:
+            patterns.append(stock.consume((length, *complement)))
+    for length in longest_first if most > 1 else ():
+        while stock.counts[length] and (lengths := _exact_fill(stock, length, most)):
+            patterns.append(stock.consume(lengths))
+    residuals = {int(n): int(stock.counts[n]) for n in np.flatnonzero(stock.counts)}
+    return patterns + best_fit_decreasing(residuals, stock.capacity)
+
+
+def _exact_fill(stock: _Stock, length: int, most: int) -> tuple[int, ...] | None:
     """A full sequence that starts with ``length``. A gap too wide to close takes long pieces."""
     chosen = (length,)
-    while (complement := stock.complement(chosen, MAX_COMPLEMENT)) is None:
+    while (complement := stock.complement(chosen, most)) is None:
         fitting = np.flatnonzero(stock.left_after(chosen)[: stock.capacity - sum(chosen) + 1])
         if not len(fitting):
             return None
@@ -78,8 +96,9 @@ class _Stock:
     ``total``. Sums are small integers, so each is its own hash.
     """
 
-    def __init__(self, histogram: Mapping[int, int], capacity: int):
+    def __init__(self, histogram: Mapping[int, int], capacity: int, prefers_even: bool):
         self.capacity = capacity
+        self._direction = 1 if prefers_even else -1
         self.counts = np.zeros(capacity + 1, dtype=np.int64)
         self.counts[list(histogram)] = list(histogram.values())
         in_stock = (self.counts > 0).astype(np.int64)
@@ -109,13 +128,13 @@ class _Stock:
         return Pattern(lengths, sequences)
 
     def _split(self, gap: int, parts: int, left: np.ndarray) -> tuple[int, ...] | None:
-        """Exactly ``parts`` lengths, as even as can be: short pieces are saved for narrow gaps."""
+        """Exactly ``parts`` lengths, as even or as uneven as can be, that add up to ``gap``."""
         if not self._sums[parts][gap]:
             return None
         if not parts:
             return ()
         options = np.flatnonzero((left[: gap + 1] > 0) & (self._sums[parts - 1][gap::-1] > 0))
-        for longest in options[options * parts >= gap].tolist():
+        for longest in options[options * parts >= gap][:: self._direction].tolist():
             left[longest] -= 1
             rest = self._split(gap - longest, parts - 1, left)
             left[longest] += 1

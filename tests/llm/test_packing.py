@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from partwise.llm import jobs
 from partwise.llm.packing import assemble_sequences, pack_pieces
-from partwise.llm.packing_plan import best_fit_decreasing, plan_packing
+from partwise.llm.packing_plan import best_fit_decreasing, plan_packing, sequence_count
 from partwise.llm.tokens import token_pieces
 from tests.llm.corpus import frame, prose, tuples, with_clashing_columns
 
@@ -16,10 +16,6 @@ SCHEMA = "doc_id long, piece int, length long"
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 9))
 
 
-def sequence_count(patterns):
-    return sum(pattern.sequences for pattern in patterns)
-
-
 def checked_fills(rows, capacity):
     filled = Counter()
     for row in sorted(rows, key=lambda row: row.offset):
@@ -59,6 +55,12 @@ def test_exact_complements_beat_best_fit_at_any_scale():
     assert plan_packing({7: 2, 5: 2, 4: 4}, 20) == [((7, 5, 4, 4), 2)]
 
 
+def test_long_pieces_are_packed_no_worse_than_by_best_fit():
+    histogram = Counter(np.random.default_rng(0).integers(600, 1500, 3000).tolist())
+    planned, best_fit = (plan(histogram, 2048) for plan in (plan_packing, best_fit_decreasing))
+    assert sequence_count(planned) <= sequence_count(best_fit)
+
+
 def test_odd_pieces_are_placed_or_marked(spark):
     rows = [(n, 0, 10 if n % 3 else 1 + n % 9) for n in range(300)] + [(7, 0, 4)] * 3
     rows += [(None, None, 5), (900, 0, None), (901, 0, 0), (902, 0, 11)]
