@@ -2,8 +2,10 @@
 
 import random
 
+import duckdb
 from pyspark.sql import functions as F
 
+from partwise.llm.datasets import COLUMNS
 from partwise.runtime.frames import control_frame
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string"
@@ -49,3 +51,12 @@ def tuples(rows):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(rows, data_dir, statement):
+    connection = duckdb.connect()
+    for name in COLUMNS:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    expected = connection.sql(statement)
+    assert rows.columns == expected.columns
+    assert tuples(rows) == sorted(expected.fetchall(), key=repr)

@@ -5,14 +5,21 @@ from collections import Counter
 import pytest
 
 from partwise.errors import SizeLimitError
-from partwise.llm import jobs
+from partwise.llm import jobs, jobs_sql
 from partwise.llm.exact_dedup import (
     drop_exact_copies,
     exact_copy_groups,
     frequent_groups,
     misra_gries,
 )
-from tests.llm.corpus import frame, plan_of, prose, tuples, with_clashing_columns
+from tests.llm.corpus import (
+    assert_matches_sql,
+    frame,
+    plan_of,
+    prose,
+    tuples,
+    with_clashing_columns,
+)
 
 
 def brute_force(rows):
@@ -67,4 +74,5 @@ def test_an_unbounded_broadcast_is_refused(spark):
 def test_job_matches_brute_force_without_python(spark, sample_dir, sample_texts, stored_plans):
     result = jobs.exact_duplicates(spark, sample_dir)
     assert tuples(result) == [(*row[:4], row[4].hex()) for row in brute_force(sample_texts.items())]
+    assert_matches_sql(result, sample_dir, jobs_sql.EXACT_DUPLICATES)
     assert not re.search("Python|Pandas|Arrow", "".join([*stored_plans, plan_of(result)]))
