@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,20 +17,20 @@ from partwise.runtime.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _discard_blocks: list[ExitStack] = []
+_local_folders: list[tempfile.TemporaryDirectory] = []
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    is removed when the program ends.
     """
-    context = spark.sparkContext
-    uri = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    uri = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not uri:
         if not is_local(spark):
             raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="partwise-"))
-        uri = context.getCheckpointDir()
+        uri = f"file:{_local_folder().name}"
     return StoragePath(spark, uri)
 
 
@@ -90,6 +91,13 @@ def materialize(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(target.uri)
 
 
+def _local_folder() -> tempfile.TemporaryDirectory:
+    if not _local_folders:
+        _local_folders.append(tempfile.TemporaryDirectory(prefix="partwise-"))
+        atexit.register(_local_folders[-1].cleanup)
+    return _local_folders[0]
+
+
 def _make_folder(parent: StoragePath, purpose: str) -> tuple[StoragePath, Callable[[], object]]:
     """A new folder and the means to remove it. The library deletes no other path itself."""
     folder = (parent / f"{purpose}-{uuid.uuid4().hex}").qualified().make_folder()

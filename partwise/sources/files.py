@@ -59,7 +59,8 @@ class StorageSource:
 class StagingSource(StorageSource):
     """Also takes ``local`` files that only the submitting machine can read.
 
-    Each is copied once to shared storage, and the copies are removed at the end of a ``with`` block.
+    Each is copied once to shared storage, and the copies are removed at the end of a ``with``
+    block.
     """
 
     def __init__(self, spark: SparkSession):
