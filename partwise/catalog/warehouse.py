@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import datetime
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
@@ -30,6 +31,8 @@ from partwise.runtime.paths import StoragePath
 from partwise.runtime.scratch import new_folder, on_discard, temporary_folder
 from partwise.runtime.session import with_own_catalog
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_COMMENT = "Partitioned table"
 
 # A text table's name belongs to a view of its declared columns. The table of its lines ends so.
@@ -140,8 +143,7 @@ class Warehouse:
             raise DefinitionError("adopting needs a location that exists")
         _check_location(folder, adopt, replaced)
 
-        if replaced:
-            self.drop_table(name)
+        self.drop_table(name)
         self._create_database(name.database)
         recorded = {
             "created_by": self.spark.sparkContext.sparkUser(),
@@ -149,8 +151,9 @@ class Warehouse:
             **(properties or {}),
         }
         statement = CreateTable(definition, comment or DEFAULT_COMMENT, recorded)
-        # A folder that is there already is someone else's, even if it is the table's by name.
         is_given = location or folder.exists()
+        if is_given and not location:
+            logger.warning("%s is there already, so %s takes it as a location", folder.uri, name)
         self.spark.sql(statement.sql(self._holder(name, definition), folder if is_given else None))
         table = self._completed(name)
         table.save_definition()
@@ -176,10 +179,10 @@ class Warehouse:
 
     def drop_table(self, name: TableName | str) -> None:
         """Drop a table if it exists. Spark removes its files only if the table owns them."""
-        if self.has_table(name):
-            self.drop_table(TableName.parse(name).with_suffix(PENDING_SUFFIX))
-            self._drop_view(name)
-            self.spark.sql(f"DROP TABLE {self._holder(name)}")
+        for dropped in (TableName.parse(name).with_suffix(PENDING_SUFFIX), name):
+            if self.has_table(dropped):
+                self._drop_view(dropped)
+                self.spark.sql(f"DROP TABLE {self._holder(dropped)}")
 
     def rename_table(self, name: TableName | str, new_name: TableName | str) -> Table:
         """Rename a table within its database. A table that owns its files takes them along."""
