@@ -9,6 +9,11 @@ from partwise.runtime.session import local_settings, start_session
 from tests.awkward_data import awkward_datasets
 from tests.helpers import write_datasets
 
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 settings.register_profile(
     "spark",
     deadline=None,
@@ -27,6 +32,9 @@ def spark(tmp_path_factory):
         {
             **local_settings(cores=8),
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs gain more from quick compiling than from optimised code.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.codegen.cache.maxEntries": "3000",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
