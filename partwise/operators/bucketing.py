@@ -32,6 +32,8 @@ def bucket_count(table_bytes: int, partitions: int) -> int:
 
 def append_bucketed(table: Table, rows: DataFrame) -> list[int]:
     """Append rows, and return the buckets that are hot among them, counted during the write."""
+    if rows.isEmpty():
+        return []
     bucketing, counted = table.definition.bucketing, Observation()
     typed = {
         field.name: F.col(field.name).cast(field.value_type) for field in table.definition.columns
@@ -41,7 +43,7 @@ def append_bucketed(table: Table, rows: DataFrame) -> list[int]:
     table.append(
         rows.withColumns(typed).observe(counted, F.expr(f"to_json({sizes})").alias("sizes"))
     )
-    entries = json.loads(counted.get.get("sizes", "[]"))
+    entries = json.loads(counted.get["sizes"])
     return _hot_among(table, {entry["item"]: entry["count"] for entry in entries})
 
 
