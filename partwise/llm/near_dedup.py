@@ -4,7 +4,8 @@
 2. Nodes that agree on a band of registers share a bucket.
 3. Each member of a bucket is compared with its pivot, the member that has the most neighbours
    overall. That joins a family of near copies with about one comparison per member.
-4. Members of a bucket that this has left apart are compared in tiles of bounded size.
+4. Members of a bucket that this has left apart are compared in tiles of bounded size. A family
+   fills a bucket in every band, so a pivot's buckets are tiled together if they mostly overlap.
 
 A comparison first looks at the collision-corrected estimate, and fetches the full sets only if that
 leaves room for a link. No bucket is capped, and the pairs of a bucket are never listed as rows.
@@ -12,7 +13,7 @@ leaves room for a link. No bucket is capped, and the pairs of a bucket are never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.llm.columns import named, row_key, whole_row
@@ -93,7 +94,8 @@ def _group(rows: DataFrame, similarity: Similarity, block_shingles: int) -> Data
         sets = store(_full_sets(rows, candidates, similarity))
 
         stars = store(_confirmed_pivots(members, sets, similarity))
-        tiles = _tiles(_labelled(members, stars, store), block_shingles, store)
+        neighbours = store(_neighbourhoods(_labelled(members, stars, store), members, store))
+        tiles = _tiles(neighbours, block_shingles, store)
         links = stars.select("node", "pivot").union(_links_in_tiles(tiles, sets, similarity))
         components = connected_components(links)
 
@@ -122,15 +124,27 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
-    """All members of each ``bucket`` but its ``pivot``, with the pivot's ``centrality``."""
+    """Per ``node`` and ``pivot``: the node's ``buckets`` that have this other node as their pivot.
+
+    ``meetings`` adds up those buckets' sizes. ``centrality`` is the pivot's sum over all of its
+    own.
+    """
     entries = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
     centrality = F.sum("count").over(Window.partitionBy("node"))
     members = store(entries.join(shared, "bucket").withColumn("centrality", centrality))
     best = F.max(F.struct("centrality", F.col("node").alias("pivot"))).alias("best")
     pivots = store(members.groupBy("bucket").agg(best).select("bucket", "best.*"))
-    others = members.drop("centrality", "count").join(pivots, "bucket")
-    return store(others.where(F.col("node") != F.col("pivot")))
+    return store(
+        members.drop("centrality")
+        .join(pivots, "bucket")
+        .where(F.col("node") != F.col("pivot"))
+        .groupBy("node", "n_shingles", "pivot", "centrality")
+        .agg(
+            F.collect_list(F.struct("band", "bucket")).alias("buckets"),
+            F.sum("count").alias("meetings"),
+        )
+    )
 
 
 def _full_sets(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,7 +170,7 @@ def _confirmed_pivots(members: DataFrame, sets: DataFrame, similarity: Similarit
 
     sizes = F.col("n_shingles"), F.col("pivot_n_shingles")
     may_link = F.arrow_udf(similarity.may_link, "boolean")
-    pairs = members.select("node", "pivot", "centrality").distinct()
+    pairs = members.select("node", "pivot", "centrality")
     likely = with_both(pairs, "n_shingles", "registers").where(
         may_link("registers", "pivot_registers", *sizes)
     )
@@ -171,15 +185,35 @@ def _labelled(members: DataFrame, stars: DataFrame, store: Store) -> DataFrame:
     parent = F.max_by("pivot", F.struct("centrality", "pivot")).alias("parent")
     parents = store(stars.groupBy("node").agg(parent))
     ancestors = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
-    label = F.coalesce("grandparent", "parent", "node").alias("label")
-    labelled = members.join(ancestors, "node", "left")
-    return store(labelled.select("bucket", "band", "node", "n_shingles", label))
+    label = F.coalesce("grandparent", "parent", "node")
+    return members.join(ancestors, "node", "left").withColumn("label", label)
+
+
+def _neighbourhoods(labelled: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """Each member's ``neighbourhood`` and the ``bands`` for which it is there.
+
+    A neighbourhood is one bucket, or all buckets of a pivot if together they have fewer pairs.
+    """
+    has_fewer_pairs = (F.pow(F.count("*"), 2) <= F.sum("meetings")).alias("together")
+    overlapping = store(members.groupBy("pivot").agg(has_fewer_pairs).where("together"))
+
+    def place(name: Column, bands: Column) -> Column:
+        return F.struct(name.alias("neighbourhood"), bands.alias("bands"))
+
+    together = F.array(place(F.col("pivot"), F.col("buckets.band")))
+    apart = F.transform("buckets", lambda one: place(one["bucket"], F.array(one["band"])))
+    return labelled.join(overlapping, "pivot", "left").select(
+        "node",
+        "n_shingles",
+        "label",
+        F.inline(F.when(F.col("together"), together).otherwise(apart)),
+    )
 
 
 def _tiles(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """Deal each bucket with several labels into blocks, and list every member under its tiles.
+    """Deal each neighbourhood with several labels into blocks; list members under their tiles.
 
-    The bucket's heaviest label gets blocks of its own, which needn't meet each other.
+    The heaviest label gets blocks of its own, which needn't meet each other.
     """
 
     def blocks(weight, count):
@@ -187,11 +221,11 @@ def _tiles(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
 
     main, weight, count = F.col("main"), F.col("weight"), F.col("count")
     layouts = (
-        members.groupBy("bucket", "label")
+        members.groupBy("neighbourhood", "label")
         .agg(
             F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"), F.count("*").alias("count")
         )
-        .groupBy("bucket")
+        .groupBy("neighbourhood")
         .agg(
             F.sum(weight).alias("weight"),
             F.sum(count).alias("count"),
@@ -199,7 +233,7 @@ def _tiles(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
         )
         .where(count > main["count"])
         .select(
-            "bucket",
+            "neighbourhood",
             main["label"].alias("main_label"),
             blocks(main["weight"], main["count"]).alias("main_blocks"),
             blocks(weight - main["weight"], count - main["count"]).alias("mixed_blocks"),
@@ -210,7 +244,7 @@ def _tiles(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
     block = F.when(is_main, mixed + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, mixed))
     partners = F.when(is_main, mixed).otherwise(mixed + F.col("main_blocks"))
     return (
-        members.join(store(layouts), "bucket")
+        members.join(store(layouts), "neighbourhood")
         .withColumn("block", block.cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(

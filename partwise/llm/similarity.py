@@ -23,8 +23,8 @@ from partwise.operators.components import lowest_connected
 
 SKETCH_SCHEMA = "digest binary, n_shingles long, registers binary, bands array<long>"
 
-# A tile compares one block of a bucket's members with another block, or with itself.
-TILE = ("bucket", "left_block", "right_block")
+# A tile compares one block of a neighbourhood's members with another block, or with itself.
+TILE = ("neighbourhood", "left_block", "right_block")
 
 _PORTION_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 8192
@@ -73,20 +73,23 @@ class Similarity:
     def screen_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the members of each tile that may link with one that has another ``label``.
 
-        A pair is looked at only in the first band that it shares.
+        A pair is looked at only in the neighbourhood of the first band that it shares.
         """
         for batch, bounds in whole_groups(batches, TILE):
             registers, sizes = _registers(batch["registers"]), batch["n_shingles"].to_numpy()
             keys = hyperminhash.band_keys(registers, self.rows_per_band)
-            labels, bands, blocks = (batch[name].to_numpy() for name in ("label", "band", "block"))
+            labels, blocks = batch["label"].to_numpy(), batch["block"].to_numpy()
+            bands, band_bounds = flat_lists(batch["bands"])
+            is_here_for = np.zeros(keys.shape, dtype=bool)
+            is_here_for[np.repeat(np.arange(len(batch)), np.diff(band_bounds)), bands] = True
             is_left, is_right = (blocks == batch[name].to_numpy() for name in TILE[1:])
             wanted = np.zeros(len(batch), dtype=bool)
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 left, right = (
                     start + np.flatnonzero(side[start:end]) for side in (is_left, is_right)
                 )
-                earlier = keys[:, : bands[start]]
-                is_open = (earlier[left, None] != earlier[right]).all(axis=2)
+                agree = keys[left, None] == keys[right]
+                is_open = agree.any(axis=2) & is_here_for[left[:, None], agree.argmax(axis=2)]
                 is_open &= labels[left, None] != labels[right]
                 is_open &= (left[:, None] < right) | (blocks[left, None] != blocks[right])
                 rows, columns = np.nonzero(is_open)
