@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -30,14 +31,17 @@ UNDETERMINED = "und"
 # The filters take one megabyte for every eight languages, which bounds their broadcast.
 MAX_LANGUAGES = 512
 FILTER_BITS = 20
-PROFILE_GRAMS = 50_000
 
 LONGEST_GRAM = 4
 
-# An n-gram is typical of a language unless another one uses it this many times as often.
+# An n-gram is typical of a language if it makes up this share of the language's n-grams, unless
+# another language uses it so many times as often.
+_MIN_RATE = 2e-6
 _DOMINANCE = 8
 
 _PROBES = 2
+_PROBE_SHIFTS = [64 - FILTER_BITS * (probe + 1) for probe in range(_PROBES)]
+_SLOT_MASK = (1 << FILTER_BITS) - 1
 _BLOCK_SYMBOLS = 1 << 16
 _PORTION_BYTES = 1 << 20
 _PREDICTION_SCHEMA = "language string, score double, has_letter boolean"
@@ -53,12 +57,12 @@ class LanguageFilters:
 
     @classmethod
     def from_slices(cls, slices: dict[str, bytes]) -> LanguageFilters:
-        """Put filters made by ``bloom_slice`` side by side."""
+        """Put filters side by side. Each is a bitmap with its lowest bits first."""
         languages = tuple(sorted(slices))
         planes = np.zeros((-(-len(languages) // 8), 1 << FILTER_BITS), dtype=np.uint8)
         rates = np.zeros(len(languages))
         for number, language in enumerate(languages):
-            bits = np.unpackbits(np.frombuffer(slices[language], np.uint8))
+            bits = np.unpackbits(np.frombuffer(slices[language], np.uint8), bitorder="little")
             planes[number // 8] |= bits << number % 8
             rates[number] = bits.mean() ** _PROBES
         return cls(languages, planes, rates)
@@ -68,7 +72,7 @@ class LanguageFilters:
         hits, grams = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
         for rows, starts, hashes, is_gram in _gram_blocks(texts):
             grams[rows, 0] += np.add.reduceat(is_gram, starts, dtype=np.int32)
-            slots = _slots(hashes)
+            slots = gram_slots(hashes)
             for number in range(len(self.languages)):
                 if number % 8 == 0:
                     masks = is_gram * np.uint8(0xFF)
@@ -97,25 +101,24 @@ def fit_language_filters(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageFilters:
-    """Learn from the whole texts of a bounded sample of the rows that have a text and a language.
+    """Learn from the whole texts of a bounded sample of the rows that have a language.
 
-    The sample has, per language, the ``docs_per_language`` ids with the smallest hash. Rows that
-    share an id, null included, are in or out together. Without such rows no language is learned.
+    Ids are drawn by their hash, at the rate that gives each language ``docs_per_language`` rows, or
+    all that it has. Rows that share an id, null included, are in or out together. A language whose
+    sample holds no letter is not learned.
     """
     spark = docs.sparkSession
     ship_package(spark)
     labelled = docs.select(
         named(language_column).cast("string").alias("language"),
-        F.xxhash64(named(id_column)).alias("draw"),
+        (F.xxhash64(named(id_column)) / 2.0**64 + 0.5).alias("draw"),
         named(text_column).alias("text"),
-    ).dropna()
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    drawn = labelled.select("language", "draw", place.alias("place"))
-    last_draws = drawn.where(F.col("place") <= docs_per_language).groupBy("language").max("draw")
-    limits = collect_control(last_draws, "languages", MAX_LANGUAGES)
+    ).dropna(subset="language")
+    sizes = collect_control(labelled.groupBy("language").count(), "languages", MAX_LANGUAGES)
+    rates = ((language, docs_per_language / size) for language, size in sizes)
     sample = labelled.join(
-        F.broadcast(control_frame(spark, limits, "language string, last_draw long")), "language"
-    ).where(F.col("draw") <= F.col("last_draw"))
+        F.broadcast(control_frame(spark, rates, "language string, rate double")), "language"
+    ).where(F.col("draw") <= F.col("rate"))
 
     counts = (
         sample.select("language", valid_text(F.col("text")).alias("text"))
@@ -123,9 +126,7 @@ def fit_language_filters(
         .groupBy("language", "gram")
         .agg(F.sum("uses").alias("uses"))
     )
-    profiles = _profiles(counts).groupBy("language")
-    slices = profiles.applyInArrow(_slice, "language string, bits binary")
-    return LanguageFilters.from_slices(dict(collect_control(slices, "languages", MAX_LANGUAGES)))
+    return LanguageFilters.from_slices(_bloom_slices(_typical_grams(counts)))
 
 
 def identify_languages(
@@ -169,11 +170,9 @@ def keep_identified(
     return docs.where(F.exists(F.array(prediction), is_accepted))
 
 
-def bloom_slice(grams: np.ndarray) -> bytes:
-    """One language's Bloom filter, from the hashes of its n-grams."""
-    bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-    bits[np.concatenate(_slots(grams))] = True
-    return np.packbits(bits).tobytes()
+def gram_slots(hashes: np.ndarray) -> list[np.ndarray]:
+    """Per probe, the slot of each n-gram."""
+    return [(hashes >> shift).view(np.int64) & _SLOT_MASK for shift in _PROBE_SHIFTS]
 
 
 def gram_hashes(texts: Sequence[str]) -> np.ndarray:
@@ -193,21 +192,31 @@ def _prediction(spark: SparkSession, filters: LanguageFilters, text: Column) ->
     return language_of(valid_text(text))
 
 
-def _profiles(counts: DataFrame) -> DataFrame:
-    """Each language's most used n-grams, but for those that are far more typical of another."""
+def _typical_grams(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("language").agg(F.sum("uses").alias("all_uses"))
-    most_used_first = Window.partitionBy("language").orderBy(F.desc("uses"), "gram")
     return (
         counts.join(F.broadcast(totals), "language")
         .withColumn("rate", F.col("uses") / F.col("all_uses"))
+        .where(F.col("rate") >= _MIN_RATE)
         .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
         .where(F.col("rate") * _DOMINANCE >= F.col("top_rate"))
-        .withColumn("place", F.row_number().over(most_used_first))
-        .where(F.col("place") <= PROFILE_GRAMS)
-        .select("language", "gram")
     )
 
 
+def _bloom_slices(grams: DataFrame) -> dict[str, bytes]:
+    """Each language's filter, with the ``gram_slots`` of its n-grams set, built page by page."""
+    slots = (F.shiftrightunsigned("gram", shift).bitwiseAND(_SLOT_MASK) for shift in _PROBE_SHIFTS)
+    pages = (
+        grams.select("language", F.explode(F.array(*(slot + 1 for slot in slots))).alias("bit"))
+        .groupBy("language", F.bitmap_bucket_number("bit"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")))
+    )
+    slices = defaultdict(lambda: bytearray((1 << FILTER_BITS) // 8))
+    for language, number, page in collect_control(pages, "pages of filters"):
+        slices[language][(number - 1) * len(page) : number * len(page)] = page
+    return slices
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]):
@@ -218,16 +227,6 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["language", "gram", "uses"])
 
 
-def _slice(profile: pa.Table) -> pa.Table:
-    bits = bloom_slice(profile["gram"].to_numpy().view(np.uint64))
-    return pa.table({"language": profile["language"][:1], "bits": [bits]})
-
-
-def _slots(hashes: np.ndarray) -> list[np.ndarray]:
-    shifts = (64 - FILTER_BITS * (probe + 1) for probe in range(_PROBES))
-    return [(hashes >> shift).view(np.int64) & ((1 << FILTER_BITS) - 1) for shift in shifts]
-
-
 def _gram_blocks(
     texts: Sequence[str],
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:

@@ -5,12 +5,18 @@ import numpy as np
 import pytest
 
 from partwise.llm import jobs, language
-from partwise.llm.language import LanguageFilters, bloom_slice, gram_hashes
+from partwise.llm.language import LanguageFilters, gram_hashes, gram_slots
 from tests.llm.corpus import DOCUMENT_SCHEMA, SYLLABLES, frame, prose, with_clashing_columns
 
 TRAINING = [(n, prose(n, 80, name), name, "s") for n, name in enumerate(list(SYLLABLES) * 30)]
 
 
+def bloom_slice(grams):
+    bits = np.zeros(1 << language.FILTER_BITS, dtype=bool)
+    bits[np.concatenate(gram_slots(grams))] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
 @pytest.fixture(scope="module")
 def filters(spark):
     odd = [
