@@ -22,6 +22,9 @@ Store = Callable[[DataFrame], DataFrame]
 # A stored step is never computed again, so its shuffle files can go as soon as it is written.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A batch of texts is held several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _PACKAGE = __name__.partition(".")[0]
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -38,8 +41,13 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield partial(materialize, folder=cleanups.enter_context(temporary_folder(spark, purpose)))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed. Acts once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library without having it installed, and feed them lightly.
+
+    Results are lazy, so the batch size stays set. A size that the session has chosen is respected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context in _shipped_to:

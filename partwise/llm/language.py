@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from partwise.llm.arrays import GOLDEN, bounds_of, code_points, portions
 from partwise.llm.columns import named, valid_text
-from partwise.llm.execution import ship_package
+from partwise.llm.execution import prepare_workers
 from partwise.runtime.frames import collect_control, control_frame
 
 UNDETERMINED = "und"
@@ -108,7 +108,7 @@ def fit_language_filters(
     sample holds no letter is not learned.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     labelled = docs.select(
         named(language_column).cast("string").alias("language"),
         (F.xxhash64(named(id_column)) / 2.0**64 + 0.5).alias("draw"),
@@ -181,7 +181,7 @@ def gram_hashes(texts: Sequence[str]) -> np.ndarray:
 
 
 def _prediction(spark: SparkSession, filters: LanguageFilters, text: Column) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(filters)
 
     @F.arrow_udf(_PREDICTION_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.llm.columns import named, row_key, whole_row
-from partwise.llm.execution import Store, ship_package, staging
+from partwise.llm.execution import Store, prepare_workers, staging
 from partwise.llm.similarity import SKETCH_SCHEMA, TILE, Similarity
 from partwise.operators.components import connected_components
 from partwise.runtime.scratch import materialize
@@ -83,7 +83,7 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _group(rows: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Per row: ``key``, ``n_shingles``, and the ``first_key`` of its component."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     with staging(rows.sparkSession, "near-duplicates") as store:
         sketch = F.arrow_udf(similarity.sketch, SKETCH_SCHEMA)("text").alias("sketch")
         sketches = store(rows.select("key", sketch).select("key", "sketch.*"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from partwise.errors import SizeLimitError
 from partwise.llm import probing
 from partwise.llm.columns import named
-from partwise.llm.execution import Store, ship_package, staging
+from partwise.llm.execution import Store, prepare_workers, staging
 from partwise.llm.probing import MATCH_SCHEMA, SHARD
 from partwise.llm.pstable import HashTables, functions_for
 from partwise.runtime.frames import stack
@@ -64,7 +64,7 @@ def nearest_neighbours(
     rows count once. Other columns are left out, and without vectors or queries there are no rows.
     """
     spark, settings = vectors.sparkSession, settings or IndexSettings()
-    ship_package(spark)
+    prepare_workers(spark)
     vectors, queries = _usable(vectors, queries, id_column, vector_column)
     with staging(spark, "neighbours") as store:
         vectors, queries = store(_without_surplus_copies(vectors, k)), store(queries.distinct())
@@ -93,7 +93,7 @@ def exact_neighbours(
     skip_own_id: bool = True,
 ) -> DataFrame:
     """The true result of ``nearest_neighbours`` for up to 10,000 queries, to measure recall by."""
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors, queries = _usable(vectors, queries, id_column, vector_column)
     return _named_result(_scan(vectors.distinct(), _collected(queries), k, skip_own_id), id_column)
 

@@ -27,7 +27,7 @@ from partwise.llm.excerpts import (
     STRETCH_SCHEMA,
     RepeatSearch,
 )
-from partwise.llm.execution import Store, ship_package, staging
+from partwise.llm.execution import Store, prepare_workers, staging
 from partwise.runtime.scratch import materialize
 
 _STRETCH = (*DOCUMENT, "start", "windows")
@@ -53,7 +53,7 @@ def remove_repeats(
     are left out, and no rows give no rows.
     """
     search = RepeatSearch(min_bytes)
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     identifier, text = named(id_column), F.coalesce(named(text_column), F.lit("")).cast("binary")
     texts = docs.select(
         identifier.alias("id"),

@@ -23,7 +23,7 @@ from partwise.errors import SizeLimitError
 from partwise.llm import chunk_scan
 from partwise.llm.arrays import binary_array, bounds_of, portions, ranges
 from partwise.llm.columns import named, valid_text
-from partwise.llm.execution import ship_package
+from partwise.llm.execution import prepare_workers
 from partwise.llm.merges import UnsupportedTokenizerError
 from partwise.llm.transducer import Transducer, check_compilable
 
@@ -90,7 +90,7 @@ def token_pieces(
 def _broadcast_definition(spark: SparkSession, path: str) -> Broadcast:
     if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
         raise SizeLimitError(f"{path} is too large for a tokenizer definition")
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
