@@ -27,19 +27,24 @@ _REWEIGHTINGS = 5
 class ForecastSettings:
     """Half-lives say, in days, how fast the past is forgotten.
 
-    A slope is halved if the history spreads only ``trend_days`` around its middle. A count is
-    hardly trusted beyond ``outlier_deviations``, given that demand itself varies by ``shop_noise``
-    or ``product_noise``. ``outage_chance`` is that of a run of days going unrecorded. A product is
-    taken to have sold nothing for ``idle_days``, which tells once its history has faded.
+    A slope is halved if the history spreads only ``trend_days`` around its middle, or if it changes
+    the level by ``steep_growth`` a day. A count is hardly trusted beyond ``outlier_deviations``,
+    given that demand itself varies by ``shop_noise`` or ``product_noise``. ``outage_chance`` is
+    that of a run of days going unrecorded, and a day with ``trickle_share`` of the usual sales half
+    counts as such. A product is taken to have sold nothing for ``idle_days``, which tells once its
+    history has faded.
     """
 
+    level_half_life: float = 14
     share_half_life: float = 90
     trend_half_life: float = 180
     trend_days: float = 20
     outlier_deviations: float = 3
+    steep_growth: float = 0.003
     shop_noise: float = 0.25
     product_noise: float = 0.5
     outage_chance: float = 1e-3
+    trickle_share: float = 0.1
     idle_days: float = 0.01
 
 
@@ -55,19 +60,29 @@ class DemandCurve:
     def fit(
         cls, days: np.ndarray, sales: np.ndarray, trust: np.ndarray, settings: ForecastSettings
     ) -> DemandCurve:
-        """Weekday factors, then a line through what is left, weighted towards recent days."""
-        # One imagined average day per weekday keeps rare weekdays near 1.
-        relative = sales / np.average(sales, weights=trust)
-        factors = (np.bincount(days % 7, trust * relative, 7) + 1) / (
-            np.bincount(days % 7, trust, 7) + 1
+        """Weekday factors, then a line with the slope of the long run through the recent level."""
+        # A day is compared with the week around it. One imagined day keeps rare weekdays near 1.
+        week_trust, week_sales = (
+            np.convolve(one, np.ones(7))[3:-3] for one in (trust, trust * sales)
         )
+        weights, imagined = trust * (week_trust / 7) ** 4, np.average(sales, weights=trust)
+        seen, usual = (
+            np.bincount(days % 7, weights * one, 7) for one in (sales, week_sales / week_trust)
+        )
+        factors = (seen + imagined) / (usual + imagined)
         adjusted = sales / factors[days % 7]
-        log_weights = np.log2(trust) + days / settings.trend_half_life
-        weights = 2 ** (log_weights - log_weights.max())
-        middle, level = (np.average(values, weights=weights) for values in (days, adjusted))
-        spread = np.average((days - middle) ** 2, weights=weights) + settings.trend_days**2
-        slope = np.average((days - middle) * (adjusted - level), weights=weights) / spread
-        return cls(factors, level - slope * middle, slope)
+
+        def mean(values: np.ndarray, half_life: float) -> float:
+            log_weights = np.log2(trust) + days / half_life
+            return np.average(values, weights=2 ** (log_weights - log_weights.max()))
+
+        distance = days - mean(days, settings.trend_half_life)
+        spread = mean(distance**2, settings.trend_half_life) + settings.trend_days**2
+        slope = mean(distance * adjusted, settings.trend_half_life) / spread
+        lately, level = (mean(values, settings.level_half_life) for values in (days, adjusted))
+        # A very steep line is more likely a step that is over than a trend that goes on.
+        slope *= level**2 / (level**2 + (slope / settings.steep_growth) ** 2 or 1)
+        return cls(factors, level - slope * lately, slope)
 
     def at(self, days: np.ndarray) -> np.ndarray:
         return np.maximum(self.level + self.slope * days, 0) * self.weekday_factors[days % 7]
@@ -129,7 +144,7 @@ def _fit_shop(
 ) -> tuple[DemandCurve, dict[int, float]]:
     """The shop's curve, and what one sale of each day adds to a product's share of it.
 
-    A share is the product's weighted sales over the curve's, with the same weights in both sums.
+    A share is the product's weighted sales over the shop's, with the same weights in both sums.
     The calendar bounds the number of days.
     """
     if not totals:
@@ -140,21 +155,24 @@ def _fit_shop(
 
     # A pause is a lull or an outage: the longer it is for the shop's usual rate, the likelier that.
     spans = np.diff(sale_days, append=0)
-    rate = np.median(counts / np.diff(sale_days, prepend=sale_days[0] - 1))
+    rates = counts / np.diff(sale_days, prepend=sale_days[0] - 1)
+    rate = np.median(rates)
     lull = np.repeat(np.exp(-rate * (spans - 1)), spans)
-    recorded = np.where(sales > 0, 1, lull / (lull + settings.outage_chance))
+    recorded = lull / (lull + settings.outage_chance)
+    recorded[places] = 1 / (1 + (settings.trickle_share * rate / counts) ** 4)
 
-    expected = np.full(len(days), rate)
+    # Starting from the latest level, a lasting change discredits the days before it, not after.
+    latest = recorded[places] * 2 ** ((sale_days - sale_days[-1]) / settings.level_half_life)
+    expected = np.full(len(days), np.quantile(rates, 0.5, weights=latest, method="inverted_cdf"))
     for _ in range(_REWEIGHTINGS):
-        surprise = np.log((sales + 1) / (expected + 1)) ** 2 / (
-            1 / (expected + 1) + settings.shop_noise**2
-        )
+        variance = 1 / (expected + 1) + settings.shop_noise**2
+        surprise = np.log((sales + 1) / (expected + 1)) ** 2 / variance
         trust = recorded * _credibility(surprise, settings) + np.finfo(float).tiny ** 0.5
         curve = DemandCurve.fit(days, sales, trust, settings)
         expected = curve.at(days)
 
     weights = trust * 2 ** (days / settings.share_half_life)
-    weights /= weights @ expected + settings.idle_days * rate
+    weights /= weights @ sales + settings.idle_days * rate
     return curve, dict(zip(sale_days.tolist(), weights[places].tolist(), strict=True))
 
 
@@ -166,9 +184,8 @@ def _without_bursts(settings: ForecastSettings) -> Column:
     sold, product = F.col("count"), Window.partitionBy("product")
     weight = F.col("weight") + 1e-12
     typical = F.exp(F.sum(weight * F.log(sold)).over(product) / F.sum(weight).over(product))
-    surprise = F.log(F.greatest(sold / typical, F.lit(1))) ** 2 / (
-        1 / typical + settings.product_noise**2
-    )
+    variance = 1 / typical + settings.product_noise**2
+    surprise = F.log(F.greatest(sold / typical, F.lit(1))) ** 2 / variance
     return typical + (sold - typical) * _credibility(surprise, settings)
 
 

@@ -45,9 +45,12 @@ def test_forecast_beats_last_months_mean(spark, large_dir):
         "sale_date BETWEEN '2023-11-01' AND '2023-12-31'",
         "sale_date BETWEEN '2023-12-01' AND '2024-01-31'",
         "year * 100 + month IN (202312, 202401)",
+        "year = 2024 AND month = 2",
+        "sale_date < '2024-01-01' AND id % 3 > 0",
+        "sale_date >= '2024-01-01' AND id % 3 > 0",
     ],
 )
-def test_an_outage_does_not_spoil_the_forecast(spark, large_dir, missing):
+def test_an_outage_or_a_change_of_level_does_not_spoil_the_forecast(spark, large_dir, missing):
     sales = read_dataset(spark, large_dir, "sales_data").where(f"NOT ({missing})")
     result = forecast_daily_sales(sales, 2024, 3).toPandas()
     errors = result[["forecast_count", "baseline_count"]].sub(result.actual_count, axis=0) ** 2
