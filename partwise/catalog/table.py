@@ -221,6 +221,12 @@ class Table:
         """Forget the cached file listing, as is needed after another session has written."""
         self.spark.catalog.refreshTable(self.identifier)
 
+    def files_changed(self) -> None:
+        """After files were moved in, forget the listing and the statistics, as an insert would."""
+        if "statistics" in self.details():
+            self._alter(f"SET LOCATION {sql_literal(self.location.uri)}")
+        self.refresh()
+
     # Writing
 
     def append(

@@ -24,6 +24,7 @@ _VERB_BY_CONDITION = {
     "UNSUPPORTED_FEATURE.ANALYZE_VIEW": "ANALYZE",
     "WRONG_COMMAND_FOR_OBJECT_TYPE": "DROP",
 }
+_TABLE_NAME = r"\s+TABLE\s+(?:IF\s+EXISTS\s+)?([\w`.]+)"
 _COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
 _FOR_COLUMNS = re.compile(r"\bFOR\s+(?:ALL\s+COLUMNS|COLUMNS\b([^;]*))", re.IGNORECASE)
 
@@ -68,15 +69,11 @@ def _refused_name(refusal: AnalysisException, code: str) -> tuple[str, int, int]
     """What was refused for naming a view, and where the name stands. Empty for other errors."""
     condition = refusal.getCondition() or ""
     if condition.startswith("EXPECT_TABLE_NOT_VIEW") and refusal.getQueryContext():
-        place = refusal.getQueryContext()[0]
-        return (
-            refusal.getMessageParameters()["operation"], place.startIndex(), place.stopIndex() + 1
-        )
-    if verb := _VERB_BY_CONDITION.get(condition):
-        if name := re.search(
-            rf"{verb}\s+TABLE\s+(?:IF\s+EXISTS\s+)?([\w`.]+)", code, re.IGNORECASE
-        ):
-            return verb, *name.span(1)
+        verb, place = refusal.getMessageParameters()["operation"], refusal.getQueryContext()[0]
+        return verb, place.startIndex(), place.stopIndex() + 1
+    verb = _VERB_BY_CONDITION.get(condition)
+    if verb and (name := re.search(verb + _TABLE_NAME, code, re.IGNORECASE)):
+        return verb, *name.span(1)
     return "", 0, 0
 
 

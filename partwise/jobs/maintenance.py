@@ -91,9 +91,8 @@ def late_events_refile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase all events of the accounts that are no longer active, from every daily partition."""
     table = dataset_table(spark, data_dir, "user_events")
-    users = table.scan().dropna(subset="user_id").groupBy("user_id").agg(
-        F.max("date").alias("last")
-    )
+    events = table.scan().dropna(subset="user_id")
+    users = events.groupBy("user_id").agg(F.max("date").alias("last"))
     erase(table, users.where(F.coalesce("last", F.lit("")) < ACTIVE_FROM).select("user_id"))
     return table.scan()
 

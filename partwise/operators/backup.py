@@ -63,13 +63,10 @@ class BackupSet:
             entries[partition] = known if entry.rows else entry
 
         if changed:
-            writer = table.scan_partitions(changed).write.partitionBy(
-                *table.definition.partition_names
-            )
+            rows, expected = table.scan_partitions(changed), {one: entries[one] for one in changed}
+            writer = rows.write.partitionBy(*table.definition.partition_names)
             writer.parquet((self.folder / copy).uri)
-            _verify(
-                table, self._read(copy, table.definition), {one: entries[one] for one in changed}
-            )
+            _verify(table, self._read(copy, table.definition), expected)
         manifests.add(
             {
                 "table": asdict(CreateTable(table.definition, table.comment, table.properties)),
@@ -124,10 +121,9 @@ class BackupSet:
 
 def _current_entries(table: Table) -> dict[Partition, _Entry]:
     """Every partition as it is now. Each write gives its files new names, so any change shows."""
-    summary = file_inventory(table).groupBy(table.definition.partition_names).agg(
-        F.sum("row_count").alias("_rows"),
-        multiset_checksum(["file_name", "size_bytes"]).alias("_files"),
-    )
+    files = multiset_checksum(["file_name", "size_bytes"]).alias("_files")
+    by_partition = file_inventory(table).groupBy(table.definition.partition_names)
+    summary = by_partition.agg(F.sum("row_count").alias("_rows"), files)
     filled = {
         one: _Entry(row["_rows"], str(row["_files"]))
         for one, row in table.collect_by_partition(summary)

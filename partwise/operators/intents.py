@@ -54,7 +54,7 @@ def append_announced(
         for intent, (source, target) in zip(intents, moves, strict=True):
             for name in intent.file_sizes:
                 (source / name).move_to(target / name)
-    table.refresh()
+    table.files_changed()
 
 
 def settle(table: Table, intents: Iterable[Intent]) -> list[Intent]:

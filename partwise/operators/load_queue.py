@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Callable, Iterable
-from contextlib import nullcontext
 from functools import cache, partial
 
 from partwise.catalog import PartitionSpec, Table, TableDefinition, TableName, Warehouse
@@ -89,10 +88,8 @@ class Loader:
             outcomes = [known[entry.request_id] for entry in requests if entry.request_id in known]
             requests = [entry for entry in requests if entry.request_id not in known]
 
-        with nullcontext(self.source) if self.source else StagingSource(
-            self.warehouse.spark
-        ) as source:
-            outcomes += self._load(requests, source, on_written)
+        with StagingSource(self.warehouse.spark) as staging:
+            outcomes += self._load(requests, self.source or staging, on_written)
         return sorted(outcomes, key=lambda outcome: outcome.request_id)
 
     def _load(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +14,7 @@ from partwise.operators.loading import load_by_period
 from partwise.runtime.frames import collect_control, control_frame
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.scratch import temporary_folder
-from partwise.runtime.session import map_concurrently
+from partwise.runtime.session import map_concurrently, run_concurrently
 from partwise.sources.delivery import Delivery, SourceFile
 from partwise.sources.files import FILE_ID, count_records, stage_file
 from partwise.sources.layouts import Layout, OnMalformed
@@ -49,11 +51,8 @@ def load_client_files(
         sizes = dict(zip(originals, map_concurrently(spark, stage, originals), strict=True))
         copied = tuple(file for file, size in sizes.items() if size is not None)
         staged = Delivery(copied, read_text_folders(folder, f"{FILE_ID} bigint"))
-        figures = {}
-        for loaded in map_concurrently(
-            spark, lambda feed: _load(tables[feed], staged.of_feeds(feed)), tables
-        ):
-            figures |= loaded
+        loads = (partial(_load, table, staged.of_feeds(feed)) for feed, table in tables.items())
+        figures = ChainMap(*run_concurrently(spark, *loads))
 
     def report(file: SourceFile) -> Sequence:
         partition = file.partition(tables[file.feed].definition)

@@ -224,7 +224,9 @@ def test_recovery_never_undoes_another_writer(sales, warehouse, queue, write, ro
 
 def test_a_journal_names_only_the_files_that_an_append_adds(spark, warehouse, sales, queue):
     sales.append(frame(spark, SALES, [(9, "x", 1.0, "x", 2024, 2)] * 40), file_rows=1)
+    warehouse.sql("ANALYZE TABLE sales COMPUTE STATISTICS")
     assert journaled(warehouse).run(queue[:1])[0].rows_in_partition == 42
+    assert "statistics" not in sales.details()
     notes = "".join(note.read_text() for note in local(warehouse.root / "journal").glob("*.json"))
     assert len(data_files(sales)) == 41 and notes.count("part-") == 1
 
