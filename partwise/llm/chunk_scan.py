@@ -17,7 +17,7 @@ from partwise.llm.arrays import bounds_of, code_points
 from partwise.llm.transducer import START, TEXT_END, Transducer, emitted_counts, next_states
 
 CHUNK_SYMBOLS = 128
-BLOCK_CHUNKS = 8192
+BLOCK_CHUNKS = 3072
 
 _LOOKBACK_SYMBOLS = 20
 _MAX_MAP_ENTRIES = 24

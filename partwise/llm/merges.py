@@ -8,6 +8,7 @@ have begun, and which tokens may begin there. Tokens that all of these readings
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
@@ -32,7 +33,7 @@ EMPTY_WORD: Word = ((), ())
 _WORD_END = chr(0x200)
 _HIGHEST = chr(0x201)
 
-_CACHED_FOLLOWER_SETS = 6000
+_CACHED_FOLLOWER_SETS = 1200
 
 
 class UnsupportedTokenizerError(PartwiseError):
@@ -62,7 +63,7 @@ class MergeTable:
         spelled = sorted((name.replace(suffix or _WORD_END, _WORD_END), name) for name in names)
         number = {name: position for position, (_, name) in enumerate(spelled)}
         self._spellings = [spelling for spelling, _ in spelled]
-        self.ids = [vocabulary[name] for _, name in spelled]
+        self.ids = array("I", (vocabulary[name] for _, name in spelled))
 
         parts = [(number[left], number[right], number[left + right]) for left, right in merges]
         self._left, self._right, made = np.array(parts, dtype=np.int64).reshape(-1, 3).T.copy()
@@ -94,7 +95,7 @@ class MergeTable:
         for reading in (*readings, fresh):
             if narrowed := self._narrow(reading, byte):
                 first, depth, choices, before = narrowed
-                if choices & 1 and len(self._spellings[first]) == depth:
+                if len(self._spellings[first]) == depth:
                     complete.append((*before, first))
                     choices ^= 1
                 if choices:
@@ -112,7 +113,10 @@ class MergeTable:
         low = bisect_left(self._spellings, prefix, first)
         high = bisect_left(self._spellings, prefix + _HIGHEST, low)
         choices = (choices >> (low - first)) & ((1 << (high - low)) - 1)
-        return (low, depth + 1, choices, before) if choices else None
+        if not choices:
+            return None
+        ruled_out = (choices & -choices).bit_length() - 1
+        return low + ruled_out, depth + 1, choices >> ruled_out, before
 
     def _left_edges(self) -> list[np.ndarray]:
         """Per token, each token that is ever its left edge, and the merge that ends that."""

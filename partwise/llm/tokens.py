@@ -119,6 +119,8 @@ def _encode_in_library(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.n
 def _cut_pieces(
     batches: Iterable[pa.RecordBatch], definition: Broadcast, piece_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # Workers are reused, and would keep what earlier operators needed on top of the machine.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         encode = _encoder(definition.value)
         for rows in portions(batch["text"], _PORTION_BYTES):
