@@ -1,7 +1,8 @@
 """Token counts and token ids of whole texts, from a tokenizer compiled into a transducer.
 
-Both are map-only. The tokenizer's file is read where the job is submitted and broadcast, and each
-Python worker keeps its machine from task to task.
+Both are map-only, given enough input splits for the cluster's cores. The tokenizer's file is read
+where the job is submitted and broadcast, and each Python worker keeps its machine from task to
+task.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def count_tokens(
         return pa.array(counts)
 
     text = named(text_column)
-    return docs.select(
+    return _spread(docs).select(
         named(id_column),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
         token_count(valid_text(text)).alias("n_tokens"),
@@ -83,10 +84,16 @@ def token_pieces(
     texts = docs.select(named(id_column).alias("id"), valid_text(named(text_column)).alias("text"))
     fields = StructType.fromDDL("piece int, start long, length long, ids binary").fields
     cut = partial(_cut_pieces, definition=definition, piece_tokens=piece_tokens, end_id=end_id)
-    pieces = texts.mapInArrow(cut, StructType([texts.schema["id"], *fields]))
+    pieces = _spread(texts).mapInArrow(cut, StructType([texts.schema["id"], *fields]))
     return pieces.withColumnRenamed("id", id_column)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Tokenizing costs far more than a shuffle, so a few large splits mustn't leave cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def _broadcast_definition(spark: SparkSession, path: str) -> Broadcast:
     if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
         raise SizeLimitError(f"{path} is too large for a tokenizer definition")
