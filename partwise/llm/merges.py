@@ -33,7 +33,7 @@ EMPTY_WORD: Word = ((), ())
 _WORD_END = chr(0x200)
 _HIGHEST = chr(0x201)
 
-_CACHED_FOLLOWER_SETS = 1200
+_CACHED_FOLLOWER_SETS = 3500
 
 
 class UnsupportedTokenizerError(PartwiseError):
