@@ -2,6 +2,9 @@
 
 Spark runs every statement as it is. Only if it refuses one for naming a text table's view is the
 statement run again on the table behind that view, at the place that Spark's error points to.
+
+A table that a statement is about to change first finishes any rewrite that was interrupted, which
+would otherwise undo the change later. Queries never write.
 """
 
 from __future__ import annotations
@@ -25,20 +28,28 @@ _VERB_BY_CONDITION = {
     "WRONG_COMMAND_FOR_OBJECT_TYPE": "DROP",
 }
 _TABLE_NAME = r"\s+TABLE\s+(?:IF\s+EXISTS\s+)?([\w`.]+)"
-_COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
+_COMMENT_OR_TEXT = re.compile(r"""--[^\n]*|/\*.*?\*/|(['"])(?:\\.|[^\\])*?\1""", re.DOTALL)
+_CHANGED_TABLE = re.compile(
+    r"\b(?:INSERT\s+(?:INTO|OVERWRITE)(?:\s+TABLE)?|(?:ALTER|TRUNCATE|DROP)\s+TABLE)"
+    r"\s+(?:IF\s+EXISTS\s+)?([\w`.]+)",
+    re.IGNORECASE,
+)
 _FOR_COLUMNS = re.compile(r"\bFOR\s+(?:ALL\s+COLUMNS|COLUMNS\b([^;]*))", re.IGNORECASE)
 
 
 def run_statement(warehouse: Warehouse, statement: str, parameters: Mapping) -> DataFrame:
     """The statement's result, in the session's current database."""
     spark = warehouse.spark
+    code = _COMMENT_OR_TEXT.sub(lambda skipped: " " * len(skipped[0]), statement)
+    for written_name in _CHANGED_TABLE.findall(code):
+        if changed := _find_table(warehouse, written_name):
+            changed.finish_pending()
     try:
         return spark.sql(statement, args=parameters)
     except AnalysisException as refusal:
-        code = _COMMENT.sub(lambda comment: " " * len(comment[0]), statement)
         verb, start, end = _refused_name(refusal, code)
-        table = _text_table(warehouse, statement[start:end])
-        if not table or "COLUMN" in verb:
+        table = _find_table(warehouse, statement[start:end])
+        if not table or not table.is_text or "COLUMN" in verb:
             raise
 
     def run_on(target: Table, rest: str = statement[end:]) -> DataFrame:
@@ -77,13 +88,14 @@ def _refused_name(refusal: AnalysisException, code: str) -> tuple[str, int, int]
     return "", 0, 0
 
 
-def _text_table(warehouse: Warehouse, written_name: str) -> Table | None:
+def _find_table(warehouse: Warehouse, written_name: str) -> Table | None:
+    """The warehouse's table that a statement means by this name, if there is one."""
     if not written_name:
         return None
-    view = warehouse.spark.catalog.getTable(written_name)
-    if view.isTemporary or not view.database.startswith(warehouse.prefix):
-        return None
     try:
-        return warehouse.table(f"{view.database.removeprefix(warehouse.prefix)}.{view.name}")
-    except PartwiseError:
+        found = warehouse.spark.catalog.getTable(written_name)
+        if found.isTemporary or not found.database.startswith(warehouse.prefix):
+            return None
+        return warehouse.table(f"{found.database.removeprefix(warehouse.prefix)}.{found.name}")
+    except (AnalysisException, PartwiseError):
         return None

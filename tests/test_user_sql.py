@@ -2,9 +2,12 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from partwise import Warehouse
+from partwise.catalog import Table
 from partwise.jobs.tables import adhoc_sql, sql_request_queue
+from partwise.operators.rewriting import refile
 from partwise.plans.explain import partition_filters
 from partwise.shop import LOGS
 from tests.helpers import assert_same_rows, bag, data_files, duck, filled, tuples, write_datasets
@@ -115,3 +118,36 @@ def test_a_queue_runs_in_order_and_goes_on_after_errors(spark, tmp_path):
         (4, "failed", None),
         *((number, "invalid", None) for number in (5, 6, 7)),
     ]
+
+
+class TestAfterAnInterruptedRewrite:
+    MOVED = [(*row[:-1], 2) for row in ROWS]
+
+    @pytest.fixture(params=["parquet", "textfile"])
+    def reopened(self, request, warehouse, monkeypatch):
+        table = filled(warehouse, LOGS.stored_as(request.param), ROWS)
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Table, "_empty", lambda *_: 1 / 0)
+            refile(table, {"day": F.lit(2)})
+        return warehouse.reopened()
+
+    @pytest.mark.parametrize(
+        "statement, expected",
+        [
+            (
+                "WITH dashes AS (SELECT '--' AS it) insert /* late */ into `T` "
+                "SELECT 'c', it, 'INFO', 2024, 1, 2 FROM dashes",
+                [*MOVED, ("c", "--", "INFO", 2024, 1, 2)],
+            ),
+            ("ALTER TABLE t DROP PARTITION (year=2024, month=1, day=2)", []),
+        ],
+    )
+    def test_a_change_is_not_undone_by_the_rewrite(self, reopened, statement, expected):
+        reopened.sql(statement)
+        table = reopened.table("t")
+        table.finish_pending()
+        assert bag(table.scan()) == bag(expected)
+
+    def test_a_query_leaves_the_rewrite_to_its_writer(self, reopened):
+        reopened.sql("SELECT 'INSERT INTO t' FROM t -- DROP TABLE t").collect()
+        assert reopened.has_table("t__rewriting")
