@@ -11,7 +11,8 @@ that equal strings always meet (see ``excerpts``). Each lead is then put in orde
 4. A lead with too many distinct excerpts for one task is split up into single windows, which are
    matched as in step 2.
 
-Steps 2 and 4 take equal 128-bit fingerprints for equal bytes. Step 3 compares the bytes.
+Steps 2 and 4 take equal 128-bit fingerprints for equal bytes. Step 3 compares the bytes. The most
+frequent leads and fingerprints are counted and marked where they lie, and never shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from partwise.llm.excerpts import (
     RepeatSearch,
 )
 from partwise.llm.execution import Store, prepare_workers, staging
+from partwise.llm.hot_keys import join_counted
 from partwise.runtime.scratch import materialize
 
 _STRETCH = (*DOCUMENT, "start", "windows")
@@ -90,15 +92,16 @@ def _find_repeats(
 
     distinct = store(
         shared.groupBy(_FINGERPRINT).agg(
-            F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _STRETCH)
+            F.count("*").alias("count"), *(F.first(name).alias(name) for name in _STRETCH)
         )
     )
-    copied = shared.join(distinct.where(F.col("copies") > 1), _FINGERPRINT, "left_semi")
+    with_copies = distinct.where(F.col("count") > 1).select(*_FINGERPRINT, "count")
+    copied = join_counted(shared, with_copies, _FINGERPRINT)
 
     varied = store(distinct.groupBy("lead").count().where(F.col("count") > 1))
     is_crowded = (F.col("count") > excerpts_per_lead).alias("is_crowded")
-    wanted = distinct.join(varied, "lead").select(*_STRETCH, "lead", is_crowded)
-    excerpts = store(_with_bytes(wanted, texts, search))
+    wanted = join_counted(distinct.drop("count"), varied, ["lead"])
+    excerpts = store(_with_bytes(wanted.select(*_STRETCH, "lead", is_crowded), texts, search))
     neighbours = (
         excerpts.where(~F.col("is_crowded"))
         .repartition("lead")
@@ -111,9 +114,9 @@ def _find_repeats(
 
 
 def _occurring_twice(rows: DataFrame, keys: list[str], store: Store) -> DataFrame:
-    """The rows whose keys another row has too. Frequent keys are counted where they lie."""
-    frequent = store(rows.groupBy(keys).count().where(F.col("count") > 1).select(keys))
-    return rows.join(frequent, keys, "left_semi")
+    """The rows whose keys another row has too."""
+    counted = store(rows.groupBy(keys).count().where(F.col("count") > 1))
+    return join_counted(rows, counted, keys).drop("count")
 
 
 def _by_document(stretches: DataFrame) -> DataFrame:
