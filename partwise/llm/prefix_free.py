@@ -85,13 +85,12 @@ def parse_texts(content: np.ndarray, bounds: np.ndarray) -> Parsing:
 def suffix_order(content: np.ndarray, bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The indices into ``positions`` that sort their suffixes. A suffix ends with its text."""
     parsing = parse_texts(content, bounds)
-    in_dictionary = suffix_ranks(parsing.dictionary, parsing.phrase_bounds)
     rest_of_parse = np.roll(suffix_ranks(parsing.parse, parsing.parse_bounds), -1)
     rest_of_parse[parsing.parse_bounds[1:] - 1] = 0
 
     phrases = parsing.phrase_starts.searchsorted(positions, "right") - 1
     offsets = positions - parsing.phrase_starts[phrases]
-    phrase_suffixes = in_dictionary[parsing.phrase_bounds[parsing.parse[phrases]] + offsets]
+    phrase_suffixes = _dictionary_ranks(parsing, parsing.parse[phrases], offsets)
     return np.argsort(phrase_suffixes * (len(parsing.parse) + 1) + rest_of_parse[phrases])
 
 
@@ -103,12 +102,13 @@ def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     count = len(symbols)
     tied = np.arange(count)
     lengths = np.repeat(bounds[1:], np.diff(bounds)) - tied
-    bits = (int(symbols.max()) + 1).bit_length()
+    bits = (int(symbols.max(initial=0)) + 1).bit_length()
     depth = 62 // bits
     padded = np.pad(symbols.astype(np.int64) + 1, (0, depth))
     keys = np.zeros(count, dtype=np.int64)
     for step in range(depth):
-        keys = keys << bits | padded[step : step + count] * (lengths > step)
+        keys <<= bits
+        keys |= padded[step : step + count] * (lengths > step)
 
     ranks = np.ones(count + 1, dtype=np.int64)
     ranks[count] = 0
@@ -126,6 +126,18 @@ def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return ranks[:count]
 
 
+def _dictionary_ranks(parsing: Parsing, phrases: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Ranks that order the given phrase suffixes.
+
+    Only their phrases are sorted byte by byte: all others count by their number in the parse alone.
+    """
+    entered, places = np.unique(phrases, return_inverse=True)
+    lengths = np.diff(parsing.phrase_bounds)[entered]
+    symbols = parsing.dictionary[ranges(parsing.phrase_bounds[entered], lengths)]
+    bounds = bounds_of(lengths)
+    return suffix_ranks(symbols, bounds)[bounds[places] + offsets]
+
+
 @lru_cache(maxsize=4)
 def _powers(bits: int) -> tuple[np.ndarray, ...]:
     bases = _BASE, pow(_BASE, -1, 1 << 64)
