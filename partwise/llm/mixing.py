@@ -25,6 +25,7 @@ from partwise.llm.columns import (
     with_running_total,
 )
 from partwise.llm.execution import Store, staging
+from partwise.llm.hot_keys import join_counted
 from partwise.runtime.scratch import materialize
 
 
@@ -150,18 +151,22 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str, source_column: str
 
 
 def _plan(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    # Inside a struct, the null source equals itself.
+    name = F.struct("source")
     with staging(rows.sparkSession, "mixing") as store:
         sized = store(rows.drop("row").withColumn("entry", F.monotonically_increasing_id()))
         totals = sized.groupBy("source").agg(
-            F.sum("size").alias("source_size"), F.max("size").alias("largest")
+            F.count("*").alias("count"),
+            F.sum("size").alias("source_size"),
+            F.max("size").alias("largest"),
         )
         sources = store(
             source_targets(totals, recipe)
             .withColumn("queue", F.row_number().over(Window.orderBy("source")))
             .withColumn("slack", F.sum("largest").over(Window.partitionBy()))
-            .withColumnRenamed("source", "name")
+            .withColumn("source", name)
         )
-        queued = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
+        queued = join_counted(sized.withColumn("source", name), sources, ["source"])
         served = _serve(_finish_times(queued, recipe, store), store)
         positions = served.groupBy("entry").agg(
             F.sort_array(F.collect_list("position")).alias("positions")

@@ -3,12 +3,7 @@ from pyspark.sql import functions as F
 
 from partwise.llm.hot_keys import join_counted
 from partwise.runtime.session import session_settings
-from tests.llm.corpus import frame, tuples
-
-WITHOUT_SKEW_HANDLING = {
-    "spark.sql.adaptive.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from tests.llm.corpus import WITHOUT_SKEW_HANDLING, frame, tuples
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from partwise.llm import jobs
 from partwise.llm.mixing import Recipe, cyclic_weights, mix_sources, named_weights, plan_mix
 from partwise.runtime.session import session_settings
-from tests.llm.corpus import frame, prose, tuples, with_clashing_columns
+from tests.llm.corpus import WITHOUT_SKEW_HANDLING, frame, prose, tuples, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["hot", "hot", "hot", "Zebra", "é", None, "a", "hot"]
@@ -68,6 +68,17 @@ def test_reruns_agree_whatever_the_layout(spark, plan):
         )
 
 
+@pytest.mark.parametrize("hot, rare", [("hot", None), (None, "rare")])
+def test_a_hot_source_among_many_is_kept_out_of_the_shuffle(spark, stored_plans, hot, rare):
+    sources = [hot] * 300 + [rare] + [f"site{n}" for n in range(599)]
+    docs = frame(spark, [(n, "a b", source) for n, source in enumerate(sources)], SCHEMA)
+    with session_settings(spark, WITHOUT_SKEW_HANDLING):
+        rows = plan_mix(docs, jobs.training_recipe()).collect()
+    assert [row.source_size for row in sorted(rows)] == [600] * 300 + [2] * 600
+    joining = [plan for plan in stored_plans if "SortMergeJoin [source" in plan]
+    assert joining and all(re.search(r"BroadcastHashJoin \[source.*LeftAnti", p) for p in joining)
+
+
 def test_rows_come_as_often_as_planned_with_all_their_columns(spark):
     rows = [(1, "a b", "x")] * 5 + [
         (None, "c d", "x"), (2, "e", "unwanted"), (3, prose(3, 100_000), None)
