stream_event_load: compare only the rows that share a hash

Symptom: Appending a stream without repeats shuffled about twelve times the bytes of its input.
Evidence: On 34 MB of events, every row moved once with a 32-byte digest (281 MB) and again by date for the write (134 MB), although about 1% of rows repeat.
Fix: Shuffle 64-bit hashes to find the rows that may repeat, and compare digests only for those. Other rows are shuffled for the write only if they aren't in partition order. Repeated hashes are broadcast up to the existing limit; beyond it all rows are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 662 s, shuffle 5.59 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 3.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3538 -> 3369 s, shuffle 33.70 -> 13.17 GB, spill 20.06 -> 1.32 GB, read 8.04 -> 18.84 GB, longest task 29 -> 45 s, peak JVM execution memory of a task 1376 -> 1342 MB; with hot keys, at 1 GB of input CPU 629 -> 724 s, shuffle 5.47 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 2.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.catalog import Partition, Table
+from partwise.catalog.partitions import in_partitions
 from partwise.functions.hashing import row_digest, row_hash
+from partwise.plans.writes import clustering_for
 from partwise.runtime.frames import stack
+from partwise.runtime.paths import StoragePath
 from partwise.runtime.scratch import materialize, temporary_folder
 
 # 16 MB of 64-bit hashes. Beyond that, nothing is ruled out ahead of the shuffle.
@@ -51,38 +54,88 @@ def remove_repeats(
 def append_unseen(table: Table, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES) -> None:
     """Append one of each distinct row that the table doesn't hold. Doing it again adds nothing.
 
-    Only the partitions that the rows belong to are read, however large the table has grown.
+    Only the partitions that the rows belong to are read, however large the table has grown. A row
+    whose hash no other row shares is new for certain, and is shuffled only if the write needs it.
+    ``rows`` are read several times, so they should come straight from files.
     """
-    table.append(unseen_rows(table, rows, max_broadcast))
+    table.finish_pending()
+    rows, levels = _as_stored(table, rows), table.definition.partition_names
+    with temporary_folder(table.spark, "unseen") as folder:
+        stored = _possible_matches(table, rows, max_broadcast, folder)
+        repeated = materialize(_repeated_hashes(table, stack([rows, stored])), folder)
+        counts = table.count_by_partition(repeated)
+        if counts.total() > max_broadcast:
+            table.append(unseen_rows(table, rows, stored=stored))
+            return
+        singles = _by_hash(table, rows, repeated, "left_anti")
+        suspects = _by_hash(table, rows, repeated, "left_semi")
+        stored = _by_hash(table, stored.where(in_partitions(counts)), repeated, "left_semi")
+        unseen = unseen_rows(table, suspects, stored=stored).hint("rebalance", *levels)
+        added = singles.union(unseen)
+        if not table.definition.bucketing:
+            added = clustering_for(rows, levels)(added)
+        table.append(added, clustered=True)
 
 
 def unseen_rows(
-    table: Table, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+    table: Table,
+    rows: DataFrame,
+    max_broadcast: int = MAX_BROADCAST_HASHES,
+    *,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """The distinct rows that the table lacks. Of stored rows only digests are ever shuffled."""
+    """The distinct rows that the table lacks. Of stored rows only digests are ever shuffled.
+
+    A caller that knows which ``stored`` rows could equal any of ``rows`` can pass them.
+    """
+    rows = _as_stored(table, rows)
+    if stored is None:
+        stored = _possible_matches(table, rows, max_broadcast)
+
+    # Each task first drops its own copies, and a stored digest comes before the new rows it equals.
+    digest = row_digest(rows.columns).alias("row digest")
+    both = stack([rows.select("*", digest, F.lit(True).alias("is new")), stored.select(digest)])
+    turn = F.row_number().over(
+        Window.partitionBy("row digest").orderBy(F.asc_nulls_first("is new"))
+    )
+    firsts = both.withColumn("its turn", turn).where(F.col("its turn") == 1)
+    return firsts.where(F.col("is new")).select(rows.columns)
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows as they would read back from the table."""
     definition = table.definition
     typed = (F.col(field.name).cast(field.value_type) for field in definition.columns)
     stored_keys = (
         F.when(F.col(level).cast("string") != "", F.col(level)).alias(level)
         for level in definition.partition_names
     )
-    rows = rows.select(*typed, *stored_keys)
+    return rows.select(*typed, *stored_keys)
+
+
+def _possible_matches(
+    table: Table, rows: DataFrame, max_broadcast: int, folder: StoragePath | None = None
+) -> DataFrame:
+    """The stored rows that could equal any of ``rows``.
 
+    The hashes of a small batch rule out most. What they leave is kept in ``folder``, if given, so
+    that reading it again doesn't search the table again.
+    """
     existing = set(table.partitions())
     counts = table.count_by_partition(rows) if existing else Counter()
     stored = table.scan_partitions(existing.intersection(counts))
-    if 0 < counts.total() <= max_broadcast:
-        hashes = rows.select(row_hash(definition.column_names).alias("_hash"))
-        stored = _by_hash(table, stored, hashes, "left_semi")
+    if not 0 < counts.total() <= max_broadcast:
+        return stored
+    hashes = rows.select(row_hash(table.definition.column_names).alias("_hash"))
+    matches = _by_hash(table, stored, hashes, "left_semi")
+    return materialize(matches, folder) if folder else matches
 
-    # Each task first drops its own copies, and a stored digest comes before the new rows it equals.
-    digest = row_digest(rows.columns).alias("row digest")
-    both = stack([rows.select("*", digest, F.lit(True).alias("is new")), stored.select(digest)])
-    turn = F.row_number().over(
-        Window.partitionBy("row digest").orderBy(F.asc_nulls_first("is new"))
-    )
-    firsts = both.withColumn("its turn", turn).where(F.col("its turn") == 1)
-    return firsts.where(F.col("is new")).select(rows.columns)
+
+def _repeated_hashes(table: Table, rows: DataFrame) -> DataFrame:
+    """The partition columns and each ``_hash`` that several rows of that partition share."""
+    columns, levels = table.definition.column_names, table.definition.partition_names
+    hashes = rows.groupBy(*levels, row_hash(columns).alias("_hash"))
+    return hashes.agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1).drop("_copies")
 
 
 def _by_hash(table: Table, rows: DataFrame, few_hashes: DataFrame, how: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Building inputs and comparing results."""
 
 import math
+import uuid
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import duckdb
@@ -95,6 +97,26 @@ def data_files(table, under=""):
     }
 
 
+def shuffled_by(spark, action):
+    """The ``rows`` and ``bytes`` that the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    # In a long session, Spark forgets skipped stages first. They wrote nothing.
+    stages = [inner.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return SimpleNamespace(
+        rows=sum(stage.shuffleWriteRecords() for stage in stages),
+        bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets, with a tolerance for the order in which doubles were added."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

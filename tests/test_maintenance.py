@@ -139,6 +139,17 @@ def test_unseen_rows_are_appended_once(spark, warehouse, max_broadcast):
         assert bag(table.scan()) == bag([event(None, None, None), event(1, "a"), event(1, "b")])
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 5, 100])
+def test_odd_rows_are_appended_once_at_any_batch_size(spark, warehouse, max_broadcast):
+    blank = (None,) * 5
+    old = [blank, event(1, "a"), event(1, "a"), event(2, "a", None)]
+    new = [event(2, "a", ""), event(2, "b", None), event(1, "a", "{ }"), event(3, None)]
+    table = filled(warehouse, EVENTS, old)
+    for batch in ([], [*new, blank, (*blank[:4], ""), event(3, ""), event(1, "a")]):
+        append_unseen(table, frame(spark, EVENTS, batch), max_broadcast)
+    assert bag(table.scan()) == bag(old + new)
+
+
 @pytest.mark.parametrize(
     "rewrite",
     [

@@ -14,7 +14,7 @@ from partwise.operators.bucketing import (
     bucket_count,
     hot_buckets,
 )
-from partwise.operators.deduplication import unseen_rows
+from partwise.operators.deduplication import append_unseen, unseen_rows
 from partwise.operators.totals import with_group_totals
 from partwise.plans.explain import plan_text
 from partwise.plans.writes import clustered_by
@@ -22,7 +22,7 @@ from partwise.reports.events import event_timeline, user_figures
 from partwise.runtime.scratch import materialize
 from partwise.runtime.session import session_settings
 from partwise.shop import EVENTS
-from tests.helpers import bag, data_files
+from tests.helpers import bag, data_files, shuffled_by
 
 ROWS = 90_000
 
@@ -48,6 +48,17 @@ def skewed_events(spark):
         )
 
 
+def distinct_events(spark, day=f"id * 9 div {ROWS}"):
+    """Events of nine days, no two alike, in date order unless ``day`` deals them otherwise."""
+    return spark.range(ROWS, numPartitions=12).selectExpr(
+        "id % 100 AS user_id",
+        "'view' AS event_type",
+        "md5(string(id)) AS event_data",
+        "id + 1 AS timestamp",
+        f"string({day}) AS date",
+    )
+
+
 def test_a_hot_partition_is_written_by_many_tasks(warehouse, skewed_events):
     table = warehouse.create_table("t", EVENTS)
     table.append(skewed_events)
@@ -129,6 +140,28 @@ def test_a_large_batch_shuffles_only_digests_of_stored_rows(warehouse, skewed_ev
     assert plan.count("Exchange") == 1 and re.search("WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("max_broadcast", [ROWS // 10, ROWS])
+def test_new_rows_in_partition_order_are_shuffled_only_as_hashes(spark, warehouse, max_broadcast):
+    table, events = warehouse.create_table("t", EVENTS), distinct_events(spark)
+    table.append(events.where("user_id < 50"))
+    batch = events.where("user_id >= 49")
+    shuffled = shuffled_by(spark, lambda: append_unseen(table, batch, max_broadcast))
+    assert 0 < shuffled.bytes < 20 * ROWS
+    assert bag(table.scan()) == bag(events)
+
+
+def test_new_rows_in_no_order_still_make_few_files(spark, warehouse):
+    table = warehouse.create_table("t", EVENTS)
+    append_unseen(table, distinct_events(spark, day="id % 9"))
+    assert len(data_files(table)) == 9
+
+
+def test_copies_of_a_hot_row_are_dropped_before_any_shuffle(spark, warehouse, skewed_events):
+    table, copies = warehouse.create_table("t", EVENTS), skewed_events.where("date = 'hot'")
+    assert 0 < shuffled_by(spark, lambda: append_unseen(table, copies)).rows < 100
+    assert table.scan().count() == 1
+
+
 def test_page_rank_joins_on_no_key_that_all_pages_share(spark, monkeypatch):
     step, busiest = pagerank._step, []
 
