@@ -7,6 +7,7 @@ SHA-256 digests, so a collision of short hashes can cost some work but never a r
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Set
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from partwise.plans.writes import clustering_for
 from partwise.runtime.frames import stack
 from partwise.runtime.paths import StoragePath
 from partwise.runtime.scratch import materialize, temporary_folder
+from partwise.runtime.session import session_settings
 
 # 16 MB of 64-bit hashes. Beyond that, nothing is ruled out ahead of the shuffle.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -28,27 +30,34 @@ def remove_repeats(
 ) -> list[Partition]:
     """Rewrite the partitions that hold equal rows, keeping one of each; return those partitions.
 
-    The search shuffles 128-bit hashes instead of rows. If it finds few, all other rows are
-    rewritten where they lie.
+    The search shuffles 64-bit hashes instead of rows. If it finds few, all other rows are
+    rewritten where they lie. A partition is rewritten only once equal rows were seen in it.
     """
     table.finish_pending()
-    columns, levels = table.definition.column_names, table.definition.partition_names
+    levels = table.definition.partition_names
     rows = table.scan() if where is None else table.scan().where(where)
-    copies = rows.groupBy(*levels, row_hash(columns).alias("_hash"), row_hash(columns, seed=1))
-    repeated = copies.agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
 
     with temporary_folder(table.spark, "repeats") as folder:
-        repeated = materialize(repeated.select(*levels, "_hash"), folder)
+        # Hashes take far more room in memory than in a shuffle, by whose size tasks are merged.
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_settings(table.spark, unmerged):
+            repeated = materialize(_repeated_hashes(table, rows), folder)
         counts = table.count_by_partition(repeated)
-        stored = table.scan_partitions(counts)
+        if not counts:
+            return []
         if counts.total() > max_broadcast:
-            table.overwrite(stored.distinct())
-        elif counts:
-            singles = _by_hash(table, stored, repeated, "left_anti")
-            suspects = _by_hash(table, stored, repeated, "left_semi")
-            kept = singles.union(suspects.distinct().hint("rebalance", *levels))
-            table.overwrite(kept, clustered=True)
-    return sorted(counts, key=Partition.sort_key)
+            changed = _confirmed(table, counts.keys(), repeated)
+            if changed:
+                table.overwrite(table.scan_partitions(changed).distinct())
+            return changed
+        suspects = _by_hash(table, table.scan_partitions(counts), repeated, "left_semi")
+        compared = materialize(_count_copies(suspects), folder)
+        changed = table.partitions_of(compared.where(F.col("its copies") > 1))
+        if changed:
+            singles = _by_hash(table, table.scan_partitions(changed), repeated, "left_anti")
+            firsts = compared.where(in_partitions(changed)).drop("its copies")
+            table.overwrite(singles.union(firsts.hint("rebalance", *levels)), clustered=True)
+        return changed
 
 
 def append_unseen(table: Table, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES) -> None:
@@ -134,8 +143,28 @@ def _possible_matches(
 def _repeated_hashes(table: Table, rows: DataFrame) -> DataFrame:
     """The partition columns and each ``_hash`` that several rows of that partition share."""
     columns, levels = table.definition.column_names, table.definition.partition_names
-    hashes = rows.groupBy(*levels, row_hash(columns).alias("_hash"))
-    return hashes.agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1).drop("_copies")
+    return _repeats(rows.select(*levels, row_hash(columns).alias("_hash")))
+
+
+def _confirmed(table: Table, suspected: Set[Partition], repeated: DataFrame) -> list[Partition]:
+    """The suspected partitions that do hold equal rows, however many hashes repeat in them.
+
+    The rows behind one hash per partition show that, unless this very hash is a collision.
+    """
+    one_each = repeated.groupBy(table.definition.partition_names).agg(F.min("_hash").alias("_hash"))
+    witnesses = _by_hash(table, table.scan_partitions(suspected), one_each, "left_semi")
+    confirmed = table.partitions_of(_repeats(witnesses))
+    if doubtful := suspected - set(confirmed):
+        confirmed += table.partitions_of(_repeats(table.scan_partitions(doubtful)))
+    return sorted(confirmed, key=Partition.sort_key)
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("its copies"))
+
+
+def _repeats(rows: DataFrame) -> DataFrame:
+    return _count_copies(rows).where(F.col("its copies") > 1).drop("its copies")
 
 
 def _by_hash(table: Table, rows: DataFrame, few_hashes: DataFrame, how: str) -> DataFrame:

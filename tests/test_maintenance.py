@@ -130,6 +130,26 @@ def test_colliding_hashes_cost_no_row(spark, warehouse, monkeypatch):
     assert bag(table.scan()) == bag([event(user, "a") for user in (1, 2, 3)])
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_colliding_hashes_alone_rewrite_no_partition(warehouse, monkeypatch, max_broadcast):
+    monkeypatch.setattr(deduplication, "row_hash", lambda columns, seed=0: F.col("user_id") % 2)
+    rows = [event(user, date) for user in (1, 2, 4) for date in "ab"]
+    table = filled(warehouse, EVENTS, [*rows, event(1, "a")])
+    untouched = data_files(table, "date=b")
+    assert names(remove_repeats(table, max_broadcast=max_broadcast)) == ["date=a"]
+    assert bag(table.scan()) == bag(rows) and data_files(table, "date=b") == untouched
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_odd_rows_lose_only_their_repeats(spark, warehouse, max_broadcast):
+    table = warehouse.create_table("t", EVENTS)
+    assert remove_repeats(table, max_broadcast=max_broadcast) == []
+    rows = [(None,) * 5, event(1, None, None), event(1, None, ""), event(1, "a", None)]
+    table.append(frame(spark, EVENTS, [*rows, rows[0], rows[0], event(1, "", None)]))
+    (changed,) = remove_repeats(table, max_broadcast=max_broadcast)
+    assert changed.values == (None,) and bag(table.scan()) == bag(rows)
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_unseen_rows_are_appended_once(spark, warehouse, max_broadcast):
     table = filled(warehouse, EVENTS, [event(None, None, None), event(1, "a")])

@@ -14,7 +14,7 @@ from partwise.operators.bucketing import (
     bucket_count,
     hot_buckets,
 )
-from partwise.operators.deduplication import append_unseen, unseen_rows
+from partwise.operators.deduplication import append_unseen, remove_repeats, unseen_rows
 from partwise.operators.totals import with_group_totals
 from partwise.plans.explain import plan_text
 from partwise.plans.writes import clustered_by
@@ -162,6 +162,13 @@ def test_copies_of_a_hot_row_are_dropped_before_any_shuffle(spark, warehouse, sk
     assert table.scan().count() == 1
 
 
+def test_the_search_for_repeats_shuffles_one_short_hash_per_row(spark, warehouse):
+    table, events = warehouse.create_table("t", EVENTS), distinct_events(spark)
+    table.append(events.union(events.where("timestamp % 1000 = 0")))
+    assert 0 < shuffled_by(spark, lambda: remove_repeats(table)).bytes < 16 * ROWS
+    assert bag(table.scan()) == bag(events)
+
+
 def test_page_rank_joins_on_no_key_that_all_pages_share(spark, monkeypatch):
     step, busiest = pagerank._step, []
 
