user_sessions: shuffle each event and each piece once

Symptom: Building sessions shuffled four and a half times the bytes of its input.
Evidence: On 34 MB of events, grouping by second moved 44 MB to remove 4% of the rows, the window moved them again (68 MB), and joining pieces across days took five more shuffles (42 MB).
Fix: Deal events straight to their user and day, reducing them to seconds first only where a day has more rows than seconds, so a hot user's groups stay bounded. Only a day's first and last piece go through the window per user; the others are just numbered.
Effect: at 1 GB of input CPU 387 -> 309 s, shuffle 1.69 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 503 -> 134 MB; at 6 GB of input CPU 1201 -> 1059 s, shuffle 10.05 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 4.76 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 324 -> 366 s, shuffle 1.65 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.83 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -1,12 +1,13 @@
 """Sessions that never put all rows of one key into one task.
 
 A window over a whole key would hand a shared account's entire history to a single task. Sessions
-are therefore built within slices of time, and then joined across the slice borders with the help
-of one summary row per key and slice.
+are therefore built within slices of time, and then joined across the slice borders, for which only
+a key's first and last piece of each slice are brought together.
 
 The input is *spans*: a key, ``start_timestamp`` and ``end_timestamp``, the flags ``opens`` (this
-span always starts a session) and ``closes`` (it always ends one), and measures to add up. Reduce
-events to one span per key and second first, and no slice holds more spans than seconds.
+span always starts a session) and ``closes`` (it always ends one), and measures to add up. Spans
+that start in the same second share a session. Make spans of events with ``Sessionizer.spans``, and
+no slice holds more spans than seconds.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from partwise.runtime.scratch import materialize
 START, END = "start_timestamp", "end_timestamp"
 OPENS, CLOSES = "opens", "closes"
 SLICE, PIECE_NO, SESSION_NO = "slice_start", "piece_no", "session_no"
+LAST_END = "last_end"
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,26 @@ class Sessionizer:
     measures: Sequence[str]
     slice_seconds: int = DAY
 
+    def spans(self, events: DataFrame) -> DataFrame:
+        """Spans of events, which have no end, dealt out such that ``pieces`` needn't move them.
+
+        Reducing events to seconds takes a shuffle of its own, so it is done only where a key's
+        slice holds more events than seconds. ``events`` are read more than once.
+        """
+        sliced, by_slice = events.withColumn(SLICE, self._slice()), [self.key, SLICE]
+        sizes = sliced.groupBy(by_slice).agg(F.count("*").alias("_events"))
+        crowded = materialize(sizes.where(F.col("_events") > self.slice_seconds))
+        if not crowded.isEmpty():
+            seconds = (
+                sliced.join(crowded, by_slice, "left_semi")
+                .groupBy(self.key, START)
+                .agg(*self._flags(), *self._sums())
+            )
+            events = sliced.join(crowded, by_slice, "left_anti").drop(SLICE).unionByName(seconds)
+        # Without a number, tasks would be merged by shuffled size, of which these rows have little.
+        tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return events.repartition(tasks, self.key, self._slice()).withColumn(END, F.col(START))
+
     def sessions(self, spans: DataFrame) -> DataFrame:
         """The key, ``session_no`` from 1 in time order, start, end and summed measures."""
         return self.join_pieces(materialize(self.pieces(spans)))
@@ -41,44 +63,78 @@ class Sessionizer:
     def pieces(self, spans: DataFrame) -> DataFrame:
         """Sessions cut at slice borders, numbered by ``piece_no`` within their ``slice_start``.
 
-        Pieces are spans themselves, so stored ones can be merged again with new spans.
+        Only the last piece of a slice has a ``last_end``, the latest end in that slice. Pieces are
+        spans themselves, so stored ones can be merged again with new spans.
         """
-        in_order = Window.partitionBy(self.key, SLICE).orderBy(START, END)
+        in_order = Window.partitionBy(self.key, SLICE).orderBy(START)
+        in_second = in_order.rangeBetween(Window.currentRow, Window.currentRow)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        continues = self._continues(F.max(END).over(earlier), F.lag(CLOSES).over(in_order))
+        previous_end = F.max(END).over(earlier)
+        continues = self._continues(previous_end, F.lag(CLOSES).over(in_order))
+        same_second = F.lag(START).over(in_order).eqNullSafe(F.col(START))
+        is_last = F.lead(START).over(in_order).isNull()
+        marks = {
+            "_starts": (~(same_second | continues)).cast("int"),
+            LAST_END: F.when(is_last, F.greatest(END, previous_end)),
+        }
         return (
-            spans.withColumn(SLICE, period_start(F.col(START), self.slice_seconds))
-            .withColumn("_starts", (~continues).cast("int"))
+            spans.withColumn(SLICE, self._slice())
+            .withColumns({flag: F.bool_or(flag).over(in_second) for flag in (OPENS, CLOSES)})
+            .withColumns(marks)
             .withColumn(PIECE_NO, F.sum("_starts").over(so_far))
             .groupBy(self.key, SLICE, PIECE_NO)
-            .agg(*self._totals(), F.bool_or(OPENS).alias(OPENS), F.bool_or(CLOSES).alias(CLOSES))
+            .agg(*self._totals(), *self._flags(), F.max(LAST_END).alias(LAST_END))
         )
 
     def join_pieces(self, pieces: DataFrame) -> DataFrame:
-        """Whole sessions from stored pieces, however many slices a session runs through."""
-        slices = pieces.groupBy(self.key, SLICE).agg(
-            F.count("*").alias("_pieces"),
-            F.min(START).alias(START),
-            F.max(END).alias(END),
-            F.min_by(OPENS, PIECE_NO).alias(OPENS),
-            F.max_by(CLOSES, PIECE_NO).alias(CLOSES),
-        )
-        in_order = Window.partitionBy(self.key).orderBy(SLICE)
-        continues = self._continues(F.lag(END).over(in_order), F.lag(CLOSES).over(in_order))
-        offsets = slices.withColumn("_started", F.col("_pieces") - continues.cast("int")).select(
-            self.key, SLICE, (F.sum("_started").over(in_order) - F.col("_pieces")).alias("_offset")
+        """Whole sessions from stored pieces, however many slices a session runs through.
+
+        A piece between the first and the last of its slice is a whole session already. It is only
+        numbered, counting on from the session of the first.
+        """
+        pieces = pieces.where(F.col(self.key).isNotNull() & F.col(SLICE).isNotNull())
+        at_border = (F.col(PIECE_NO) == 1) | F.col(LAST_END).isNotNull()
+        outer = materialize(self._join_borders(pieces.where(at_border)))
+        inner = (
+            pieces.where(~at_border)
+            .join(outer.select(self.key, SLICE, SESSION_NO), [self.key, SLICE])
+            .withColumn(SESSION_NO, F.col(SESSION_NO) + F.col(PIECE_NO) - 1)
         )
+        columns = [self.key, SESSION_NO, START, END, *self.measures]
+        return outer.select(columns).union(inner.select(columns))
+
+    def _join_borders(self, borders: DataFrame) -> DataFrame:
+        """The numbered sessions that hold the first or last piece of a slice.
+
+        Those that are followed by inner pieces have the ``slice_start`` of these.
+        """
+        in_order = Window.partitionBy(self.key).orderBy(START)
+        continues = self._continues(F.lag(LAST_END).over(in_order), F.lag(CLOSES).over(in_order))
+        after_first = F.col(PIECE_NO) - 1
+        marks = {
+            "_started": F.when(after_first > 0, after_first).otherwise((~continues).cast("int")),
+            SLICE: F.when(F.lead(PIECE_NO).over(in_order) > 2, self._slice()),
+        }
         return (
-            pieces.join(offsets, [self.key, SLICE])
-            .groupBy(self.key, (F.col("_offset") + F.col(PIECE_NO)).alias(SESSION_NO))
-            .agg(*self._totals())
+            borders.withColumns(marks)
+            .withColumn(SESSION_NO, F.sum("_started").over(in_order))
+            .groupBy(self.key, SESSION_NO)
+            .agg(*self._totals(), F.max(SLICE).alias(SLICE))
         )
 
+    def _slice(self) -> Column:
+        return period_start(F.col(START), self.slice_seconds)
+
     def _continues(self, previous_end: Column, previous_closes: Column) -> Column:
         is_near = F.col(START) - previous_end <= self.max_gap
         return F.coalesce(is_near & ~F.col(OPENS) & ~previous_closes, F.lit(False))
 
     def _totals(self) -> list[Column]:
-        sums = (F.sum(measure).alias(measure) for measure in self.measures)
-        return [F.min(START).alias(START), F.max(END).alias(END), *sums]
+        return [F.min(START).alias(START), F.max(END).alias(END), *self._sums()]
+
+    def _sums(self) -> list[Column]:
+        return [F.sum(measure).alias(measure) for measure in self.measures]
+
+    def _flags(self) -> list[Column]:
+        return [F.bool_or(flag).alias(flag) for flag in (OPENS, CLOSES)]

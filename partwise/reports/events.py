@@ -1,7 +1,7 @@
 """Reports on web events.
 
-One account may hold a large share of all events. So rows are always reduced per user and day or
-second first, and no window ever sees a user's raw rows.
+One account may hold a large share of all events. So rows are reduced per user and day or second
+first, and no window ever sees more rows of a user's day than a day has seconds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partwise.functions.payloads import PAYLOAD_OK, with_payload_fields
 from partwise.functions.times import is_usable, utc_date, utc_text, week_start
 from partwise.operators.sequences import as_of_join
-from partwise.operators.sessions import CLOSES, END, OPENS, START, Sessionizer
+from partwise.operators.sessions import CLOSES, OPENS, START, Sessionizer
 from partwise.runtime.frames import sorted_by
 from partwise.shop import SESSION_GAP
 
@@ -96,18 +96,16 @@ def user_sessions(events: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
 
     A user's events of one second always share a session, since their order is unknown.
     """
-    seconds = (
-        attributable(events)
-        .groupBy("user_id", F.col("timestamp").alias(START))
-        .agg(
-            (F.count_if(is_type("login")) > 0).alias(OPENS),
-            (F.count_if(is_type("logout")) > 0).alias(CLOSES),
-            F.count("*").alias("event_count"),
-            F.count_if(is_type("purchase")).alias("purchase_count"),
-        )
-        .withColumn(END, F.col(START))
+    marked = attributable(events).select(
+        "user_id",
+        F.col("timestamp").alias(START),
+        is_type("login").eqNullSafe(True).alias(OPENS),
+        is_type("logout").eqNullSafe(True).alias(CLOSES),
+        F.lit(1).alias("event_count"),
+        F.when(is_type("purchase"), 1).otherwise(0).alias("purchase_count"),
     )
-    return Sessionizer("user_id", max_gap, ["event_count", "purchase_count"]).sessions(seconds)
+    sessionizer = Sessionizer("user_id", max_gap, ["event_count", "purchase_count"])
+    return sessionizer.sessions(sessionizer.spans(marked))
 
 
 def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:

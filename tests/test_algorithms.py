@@ -43,6 +43,34 @@ def test_sessions_do_not_depend_on_the_slices(spark, seconds, slice_seconds):
     assert_same_rows(sessions.collect(), expected)
 
 
+@pytest.mark.parametrize("slice_seconds", [2, 20, 1000])
+def test_events_of_one_second_share_a_session_in_any_slice(spark, slice_seconds):
+    pick, kinds = random.Random(0), [""] * 9 + ["o", "c", "oc"]
+    users = [1] * 200 + [2] * 80 + [3] * 20
+    events = [(user, pick.randrange(-40, 160), pick.choice(kinds)) for user in users]
+    seconds = defaultdict(list)
+    for user, time, kind in events:
+        seconds[user, time].append(kind)
+
+    expected, numbers, previous = [], Counter(), None
+    for (user, time), held in sorted(seconds.items()):
+        near = previous and previous[0] == user and time - previous[1] <= 5
+        if not near or "o" in "".join(held) or "c" in "".join(seconds[previous]):
+            numbers[user] += 1
+            expected.append([user, numbers[user], time, time, 0])
+        expected[-1][3:] = time, expected[-1][4] + len(held)
+        previous = user, time
+
+    ignored = [(None, 5, ""), (None, 5, "o"), (1, None, "c")]
+    rows = control_frame(
+        spark,
+        [(user, at, "o" in kind, "c" in kind, 1) for user, at, kind in events + ignored],
+        "user int, start_timestamp long, opens boolean, closes boolean, n long",
+    )
+    sessionizer = Sessionizer("user", 5, ["n"], slice_seconds)
+    assert_same_rows(sessionizer.sessions(sessionizer.spans(rows)).collect(), expected)
+
+
 @given(st.sets(st.tuples(MOMENTS, st.sampled_from("abc")), min_size=80))
 def test_previous_rows_are_found_across_slices(spark, views):
     rows = sorted((user, time, page) for (user, time), page in views)

@@ -15,10 +15,11 @@ from partwise.operators.bucketing import (
     hot_buckets,
 )
 from partwise.operators.deduplication import append_unseen, remove_repeats, unseen_rows
+from partwise.operators.sessions import Sessionizer
 from partwise.operators.totals import with_group_totals
 from partwise.plans.explain import plan_text
 from partwise.plans.writes import clustered_by
-from partwise.reports.events import event_timeline, user_figures
+from partwise.reports.events import event_timeline, user_figures, user_sessions
 from partwise.runtime.scratch import materialize
 from partwise.runtime.session import session_settings
 from partwise.shop import EVENTS
@@ -169,6 +170,25 @@ def test_the_search_for_repeats_shuffles_one_short_hash_per_row(spark, warehouse
     assert bag(table.scan()) == bag(events)
 
 
+def test_sessions_shuffle_each_event_once(spark):
+    shuffled = shuffled_by(spark, lambda: user_sessions(distinct_events(spark)).collect())
+    assert ROWS <= shuffled.rows < 1.1 * ROWS
+
+
+def test_a_crowded_slice_is_reduced_to_seconds_before_it_is_shuffled(spark):
+    events = spark.range(ROWS, numPartitions=12).selectExpr(
+        "if(id < 100, id, -1) AS user",
+        "id % 10 AS start_timestamp",
+        "false AS opens",
+        "false AS closes",
+        "1 AS n",
+    )
+    sessionizer = Sessionizer("user", 5, ["n"])
+    pieces = sessionizer.pieces(sessionizer.spans(events))
+    assert 0 < shuffled_by(spark, pieces.collect).rows < 1000
+    assert sorted(piece.n for piece in pieces.collect()) == [1] * 100 + [ROWS - 100]
+
+
 def test_page_rank_joins_on_no_key_that_all_pages_share(spark, monkeypatch):
     step, busiest = pagerank._step, []
 
